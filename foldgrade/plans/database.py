@@ -1,0 +1,22 @@
+"""Queries that go through a SQL database."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from foldgrade.jobs import export
+from foldgrade.sources.database import Database
+from foldgrade.sources.inputs import table_path
+
+
+def candidates_database_roundtrip(
+    spark: SparkSession, data_dir: str, database: Database | None = None
+) -> DataFrame:
+    """Publish the stored candidates to ``database`` and read the training and test rows back.
+
+    Without one, it is the database that the session names; see :meth:`Database.of_session`.
+    """
+    database = database or Database.of_session(spark)
+    export.publish_candidates(spark, table_path(data_dir, "stored_candidates"), database)
+    rows = export.read_splits(spark, database)
+    return rows.selectExpr("* EXCEPT (contact_map)", "sha2(contact_map, 256) AS map_sha256")
