@@ -4,8 +4,6 @@ import sys
 
 from pyspark import cloudpickle
 
-__version__ = "0.1.0"
-
 # The few array kernels travel with their tasks, so executors need NumPy and PyArrow
 # but no installed copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -10,7 +10,8 @@ NUMBER = r"[-+]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][-+]?+[0-9]++)?+"
 
 def literal(value: str) -> str:
     """Quote ``value`` so that Spark reads it as plain text, whatever it contains."""
-    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", r"$")
+    # Spark would substitute ${name}, even in quotes, so the dollar sign is written in octal.
+    escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("$", r"\044")
     return f"'{escaped}'"
 
 

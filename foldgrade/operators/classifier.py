@@ -73,7 +73,7 @@ class QualityModel(Model, DefaultParamsReadable, DefaultParamsWritable):
 
     def _transform(self, rows: DataFrame) -> DataFrame:
         labels = f"array({', '.join(map(str, self.getOrDefault(self.labels)))})"
-        likeliest = f"element_at({labels}, int(array_position(margins, array_max(margins))))"
+        likeliest = f"get({labels}, int(array_position(margins, array_max(margins))) - 1)"
         odds = "transform(margins, margin -> exp(margin - array_max(margins)))"
         return (
             rows.selectExpr("*", once(self._margins(), "margins"))

@@ -69,7 +69,10 @@ def cluster(rows: DataFrame, count: int = 16, seed: int = 0) -> tuple[DataFrame,
     vectors = rows.withColumn("vector", array_to_vector("features"))
     n_values = rows.selectExpr("sum(size(features))").first()[0]
     if n_values:
-        search = KMeans(k=count, featuresCol="vector", predictionCol="cluster", maxIter=30, seed=seed)
+        # The block solver fails when there are fewer distinct rows than clusters.
+        search = KMeans(
+            k=count, featuresCol="vector", predictionCol="cluster", solver="row", maxIter=30, seed=seed
+        )
         assigned = search.fit(for_iterating(vectors, n_values)).transform(vectors)
     else:
         assigned = vectors.selectExpr("*", "0 AS cluster")

@@ -123,7 +123,8 @@ def tiles(
     tile = [*keys, "left_slice", "right_slice"]
     left = by_right.replicate(by_left.deal(left, "left_slice"), "right_slice")
     right = by_left.replicate(by_right.deal(right, "right_slice"), "left_slice")
-    return left.groupBy(*tile).cogroup(right.groupBy(*tile))
+    # New column identities let both sides come from the same rows.
+    return left.groupBy(*tile).cogroup(right.toDF(*right.columns).groupBy(*tile))
 
 
 def with_running_total(

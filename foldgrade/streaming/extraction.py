@@ -12,6 +12,7 @@ from foldgrade.operators.manifests import candidate_keys
 from foldgrade.operators.reports import parse_reports, usable
 from foldgrade.operators.runs import check_runs
 from foldgrade.operators.structures import CONTACT_CUTOFF, packed_contact_maps
+from foldgrade.session import materialize
 from foldgrade.sources.tables import KeyedTable, Table
 from foldgrade.streaming.feeds import Feed
 
@@ -96,6 +97,7 @@ def track_candidates(feed: Feed, output: str) -> StreamingQuery:
     facts = KeyedTable(feed.spark, f"{output}/facts", key)
 
     def publish(batch: DataFrame) -> None:
+        batch = materialize(batch)
         facts.upsert(batch)
         touched = batch.select("candidate_id")
         known = facts.read(lambda rows: rows.join(touched, "candidate_id", "semi"))

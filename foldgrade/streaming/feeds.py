@@ -49,16 +49,9 @@ class Feed:
     def start(
         self, rows: DataFrame, mode: str, publish: Callable[[DataFrame], object], output: str
     ) -> StreamingQuery:
-        """Hand each batch of ``rows`` to ``publish``, which may read it more than once."""
-
-        def on_batch(batch: DataFrame, _: int) -> None:
-            batch.persist()
-            try:
-                publish(batch)
-            finally:
-                batch.unpersist()
-
-        return self.writer(rows, output).outputMode(mode).foreachBatch(on_batch).start()
+        """Hand each batch of ``rows`` to ``publish``, which must read all of it exactly once."""
+        writer = self.writer(rows, output).outputMode(mode)
+        return writer.foreachBatch(lambda batch, _: publish(batch)).start()
 
 
 def quarantine_table(spark: SparkSession, output: str) -> KeyedTable:

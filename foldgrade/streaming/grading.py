@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldgrade.functions.text import last_segment
-from foldgrade.session import run_together
+from foldgrade.session import materialize, run_together
 from foldgrade.sources.tables import KeyedTable
 from foldgrade.streaming.feeds import Feed, quarantine_table
 
@@ -36,6 +36,7 @@ def track_predictions(feed: Feed, classifier: PipelineModel, output: str) -> Str
     )
 
     def publish(batch: DataFrame) -> None:
+        batch = materialize(batch)
         rejected = batch.where("prediction IS NULL").selectExpr("path", "'unreadable' AS reject_reason")
         run_together(
             feed.spark,

@@ -10,7 +10,7 @@ from foldgrade.functions.grades import whole_score
 from foldgrade.operators.candidates import MATCH_KEY
 from foldgrade.operators.manifests import candidate_keys
 from foldgrade.operators.reports import parse_reports, usable
-from foldgrade.session import run_together
+from foldgrade.session import materialize, run_together
 from foldgrade.sources.tables import KeyedTable, Table
 from foldgrade.streaming.feeds import Feed, quarantine_table
 
@@ -35,6 +35,7 @@ def track_scores(feed: Feed, output: str) -> StreamingQuery:
     )
 
     def publish(batch: DataFrame) -> None:
+        batch = materialize(batch)
         scores = usable(batch).selectExpr(*MATCH_KEY, "latest.score", "latest.path AS report_path", "n_reports")
         rejected = batch.where("reject_reason IS NOT NULL").select("latest.path", "edition", "reject_reason")
         run_together(
@@ -81,6 +82,7 @@ def track_overdue(feed: Feed, output: str, hours: int = DEADLINE_HOURS) -> Strea
     watched, flags = Table(feed.spark, f"{output}/watched"), Table(feed.spark, f"{output}/flags")
 
     def publish(batch: DataFrame) -> None:
+        batch = materialize(batch)
         known = batch
         if watched.exists():
             known = batch.unionByName(watched.read().join(batch, MATCH_KEY, "anti"))
