@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # A small PNG or coordinate file can expand a thousandfold, so output batches are cut by size.
-OUTPUT_BATCH_BYTES = 16 << 20
+OUTPUT_BATCH_BYTES = 4 << 20
 
 
 def arrow_schema(schema: str) -> pa.Schema:
@@ -66,7 +66,7 @@ def stacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _row_values(column: pa.Array) -> Iterable:
     if not pa.types.is_list(column.type):
-        return column.to_pylist()
+        return (value.as_py() for value in column)
     values = column.values
     if pa.types.is_struct(values.type):
         members = [member.to_numpy(zero_copy_only=False) for member in values.flatten()]

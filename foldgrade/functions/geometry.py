@@ -18,7 +18,10 @@ LOCAL_TOLERANCES = (0.5, 1.0, 2.0, 4.0)
 
 # Squared distances this near a cutoff are decided in exact arithmetic.
 _DOUBT = 1e-6
-_BLOCK = 64
+_PRODUCT_ERROR = 1e-14
+
+_POINTS_AT_ONCE = 256
+_SEEDS_AT_ONCE = 64
 
 
 def coordinates(atoms: np.ndarray) -> np.ndarray:
@@ -44,25 +47,34 @@ def _written(value: float) -> Fraction:
     return Fraction(repr(float(value)))
 
 
-def close_pairs(
-    points: np.ndarray, cutoff: float, *, inclusive: bool
-) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of the unordered pairs within ``cutoff``, found by sweeping along the x axis."""
+def close_pairs(points: np.ndarray, cutoff: float, *, inclusive: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Indices of the unordered pairs within ``cutoff``, exact as in :func:`compare_distances`.
+
+    It sweeps along the x axis, so a large structure's points meet only a slab of the others.
+    """
     order = np.argsort(points[:, 0])
-    axes = np.ascontiguousarray(points[order].T)
+    points = points[order]
+    norms = np.einsum("ij,ij->i", points, points)
+    doubt = _DOUBT + _PRODUCT_ERROR * norms.max(initial=0)
+    # Each product of a left and a right row is a squared distance minus the squared cutoff.
+    left = np.column_stack([points, norms - cutoff**2, np.ones(len(points))])
+    right = np.column_stack([-2 * points, np.ones(len(points)), norms])
     firsts, seconds = [order[:0]], [order[:0]]
-    for start in range(0, len(order), _BLOCK):
-        end = min(start + _BLOCK, len(order))
-        reach = axes[0].searchsorted(axes[0, end - 1] + cutoff + _DOUBT, "right")
-        gaps = axes[:, start:end, None] - axes[:, None, start:reach]
-        near = np.einsum("kij,kij->ij", gaps, gaps) <= cutoff**2 + _DOUBT
-        i, j = np.divmod(np.flatnonzero(near), reach - start)
-        firsts.append(order[start + i[i < j]])
-        seconds.append(order[start + j[i < j]])
-    first, second = np.concatenate(firsts), np.concatenate(seconds)
-    signs = compare_distances(points[first], points[second], cutoff)
-    within = signs <= 0 if inclusive else signs < 0
-    return first[within], second[within]
+    for start in range(0, len(points), _POINTS_AT_ONCE):
+        end = min(start + _POINTS_AT_ONCE, len(points))
+        reach = points[:, 0].searchsorted(points[end - 1, 0] + cutoff + _DOUBT, "right")
+        excess = (left[start:end] @ right[start:reach].T).ravel()
+        near = np.flatnonzero(~(excess > doubt))
+        i = near // (reach - start)
+        j = near - i * (reach - start)
+        within = i < j
+        unsure = np.flatnonzero(within & ~(excess[near] < -doubt))
+        if len(unsure):
+            signs = compare_distances(points[start + i[unsure]], points[start + j[unsure]], cutoff)
+            within[unsure] = signs <= 0 if inclusive else signs < 0
+        firsts.append(order[start:][i[within]])
+        seconds.append(order[start:][j[within]])
+    return np.concatenate(firsts), np.concatenate(seconds)
 
 
 def distances(points: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -96,8 +108,8 @@ def gdt_counts(moving: np.ndarray, fixed: np.ndarray) -> np.ndarray:
     seeds = np.vstack([np.ones(size, bool), blocks])
     limits = np.square(GDT_CUTOFFS)
     best = np.zeros(len(limits), np.int64)
-    for start in range(0, len(seeds), _BLOCK):
-        subsets = seeds[start : start + _BLOCK].repeat(len(limits), axis=0)
+    for start in range(0, len(seeds), _SEEDS_AT_ONCE):
+        subsets = seeds[start : start + _SEEDS_AT_ONCE].repeat(len(limits), axis=0)
         cutoff = np.arange(len(subsets)) % len(limits)
         for _ in range(_GDT_STEPS):
             within = superposed_gaps(moving, fixed, subsets) <= limits[cutoff, None]

@@ -31,39 +31,55 @@ from foldgrade.sources.tables import Table
 from foldgrade.sources.versions import new_version, require_version
 
 
-def save_model(spark: SparkSession, model: MLWritable, location: str, **reports: DataFrame) -> None:
-    """Make ``model`` and its ``reports`` the current version at ``location``, all or nothing."""
+def publish(spark: SparkSession, location: str, **artifacts: MLWritable | DataFrame) -> None:
+    """Make the named models and reports the current version at ``location``, all or nothing."""
+
+    def save(artifact: MLWritable | DataFrame, folder: str) -> None:
+        if isinstance(artifact, DataFrame):
+            artifact.write.parquet(folder)
+        else:
+            artifact.write().session(spark).save(folder)
+
     with new_version(spark, location) as version:
-        run_together(
-            spark,
-            partial(model.write().session(spark).save, f"{version.folder}/model"),
-            *[partial(rows.write.parquet, f"{version.folder}/{name}") for name, rows in reports.items()],
-        )
+        saves = [partial(save, artifact, f"{version.folder}/{name}") for name, artifact in artifacts.items()]
+        run_together(spark, *saves)
 
 
-def model_folder(spark: SparkSession, location: str) -> str:
-    """Where Spark ML finds the current model that :func:`save_model` wrote."""
-    return f"{require_version(spark, location).folder}/model"
+def artifact_folder(spark: SparkSession, location: str, name: str) -> str:
+    """Where the current version at ``location`` has the model or report ``name``."""
+    return f"{require_version(spark, location).folder}/{name}"
 
 
 def read_report(spark: SparkSession, location: str, name: str) -> DataFrame:
     """One of the reports that were saved with the current model."""
-    return spark.read.parquet(f"{require_version(spark, location).folder}/{name}")
+    return spark.read.parquet(artifact_folder(spark, location, name))
+
+
+def save_classifier(spark: SparkSession, fitted: PipelineModel, location: str, **reports: DataFrame) -> None:
+    """Save a featurizer and the classifier fitted to its features, replacing any earlier pair."""
+    featurizer, classifier = fitted.stages
+    publish(spark, location, featurizer=featurizer, classifier=classifier, **reports)
 
 
 def load_classifier(spark: SparkSession, location: str) -> PipelineModel:
     """Load a classifier with its featurizer attached.
 
-    ``location`` is where a training job saved it, or a folder with the tables ``network_filters``
-    and ``saved_classifier`` of a model that was fitted elsewhere.
+    ``location`` is where :func:`save_classifier` wrote them, or a folder with the tables
+    ``network_filters`` and ``saved_classifier`` of a model that was fitted elsewhere.
     """
-    if not storage.exists(spark, table_path(location, "saved_classifier")):
-        return PipelineModel.read().session(spark).load(model_folder(spark, location))
-    stages = run_together(
-        spark,
-        lambda: FilterBankFeaturizer.from_table(read_table(spark, location, "network_filters")),
-        lambda: QualityModel.from_table(read_table(spark, location, "saved_classifier")),
-    )
+    if storage.exists(spark, table_path(location, "saved_classifier")):
+        stages = run_together(
+            spark,
+            lambda: FilterBankFeaturizer.from_table(read_table(spark, location, "network_filters")),
+            lambda: QualityModel.from_table(read_table(spark, location, "saved_classifier")),
+        )
+    else:
+        folder = require_version(spark, location).folder
+        stages = run_together(
+            spark,
+            lambda: ImageFeaturizer.read().session(spark).load(f"{folder}/featurizer"),
+            lambda: QualityModel.read().session(spark).load(f"{folder}/classifier"),
+        )
     return PipelineModel(stages)
 
 
@@ -97,7 +113,7 @@ def train_classifier(
     model = (classifier or QualityClassifier()).fit(examples)
     graded = model.transform(examples.where("features IS NOT NULL"))
     confusion = materialize(metrics.confusion(graded))
-    save_model(
+    save_classifier(
         spark,
         PipelineModel([featurizer, model]),
         location,
@@ -121,7 +137,7 @@ def tune_classifier(
     examples = training_examples(spark, images, featurizer)
     strength, trials = cross_validate(examples, strengths)
     model = QualityClassifier(maxIter=TUNING_ITERATIONS, regParam=strength).fit(examples)
-    save_model(spark, PipelineModel([featurizer, model]), location, trials=trials.coalesce(1))
+    save_classifier(spark, PipelineModel([featurizer, model]), location, trials=trials.coalesce(1))
     return trials
 
 
@@ -132,7 +148,7 @@ def train_score_model(
     candidates = read_location(spark, table, "stored_candidates", spread=True)
     examples = regression.score_examples(candidates, held_out)
     model = regression.fit(examples)
-    save_model(spark, model, location, error=regression.held_out_error(model, examples))
+    publish(spark, location, model=model, error=regression.held_out_error(model, examples))
     return regression.predict_held_out(model, examples).select("candidate_id", "score", "predicted_score")
 
 
@@ -146,7 +162,7 @@ def train_ranker(
     return run_together(
         spark,
         lambda: regression.rank_held_out(model, examples),
-        lambda: save_model(spark, model, location),
+        lambda: publish(spark, location, model=model),
     )[0]
 
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.operators import runs as extractor_runs
+from foldgrade.operators.keys import set_apart_repeats
 from foldgrade.operators.manifests import candidate_keys, native_keys
-from foldgrade.operators.maps import pack_maps
 from foldgrade.operators.reports import usable
 from foldgrade.operators.skew import balanced_join
 from foldgrade.operators.structures import CONTACT_CUTOFF, packed_contact_maps
@@ -46,14 +46,9 @@ def with_extractor_output(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return joined.withColumn("reject_reason", F.expr(reason))
 
 
-def pack_extractor_output(rows: DataFrame) -> DataFrame:
-    """Replace a good run's ``stdout`` by ``contact_map``."""
-    return pack_maps(rows.selectExpr("* EXCEPT (stdout)", f"{extractor_runs.WEIGHTS} AS weights"))
-
-
 def with_extracted_maps(rows: DataFrame, runs: DataFrame) -> DataFrame:
     """Add the extractor's ``contact_map`` for each row's key, or else a ``reject_reason``."""
-    return pack_extractor_output(with_extractor_output(rows, runs))
+    return extractor_runs.pack_output(with_extractor_output(rows, runs))
 
 
 def with_computed_maps(
@@ -77,7 +72,7 @@ def fresh_candidates(
 ) -> DataFrame:
     """Rows for the candidates table: the listed candidates that have a score and a good run."""
     rows = with_extractor_output(scored_candidates(candidate_manifest, parsed_reports), runs)
-    return pack_extractor_output(rows.where("reject_reason IS NULL")).select(*CANDIDATE_COLUMNS)
+    return extractor_runs.pack_output(rows.where("reject_reason IS NULL")).select(*CANDIDATE_COLUMNS)
 
 
 def match_with_status(candidate_manifest: DataFrame, parsed_reports: DataFrame) -> DataFrame:
@@ -138,26 +133,26 @@ def merge_candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """One row per candidate id, with the ``action`` taken: ``inserted``, ``updated`` or ``kept``.
 
     Incoming rows beat stored ones. After that the greatest score, map, source and protein id win,
-    with null lowest and NaN next, so the outcome never depends on the order of rows.
+    with null lowest and NaN next, so the outcome never depends on the order of rows. Most ids have
+    a single row, whose map needn't be shuffled.
     """
-    rows = _stack(
-        stored.selectExpr(*CANDIDATE_COLUMNS, "false AS incoming"),
-        incoming.selectExpr(*CANDIDATE_COLUMNS, "true AS incoming"),
+    alone, contested = set_apart_repeats(
+        _stack(
+            stored.selectExpr(*CANDIDATE_COLUMNS, "false AS incoming"),
+            materialize(incoming.selectExpr(*CANDIDATE_COLUMNS, "true AS incoming")),
+        )
     )
     precedence = """struct(
         incoming, score IS NOT NULL AND NOT isnan(score) AS numeric, score,
         contact_map, candidate_source, protein_id)"""
-    return (
-        rows.groupBy("candidate_id")
+    winners = (
+        contested.groupBy("candidate_id")
         .agg(F.expr(f"max({precedence}) AS winner"), F.expr("bool_and(incoming) AS is_new"))
-        .selectExpr(
-            "candidate_id",
-            *[f"winner.{name}" for name in CANDIDATE_COLUMNS[1:]],
-            """CASE WHEN is_new THEN 'inserted'
-                    WHEN winner.incoming THEN 'updated'
-                    ELSE 'kept' END AS action""",
-        )
+        .select("candidate_id", "winner.*", "is_new")
     )
+    action = "CASE WHEN is_new THEN 'inserted' WHEN incoming THEN 'updated' ELSE 'kept' END"
+    merged = _stack(alone.selectExpr("*", "incoming AS is_new"), winners)
+    return merged.selectExpr(*CANDIDATE_COLUMNS, f"{action} AS action")
 
 
 def table_summary(candidates: DataFrame) -> DataFrame:

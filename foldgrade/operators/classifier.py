@@ -15,6 +15,7 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from foldgrade.errors import NoTrainingDataError
 from foldgrade.functions.grades import LABELS, Bands
 from foldgrade.functions.text import linear, once
 from foldgrade.operators.featurizers import param
@@ -28,7 +29,7 @@ L1_SHARE = 0.3
 TUNING_STRENGTHS = (0.01, 0.05, 0.25)
 TUNING_ITERATIONS = 50
 
-_VALUES_PER_TASK = 4_000_000
+_VALUES_PER_TASK = 100_000
 
 
 class QualityModel(Model, DefaultParamsReadable, DefaultParamsWritable):
@@ -118,7 +119,7 @@ class QualityClassifier(
             "sort_array(collect_set(label)) AS labels", "count(*) AS n", "max(size(features)) AS width"
         ).first()
         if not seen.labels:
-            raise ValueError("there are no readable training images")
+            raise NoTrainingDataError("there are no readable training images")
         if len(seen.labels) == 1:
             return QualityModel(
                 labels=seen.labels, intercepts=[0.0], coefficients=[[0.0] * seen.width], objectives=[0.0]

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldgrade.errors import DuplicateKeyError
+from foldgrade.session import materialize
 
-class DuplicateKeyError(ValueError):
-    """A table that must have one row per candidate id has more."""
+MAX_BROADCAST_BYTES = 128 << 20
+_BYTES_PER_ENTRY = 64
 
 
 def repeated_ids(rows: DataFrame) -> DataFrame:
@@ -14,6 +16,19 @@ def repeated_ids(rows: DataFrame) -> DataFrame:
     return counts.where("n_rows > 1 OR candidate_id IS NULL")
 
 
+def set_apart_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Divide rows, without shuffling them, into some that are alone with their id, and the rest.
+
+    If too many ids repeat to broadcast them, all rows are in the rest.
+    """
+    repeated = materialize(repeated_ids(rows).select("candidate_id"))
+    size = repeated.selectExpr(f"coalesce(sum(octet_length(candidate_id) + {_BYTES_PER_ENTRY}), 0)").first()[0]
+    if size > MAX_BROADCAST_BYTES:
+        return rows.where("false"), rows
+    repeated = F.broadcast(repeated)
+    return rows.join(repeated, "candidate_id", "anti"), rows.join(repeated, "candidate_id", "semi")
+
+
 def require_unique_ids(rows: DataFrame) -> None:
     """Raise :class:`DuplicateKeyError` unless every row has an id of its own."""
     example = repeated_ids(rows).first()

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldgrade.errors import NoTrainingDataError
 from foldgrade.functions import matrices
 from foldgrade.functions.grades import HAS_VALID_SCORE
 from foldgrade.functions.text import literal
@@ -65,9 +66,10 @@ def ranking_examples(candidates: DataFrame, held_out: str = HELD_OUT_SOURCE) ->
 def fit(examples: DataFrame) -> LinearRegressionModel:
     """Fit the score to the features of the scored rows that aren't held out."""
     training = _with_vectors(examples.where("NOT held_out AND score IS NOT NULL"))
-    return LinearRegression(
-        featuresCol="vector", labelCol="score", solver="normal", regParam=_RIDGE
-    ).fit(training)
+    if training.isEmpty():
+        raise NoTrainingDataError("there are no scored candidates outside the held-out source")
+    ridge = LinearRegression(featuresCol="vector", labelCol="score", solver="normal", regParam=_RIDGE)
+    return ridge.fit(training)
 
 
 def predict_held_out(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:

@@ -1,8 +1,11 @@
 """Runs of the external extractor, which prints a structure's contact map as lines of numbers."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldgrade.functions import matrices
+from foldgrade.functions.arrow import apply_kernel
 from foldgrade.functions.text import WHITE_SPACE, number, once, tokens, trimmed
 from foldgrade.operators.skew import first_per_key
 
@@ -59,6 +62,18 @@ def latest_good_output(runs: DataFrame) -> DataFrame:
     return first_per_key(good, ["object_key"], "run_id DESC").select("object_key", "stdout")
 
 
+def pack_output(rows: DataFrame) -> DataFrame:
+    """Replace a good run's ``stdout`` by ``contact_map``, the stored form of its matrix.
+
+    Packing needs Python in any case, and the text gets there faster than its parsed numbers.
+    """
+
+    def kernel(stdout: str | None) -> tuple | None:
+        return None if stdout is None else (matrices.pack(np.array(stdout.split(), np.float64)),)
+
+    return apply_kernel(rows, kernel, ["stdout"], "contact_map BINARY")
+
+
 def extraction_outcomes(runs: DataFrame) -> DataFrame:
     """Like :func:`latest_good_output`, with the last ``reject_reason`` of keys that have none."""
     checked = check_runs(runs).selectExpr(

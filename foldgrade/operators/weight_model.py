@@ -13,6 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from foldgrade.errors import NoTrainingDataError
 from foldgrade.functions import geometry
 from foldgrade.functions.arrow import apply_kernel
 from foldgrade.operators import atoms
@@ -79,7 +80,7 @@ class WeightModel:
             .toArrow()
         )
         if not len(cells):
-            raise ValueError("no good run matches a structure file, so there is nothing to learn from")
+            raise NoTrainingDataError("no good run matches a structure file")
         bins, types, n, n_weighted, distance, weight = (column.to_numpy() for column in cells.columns)
         bins = np.unique(bins, return_inverse=True)[1]
         # A few runs belong to another version of their file; their weights mustn't extend the curve.

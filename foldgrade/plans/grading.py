@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from foldgrade.jobs import end_to_end, grade
 from foldgrade.operators import metrics, predictions
 from foldgrade.operators.featurizers import FilterBankFeaturizer
+from foldgrade.plans.fitting import empty_without_training_data
 from foldgrade.session import new_folder
 from foldgrade.sources.inputs import LoadSources, read_table, table_path
 from foldgrade.sources.tables import Table
 
 
+@empty_without_training_data("candidate_id STRING, label INT, prediction INT")
 def grade_candidates_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, export, train and score in order; return the prediction table of the test targets."""
     featurizer = FilterBankFeaturizer.from_table(read_table(spark, data_dir, "network_filters"))

@@ -70,7 +70,7 @@ def matrices_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_contact_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's latest good matrix in the binary form that the candidates table stores."""
     outputs = runs.latest_good_output(read_table(spark, data_dir, "extractor_runs", spread=True))
-    return candidates.pack_extractor_output(outputs)
+    return runs.pack_output(outputs)
 
 
 def extraction_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from foldgrade.operators.featurizers import (
 )
 from foldgrade.operators.images import labelled_files
 from foldgrade.operators.neighbours import nearest_neighbours
+from foldgrade.plans.fitting import empty_without_training_data
 from foldgrade.session import materialize, new_folder
 from foldgrade.sources.inputs import read_image_files, read_table, table_path
 
@@ -41,26 +42,30 @@ def image_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return readable_features(_filter_bank(spark, data_dir), files)
 
 
+@empty_without_training_data("path STRING, label INT, prediction INT, probability DOUBLE")
 def train_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit, save and report on the quality classifier; return its grade of each training image."""
     location = new_folder(spark, "classifier")
     return train.train_classifier(spark, _images(data_dir), _filter_bank(spark, data_dir), location)
 
 
+@empty_without_training_data("label INT, feature INT, coefficient DOUBLE, intercept DOUBLE")
 def model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the quality classifier and return its coefficients and intercepts by label."""
     return _fit(spark, data_dir)[1].coefficient_table(spark)
 
 
+@empty_without_training_data("iteration INT, objective DOUBLE")
 def objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the quality classifier and return its objective at each iteration."""
     return _fit(spark, data_dir)[1].objective_table(spark)
 
 
+@empty_without_training_data("path STRING, label INT, prediction INT, reloaded_prediction INT")
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the test images with a freshly fitted classifier, and with its saved and loaded copy."""
     fitted, location = PipelineModel(list(_fit(spark, data_dir))), new_folder(spark, "classifier")
-    train.save_model(spark, fitted, location)
+    train.save_classifier(spark, fitted, location)
     files = labelled_files(read_image_files(spark, _images(data_dir), "test"))
     graded = fitted.transform(files.selectExpr("path", "label", "content", "content AS file"))
     again = train.load_classifier(spark, location).transform(
@@ -73,6 +78,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@empty_without_training_data("strength DOUBLE, fold INT, n_train BIGINT, n_held BIGINT, accuracy DOUBLE, chosen BOOLEAN")
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the classifier's penalty over whole targets, and save the best one's refit."""
     location = new_folder(spark, "classifier")
@@ -95,12 +101,14 @@ def cluster_images(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.cluster_images(spark, _images(data_dir), new_folder(spark, "centres"))
 
 
+@empty_without_training_data("candidate_id STRING, score DOUBLE, predicted_score DOUBLE")
 def predict_score_from_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last edition's scores as predicted from their maps by a model of the earlier editions."""
     table = table_path(data_dir, "stored_candidates")
     return train.train_score_model(spark, table, new_folder(spark, "score-model"))
 
 
+@empty_without_training_data("protein_id STRING, candidate_id STRING, position INT")
 def rank_candidates_learned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last edition's candidates, ordered within each target by a model of the earlier ones."""
     table = table_path(data_dir, "stored_candidates")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from foldgrade.jobs import extract
 from foldgrade.operators import comparisons, runs, structures
 from foldgrade.operators.weight_model import WeightModel, logged_maps
+from foldgrade.plans.fitting import empty_without_training_data
 from foldgrade.session import materialize, new_folder
 from foldgrade.sources.inputs import LoadSources, read_table
 
@@ -20,6 +21,7 @@ def contact_maps(spark: SparkSession, data_dir: str, cutoff: float = structures.
     return structures.contact_weights(_files(spark, data_dir), cutoff).where("side IS NOT NULL")
 
 
+@empty_without_training_data("object_key STRING, side INT, weights ARRAY<DOUBLE>")
 def original_contact_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's map with approximately the extractor's weights, learned from its logged runs."""
     files = _files(spark, data_dir)
@@ -27,6 +29,7 @@ def original_contact_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.contact_weights(files).where("side IS NOT NULL")
 
 
+@empty_without_training_data("object_key STRING, held_out BOOLEAN, relative_error DOUBLE")
 def contact_weight_errors(spark: SparkSession, data_dir: str, held_out: str = "casp13") -> DataFrame:
     """How far learned weights are from each logged map, when one source is left out of the fit."""
     logged = logged_maps(_files(spark, data_dir), read_table(spark, data_dir, "extractor_runs", spread=True))

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import re
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldgrade.session import new_folder
+from foldgrade.sources import storage
+
 # Types other than these are the database's own for Spark's: TEXT, BYTEA and FLOAT8 in PostgreSQL.
 COLUMN_TYPES = "candidate_id VARCHAR(4000), shard INTEGER"
 
+_SETTING = "spark.foldgrade.jdbc"
 _WRITE_ATTEMPTS = 3
 
 
@@ -31,18 +35,22 @@ class Database:
     def of_session(cls, spark: SparkSession) -> Database:
         """The database at ``spark.foldgrade.jdbc.url``, with ``.user`` and ``.password``.
 
-        For trying things out, a single-process session may leave it unset. It then gets a new
-        in-memory Derby database, which no other process can see.
+        A single-process session may leave it unset, and then gets an :meth:`embedded` one.
         """
-        url, user, password = (
-            spark.conf.get(f"spark.foldgrade.jdbc.{name}", None) for name in ("url", "user", "password")
-        )
-        if url:
-            login = {"user": user, "password": password}
-            return cls(url, {name: value for name, value in login.items() if value})
+        url = spark.conf.get(f"{_SETTING}.url", None)
+        if not url:
+            return cls.embedded(spark)
+        login = {name: spark.conf.get(f"{_SETTING}.{name}", None) for name in ("user", "password")}
+        return cls(url, {name: value for name, value in login.items() if value})
+
+    @classmethod
+    def embedded(cls, spark: SparkSession) -> Database:
+        """A new Derby database for trying things out. It needs no server, and no other process sees it."""
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise ValueError("set spark.foldgrade.jdbc.url to a database that all executors can reach")
-        return cls(f"jdbc:derby:memory:foldgrade{uuid.uuid4().hex};create=true")
+            raise ValueError(f"set {_SETTING}.url to a database that all executors can reach")
+        folder = unquote(urlparse(storage.uri(spark, new_folder(spark, "database"))).path)
+        spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}.log")
+        return cls(f"jdbc:derby:{folder};create=true")
 
     def replace_table(self, name: str, rows: DataFrame, column_types: str = COLUMN_TYPES) -> None:
         """Create the table ``name`` with ``rows``, replacing any earlier one.

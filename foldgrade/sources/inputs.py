@@ -23,8 +23,8 @@ from foldgrade.sources.versions import version_names
 
 Locations = str | Sequence[str]
 
-# Below this many bytes per core, a scan gives some cores nothing to do.
-_SMALL_INPUT_PER_CORE = 8 << 20
+# Below this many bytes per core, a scan leaves most cores with nothing to do.
+_SMALL_INPUT_PER_CORE = 1 << 20
 
 _TEXT = "make_valid_utf8(string(content))"
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldgrade.functions.text import last_segment
-from foldgrade.operators.candidates import MATCH_KEY, pack_extractor_output
+from foldgrade.operators.candidates import MATCH_KEY
 from foldgrade.operators.manifests import candidate_keys
 from foldgrade.operators.reports import parse_reports, usable
-from foldgrade.operators.runs import check_runs
+from foldgrade.operators.runs import check_runs, pack_output
 from foldgrade.operators.structures import CONTACT_CUTOFF, packed_contact_maps
 from foldgrade.session import materialize
 from foldgrade.sources.tables import KeyedTable, Table
@@ -105,6 +105,6 @@ def track_candidates(feed: Feed, output: str) -> StreamingQuery:
         scores = known.where("kind = 'report'").select(*MATCH_KEY, "score")
         outputs = known.where("kind = 'run'").select("object_key", "stdout")
         complete = listed.join(scores, MATCH_KEY).join(outputs.hint("merge"), "object_key")
-        candidate_table(feed.spark, output).upsert(pack_extractor_output(complete))
+        candidate_table(feed.spark, output).upsert(pack_output(complete))
 
     return feed.start(changes, "update", publish, output)

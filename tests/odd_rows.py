@@ -14,6 +14,7 @@ from tests.support import at, atom_line, map_with, packed, random_walk, report_t
 NAN, INF = float("nan"), float("inf")
 KELVIN = "\N{KELVIN SIGN}"
 BASE = "raw/structures/casp9/T0550"
+MODEL_TABLES = ("network_filters", "saved_classifier")
 
 
 def odd_tables() -> dict[str, list[tuple]]:

@@ -4,11 +4,13 @@ from itertools import count
 
 import pytest
 
+from foldgrade.errors import DuplicateKeyError
 from foldgrade.jobs import load
 from foldgrade.operators import candidates, keys
+from foldgrade.plans import loading, loading_sql
 from foldgrade.sources.inputs import LoadSources, read_table
 from foldgrade.sources.tables import Table
-from tests.support import add_rows, assert_rows, at, frame, packed, report_text, rows_of, trace_text
+from tests.support import add_rows, assert_matches_sql, assert_rows, at, frame, packed, report_text, rows_of, trace_text
 
 A, B, C, D = (f"raw/structures/casp8/T1/{name}" for name in "abcd")
 LATER, NATIVE = "raw/structures/casp9/T2/a", "raw/native/casp8/T1"
@@ -96,10 +98,15 @@ def test_merging_candidates_again_changes_nothing(spark, odd_data, tmp_path):
     assert_rows(table.read(), merged)
 
 
+def test_a_merge_with_too_many_repeated_ids_to_broadcast(spark, odd_data, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(loading.upsert_candidates(spark, odd_data), loading_sql.UPSERT_CANDIDATES, odd_data)
+
+
 def test_a_merge_that_breaks_the_key_isnt_published(spark, sources, tmp_path, monkeypatch):
     table = load.candidates_table(spark, f"{tmp_path}/table")
     table.replace(frame(spark, "stored_candidates", LOADED[-1:]))
     monkeypatch.setattr(candidates, "merge_candidates", lambda stored, incoming: incoming)
-    with pytest.raises(keys.DuplicateKeyError, match="3 rows have the id 'a'"):
+    with pytest.raises(DuplicateKeyError, match="3 rows have the id 'a'"):
         load.upsert_candidates(spark, sources, table.path)
     assert_rows(table.read(), LOADED[-1:])

@@ -69,7 +69,7 @@ def test_any_featurizer_is_saved_with_its_classifier(spark, odd_data, tmp_path):
     files = labelled_files(read_table(spark, odd_data, "image_files"))
     for featurizer in (GridFeaturizer(3), OnnxFeaturizer(network=str(network))):
         fitted = Pipeline(stages=[featurizer, QualityClassifier()]).fit(files)
-        train.save_model(spark, fitted, f"{tmp_path}/model")
+        train.save_classifier(spark, fitted, f"{tmp_path}/model")
         loaded = train.load_classifier(spark, f"{tmp_path}/model")
         assert type(loaded.stages[0]) is type(featurizer)
         assert sorted(rows_of(loaded.transform(files))) == sorted(rows_of(fitted.transform(files)))
@@ -237,7 +237,7 @@ def test_scores_are_learned_from_maps(spark, tmp_path):
     error, baseline = (np.sqrt(((guess - scores) ** 2).mean()) for guess in (predicted, mean))
     assert error <= 0.75 * baseline
     assert_rows(train.read_report(spark, str(tmp_path), "error"), [(len(scores), error, baseline)])
-    assert LinearRegressionModel.load(train.model_folder(spark, str(tmp_path))).numFeatures > 0
+    assert LinearRegressionModel.load(train.artifact_folder(spark, str(tmp_path), "model")).numFeatures > 0
 
 
 def test_held_out_candidates_are_ranked_well(spark):

@@ -11,11 +11,9 @@ from foldgrade.sources.tables import Table
 from foldgrade.streaming import extraction, reports
 from foldgrade.streaming.feeds import Feed, quarantine_table
 from tests import brute_force
-from tests.odd_rows import odd_tables
+from tests.odd_rows import MODEL_TABLES, odd_tables
 from tests.support import add_rows, assert_matches_sql, assert_rows, at, report_text
 
-STATIC = ("network_filters", "saved_classifier")
-
 
 def deliver_in_parts(spark, query, folder: Path, monkeypatch):
     """Run ``query`` after each of three shuffled deliveries, always with the same output.
@@ -25,7 +23,7 @@ def deliver_in_parts(spark, query, folder: Path, monkeypatch):
     """
     monkeypatch.setattr(streams, "new_folder", lambda *_: str(folder / "output"))
     tables, start = odd_tables(), Feed.start
-    data = add_rows(folder / "input", **{name: tables.pop(name) for name in STATIC})
+    data = add_rows(folder / "input", **{name: tables.pop(name) for name in MODEL_TABLES})
     for rows in tables.values():
         random.Random(1).shuffle(rows)
 
