@@ -96,8 +96,10 @@ def _parser() -> argparse.ArgumentParser:
     add("reload", _reload, "table", parents=[sources]).add_argument("edition")
     add("histogram", _histogram, "table", "output").add_argument("source")
     add("export", _export, "table", "output", parents=[labelling])
+    add("refresh", _refresh, "table", "output", parents=[labelling])
     add("train", _train, "images", "model", parents=[featurizer])
     add("score", _score, "images", "model", "output")
+    add("grade", _grade, "table", "model", "output")
     add("run-all", _run_all, "output", parents=[sources, labelling, featurizer])
     add("publish", _publish, "table").add_argument("kind", choices=_PUBLISHERS)
     command = add("lookup", _lookup, "table")
@@ -127,7 +129,9 @@ def _labelling_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--train-ids", nargs="*", default=TRAINING_PATTERNS, help="SQL LIKE patterns")
     options.add_argument("--test-ids", nargs="*", default=TEST_PATTERNS, help="SQL LIKE patterns")
-    options.add_argument("--band-edges", nargs=len(BAND_EDGES), type=float, default=BAND_EDGES, metavar="EDGE")
+    options.add_argument(
+        "--band-edges", nargs=len(BAND_EDGES), type=float, default=BAND_EDGES, metavar="EDGE"
+    )
     options.add_argument("--higher-is-better", action="store_true", help="give label 4 to the top band")
     return options
 
@@ -193,6 +197,11 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
     export.export_images(spark, options.table, options.output, *_labelling(options))
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Create or update an image store, a table from which outdated images are dropped."""
+    export.refresh_image_store(spark, options.table, options.output, *_labelling(options))
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit the quality classifier to the training images and save it with its reports."""
     train.train_classifier(spark, options.images, _featurizer(spark, options), options.model)
@@ -205,6 +214,11 @@ def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     grade.score_test_images(spark, options.images, options.model, options.output)
 
 
+def _grade(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Grade every candidate straight from its contact map."""
+    grade.grade_candidates(spark, options.table, options.model, options.output)
+
+
 def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load, export, train and score, going on from the first unfinished job."""
     featurizer = _featurizer(spark, options)

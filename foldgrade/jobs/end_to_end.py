@@ -33,10 +33,10 @@ def run_all(
     Finished jobs are recorded there, so after a stop the same call goes on from the first
     unfinished one. Use a new ``output`` for new input.
     """
-    images, model = f"{output}/export/images", f"{output}/train"
+    table, images, model = f"{output}/load/candidates", f"{output}/export/images", f"{output}/train"
     jobs = {
         "load": lambda: load_from_extractor(spark, sources, f"{output}/load"),
-        "export": lambda: export_images(spark, f"{output}/load/candidates", f"{output}/export", splits, bands),
+        "export": lambda: export_images(spark, table, f"{output}/export", splits, bands),
         "train": lambda: train_classifier(spark, images, featurizer, model),
         "score": lambda: score_test_images(spark, images, model, f"{output}/score"),
     }

@@ -166,7 +166,9 @@ def train_ranker(
     )[0]
 
 
-def find_principal_components(spark: SparkSession, images: Locations, output: str, count: int = 5) -> DataFrame:
+def find_principal_components(
+    spark: SparkSession, images: Locations, output: str, count: int = 5
+) -> DataFrame:
     """Return the components of the training images' grid features; write all images' coordinates."""
     files = labelled_files(read_image_files(spark, images)).select("path", "split", "label", "content")
     features = materialize(readable_features(GridFeaturizer(), files))

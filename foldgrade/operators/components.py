@@ -17,16 +17,15 @@ EDGES_PER_TASK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Map the ends ``a`` and ``b`` of all edges to a ``component``, named by one of its nodes.
 
-    Every node joins the neighbour that comes first in a pseudo-random order, which shrinks the
-    graph by a constant factor whatever its shape (Bögeholz, Brand and Todor 2020). That repeats
-    until what is left is counted to be small enough for one task.
+    Every node joins whichever of itself and its neighbours comes first in a pseudo-random order,
+    which shrinks the graph by a constant factor whatever its shape (Bögeholz, Brand and Todor 2020).
+    That repeats until what is left is counted to be small enough for one task.
     """
     merges = []
     edges = materialize(edges.select("a", "b"))
     while edges.count() > edges_per_task:
-        neighbours = "inline(array(struct(a, b), struct(b AS a, a AS b), struct(a, a AS b), struct(b AS a, b)))"
         leaders = materialize(
-            edges.selectExpr(f"{neighbours} AS (node, neighbour)")
+            edges.selectExpr("explode(array(a, b)) AS node", "explode(array(a, b)) AS neighbour")
             .groupBy("node")
             .agg(F.expr(f"min_by(neighbour, xxhash64({len(merges)}, neighbour)) AS component"))
         )

@@ -148,7 +148,8 @@ def plan_refresh(old_files: DataFrame, exported: DataFrame) -> DataFrame:
     An old file is removed when its split and id were exported to another folder. ``content`` is
     set only where the store doesn't hold those bytes yet. ``exported`` is read twice.
     """
-    subject = f"IF(size(split(path, '/')) = 4, concat_ws('/', substring_index(path, '/', 2), '*', {_ID}), path)"
+    without_folder = f"concat_ws('/', substring_index(path, '/', 2), '*', {_ID})"
+    subject = f"IF(size(split(path, '/')) = 4, {without_folder}, path)"
     old = old_files.selectExpr("path", "sha2(content, 256) AS old_digest", "true AS is_old")
     new = exported.selectExpr("path", "content", "true AS is_new")
     redone = exported.selectExpr(f"{subject} AS subject", "true AS is_redone").distinct()

@@ -22,8 +22,8 @@ def set_apart_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     If too many ids repeat to broadcast them, all rows are in the rest.
     """
     repeated = materialize(repeated_ids(rows).select("candidate_id"))
-    size = repeated.selectExpr(f"coalesce(sum(octet_length(candidate_id) + {_BYTES_PER_ENTRY}), 0)").first()[0]
-    if size > MAX_BROADCAST_BYTES:
+    size = f"coalesce(sum(octet_length(candidate_id) + {_BYTES_PER_ENTRY}), 0)"
+    if repeated.selectExpr(size).first()[0] > MAX_BROADCAST_BYTES:
         return rows.where("false"), rows
     repeated = F.broadcast(repeated)
     return rows.join(repeated, "candidate_id", "anti"), rows.join(repeated, "candidate_id", "semi")

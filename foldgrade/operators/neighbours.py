@@ -62,7 +62,9 @@ def nearest_neighbours(
             lambda: materialize(_to_cells(queries, pivots)),
             lambda: materialize(_to_cells(examples, pivots)),
         )
-        nearby = materialize(first_per_key(search(homes, members), ["path"], "distance, neighbour_path", count))
+        nearby = materialize(
+            first_per_key(search(homes, members), ["path"], "distance, neighbour_path", count)
+        )
         radii = nearby.where(f"position = {count}").selectExpr("path", "distance AS radius")
         visitors = materialize(_to_cells(homes.join(radii, "path", "left"), pivots, beyond_home=True))
         found = nearby.drop("position").unionByName(search(visitors, members))

@@ -124,7 +124,7 @@ first_atoms AS (
         try_cast(place[2] AS DOUBLE) AS y,
         try_cast(place[3] AS DOUBLE) AS z
     FROM judged WHERE is_good
-    QUALIFY row_number() OVER (PARTITION BY object_key, chain, residue, insertion, atom ORDER BY line_no) = 1)"""
+    QUALIFY line_no = min(line_no) OVER (PARTITION BY object_key, chain, residue, insertion, atom))"""
 
 # Between atoms ``a`` and ``b``, exact for up to seven decimals.
 SQUARED_DISTANCE = " + ".join(

@@ -21,7 +21,8 @@ rates AS (
         tp / support AS true_positive_rate, IF(n = support, 0, fp / (n - support)) AS false_positive_rate
     FROM tallies),
 metrics AS (
-    SELECT *, IF(precision + recall = 0, 0, 2 * precision * recall / (precision + recall)) AS f1 FROM rates)"""
+    SELECT *, IF(precision + recall = 0, 0, 2 * precision * recall / (precision + recall)) AS f1
+    FROM rates)"""
 
 SINK_PREDICTIONS = "SELECT * FROM stored_predictions"
 

@@ -94,7 +94,9 @@ def sink_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the listed candidates into a copy of the stored table; one row and action per id."""
-    merged = load.upsert_candidates(spark, LoadSources.of_tables(data_dir), _copy_of_candidates(spark, data_dir))
+    merged = load.upsert_candidates(
+        spark, LoadSources.of_tables(data_dir), _copy_of_candidates(spark, data_dir)
+    )
     return merged.selectExpr(
         "* EXCEPT (contact_map, action)", "sha2(contact_map, 256) AS map_sha256", "action"
     )
@@ -103,7 +105,9 @@ def upsert_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_edition(spark: SparkSession, data_dir: str, edition: str = "casp9") -> DataFrame:
     """Reload one edition in a copy of the stored table, and summarise the result per source."""
     table = _copy_of_candidates(spark, data_dir)
-    return candidates.table_summary(load.reload_edition(spark, LoadSources.of_tables(data_dir), table, edition))
+    return candidates.table_summary(
+        load.reload_edition(spark, LoadSources.of_tables(data_dir), table, edition)
+    )
 
 
 def candidates_database_roundtrip(

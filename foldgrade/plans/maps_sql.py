@@ -40,7 +40,8 @@ FROM sound s LEFT JOIN contacts USING (map_no) GROUP BY map_no, s.candidate_id,
 
 NATIVE_CONTACT_RECOVERY = f"""
 WITH {MAPS},
-wanted AS (SELECT DISTINCT candidate_id AS protein_id, side, i, j FROM contacts WHERE contacts.protein_id IS NULL),
+wanted AS (
+    SELECT DISTINCT candidate_id AS protein_id, side, i, j FROM contacts WHERE contacts.protein_id IS NULL),
 counts AS (
     SELECT candidate_id, protein_id,
         (SELECT count(*) FROM contacts c WHERE c.map_no = s.map_no) AS n_contacts,
@@ -48,7 +49,8 @@ counts AS (
         (SELECT count(*) FROM contacts c JOIN wanted USING (protein_id, side, i, j)
             WHERE c.map_no = s.map_no) AS n_shared
     FROM sound s
-    WHERE EXISTS (FROM sound n WHERE n.protein_id IS NULL AND n.candidate_id = s.protein_id AND n.side = s.side))
+    WHERE EXISTS (
+        FROM sound n WHERE n.protein_id IS NULL AND n.candidate_id = s.protein_id AND n.side = s.side))
 SELECT *, n_shared / nullif(n_contacts, 0) AS precision, n_shared / nullif(n_native, 0) AS recall
 FROM counts"""
 

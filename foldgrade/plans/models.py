@@ -78,7 +78,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-@empty_without_training_data("strength DOUBLE, fold INT, n_train BIGINT, n_held BIGINT, accuracy DOUBLE, chosen BOOLEAN")
+@empty_without_training_data(
+    "strength DOUBLE, fold INT, n_train BIGINT, n_held BIGINT, accuracy DOUBLE, chosen BOOLEAN"
+)
 def tune_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cross-validate the classifier's penalty over whole targets, and save the best one's refit."""
     location = new_folder(spark, "classifier")

@@ -8,7 +8,8 @@ latest AS (
     SELECT edition, candidate_id, score, path AS report_path,
         count(*) OVER (PARTITION BY edition, candidate_id) AS n_reports
     FROM usable
-    QUALIFY row_number() OVER (PARTITION BY edition, candidate_id ORDER BY modified_at DESC, path DESC) = 1)"""
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY edition, candidate_id ORDER BY modified_at DESC, path DESC))"""
 
 STREAM_REPORT_SCORES = f"WITH {_LATEST} SELECT * FROM latest"
 

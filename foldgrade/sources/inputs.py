@@ -1,8 +1,8 @@
 """The inputs of all jobs: Parquet tables, text manifests and folders of loose files.
 
-Raw inputs exist in two forms. A location that ends in ``.parquet`` is an archive with one row per
-line or file; any other location holds the loose files. Readers take one location or several, and
-return the same columns for both forms.
+Raw inputs exist in two forms. A location that ends in ``.parquet``, or a table that a job wrote, is
+an archive with one row per line or file; any other location holds the loose files. Readers take one
+location or several, and return the same columns for both forms.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from foldgrade.functions.text import literal
 from foldgrade.schemas import SCHEMAS
 from foldgrade.sources import storage
 from foldgrade.sources.files import fetch_files, list_files
-from foldgrade.sources.tables import Table
+from foldgrade.sources.tables import read_current
 from foldgrade.sources.versions import version_names
 
 Locations = str | Sequence[str]
@@ -47,7 +47,7 @@ def read_location(
     Ask for ``spread`` before costly work on every row; see :func:`spread_if_small`.
     """
     if not location.endswith(".parquet") and version_names(spark, location):
-        rows = Table(spark, location).read()
+        rows = read_current(spark, location)
     else:
         rows = spark.read.schema(SCHEMAS[name]).parquet(location)
     return spread_if_small(rows, location) if spread else rows

@@ -19,13 +19,14 @@ class Table:
     """A versioned Parquet table: a stop leaves the old rows or the new ones, never a mix.
 
     ``part_by`` is a SQL expression that gives each row a non-empty part name, out of a few.
-    A part can be replaced without rewriting the others.
+    A part can be replaced without rewriting the others. ``notes`` are recorded with each version.
     """
 
-    def __init__(self, spark: SparkSession, path: str, part_by: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, part_by: str | None = None, **notes) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self.part_by = part_by
+        self.notes = notes
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -91,7 +92,7 @@ class Table:
 
     def _record(self, parts: dict[str, str], schema: StructType, audit: Sequence[str] = ()) -> dict:
         visible = StructType([field for field in schema.fields if field.name not in audit])
-        return {"parts": parts, "part_by": self.part_by, "schema": visible.jsonValue()}
+        return {"parts": parts, "part_by": self.part_by, "schema": visible.jsonValue(), **self.notes}
 
     def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
         paths = [f"{self.path}/{folder}" for folder in folders]
@@ -108,8 +109,8 @@ class KeyedTable:
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 32
     ) -> None:
-        self.log = Table(spark, path)
         self.key = list(key)
+        self.log = Table(spark, path, key=self.key)
         self.max_changes = max_changes
 
     def upsert(self, changes: DataFrame, *, removed: str = "false") -> None:
@@ -134,3 +135,9 @@ class KeyedTable:
             age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _serial DESC)"
             rows = rows.withColumn("_age", F.expr(age)).where("_age = 1")
         return rows.where("NOT _removed").drop("_age", "_serial", "_removed")
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of the :class:`Table` or :class:`KeyedTable` at ``path``."""
+    key = require_version(spark, path).record.get("key")
+    return (KeyedTable(spark, path, key) if key else Table(spark, path)).read()

@@ -36,7 +36,9 @@ def track_scores(feed: Feed, output: str) -> StreamingQuery:
 
     def publish(batch: DataFrame) -> None:
         batch = materialize(batch)
-        scores = usable(batch).selectExpr(*MATCH_KEY, "latest.score", "latest.path AS report_path", "n_reports")
+        scores = usable(batch).selectExpr(
+            *MATCH_KEY, "latest.score", "latest.path AS report_path", "n_reports"
+        )
         rejected = batch.where("reject_reason IS NOT NULL").select("latest.path", "edition", "reject_reason")
         run_together(
             feed.spark,

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from collections import defaultdict
 from functools import cache
 
@@ -81,7 +82,9 @@ def reweighted(folder: str, iterations: int = 10) -> list[tuple]:
                 for pair in row["contacts"]:
                     support[pair] += say / sum(says)
             total = sum(support.values())
-            says = [2 * sum(map(support.get, row["contacts"])) / (len(row["contacts"]) + total) for row in rows]
+            says = [
+                2 * sum(map(support.get, row["contacts"])) / (len(row["contacts"]) + total) for row in rows
+            ]
         result += [(row["candidate_id"], *group, say) for row, say in zip(rows, says)]
     return result
 
@@ -97,9 +100,11 @@ def images(folder: str) -> list[dict]:
     rows = []
     for row in table_rows(folder, "image_files"):
         parts = row["path"].split("/")
-        placed = len(parts) == 4 and parts[:2] in (["images", "train"], ["images", "test"]) and parts[2] in FOLDERS
+        placed = re.fullmatch("images/(train|test)/[^/]*/[^/]*", row["path"]) and parts[2] in FOLDERS
         split, label = (parts[1], FOLDERS[parts[2]]) if placed else (None, None)
-        rows.append({**row, "split": split, "label": label, "id": parts[-1], "pixels": read_png(row["content"])})
+        rows.append(
+            {**row, "split": split, "label": label, "id": parts[-1], "pixels": read_png(row["content"])}
+        )
     return rows
 
 
@@ -137,7 +142,9 @@ def grid_features(pixels: np.ndarray, cells: int = 8) -> np.ndarray:
 
 def probabilities(folder: str, features: np.ndarray) -> np.ndarray:
     """The saved classifier's probabilities of labels 1 to 4."""
-    odds = np.exp([bias + np.dot(weights, features) for _, bias, weights in _sorted_table(folder, "saved_classifier")])
+    odds = np.exp(
+        [bias + np.dot(weights, features) for _, bias, weights in _sorted_table(folder, "saved_classifier")]
+    )
     return odds / odds.sum()
 
 

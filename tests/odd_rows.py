@@ -51,13 +51,15 @@ def odd_tables() -> dict[str, list[tuple]]:
             )
             for _ in range(1 + number % 2)
         ],
-        "network_filters": [(n, random.normal(0, 0.1), random.normal(size=9).tolist()) for n in range(31, -1, -1)],
+        "network_filters": [
+            (n, random.normal(0, 0.1), random.normal(size=9).tolist()) for n in range(31, -1, -1)
+        ],
         "saved_classifier": [(n, random.normal(), random.normal(0, 0.2, 32).tolist()) for n in (3, 1, 4, 2)],
     }
 
 
 def candidate_manifest() -> list[tuple]:
-    names = ["a", "a", "b", "c", "d", "e", "f", "g", "h", "i", "j", "x.pdb", "", "ü (2)+min", "late", "silent"]
+    names = [*"aabcdefghij", "x.pdb", "", "ü (2)+min", "late", "silent"]
     return [
         *[(f"{BASE}/{name}", "casp9", at(n)) for n, name in enumerate(names)],
         (f" \t{BASE}/b\x0b\r", "casp9", None),
@@ -203,12 +205,15 @@ def stored_candidates(random: np.random.Generator) -> list[tuple]:
         chosen = [(i, j) for i in range(3) for j in (6, 9, 13, 29) if random.random() < 0.7]
         return map_with(30, chosen, random.uniform(0.1, 30))
 
-    scores = [NAN, None, -1.0, -0.1, -0.05, 0.0, 0.5, 1.5, 24.5, 25.0, 25.001, 50.0, 75.0, 100.0, 100.001, INF]
+    scores = [NAN, None, -1, -0.1, -0.05, 0, 0.5, 1.5, 24.5, 25, 25.001, 50, 75, 100, 100.001, INF]
     damaged = [None, b"", b"1234567", packed([1, 2, 3]), packed([NAN]), packed([[0, INF], [0, 0]])]
     strange = [packed([0.29999999999]), packed([[-0.0, 0], [0, 0]]), packed([[-1, 25.5], [25.49, 1e100]])]
     copy = ("T0950TS001_1", "T0950", noisy(), "casp13", 80.0)
     return [
-        *[(f"T0950TS00{n % 9}_{n // 9 + 1}", "T0950", noisy(), "casp8", score) for n, score in enumerate(scores)],
+        *[
+            (f"T0950TS00{n % 9}_{n // 9 + 1}", "T0950", noisy(), "casp8", score)
+            for n, score in enumerate(scores)
+        ],
         *[(f"T0950TS00{n}_1", "T0950", noisy(), "casp13", 12.5 * (n // 2 * 2)) for n in range(8)],
         *[copy, copy],
         *[("T0390TS1_1", "T0390", blob, "casp8", 30.0) for blob in damaged + strange],
@@ -224,8 +229,14 @@ def stored_candidates(random: np.random.Generator) -> list[tuple]:
         ("T0950", None, noisy(), "casp9", 100.0),
         ("T0950", None, map_with(7, [(0, 6)]), None, 100.0),
         ("T0391", None, map_with(8, []), "casp9", 100.0),
-        *[(name, "T038", map_with(7, [(0, 6)]), None, 60.0) for name in ("T038", "T038 ", "T0388TS1_1", "t0390")],
-        *[(name, "T0450", map_with(7, [(0, 3), (3, 6)]), "casp8", 60.0) for name in ("T0450TS_1", "T0450TS07_", "a")],
+        *[
+            (name, "T038", map_with(7, [(0, 6)]), None, 60.0)
+            for name in ("T038", "T038 ", "T0388TS1_1", "t0390")
+        ],
+        *[
+            (name, "T0450", map_with(7, [(0, 3), (3, 6)]), "casp8", 60.0)
+            for name in ("T0450TS_1", "T0450TS07_", "a")
+        ],
         ("T0400 ü%20+:*", "T0400", noisy(), "casp8", 99.5),
     ]
 

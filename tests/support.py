@@ -91,7 +91,9 @@ def _sort_key(row: tuple) -> tuple:
 def _rough(value) -> str:
     if isinstance(value, list | np.ndarray):
         return f"{len(value)} {_rough(float(np.dot(value, np.arange(1, len(value) + 1) / len(value))))}"
-    return f"{round(float(value), 6) + 0.0:.6f}" if isinstance(value, int | float | np.number) else repr(value)
+    if isinstance(value, int | float | np.number):
+        return f"{round(float(value), 6) + 0.0:.6f}"
+    return repr(value)
 
 
 def _alike(got, want, tolerance: float) -> bool:

@@ -18,7 +18,9 @@ from tests.support import assert_rows, data_dir, frame, rows_of, table_rows
 
 
 def graded(folder: str, *splits: str) -> list[tuple[dict, int, float]]:
-    return [(row, *brute_force.grade(folder, row["features"])) for row in brute_force.labelled(folder, *splits)]
+    return [
+        (row, *brute_force.grade(folder, row["features"])) for row in brute_force.labelled(folder, *splits)
+    ]
 
 
 def test_predictions_of_all_labelled_images(spark, data):
@@ -28,7 +30,9 @@ def test_predictions_of_all_labelled_images(spark, data):
 
 
 def test_score_test_images(spark, data):
-    assert_rows(plans.score_test_images(spark, data), [(r["id"], r["label"], k) for r, k, _ in graded(data, "test")])
+    assert_rows(
+        plans.score_test_images(spark, data), [(r["id"], r["label"], k) for r, k, _ in graded(data, "test")]
+    )
 
 
 def test_scoring_sets_problems_aside_and_can_be_repeated(spark, odd_data, tmp_path):
@@ -44,7 +48,9 @@ def test_holdout_accuracy(spark, data):
     rows = graded(data, "test")
     right = sum(row["label"] == prediction for row, prediction, _ in rows)
     commonest = max(Counter(row["label"] for row, _, _ in rows).values())
-    assert_rows(plans.holdout_accuracy(spark, data), [(len(rows), right, right / len(rows), commonest / len(rows))])
+    assert_rows(
+        plans.holdout_accuracy(spark, data), [(len(rows), right, right / len(rows), commonest / len(rows))]
+    )
 
 
 def test_classifier_calibration(spark, data):
@@ -57,7 +63,12 @@ def test_classifier_calibration(spark, data):
 
 def test_grade_stored_candidates(spark, data):
     expected = [
-        (row["candidate_id"], *brute_force.grade(data, brute_force.network_features(data, brute_force.pixels_of(row["matrix"]))))
+        (
+            row["candidate_id"],
+            *brute_force.grade(
+                data, brute_force.network_features(data, brute_force.pixels_of(row["matrix"]))
+            ),
+        )
         for row in brute_force.sound_rows(data)
     ]
     assert_rows(plans.grade_stored_candidates(spark, data), expected)
@@ -73,7 +84,9 @@ def test_shortlist_new_candidates(spark, data):
     maps, targets = dict(rows_of(loading.pack_contact_maps(spark, data))), defaultdict(list)
     for key in {row.object_key for row in loading.candidate_keys(spark, data).collect()} & maps.keys():
         features = brute_force.network_features(data, brute_force.pixels_of(brute_force.matrix_of(maps[key])))
-        targets[key.split("/")[3]].append((key, brute_force.probabilities(data, features) @ [87.5, 62.5, 37.5, 12.5]))
+        targets[key.split("/")[3]].append(
+            (key, brute_force.probabilities(data, features) @ [87.5, 62.5, 37.5, 12.5])
+        )
     expected = [
         (target, position, *entry)
         for target, entries in targets.items()
@@ -106,7 +119,9 @@ def test_merging_predictions_again_changes_nothing(spark, odd_data, tmp_path):
 
 
 # The injection-like targets are made up for the test.
-@pytest.mark.parametrize("target", ["%", "T_", "' OR 1=1 --", "\\", "${env:HOME}", "\N{KELVIN SIGN}", "T0957s1"])
+@pytest.mark.parametrize(
+    "target", ["%", "T_", "' OR 1=1 --", "\\", "${env:HOME}", "\N{KELVIN SIGN}", "T0957s1"]
+)
 def test_a_lookup_target_is_plain_text(spark, target):
     rows = [(f"{target}TS1", 4), (f"{target}TS2", 3), ("T0957s2", 4), ("k", 4)]
     assert_rows(predictions.lookup(frame(spark, "stored_predictions", rows), target, 4), rows[:1])

@@ -30,7 +30,10 @@ def test_labelled_images(spark, data):
 
 
 def test_scan_images(spark, data):
-    expected = [(row["path"], *row["pixels"].shape, 1, 0, row["pixels"].tobytes()) for row in brute_force.readable(data)]
+    expected = [
+        (row["path"], *row["pixels"].shape, 1, 0, row["pixels"].tobytes())
+        for row in brute_force.readable(data)
+    ]
     assert_rows(plans.scan_images(spark, data), expected)
 
 
@@ -56,7 +59,8 @@ def test_the_bytewise_greatest_map_wins_a_path(spark):
     random = np.random.default_rng(2)
     versions = {
         f"T0950_{n}": [
-            packed(random.choice([0, 0, 0, 0, -0.0, 0.3, 1, 2, 25], random.choice([1, 4, 9]))) for _ in range(3)
+            packed(random.choice([0, 0, 0, 0, -0.0, 0.3, 1, 2, 25], random.choice([1, 4, 9])))
+            for _ in range(3)
         ]
         for n in range(300)
     }
@@ -100,13 +104,17 @@ def test_export_writes_files_that_sparks_image_source_reads(spark, small_table,
 
 def test_export_with_other_patterns_and_reversed_labels(spark, small_table, tmp_path):
     output = tmp_path / "export"
-    export.export_images(spark, small_table, str(output), Splits(["T04_0%"], ["%950"]), Bands(higher_is_better=True))
+    export.export_images(
+        spark, small_table, str(output), Splits(["T04_0%"], ["%950"]), Bands(higher_is_better=True)
+    )
     assert exported_files(output) == ["images/test/excellent/T0950", "images/train/good/T0450TS1_1"]
 
 
 def test_an_archive_reads_like_the_folders(spark, small_table, tmp_path):
     export.export_image_archive(spark, small_table, f"{tmp_path}/archive")
-    assert_rows(read_image_files(spark, f"{tmp_path}/archive", "test").select("path"), [("images/test/bad/T0950",)])
+    assert_rows(
+        read_image_files(spark, f"{tmp_path}/archive", "test").select("path"), [("images/test/bad/T0950",)]
+    )
 
 
 def test_refresh_image_store(spark, data):
@@ -131,3 +139,12 @@ def test_a_second_refresh_changes_nothing(spark, odd_data, tmp_path):
     actions = export.refresh_image_store(spark, table, str(tmp_path))
     assert_rows(actions.select("action").distinct(), [("kept",), ("replaced",)])
     assert_rows(store.read(), first)
+
+
+def test_training_sees_a_rescored_candidate_in_its_new_class_only(spark, tmp_path):
+    for score in (10.0, 90.0):
+        rows = [("T0390TS1_1", "T0390", packed([1]), "casp8", score)]
+        table = table_path(add_rows(tmp_path / str(score), stored_candidates=rows), "stored_candidates")
+        export.refresh_image_store(spark, table, f"{tmp_path}/store")
+    files = read_image_files(spark, f"{tmp_path}/store", "train")
+    assert_rows(files.select("path"), [("images/train/bad/T0390TS1_1",)])

@@ -10,7 +10,17 @@ from foldgrade.operators import candidates, keys
 from foldgrade.plans import loading, loading_sql
 from foldgrade.sources.inputs import LoadSources, read_table
 from foldgrade.sources.tables import Table
-from tests.support import add_rows, assert_matches_sql, assert_rows, at, frame, packed, report_text, rows_of, trace_text
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_rows,
+    at,
+    frame,
+    packed,
+    report_text,
+    rows_of,
+    trace_text,
+)
 
 A, B, C, D = (f"raw/structures/casp8/T1/{name}" for name in "abcd")
 LATER, NATIVE = "raw/structures/casp9/T2/a", "raw/native/casp8/T1"
@@ -19,16 +29,41 @@ LATER, NATIVE = "raw/structures/casp9/T2/a", "raw/native/casp8/T1"
 @pytest.fixture
 def sources(spark, tmp_path):
     """Two editions that share an id, a native, and every way of losing a row. All made up."""
-    reports = [("casp8", "a.lga", 10), ("casp8", "rerun.a.lga", -2), ("casp9", "a.lga", 30)]
-    reports += [("casp8", "b.lga", 40), ("casp8", "c.lga", 50), ("casp8", "d.lga", -1), ("casp9", "d.lga", 60)]
-    runs = [(A, "1", 0), (A, "0 2\n2 0", 0), (A, "3", 1), (B, "1 2", 0), (D, "4", 0), (LATER, "5", 0), (NATIVE, "6", 0)]
-    bodies = {A: trace_text([[0, 0, 0], [4.5, 0, 0]]), B: "", LATER: trace_text([[0, 0, 0]]), NATIVE: trace_text([[1, 1, 1]])}
+    reports = [
+        ("casp8", "a.lga", 10),
+        ("casp8", "rerun.a.lga", -2),
+        ("casp9", "a.lga", 30),
+        ("casp8", "b.lga", 40),
+        ("casp8", "c.lga", 50),
+        ("casp8", "d.lga", -1),
+        ("casp9", "d.lga", 60),
+    ]
+    runs = [
+        (A, "1", 0),
+        (A, "0 2\n2 0", 0),
+        (A, "3", 1),
+        (B, "1 2", 0),
+        (D, "4", 0),
+        (LATER, "5", 0),
+        (NATIVE, "6", 0),
+    ]
+    bodies = {
+        A: trace_text([[0, 0, 0], [4.5, 0, 0]]),
+        B: "",
+        LATER: trace_text([[0, 0, 0]]),
+        NATIVE: trace_text([[1, 1, 1]]),
+    }
     return LoadSources.of_tables(
         add_rows(
             tmp_path / "input",
-            candidate_manifest=[*[(key, "casp8", None) for key in (f" {A}", B, C, D, "a/b")], (LATER, "casp9", None)],
+            candidate_manifest=[
+                *[(key, "casp8", None) for key in (f" {A}", B, C, D, "a/b")],
+                (LATER, "casp9", None),
+            ],
             native_manifest=[(NATIVE,), ("",)],
-            score_reports=[(f"scores/{e}/T/{name}", e, report_text(score), at(0)) for e, name, score in reports],
+            score_reports=[
+                (f"scores/{e}/T/{name}", e, report_text(score), at(0)) for e, name, score in reports
+            ],
             extractor_runs=[(number, *run, at(0)) for number, run in enumerate(runs)],
             structure_files=[(key, body, at(0)) for key, body in bodies.items()],
         )
@@ -76,12 +111,18 @@ def test_a_stopped_load_goes_on_with_the_unfinished_batches(spark, sources, tmp_
     with pytest.raises(KeyboardInterrupt):
         load.load_in_batches(spark, sources, str(tmp_path), check=stop)
     for _ in range(2):
-        assert_rows(load.load_in_batches(spark, sources, str(tmp_path), check=redone.append).drop("edition"), LOADED)
+        assert_rows(
+            load.load_in_batches(spark, sources, str(tmp_path), check=redone.append).drop("edition"), LOADED
+        )
         assert len(redone) == 3 - finished
 
 
 def test_reloading_an_edition_rewrites_no_other(spark, sources, tmp_path):
-    others = [("x", "T1", b"", "casp8", 1.0), ("T2", None, b"", "casp9", 100.0), ("y", "T3", None, None, None)]
+    others = [
+        ("x", "T1", b"", "casp8", 1.0),
+        ("T2", None, b"", "casp9", 100.0),
+        ("y", "T3", None, None, None),
+    ]
     table = load.candidates_table(spark, f"{tmp_path}/table")
     table.replace(frame(spark, "stored_candidates", [*others, ("stale", "T2", b"", "casp9", 1.0)]))
     untouched = {file for file in table.read().inputFiles() if "casp9" not in file}

@@ -25,8 +25,12 @@ def test_contact_graph_components(spark, data):
     for row in brute_force.sound_rows(data):
         joined = np.triu(row["matrix"] >= 1, 3)
         joined = (joined | joined.T).tolist()
-        sizes = [len(group) for group in brute_force.components(range(row["side"]), lambda a, b: joined[a][b])]
-        expected.append((row["candidate_id"], row["side"], len(sizes) - sizes.count(1), sizes.count(1), max(sizes)))
+        sizes = [
+            len(group) for group in brute_force.components(range(row["side"]), lambda a, b: joined[a][b])
+        ]
+        expected.append(
+            (row["candidate_id"], row["side"], len(sizes) - sizes.count(1), sizes.count(1), max(sizes))
+        )
     assert_rows(plans.contact_graph_components(spark, data), expected)
 
 
@@ -75,7 +79,9 @@ def test_contact_diversity(spark, data):
             ids[row["candidate_source"]].append(row["candidate_id"])
             contacts[row["candidate_source"]] += [(protein, pair) for pair in row["contacts"]]
     rows = rows_of(plans.approx_contact_diversity(spark, data))
-    assert_rows([row[:3] for row in rows], [(source, len(ids[source]), len(contacts[source])) for source in ids])
+    assert_rows(
+        [row[:3] for row in rows], [(source, len(ids[source]), len(contacts[source])) for source in ids]
+    )
     for source, _, _, distinct_ids, distinct_contacts in rows:
         assert distinct_ids == pytest.approx(len(set(ids[source])), rel=0.05)
         assert distinct_contacts == pytest.approx(len(set(contacts[source])), rel=0.05)
@@ -109,10 +115,14 @@ def popular(spark, tmp_path_factory):
         *[("m0", "hot", noisy(folds[1])), ("m0", "hot", map_with(7, [(0, 6)])), ("m1", "hot", None)],
         *[(f"m{n}", "cold", noisy(folds[0])) for n in range(4)],
     ]
-    return add_rows(tmp_path_factory.mktemp("popular"), stored_candidates=[(*m, "casp8", 1.0) for m in models])
+    return add_rows(
+        tmp_path_factory.mktemp("popular"), stored_candidates=[(*m, "casp8", 1.0) for m in models]
+    )
 
 
-@pytest.mark.parametrize(("similarity", "block"), [(Fraction(3, 5), 8), (Fraction(3, 5), 200), (Fraction(2, 5), 16)])
+@pytest.mark.parametrize(
+    ("similarity", "block"), [(Fraction(3, 5), 8), (Fraction(3, 5), 200), (Fraction(2, 5), 16)]
+)
 def test_families_stay_exact_when_a_target_is_cut_into_blocks(spark, popular, similarity, block):
     found = families.fold_families(read_table(spark, popular, "stored_candidates"), similarity, block)
     assert_rows(found, brute_force.families(popular, *similarity.as_integer_ratio()))

@@ -36,24 +36,37 @@ def gain_over_guessing(labels, predictions) -> float:
 
 
 def test_network_features(spark, data):
-    assert_rows(plans.network_features(spark, data), [(r["path"], r["features"]) for r in brute_force.readable(data)])
-    expected = [(r["path"], r["split"], r["label"], r["id"], r["features"]) for r in brute_force.labelled(data)]
+    assert_rows(
+        plans.network_features(spark, data), [(r["path"], r["features"]) for r in brute_force.readable(data)]
+    )
+    expected = [
+        (r["path"], r["split"], r["label"], r["id"], r["features"]) for r in brute_force.labelled(data)
+    ]
     assert_rows(plans.image_features(spark, data), expected)
 
 
 @pytest.mark.parametrize("cells", [8, 3])
 def test_grid_features(spark, data, cells):
-    expected = [(row["path"], brute_force.grid_features(row["pixels"], cells)) for row in brute_force.readable(data)]
+    expected = [
+        (row["path"], brute_force.grid_features(row["pixels"], cells)) for row in brute_force.readable(data)
+    ]
     assert_rows(plans.grid_features(spark, data, cells), expected)
 
 
 @pytest.mark.parametrize("channels_first", [True, False])
 def test_onnx_features(spark, tmp_path, channels_first):
     random = np.random.default_rng(0)
-    kernels, biases, image = random.normal(size=(5, 3, 1, 1)), random.normal(size=5), random.integers(0, 256, (8, 8))
+    kernels, biases = random.normal(size=(5, 3, 1, 1)), random.normal(size=5)
+    image = random.integers(0, 256, (8, 8))
     network = tmp_path / "network.onnx"
-    network.write_bytes(conv_network(kernels, biases, size=8, stride=1, cells=2, channels_first=channels_first))
-    files = [("fits", write_png(image), at(0)), ("resized", write_png([[51] * 3]), at(0)), ("null", None, at(0))]
+    network.write_bytes(
+        conv_network(kernels, biases, size=8, stride=1, cells=2, channels_first=channels_first)
+    )
+    files = [
+        ("fits", write_png(image), at(0)),
+        ("resized", write_png([[51] * 3]), at(0)),
+        ("null", None, at(0)),
+    ]
 
     def pooled(pixels: np.ndarray) -> np.ndarray:
         responses = np.maximum(kernels.sum(axis=1) * (pixels / 127.5 - 1) + biases[:, None, None], 0)
@@ -104,11 +117,23 @@ def test_training_saves_a_model_and_its_reports(spark, tmp_path):
     assert_rows(graded, expected)
 
     pairs = graded.selectExpr("double(label) AS label", "double(prediction) AS prediction")
-    names = ["accuracy", "weightedPrecision", "weightedRecall", "weightedTruePositiveRate", "weightedFalsePositiveRate", "f1"]
+    names = [
+        "accuracy",
+        "weightedPrecision",
+        "weightedRecall",
+        "weightedTruePositiveRate",
+        "weightedFalsePositiveRate",
+        "f1",
+    ]
     by_mllib = [MulticlassClassificationEvaluator(metricName=name).evaluate(pairs) for name in names]
     assert_rows(train.read_report(spark, location, "metrics_weighted"), [(len(labels), *by_mllib)])
-    assert_rows(train.read_report(spark, location, "metrics_by_label").select("label", "support"), Counter(labels).items())
-    unreadable = [(r["path"],) for r in brute_force.images(folder) if r["split"] == "train" and r["pixels"] is None]
+    assert_rows(
+        train.read_report(spark, location, "metrics_by_label").select("label", "support"),
+        Counter(labels).items(),
+    )
+    unreadable = [
+        (r["path"],) for r in brute_force.images(folder) if r["split"] == "train" and r["pixels"] is None
+    ]
     assert_rows(train.read_report(spark, location, "unreadable"), unreadable)
     history = train.load_classifier(spark, location).stages[1].objective_table(spark)
     assert_rows(train.read_report(spark, location, "objective"), rows_of(history))
@@ -125,7 +150,10 @@ def test_only_labels_seen_in_training_are_predicted(spark, labels):
     rows = [(f"p{n}", label, [label + n / 100, 7.0]) for label in labels for n in range(10)]
     examples = small_frame(spark, [*rows, ("unreadable", 1, None)], EXAMPLES)
     model = QualityClassifier().fit(examples)
-    assert_rows(model.transform(examples).select("label", "prediction"), [(row[1], row[1]) for row in rows] + [(1, None)])
+    assert_rows(
+        model.transform(examples).select("label", "prediction"),
+        [(row[1], row[1]) for row in rows] + [(1, None)],
+    )
     constant = model.coefficient_table(spark).where("feature = 1").select("label", "coefficient")
     assert_rows(constant, [(label, 0.0) for label in labels])
 
@@ -158,13 +186,18 @@ def test_tuning_matches_converged_fits(spark):
 def nearest(queries: list[tuple], examples: list[tuple]) -> list[tuple]:
     found = []
     for path, _, features in queries:
-        ranked = sorted((np.linalg.norm(np.subtract(features, other)), name, label) for name, label, other in examples)
+        ranked = sorted(
+            (np.linalg.norm(np.subtract(features, other)), name, label) for name, label, other in examples
+        )
         found += [(path, n, name, label, distance) for n, (distance, name, label) in enumerate(ranked[:5], 1)]
     return found
 
 
 def test_nearest_training_images(spark, data):
-    test, training = ([(r["path"], r["label"], r["features"]) for r in brute_force.labelled(data, s)] for s in ("test", "train"))
+    test, training = (
+        [(r["path"], r["label"], r["features"]) for r in brute_force.labelled(data, s)]
+        for s in ("test", "train")
+    )
     assert_rows(plans.nearest_training_images(spark, data), nearest(test, training))
 
 
@@ -177,7 +210,9 @@ def test_neighbours_stay_exact_across_cells_with_ties_and_copies(spark, n_exampl
         return [(f"{prefix}{n}", n % 4 + 1, point) for n, point in enumerate(lattice.tolist())]
 
     queries, examples = [*points("q", 90), ("far", 1, [0.0, 0.0, 0.0])], points("e", n_examples)
-    found = nearest_neighbours(*(small_frame(spark, rows, EXAMPLES) for rows in (queries, examples)), cell_size=cell_size)
+    found = nearest_neighbours(
+        *(small_frame(spark, rows, EXAMPLES) for rows in (queries, examples)), cell_size=cell_size
+    )
     assert_rows(found, nearest(queries, examples))
 
 
@@ -211,7 +246,9 @@ def test_image_clusters_are_tight_and_settled(spark):
     assert sorted(paths) == sorted(grids) and set(clusters) <= set(range(16))
     points = np.array([grids[path] for path in paths])
     names, own = np.unique(clusters, return_inverse=True)
-    to_means = np.array([((points - points[clusters == name].mean(axis=0)) ** 2).sum(axis=1) for name in names])
+    to_means = np.array(
+        [((points - points[clusters == name].mean(axis=0)) ** 2).sum(axis=1) for name in names]
+    )
     assert np.allclose(distances, to_means[own, np.arange(len(own))])
     assert distances.sum() <= 0.55 * ((points - points.mean(axis=0)) ** 2).sum()
     assert (to_means.argmin(axis=0) == own).mean() >= 0.95
@@ -224,12 +261,15 @@ def editions(folder: str) -> tuple[list[dict], list[dict]]:
         for group in brute_force.candidate_groups(folder).values()
         for row in group
     ]
-    return [r for r in rows if r["candidate_source"] != "casp13"], [r for r in rows if r["candidate_source"] == "casp13"]
+    last = [row for row in rows if row["candidate_source"] == "casp13"]
+    return [row for row in rows if row["candidate_source"] != "casp13"], last
 
 
 def test_scores_are_learned_from_maps(spark, tmp_path):
     earlier, last = editions(data_dir("sf0.1"))
-    rows = rows_of(train.train_score_model(spark, table_path(data_dir("sf0.1"), "stored_candidates"), str(tmp_path)))
+    rows = rows_of(
+        train.train_score_model(spark, table_path(data_dir("sf0.1"), "stored_candidates"), str(tmp_path))
+    )
     assert_rows([row[:2] for row in rows], [(row["candidate_id"], row["score"]) for row in last])
     assert all(0 <= row[2] <= 100 for row in rows)
     scores, predicted = np.array([row[1:] for row in rows if row[1] is not None]).T
@@ -252,7 +292,9 @@ def test_held_out_candidates_are_ranked_well(spark):
     shares = []
     for scores in ranked.values():
         in_order = [scores[position + 1] for position in range(len(scores))]
-        outcomes = [first > second for first, second in combinations(in_order, 2) if first > second or first < second]
+        outcomes = [
+            first > second for first, second in combinations(in_order, 2) if first > second or first < second
+        ]
         shares += [np.mean(outcomes)] if outcomes else []
     assert np.mean(shares) >= 0.7
 

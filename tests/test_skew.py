@@ -21,7 +21,9 @@ def rows(spark):
 
 
 def test_copies_of_one_row_are_dealt_evenly(rows):
-    sizes = Counter(rows_of(Slicing.measure(rows, ["key"], 100).deal(rows).where("key = 'hot'").select("slice")))
+    sizes = Counter(
+        rows_of(Slicing.measure(rows, ["key"], 100).deal(rows).where("key = 'hot'").select("slice"))
+    )
     assert len(sizes) == 9 and max(sizes.values()) < 140
 
 
@@ -50,7 +52,9 @@ def test_rows_of_a_key_meet_in_exactly_one_small_tile(spark):
 
 def test_running_totals_span_partitions(spark, settings):
     settings("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    numbers = spark.range(2000).selectExpr("IF(id % 3 = 0, id % 7, 0) AS key", "hash(id) AS place", "id % 5 AS n")
+    numbers = spark.range(2000).selectExpr(
+        "IF(id % 3 = 0, id % 7, 0) AS key", "hash(id) AS place", "id % 5 AS n"
+    )
     expected = numbers.selectExpr(
         "key", "place", "sum(n) OVER (PARTITION BY key ORDER BY place) - n", "sum(n) OVER (PARTITION BY key)"
     )
@@ -67,9 +71,8 @@ def test_connected_components(spark, edges_per_task):
         *map(tuple, random.integers(300, 400, (50, 2)).tolist()),
     }
     found = defaultdict(set)
-    for node, name in rows_of(
-        connected_components(small_frame(spark, edges, "a BIGINT, b BIGINT"), edges_per_task).select("node", "component")
-    ):
+    components = connected_components(small_frame(spark, edges, "a BIGINT, b BIGINT"), edges_per_task)
+    for node, name in rows_of(components.select("node", "component")):
         found[name].add(node)
     expected = brute_force.components(sum(edges, ()), lambda a, b: (a, b) in edges or (b, a) in edges)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))

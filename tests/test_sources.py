@@ -104,7 +104,10 @@ def test_raw_inputs_are_read_from_loose_files(spark, tmp_path):
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_bytes(content)
     sources = inputs.LoadSources(
-        f"{tmp_path}/manifests", [f"{tmp_path}/natives.txt"] * 2, f"{tmp_path}/scores", None, f"{tmp_path}/store"
+        candidate_manifest=f"{tmp_path}/manifests",
+        native_manifest=[f"{tmp_path}/natives.txt"] * 2,
+        score_reports=f"{tmp_path}/scores",
+        structure_files=f"{tmp_path}/store",
     )
     listed, natives = sources.manifests(spark)
     assert_rows(listed, [(" a/b \r", "08", None), ("", "08", None), ("last", "08", None)])
@@ -158,5 +161,7 @@ def test_a_cluster_gets_no_local_stand_ins():
 def test_rows_stay_aligned_when_kernel_output_is_cut_into_batches(spark, monkeypatch):
     monkeypatch.setattr(arrow, "OUTPUT_BATCH_BYTES", 100)
     rows = spark.range(0, 50, 1, 2).selectExpr("id", "IF(id % 7 = 0, NULL, sequence(1, id)) AS numbers")
-    doubled = arrow.apply_kernel(rows, lambda v: None if v is None else (2 * v,), ["numbers"], "v ARRAY<BIGINT>")
+    doubled = arrow.apply_kernel(
+        rows, lambda v: None if v is None else (2 * v,), ["numbers"], "v ARRAY<BIGINT>"
+    )
     assert_rows(doubled, [(n, list(range(2, 2 * n + 1, 2)) if n % 7 else None) for n in range(50)])

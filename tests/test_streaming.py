@@ -7,12 +7,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from foldgrade.plans import streams, streams_sql
+from foldgrade.sources.inputs import table_path
 from foldgrade.sources.tables import Table
 from foldgrade.streaming import extraction, reports
 from foldgrade.streaming.feeds import Feed, quarantine_table
 from tests import brute_force
 from tests.odd_rows import MODEL_TABLES, odd_tables
-from tests.support import add_rows, assert_matches_sql, assert_rows, at, report_text
+from tests.support import add_rows, assert_matches_sql, assert_rows, at, frame, report_text
 
 
 def deliver_in_parts(spark, query, folder: Path, monkeypatch):
@@ -37,7 +38,7 @@ def deliver_in_parts(spark, query, folder: Path, monkeypatch):
     for part in range(3):
         add_rows(folder / "input", **{name: rows[part::3] for name, rows in tables.items()})
         if part == 1 and query is not streams.stream_contact_maps:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupted"):
                 patch.setattr(Feed, "start", start_and_crash)
                 query(spark, data)
         result = query(spark, data)
@@ -45,7 +46,13 @@ def deliver_in_parts(spark, query, folder: Path, monkeypatch):
 
 
 @pytest.mark.parametrize(
-    "name", ["stream_score_histogram", "stream_overdue_reports", "stream_extractor_health", "stream_build_candidates"]
+    "name",
+    [
+        "stream_score_histogram",
+        "stream_overdue_reports",
+        "stream_extractor_health",
+        "stream_build_candidates",
+    ],
 )
 def test_interrupted_stream_ends_with_the_whole_result(spark, odd_data, tmp_path, monkeypatch, name):
     result = deliver_in_parts(spark, getattr(streams, name), tmp_path, monkeypatch)
@@ -77,8 +84,12 @@ def test_stream_image_scoring(spark, data):
 
 
 def test_interrupted_image_scoring_and_its_quarantine(spark, odd_data, tmp_path, monkeypatch):
-    assert_rows(deliver_in_parts(spark, streams.stream_image_scoring, tmp_path, monkeypatch), latest_grades(odd_data))
-    unreadable = [(row["path"], "unreadable") for row in brute_force.images(odd_data) if row["pixels"] is None]
+    assert_rows(
+        deliver_in_parts(spark, streams.stream_image_scoring, tmp_path, monkeypatch), latest_grades(odd_data)
+    )
+    unreadable = [
+        (row["path"], "unreadable") for row in brute_force.images(odd_data) if row["pixels"] is None
+    ]
     assert_rows(quarantine_table(spark, f"{tmp_path}/output").read(), unreadable)
 
 
@@ -108,8 +119,8 @@ def test_a_running_job_publishes_after_each_batch(spark, tmp_path):
     try:
         query.processAllAvailable()
         assert_rows(Table(spark, f"{output}/counts").read(), [("e", 50.0, 1)])
-        spark.read.parquet(f"{data}/score_reports.parquet").replace(report("a", 0)[0], report("b", 0)[0]).write.parquet(
-            f"{data}/score_reports.parquet", "append"
+        frame(spark, "score_reports", [report("b", 0)]).write.parquet(
+            table_path(data, "score_reports"), "append"
         )
         query.processAllAvailable()
         assert_rows(Table(spark, f"{output}/counts").read(), [("e", 50.0, 2)])

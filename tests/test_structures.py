@@ -12,6 +12,7 @@ from foldgrade.operators.atoms import atom_table
 from foldgrade.operators.extractor import run_extractor
 from foldgrade.operators.weight_model import WeightModel, logged_maps
 from foldgrade.plans import structures as plans
+from foldgrade.session import small_frame
 from foldgrade.sources.inputs import LoadSources, read_table
 from foldgrade.sources.tables import Table
 from tests import brute_force
@@ -31,7 +32,7 @@ from tests.support import (
 
 
 def files(spark, **bodies):
-    return frame(spark, "structure_files", [(key, body, at(0)) for key, body in bodies.items()]).drop("modified_at")
+    return small_frame(spark, bodies.items(), "object_key STRING, body STRING")
 
 
 def test_contact_weights_count_atom_pairs_within_the_cutoff(spark):
@@ -58,14 +59,17 @@ def test_bad_atom_lines_are_quarantined_with_their_key(spark, tmp_path):
     )
     atoms = extract.load_atoms(spark, LoadSources.of_tables(folder), f"{tmp_path}/atoms")
     assert_rows(atoms, [(key, "A", 1, "", "CA", "ALA", "C", 1.5, 0.0, 0.0)])
-    assert_rows(Table(spark, f"{tmp_path}/atoms").read("quarantine").select("object_key", "bad_line"), [(key, bad)])
+    assert_rows(
+        Table(spark, f"{tmp_path}/atoms").read("quarantine").select("object_key", "bad_line"), [(key, bad)]
+    )
 
 
 @pytest.fixture(scope="module")
 def pairs(spark, data):
     """For each candidate with a native: its key, both sets of shared points, the native's length."""
     traces = defaultdict(dict)
-    for a in atom_table(read_table(spark, data, "structure_files")).where("atom = 'CA' AND bad_line IS NULL").collect():
+    atoms = atom_table(read_table(spark, data, "structure_files"))
+    for a in atoms.where("atom = 'CA' AND bad_line IS NULL").collect():
         traces[a.object_key][a.chain, a.residue, a.insertion] = a.x, a.y, a.z
     found = []
     for key, trace in traces.items():
@@ -73,7 +77,9 @@ def pairs(spark, data):
         if len(parts) == 5 and parts[:2] == ["raw", "structures"]:
             native = traces.get(f"raw/native/{parts[2]}/{parts[3]}", {})
             shared = sorted(trace.keys() & native.keys())
-            found.append((key, *(np.array([side[r] for r in shared]) for side in (trace, native)), len(native)))
+            found.append(
+                (key, *(np.array([side[r] for r in shared]) for side in (trace, native)), len(native))
+            )
     assert found
     return found
 
@@ -111,7 +117,8 @@ def test_weight_model_recovers_a_hidden_formula(spark):
     for n in range(60):
         points, kinds = random_walk(random, 30).round(3), random.choice(list(sizes), 30)
         scale = np.array([sizes[kind] for kind in kinds])
-        matrix = np.maximum(9 - np.linalg.norm(points[:, None] - points, axis=2), 0) ** 2 * np.outer(scale, scale)
+        distances = np.linalg.norm(points[:, None] - points, axis=2)
+        matrix = np.maximum(9 - distances, 0) ** 2 * np.outer(scale, scale)
         np.fill_diagonal(matrix, 0)
         bodies[f"k{n:02}"] = "\n".join(atom_line(r, *points[r], kind=kinds[r]) for r in range(30))
         runs.append((n, f"k{n:02}", "\n".join(" ".join(f"{w:.3f}" for w in row) for row in matrix), 0, at(0)))
@@ -120,7 +127,9 @@ def test_weight_model_recovers_a_hidden_formula(spark):
     model = WeightModel.fit(logged.where("object_key < 'k50'"))
     errors = [row.relative_error for row in model.errors(logged.where("object_key >= 'k50'")).collect()]
     assert len(errors) == 10 and max(errors) < 0.01
-    assert_rows(model.contact_weights(files(spark, a=None, b=atom_line(1, 0.0))), [("a", None, None), ("b", 1, [0])])
+    assert_rows(
+        model.contact_weights(files(spark, a=None, b=atom_line(1, 0.0))), [("a", None, None), ("b", 1, [0])]
+    )
 
 
 def test_learned_weights_match_a_held_out_editions_maps(spark):
@@ -132,7 +141,12 @@ def test_learned_weights_match_a_held_out_editions_maps(spark):
 
 
 def test_a_crash_or_timeout_stays_on_its_row(spark):
-    script = 'case "$0" in crash) kill -9 $$;; hang) printf so; sleep 60;; fail) exit 3;; *) echo "$0 $1"; cat;; esac'
+    script = """case "$0" in
+        crash) kill -9 $$;;
+        hang) printf so; sleep 60;;
+        fail) exit 3;;
+        *) echo "$0 $1"; cat;;
+    esac"""
     names = ["crash", "hang", "fail", "a; b", "none", "nul\0"]
     keys = frame(spark, "native_manifest", [(name,) for name in names])
     runs = run_extractor(keys, files(spark, **{"a; b": "Å\r\n"}), ["sh", "-c", script], time_limit=3)
@@ -163,15 +177,20 @@ def test_the_backlog_is_extracted_again_and_then_loads(spark, tmp_path):
     flaky = [sys.executable, "-c", "import sys; print(7); sys.exit(sys.argv[1].endswith('b'))"]
     assert extract.extract_maps(spark, sources, runs, flaky).count() == 2
     assert_rows(extract.write_backlog(spark, sources, backlog), [(keys[1], 1, "failed", True)])
-    assert extract.extract_maps(spark, sources, runs, extract.sample_command(spark), backlog=backlog).count() == 1
+    retried = extract.extract_maps(spark, sources, runs, extract.sample_command(spark), backlog=backlog)
+    assert retried.count() == 1
     assert extract.write_backlog(spark, sources, backlog).isEmpty()
     loaded = load.load_from_extractor(spark, sources, f"{tmp_path}/load")
-    assert_rows(loaded.select("candidate_id", "contact_map"), [("a", packed([7])), ("b", packed([0, 1, 1, 0]))])
+    assert_rows(
+        loaded.select("candidate_id", "contact_map"), [("a", packed([7])), ("b", packed([0, 1, 1, 0]))]
+    )
 
 
 def test_external_features_are_the_parsed_runs(spark, odd_data):
     expected = [
-        (key, text.count("\n"), [float(token) for token in text.split()], None) if code == 0 else (key, None, None, "failed")
+        (key, text.count("\n"), [float(token) for token in text.split()], None)
+        if code == 0
+        else (key, None, None, "failed")
         for key, code, text in rows_of(plans.run_external_extractor(spark, odd_data))
     ]
     assert_rows(plans.external_features(spark, odd_data), expected)
