@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -51,17 +52,14 @@ def apply_kernel(
     return frame.mapInArrow(run, StructType(fields + added.fields))
 
 
-def ragged(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+def ragged(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """Flatten an array column into each element's row number and the elements."""
-    lists = column.combine_chunks()
-    lengths = lists.value_lengths().to_numpy()
-    return np.repeat(np.arange(len(lists)), lengths), lists.flatten().to_numpy()
+    return pc.list_parent_indices(column).to_numpy(), pc.list_flatten(column).to_numpy()
 
 
 def stacked(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """View a non-empty column of equally long arrays as a matrix with one row each."""
-    lists = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return lists.flatten().to_numpy().reshape(len(lists), -1)
+    return pc.list_flatten(column).to_numpy().reshape(len(column), -1)
 
 
 def _row_values(column: pa.Array) -> Iterable:

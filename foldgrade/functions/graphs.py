@@ -2,8 +2,15 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 import numpy as np
 
+# Sets as two equally long arrays: the number of a set, and one of its members.
+Sets = tuple[np.ndarray, np.ndarray]
+
+_MEMBERS_AT_ONCE = 4_096
+
 
 def component_roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """For each of ``size`` nodes, the least node that the edges connect it with."""
@@ -18,6 +25,29 @@ def component_roots(size: int, first: np.ndarray, second: np.ndarray) -> np.ndar
     return roots
 
 
+def similar_sets(left: Sets, right: Sets, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of the left and right sets whose Jaccard similarity reaches ``similarity``."""
+    left_sizes, right_sizes = np.bincount(left[0]), np.bincount(right[0])
+    common = np.intersect1d(left[1], right[1])
+    shared = np.zeros((len(left_sizes), len(right_sizes)), np.float32)
+    for start in range(0, len(common), _MEMBERS_AT_ONCE):
+        members = common[start : start + _MEMBERS_AT_ONCE]
+        shared += _incidence(left, len(left_sizes), members) @ _incidence(right, len(right_sizes), members).T
+    top, bottom = similarity.as_integer_ratio()
+    fewest = np.maximum(left_sizes * top // bottom, 1).astype(np.float32)
+    first, second = np.nonzero(shared >= fewest[:, None])
+    both = shared[first, second].astype(np.int64)
+    similar = both * bottom >= top * (left_sizes[first] + right_sizes[second] - both)
+    return first[similar], second[similar]
+
+
+def _incidence(sets: Sets, count: int, members: np.ndarray) -> np.ndarray:
+    wanted = np.isin(sets[1], members)
+    matrix = np.zeros((count, len(members)), np.float32)
+    matrix[sets[0][wanted], members.searchsorted(sets[1][wanted])] = 1
+    return matrix
+
+
 def page_rank(weights: np.ndarray, damping: float, iterations: int) -> np.ndarray:
     """Weighted PageRank, ignoring loops and negative weights. Dead ends link to every node."""
     size = len(weights)

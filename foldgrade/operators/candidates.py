@@ -24,7 +24,10 @@ MATCH_KEY = ["edition", "candidate_id"]
 
 
 def scored_candidates(candidate_manifest: DataFrame, parsed_reports: DataFrame) -> DataFrame:
-    """One row per listed candidate and matching usable report: its key, ids and score."""
+    """One row per listed candidate and matching usable report: its key, ids and score.
+
+    Both sides are narrow and come straight from their shuffles, so Spark splits a hot id itself.
+    """
     keys = candidate_keys(candidate_manifest).drop("listed_at")
     return keys.join(usable(parsed_reports).select(*MATCH_KEY, "score"), MATCH_KEY)
 
@@ -81,12 +84,12 @@ def match_with_status(candidate_manifest: DataFrame, parsed_reports: DataFrame)
     It is written as three joins because Spark can't split a hot key of a full outer join.
     """
     keys = candidate_keys(candidate_manifest).select(*MATCH_KEY, "protein_id", "candidate_source")
-    scores = usable(parsed_reports).selectExpr(*MATCH_KEY, "score", "path AS report_path")
-    scores = materialize(scores)
+    scores = materialize(usable(parsed_reports).selectExpr(*MATCH_KEY, "score", "path AS report_path"))
+    on_both = materialize(keys.select(MATCH_KEY).distinct().intersect(scores.select(MATCH_KEY).distinct()))
     return _stack(
         keys.join(scores, MATCH_KEY).selectExpr("*", "'matched' AS status"),
-        keys.join(scores, MATCH_KEY, "anti").selectExpr("*", "'no_score' AS status"),
-        scores.join(keys, MATCH_KEY, "anti").selectExpr("*", "'no_candidate' AS status"),
+        keys.join(on_both, MATCH_KEY, "anti").selectExpr("*", "'no_score' AS status"),
+        scores.join(on_both, MATCH_KEY, "anti").selectExpr("*", "'no_candidate' AS status"),
     )
 
 

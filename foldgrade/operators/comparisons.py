@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from foldgrade.functions import geometry
 from foldgrade.functions.arrow import apply_kernel
@@ -19,6 +20,7 @@ from foldgrade.operators.skew import balanced_join
 CANDIDATE_FOLDER = "raw/structures/"
 NATIVE_FOLDER = "raw/native/"
 
+_NATIVE_KEY = f"concat('{NATIVE_FOLDER}', array_join(slice(split(object_key, '/'), 3, 2), '/'))"
 _FEWEST_FOR_RMSD = 3
 _RMSD_RESOLUTION = 1e-4
 
@@ -30,8 +32,7 @@ def native_rmsd(files: DataFrame) -> DataFrame:
         moving, fixed = _shared_points(trace, native)
         if len(moving) < _FEWEST_FOR_RMSD:
             return None
-        everything = np.ones((1, len(moving)), bool)
-        rmsd = float(np.sqrt(geometry.superposed_gaps(moving, fixed, everything).mean()))
+        rmsd = float(np.sqrt(_gaps_after_fit(moving, fixed).mean()))
         return len(moving), 0.0 if rmsd < _RMSD_RESOLUTION else rmsd
 
     return _compare(files, kernel, "n_shared INT, rmsd DOUBLE")
@@ -74,13 +75,36 @@ def local_distance_score(files: DataFrame) -> DataFrame:
     return _compare(files, kernel, "n_pairs BIGINT, local_score DOUBLE")
 
 
+def residue_errors(files: DataFrame) -> DataFrame:
+    """For each native residue, how far off the candidates that have it are after superposition.
+
+    It shows which parts of a target are hard. ``position`` counts the native's residues from 0.
+    """
+
+    def kernel(trace: np.ndarray, native: np.ndarray) -> tuple | None:
+        positions = _matching_indices(trace, native)[1]
+        if len(positions) < _FEWEST_FOR_RMSD:
+            return None
+        return positions, np.sqrt(_gaps_after_fit(*_shared_points(trace, native)))
+
+    return (
+        _compare(files, kernel, "position ARRAY<BIGINT>, deviation ARRAY<DOUBLE>")
+        .selectExpr(f"{_NATIVE_KEY} AS native_key", "inline(arrays_zip(position, deviation))")
+        .groupBy("native_key", "position")
+        .agg(
+            F.expr("count(*) AS n_candidates"),
+            F.expr("avg(deviation) AS mean_deviation"),
+            F.expr("min(deviation) AS least_deviation"),
+        )
+    )
+
+
 def _compare(files: DataFrame, kernel: Callable, outputs: str) -> DataFrame:
     """Shuffle only the alpha carbons, and keep the candidates for which ``kernel`` has a result."""
     trace = f"coalesce({alpha_carbons()}, array())"
-    target = "array_join(slice(split(object_key, '/'), 3, 2), '/')"
     candidates = files.where(
         f"startswith(object_key, '{CANDIDATE_FOLDER}') AND size(split(object_key, '/')) = 5"
-    ).selectExpr("object_key", f"concat('{NATIVE_FOLDER}', {target}) AS native_key", f"{trace} AS trace")
+    ).selectExpr("object_key", f"{_NATIVE_KEY} AS native_key", f"{trace} AS trace")
     natives = files.where(f"startswith(object_key, '{NATIVE_FOLDER}')").selectExpr(
         "object_key AS native_key", f"{trace} AS native"
     )
@@ -89,6 +113,10 @@ def _compare(files: DataFrame, kernel: Callable, outputs: str) -> DataFrame:
     return scored.where(f"{scored.columns[1]} IS NOT NULL")
 
 
+def _gaps_after_fit(moving: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+    return geometry.superposed_gaps(moving, fixed, np.ones((1, len(moving)), bool))[0]
+
+
 def _matching_indices(trace: np.ndarray, native: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.intersect1d(trace["residue"], native["residue"], True, return_indices=True)[1:]
 

@@ -16,7 +16,7 @@ from foldgrade.functions import matrices
 from foldgrade.functions.arrow import ragged
 from foldgrade.operators.maps import contact_lists, measure_sound_maps
 from foldgrade.operators.skew import ROWS_PER_SLICE, Slicing, balanced_join
-from foldgrade.session import materialize
+from foldgrade.session import materialize, materialize_step
 
 GROUP = ["protein_id", "side"]
 
@@ -28,10 +28,10 @@ MAPS_PER_TASK = 20_000
 _WITH_OWN_VOTE = "array_prepend(contacts, 0)"
 
 
-def candidate_contacts(candidates: DataFrame) -> DataFrame:
+def candidate_contacts(candidates: DataFrame, *keep: str) -> DataFrame:
     """The checkpointed contacts of every candidate with a sound map. Natives are left out."""
     rows = candidates.where("protein_id IS NOT NULL")
-    return materialize(contact_lists(rows.select("candidate_id", "protein_id", "contact_map")))
+    return materialize(contact_lists(rows.select("candidate_id", "protein_id", *keep, "contact_map")))
 
 
 def consensus_map(candidates: DataFrame, min_frequency: float = 0.5) -> DataFrame:
@@ -100,13 +100,13 @@ def reweighted_agreement(
     schema = "candidate_id STRING, protein_id STRING, side INT, agreement DOUBLE"
     result = large.cold_rows(rows).groupBy(*GROUP).applyInArrow(iterate, schema)
     if large:
-        state = materialize(large.hot_rows(rows).selectExpr("*", "1D AS agreement"))
-        slicing = Slicing.for_join(state, GROUP, min(maps_per_task, ROWS_PER_SLICE))
+        slicing = Slicing.for_join(large.hot_rows(rows), GROUP, min(maps_per_task, ROWS_PER_SLICE))
+        state = slicing.deal(large.hot_rows(rows).selectExpr("*", "1D AS agreement"))
         update = "2 * own_votes / (group_say * size(contacts) + all_votes) AS agreement"
         for _ in range(iterations):
             tallied = _with_tally(state, slicing, "agreement")
-            state = materialize(tallied.selectExpr(*columns, "contacts", update))
-        result = result.unionByName(state.drop("contacts"))
+            state = materialize_step(tallied.selectExpr(*columns, "contacts", "slice", update))
+        result = result.unionByName(state.select(*result.columns))
     return result.selectExpr(*columns, "least(agreement, 1) AS agreement")
 
 

@@ -11,11 +11,15 @@ of models and quadratically many links, so there the links are never listed:
    components already hold nearly every large family together.
 4. In buckets that were cut, only shapes outside the bucket's largest family can still add a link.
    They are compared with the whole bucket, tile by tile, which makes the result exact.
+
+The first three steps take linear time. The last is quadratic in a bucket that no family dominates,
+as any exact method can be, but it is spread over the cluster and emits only forests.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.functions.arrow import ragged
-from foldgrade.functions.graphs import component_roots
+from foldgrade.functions.graphs import component_roots, similar_sets
 from foldgrade.operators.components import connected_components, relabel
 from foldgrade.operators.consensus import GROUP, candidate_contacts
 from foldgrade.operators.skew import Slicing, balanced_join, tiles
@@ -33,7 +37,10 @@ SIMILARITY = Fraction(3, 5)
 MODELS_PER_BLOCK = 2_000
 
 _BUCKET = [*GROUP, "contact"]
-_CONTACTS_AT_ONCE = 4_096
+_SETS_AT_ONCE = 4_096
+
+# More positions than any map has.
+_POSITIONS = 1 << 31
 
 
 def fold_families(
@@ -50,8 +57,10 @@ def fold_families(
         ids = group["candidate_id"].to_numpy()
         ids, first_row, model = np.unique(ids, return_index=True, return_inverse=True)
         owner, contact = ragged(group["contacts"])
-        models = (len(ids), model[owner], contact)
-        roots = component_roots(len(ids), *_links(models, models, similarity))
+        owner, contact = np.divmod(np.unique(model[owner] * _POSITIONS + contact), _POSITIONS)
+        contacts = pa.ListArray.from_arrays(owner.searchsorted(np.arange(len(ids) + 1)), contact)
+        models = pa.table({"node": np.arange(len(ids)), "contacts": contacts})
+        roots = _linked_roots(len(ids), models, models, similarity)
         return (
             group.select([*GROUP, "candidate_id"])
             .take(first_row)
@@ -135,35 +144,19 @@ def _bucket_entries(shapes: DataFrame, similarity: Fraction) -> DataFrame:
 
 def _spanning_forest(left: pa.Table, right: pa.Table, similarity: Fraction) -> pa.Table:
     """At most one edge per family, connecting the same families as all links between the sides."""
-    labels = np.concatenate([left["family"].to_numpy(), right["family"].to_numpy()])
-    nodes, node = np.unique(labels, return_inverse=True)
-    sides = [(len(side), *ragged(side["contacts"])) for side in (left, right)]
-    first, second = _links(*sides, similarity)
-    roots = nodes[component_roots(len(nodes), node[first], node[len(left) + second])]
-    return pa.table({"a": nodes[roots != nodes], "b": roots[roots != nodes]})
-
-
-def _links(left: tuple, right: tuple, similarity: Fraction) -> tuple[np.ndarray, np.ndarray]:
-    """Indices of the linked sets of two blocks, each given as (count, owners, contacts)."""
-    universe = np.union1d(left[2], right[2])
-    shared = np.zeros((left[0], right[0]), np.float32)
-    left_sizes, right_sizes = np.zeros(left[0], np.int64), np.zeros(right[0], np.int64)
-    for start in range(0, len(universe), _CONTACTS_AT_ONCE):
-        columns = universe[start : start + _CONTACTS_AT_ONCE]
-        in_left, in_right = _membership(*left, columns), _membership(*right, columns)
-        shared += in_left @ in_right.T
-        left_sizes += np.count_nonzero(in_left, axis=1)
-        right_sizes += np.count_nonzero(in_right, axis=1)
-    top, bottom = similarity.as_integer_ratio()
-    fewest = np.maximum(left_sizes * top // bottom, 1).astype(np.float32)
-    first, second = np.nonzero(shared >= fewest[:, None])
-    both = shared[first, second].astype(np.int64)
-    linked = both * bottom >= top * (left_sizes[first] + right_sizes[second] - both)
-    return first[linked], second[linked]
-
-
-def _membership(count: int, owner: np.ndarray, contact: np.ndarray, columns: np.ndarray):
-    inside = (columns[0] <= contact) & (contact <= columns[-1])
-    matrix = np.zeros((count, len(columns)), np.float32)
-    matrix[owner[inside], columns.searchsorted(contact[inside])] = 1
-    return matrix
+    families = np.union1d(left["family"], right["family"])
+    left, right = (
+        side.append_column("node", [families.searchsorted(side["family"])]) for side in (left, right)
+    )
+    roots = families[_linked_roots(len(families), left, right, similarity)]
+    return pa.table({"a": families[roots != families], "b": roots[roots != families]})
+
+
+def _linked_roots(n_nodes: int, left: pa.Table, right: pa.Table, similarity: Fraction) -> np.ndarray:
+    """For each ``node``, the least one that links between the sides' ``contacts`` connect it with."""
+    roots = np.arange(n_nodes)
+    for one, other in product(left.to_batches(_SETS_AT_ONCE), right.to_batches(_SETS_AT_ONCE)):
+        first, second = similar_sets(ragged(one["contacts"]), ragged(other["contacts"]), similarity)
+        first, second = one["node"].to_numpy()[first], other["node"].to_numpy()[second]
+        roots = component_roots(n_nodes, roots[first], roots[second])[roots]
+    return roots

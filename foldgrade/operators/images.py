@@ -12,6 +12,7 @@ from foldgrade.functions.grades import CLASS_FOLDERS, Bands, Splits, folder_of,
 from foldgrade.operators.maps import inspect_maps, measure_sound_maps
 from foldgrade.operators.metrics import with_shares
 from foldgrade.operators.skew import first_per_key
+from foldgrade.session import materialize
 
 _SPLIT, _FOLDER, _ID = (f"get(split(path, '/'), {place})" for place in (1, 2, 3))
 _IN_PLACE = rf"path RLIKE r'\Aimages/(?:train|test)/(?:{'|'.join(CLASS_FOLDERS.values())})/[^/]*\z'"
@@ -152,7 +153,7 @@ def plan_refresh(old_files: DataFrame, exported: DataFrame) -> DataFrame:
     subject = f"IF(size(split(path, '/')) = 4, {without_folder}, path)"
     old = old_files.selectExpr("path", "sha2(content, 256) AS old_digest", "true AS is_old")
     new = exported.selectExpr("path", "content", "true AS is_new")
-    redone = exported.selectExpr(f"{subject} AS subject", "true AS is_redone").distinct()
+    redone = materialize(exported.selectExpr(f"{subject} AS subject", "true AS is_redone").distinct())
     return (
         old.join(new, "path", "full")
         .selectExpr("*", f"{subject} AS subject")

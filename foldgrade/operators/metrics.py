@@ -145,6 +145,25 @@ def ranking_quality(predictions: DataFrame, candidates: DataFrame, bands: Bands
     )
 
 
+def estimate_quality(rows: DataFrame, estimate: str) -> DataFrame:
+    """Per target, how well a numeric quality ``estimate`` follows the score of scored candidates.
+
+    ``correlation`` is Pearson's, null if either is constant. ``loss`` is the score given up by
+    picking the highest estimate, the worst of them on ties.
+    """
+    varied = f"min(score) < max(score) AND min({estimate}) < max({estimate})"
+    pearson = f"covar_pop(score, {estimate}) / stddev_pop(score) / stddev_pop({estimate})"
+    return (
+        rows.where(f"{HAS_VALID_SCORE} AND {estimate} IS NOT NULL")
+        .groupBy("protein_id")
+        .agg(
+            F.expr("count(*) AS n_candidates"),
+            F.expr(f"IF({varied}, {pearson}, NULL) AS correlation"),
+            F.expr(f"max(score) - max_by(score, struct({estimate}, -score)) AS loss"),
+        )
+    )
+
+
 def _count_pairs(predictions: DataFrame, candidates: DataFrame) -> DataFrame:
     """Join on the id without forming repeated pairs: ``n`` says how many each row stands for."""
     predicted = (

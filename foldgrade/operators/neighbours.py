@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldgrade.functions.arrow import stacked
-from foldgrade.operators.skew import ROWS_PER_SLICE, first_per_key, tiles
+from foldgrade.operators.skew import first_per_key, tiles
 from foldgrade.session import materialize, run_together
 
+CELL_SIZE = 2_000
+
 # Bounds the broadcast pivots to 16 MB.
 MAX_PIVOT_VALUES = 2 << 20
 
@@ -33,7 +35,7 @@ _FOUND = "path STRING, neighbour_path STRING, neighbour_label INT, distance DOUB
 
 
 def nearest_neighbours(
-    queries: DataFrame, examples: DataFrame, count: int = 5, cell_size: int = ROWS_PER_SLICE
+    queries: DataFrame, examples: DataFrame, count: int = 5, cell_size: int = CELL_SIZE
 ) -> DataFrame:
     """For each query's ``path``, the ``count`` examples with the nearest ``features``.
 

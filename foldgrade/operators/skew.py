@@ -7,15 +7,18 @@ and windows. They only decide where rows are processed, never which rows are.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from foldgrade.session import materialize, run_together
 
-ROWS_PER_SLICE = 2_000
+ROWS_PER_SLICE = 1_000
 
 # Bounds the broadcast list of hot keys. A key that misses the list has under 1/100,000 of all
 # rows, which is no more than an ordinary task's share.
@@ -31,25 +34,24 @@ class Slicing:
 
     @classmethod
     def measure(
-        cls,
-        rows: DataFrame,
-        keys: Sequence[str],
-        rows_per_slice: int = ROWS_PER_SLICE,
-        max_slices: int | None = None,
+        cls, rows: DataFrame, keys: Sequence[str], rows_per_slice: int, enough_slices: float = math.inf
     ) -> Slicing:
-        """Count the rows of each key, and cut the keys that have over ``rows_per_slice``."""
+        """Count the rows of each key, and cut the keys that have over ``rows_per_slice``.
+
+        Slices are made larger if there would otherwise be more than ``enough_slices`` in all.
+        """
         sizes = rows.groupBy(*keys).count().where(f"count > {rows_per_slice}").dropna()
-        slices = f"int(least(ceil(count / {rows_per_slice}), {max_slices or 'NULL'})) AS n_slices"
-        hot = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).selectExpr(*keys, slices).toArrow()
+        largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
+        counts = largest["count"].to_numpy()
+        slices = np.ceil(counts / max(rows_per_slice, counts.sum() / enough_slices)).astype(np.int32)
+        hot = largest.select(keys).append_column("n_slices", pa.array(slices)).filter(slices > 1)
         return cls(list(keys), rows.sparkSession.createDataFrame(hot) if len(hot) else None)
 
     @classmethod
-    def for_join(
-        cls, rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE
-    ) -> Slicing:
-        """Like :meth:`measure`. A join streams its rows, so a few slices per partition suffice."""
+    def for_join(cls, rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> Slicing:
+        """Like :meth:`measure`. A join streams its rows, so a few slices per partition are enough."""
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls.measure(rows, keys, rows_per_slice, max_slices=4 * partitions)
+        return cls.measure(rows, keys, rows_per_slice, enough_slices=8 * partitions)
 
     def __bool__(self) -> bool:
         return self.hot is not None
@@ -78,23 +80,17 @@ class Slicing:
             return rows.selectExpr("*", f"0 AS {column}")
         return self._with(rows, column, "explode(sequence(0, coalesce(n_slices, 1) - 1))")
 
-    def join(
-        self,
-        rows: DataFrame,
-        summaries: DataFrame,
-        on: Sequence[str] | None = None,
-        how: str = "inner",
-    ) -> DataFrame:
+    def join(self, rows: DataFrame, summaries: DataFrame, how: str = "inner") -> DataFrame:
         """Inner or left join of ``rows`` with ``summaries``, which has few rows per key.
 
-        Summaries grow with the data and hold arrays whose size Spark underestimates,
-        so this is always a sort-merge join.
+        Summaries grow with the data and hold arrays whose size Spark underestimates, so this is
+        always a sort-merge join. Rows that have been dealt already keep their slices.
         """
-        on = list(on or self.keys)
         if not self:
-            return rows.join(summaries.hint("merge"), on, how)
-        copies = self.replicate(summaries).hint("merge")
-        return self.deal(rows).join(copies, [*on, "slice"], how).drop("slice")
+            return rows.join(summaries.hint("merge"), self.keys, how)
+        if "slice" not in rows.columns:
+            return self.join(self.deal(rows), summaries, how).drop("slice")
+        return rows.join(self.replicate(summaries).hint("merge"), [*self.keys, "slice"], how)
 
     def _with(self, rows: DataFrame, column: str, value: str) -> DataFrame:
         counted = rows.join(F.broadcast(self.hot), self.keys, "left")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldgrade.operators import consensus, families, maps
+from foldgrade.operators import consensus, families, maps, metrics
 from foldgrade.sources.inputs import read_table
 
 
@@ -57,6 +57,12 @@ def consensus_quality_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("candidate_id", "protein_id", "side", "n_peers", "consensus")
 
 
+def consensus_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per target, how well that estimate follows the true scores: the baseline for any model."""
+    contacts = consensus.candidate_contacts(_candidates(spark, data_dir), "score")
+    return metrics.estimate_quality(consensus.with_peer_consensus(contacts), "consensus")
+
+
 def reweighted_consensus_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """That agreement after ten iterations of giving more say to the candidates that agree."""
     return consensus.reweighted_agreement(_candidates(spark, data_dir))

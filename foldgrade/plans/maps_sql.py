@@ -61,14 +61,25 @@ SELECT protein_id, side, i, j, count(*) AS n_maps, count(*) / size AS frequency,
 FROM contacts JOIN sizes USING (protein_id, side)
 GROUP BY protein_id, side, i, j, size HAVING 2 * count(*) >= size"""
 
-CONSENSUS_QUALITY_SCORE = f"""
-WITH {MAPS},
+_COMPARED = f"""{MAPS},
 sets AS (
-    SELECT map_no, s.candidate_id, s.protein_id, s.side,
+    SELECT map_no, s.candidate_id, s.protein_id, s.side, s.score,
         coalesce(list(i * s.side + j) FILTER (i IS NOT NULL), []) AS pairs
     FROM sound s LEFT JOIN contacts USING (map_no) WHERE s.protein_id IS NOT NULL
-    GROUP BY map_no, s.candidate_id, s.protein_id, s.side)
-SELECT a.candidate_id, a.protein_id, a.side, count(b.map_no) AS n_peers,
-    2 * sum(len(list_intersect(a.pairs, b.pairs))) / nullif(sum(len(a.pairs) + len(b.pairs)), 0) AS consensus
-FROM sets a LEFT JOIN sets b ON a.protein_id = b.protein_id AND a.side = b.side AND a.map_no != b.map_no
-GROUP BY a.map_no, a.candidate_id, a.protein_id, a.side"""
+    GROUP BY map_no, s.candidate_id, s.protein_id, s.side, s.score),
+compared AS (
+    SELECT a.candidate_id, a.protein_id, a.side, a.score, count(b.map_no) AS n_peers,
+        2 * sum(len(list_intersect(a.pairs, b.pairs)))
+            / nullif(sum(len(a.pairs) + len(b.pairs)), 0) AS consensus
+    FROM sets a LEFT JOIN sets b ON a.protein_id = b.protein_id AND a.side = b.side AND a.map_no != b.map_no
+    GROUP BY a.map_no, a.candidate_id, a.protein_id, a.side, a.score)"""
+
+CONSENSUS_QUALITY_SCORE = f"WITH {_COMPARED} SELECT * EXCLUDE (score) FROM compared"
+
+CONSENSUS_ACCURACY = f"""
+WITH {_COMPARED}
+SELECT protein_id, count(*) AS n_candidates,
+    IF(count(DISTINCT score) > 1 AND count(DISTINCT consensus) > 1, corr(score, consensus), NULL)
+        AS correlation,
+    max(score) - first(score ORDER BY consensus DESC, score) AS loss
+FROM compared WHERE score BETWEEN 0 AND 100 AND consensus IS NOT NULL GROUP BY protein_id"""

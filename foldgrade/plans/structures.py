@@ -67,6 +67,11 @@ def estimate_gdt_ts(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.gdt_ts(_files(spark, data_dir))
 
 
+def residue_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far candidates are from each residue of their native, to find a target's hard regions."""
+    return comparisons.residue_errors(_files(spark, data_dir))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "structure_files", spread=True).select("object_key", "body")
 

@@ -70,6 +70,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_step(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, for the state of a loop, as a written table.
+
+    A checkpoint inherits its plan's size estimate. Every join multiplies those, until a long loop
+    spends its time on arithmetic with enormous numbers; a table has its true size.
+    """
+    folder = new_folder(frame.sparkSession, "step")
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order."""
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:

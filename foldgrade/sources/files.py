@@ -17,7 +17,6 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from foldgrade.functions.arrow import apply_kernel, arrow_schema
-from foldgrade.session import small_frame
 from foldgrade.sources import storage
 
 _ENTRIES = "path STRING, is_folder BOOLEAN, modified_micros BIGINT"
@@ -65,7 +64,9 @@ def list_files(
 
         return open_folders
 
-    entries = small_frame(spark, [(folder, True, None) for folder in folders], _ENTRIES)
+    # Built this way, the seed has no size estimate. A tiny one would be passed on to all the files
+    # found from it, and Spark would broadcast them in joins.
+    entries = spark.createDataFrame([(folder, True, None) for folder in folders], _ENTRIES)
     for level in range(fan_out + 1):
         entries = entries.mapInArrow(opener(recursive=level == fan_out), _ENTRIES)
         entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")

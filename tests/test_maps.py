@@ -6,7 +6,8 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from foldgrade.operators import consensus, families, maps
+from foldgrade.functions import graphs
+from foldgrade.operators import consensus, families, maps, skew
 from foldgrade.plans import maps as plans
 from foldgrade.plans import maps_sql, scores
 from foldgrade.sources.inputs import read_table
@@ -128,6 +129,14 @@ def test_families_stay_exact_when_a_target_is_cut_into_blocks(spark, popular, si
     assert_rows(found, brute_force.families(popular, *similarity.as_integer_ratio()))
 
 
+def test_families_stay_exact_when_hot_keys_overflow_their_list(spark, popular, monkeypatch):
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+    monkeypatch.setattr(families, "_SETS_AT_ONCE", 7)
+    monkeypatch.setattr(graphs, "_MEMBERS_AT_ONCE", 5)
+    found = families.fold_families(read_table(spark, popular, "stored_candidates"), block=8)
+    assert_rows(found, brute_force.families(popular))
+
+
 def test_reweighting_across_tasks_equals_reweighting_in_one(spark, popular):
     found = consensus.reweighted_agreement(read_table(spark, popular, "stored_candidates"), maps_per_task=40)
     assert_rows(found, brute_force.reweighted(popular))

@@ -69,6 +69,13 @@ def test_score_statistics_read_no_maps(plan, name):
     assert "ReadSchema" in text and "contact_map" not in text
 
 
+def test_loose_files_are_not_mistaken_for_a_small_table(spark, tmp_path, capsys):
+    (tmp_path / "casp8").mkdir()
+    paths = spark.range(1 << 30).selectExpr("string(id) AS path")
+    paths.join(inputs.read_score_reports(spark, str(tmp_path)), "path").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_filters_reach_the_scan(plan):
     assert "EqualTo(prediction,4)" in plan("lookup_predictions")
     assert "StringStartsWith(candidate_id,T095)" in plan("split_by_prefix")

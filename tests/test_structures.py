@@ -1,7 +1,9 @@
 """Atoms, contact maps, comparisons with natives, and the external extractor."""
 
+import re
 import sys
 from collections import defaultdict
+from typing import NamedTuple
 
 import numpy as np
 import pytest
@@ -64,40 +66,57 @@ def test_bad_atom_lines_are_quarantined_with_their_key(spark, tmp_path):
     )
 
 
+class Pair(NamedTuple):
+    key: str
+    native_key: str
+    moving: np.ndarray
+    fixed: np.ndarray
+    positions: list[int]
+    native_length: int
+
+    def deviations(self) -> np.ndarray:
+        return brute_force.fitted_distances(self.moving, self.fixed, slice(None))
+
+
 @pytest.fixture(scope="module")
-def pairs(spark, data):
-    """For each candidate with a native: its key, both sets of shared points, the native's length."""
+def pairs(spark, data) -> list[Pair]:
+    """Each candidate that shares at least three residues with its native."""
     traces = defaultdict(dict)
     atoms = atom_table(read_table(spark, data, "structure_files"))
     for a in atoms.where("atom = 'CA' AND bad_line IS NULL").collect():
         traces[a.object_key][a.chain, a.residue, a.insertion] = a.x, a.y, a.z
     found = []
     for key, trace in traces.items():
-        parts = key.split("/")
-        if len(parts) == 5 and parts[:2] == ["raw", "structures"]:
-            native = traces.get(f"raw/native/{parts[2]}/{parts[3]}", {})
-            shared = sorted(trace.keys() & native.keys())
-            found.append(
-                (key, *(np.array([side[r] for r in shared]) for side in (trace, native)), len(native))
-            )
+        native_key = re.sub("^raw/structures/([^/]*/[^/]*)/[^/]*$", r"raw/native/\1", key)
+        native = traces.get(native_key, {})
+        shared = sorted(trace.keys() & native.keys())
+        if native_key != key and len(shared) >= 3:
+            points = (np.array([side[residue] for residue in shared]) for side in (trace, native))
+            found.append(Pair(key, native_key, *points, list(map(sorted(native).index, shared)), len(native)))
     assert found
     return found
 
 
 def test_native_rmsd(spark, data, pairs):
-    expected = []
-    for key, moving, fixed, _ in pairs:
-        if len(moving) >= 3:
-            rmsd = np.sqrt((brute_force.fitted_distances(moving, fixed, slice(None)) ** 2).mean())
-            expected.append((key, len(moving), rmsd if rmsd >= 1e-4 else 0.0))
+    found = [(pair, np.sqrt((pair.deviations() ** 2).mean())) for pair in pairs]
+    expected = [(pair.key, len(pair.moving), rmsd if rmsd >= 1e-4 else 0.0) for pair, rmsd in found]
     assert_rows(plans.native_rmsd(spark, data), expected)
 
 
+def test_residue_error_profile(spark, data, pairs):
+    by_residue = defaultdict(list)
+    for pair in pairs:
+        for position, deviation in zip(pair.positions, pair.deviations()):
+            by_residue[pair.native_key, position].append(deviation)
+    expected = [(*residue, len(found), np.mean(found), min(found)) for residue, found in by_residue.items()]
+    assert_rows(plans.residue_error_profile(spark, data), expected)
+
+
 def test_estimate_gdt_ts(spark, data, pairs):
     expected = [
-        (key, len(moving), 25 * brute_force.gdt_total(moving, fixed) / length)
-        for key, moving, fixed, length in pairs
-        if len(moving) >= 7
+        (pair.key, len(pair.moving), 25 * brute_force.gdt_total(pair.moving, pair.fixed) / pair.native_length)
+        for pair in pairs
+        if len(pair.moving) >= 7
     ]
     assert_rows(plans.estimate_gdt_ts(spark, data), expected)
 
