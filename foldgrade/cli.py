@@ -25,7 +25,7 @@ from foldgrade.session import build_session
 from foldgrade.sources.database import Database
 from foldgrade.sources.inputs import LoadSources, read_location
 from foldgrade.sources.tables import Table
-from foldgrade.streaming import extraction, reports
+from foldgrade.streaming import candidates, extraction, reports
 from foldgrade.streaming.feeds import Feed
 from foldgrade.streaming.grading import track_predictions
 
@@ -41,7 +41,7 @@ _STREAMS = {
     "overdue": reports.track_overdue,
     "maps": extraction.track_contact_maps,
     "health": extraction.track_extractor_health,
-    "candidates": extraction.track_candidates,
+    "candidates": candidates.track_candidates,
 }
 _LOCATIONS = {
     "table": "the table to read or update",
@@ -92,6 +92,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("program", nargs="*", help="the extractor's command; by default the sample one")
     add("backlog", _backlog, "output", parents=[sources])
     add("load", _load, "output", parents=[sources]).add_argument("--by", choices=_LOADS, default="extractor")
+    add("import", _import, "table", "output")
     add("upsert", _upsert, "table", parents=[sources])
     add("reload", _reload, "table", parents=[sources]).add_argument("edition")
     add("histogram", _histogram, "table", "output").add_argument("source")
@@ -177,6 +178,11 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _LOADS[options.by](spark, _sources(options), options.output)
 
 
+def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Copy existing candidates into a table that 'upsert' and 'reload' can update."""
+    load.import_candidates(spark, options.table, options.output)
+
+
 def _upsert(spark: SparkSession, options: argparse.Namespace) -> None:
     """Merge newly listed candidates into the candidates table."""
     load.upsert_candidates(spark, _sources(options), options.table)

@@ -49,11 +49,6 @@ def with_extractor_output(rows: DataFrame, runs: DataFrame) -> DataFrame:
     return joined.withColumn("reject_reason", F.expr(reason))
 
 
-def with_extracted_maps(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the extractor's ``contact_map`` for each row's key, or else a ``reject_reason``."""
-    return extractor_runs.pack_output(with_extractor_output(rows, runs))
-
-
 def with_computed_maps(
     rows: DataFrame, structure_files: DataFrame, cutoff: float = CONTACT_CUTOFF
 ) -> DataFrame:
@@ -86,7 +81,7 @@ def match_with_status(candidate_manifest: DataFrame, parsed_reports: DataFrame)
     keys = candidate_keys(candidate_manifest).select(*MATCH_KEY, "protein_id", "candidate_source")
     scores = materialize(usable(parsed_reports).selectExpr(*MATCH_KEY, "score", "path AS report_path"))
     on_both = materialize(keys.select(MATCH_KEY).distinct().intersect(scores.select(MATCH_KEY).distinct()))
-    return _stack(
+    return stack(
         keys.join(scores, MATCH_KEY).selectExpr("*", "'matched' AS status"),
         keys.join(on_both, MATCH_KEY, "anti").selectExpr("*", "'no_score' AS status"),
         scores.join(on_both, MATCH_KEY, "anti").selectExpr("*", "'no_candidate' AS status"),
@@ -107,7 +102,7 @@ def reconcile(candidate_manifest: DataFrame, parsed_reports: DataFrame, runs: Da
         .join(extracted, "object_key", "left")
     )
     per_id = (
-        _stack(
+        stack(
             candidate_manifest.selectExpr("edition", "1 AS lines"),
             listings.selectExpr(*MATCH_KEY, "count AS keyed", "IF(extracted, count, 0) AS mapped"),
             parsed_reports.selectExpr(*MATCH_KEY, "1 AS reports", "int(score IS NOT NULL) AS usable"),
@@ -140,7 +135,7 @@ def merge_candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     a single row, whose map needn't be shuffled.
     """
     alone, contested = set_apart_repeats(
-        _stack(
+        stack(
             stored.selectExpr(*CANDIDATE_COLUMNS, "false AS incoming"),
             materialize(incoming.selectExpr(*CANDIDATE_COLUMNS, "true AS incoming")),
         )
@@ -154,7 +149,7 @@ def merge_candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .select("candidate_id", "winner.*", "is_new")
     )
     action = "CASE WHEN is_new THEN 'inserted' WHEN incoming THEN 'updated' ELSE 'kept' END"
-    merged = _stack(alone.selectExpr("*", "incoming AS is_new"), winners)
+    merged = stack(alone.selectExpr("*", "incoming AS is_new"), winners)
     return merged.selectExpr(*CANDIDATE_COLUMNS, f"{action} AS action")
 
 
@@ -177,7 +172,8 @@ def batch_summary(candidates: DataFrame) -> DataFrame:
     )
 
 
-def _stack(*frames: DataFrame) -> DataFrame:
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of ``frames``, with null in the columns that a frame lacks."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 

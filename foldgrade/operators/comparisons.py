@@ -16,6 +16,7 @@ from foldgrade.functions import geometry
 from foldgrade.functions.arrow import apply_kernel
 from foldgrade.operators.atoms import alpha_carbons
 from foldgrade.operators.skew import balanced_join
+from foldgrade.session import materialize
 
 CANDIDATE_FOLDER = "raw/structures/"
 NATIVE_FOLDER = "raw/native/"
@@ -101,13 +102,12 @@ def residue_errors(files: DataFrame) -> DataFrame:
 
 def _compare(files: DataFrame, kernel: Callable, outputs: str) -> DataFrame:
     """Shuffle only the alpha carbons, and keep the candidates for which ``kernel`` has a result."""
-    trace = f"coalesce({alpha_carbons()}, array())"
-    candidates = files.where(
-        f"startswith(object_key, '{CANDIDATE_FOLDER}') AND size(split(object_key, '/')) = 5"
-    ).selectExpr("object_key", f"{_NATIVE_KEY} AS native_key", f"{trace} AS trace")
-    natives = files.where(f"startswith(object_key, '{NATIVE_FOLDER}')").selectExpr(
-        "object_key AS native_key", f"{trace} AS native"
-    )
+    is_native = f"startswith(object_key, '{NATIVE_FOLDER}')"
+    is_candidate = f"startswith(object_key, '{CANDIDATE_FOLDER}') AND size(split(object_key, '/')) = 5"
+    relevant = files.where(f"{is_native} OR {is_candidate}")
+    traces = materialize(relevant.selectExpr("object_key", f"coalesce({alpha_carbons()}, array()) AS trace"))
+    candidates = traces.where(is_candidate).selectExpr("*", f"{_NATIVE_KEY} AS native_key")
+    natives = traces.where(is_native).selectExpr("object_key AS native_key", "trace AS native")
     pairs = balanced_join(candidates, natives, ["native_key"]).drop("native_key")
     scored = apply_kernel(pairs, kernel, ["trace", "native"], outputs)
     return scored.where(f"{scored.columns[1]} IS NOT NULL")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.functions.graphs import component_roots
-from foldgrade.session import materialize_step
+from foldgrade.session import materialize_table
 
 # 16 bytes each.
 EDGES_PER_TASK = 1_000_000
@@ -22,19 +22,19 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     That repeats until what is left is counted to be small enough for one task.
     """
     merges = []
-    edges = materialize_step(edges.select("a", "b"))
+    edges = materialize_table(edges.select("a", "b"))
     while edges.count() > edges_per_task:
-        leaders = materialize_step(
+        leaders = materialize_table(
             edges.selectExpr("explode(array(a, b)) AS node", "explode(array(a, b)) AS neighbour")
             .groupBy("node")
             .agg(F.expr(f"min_by(neighbour, xxhash64({len(merges)}, neighbour)) AS component"))
         )
         merges.append(leaders)
         moved = relabel(relabel(edges, "a", leaders), "b", leaders).where("a != b")
-        edges = materialize_step(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    components = materialize_step(edges.groupBy().applyInArrow(_finish, "node BIGINT, component BIGINT"))
+        edges = materialize_table(moved.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
+    components = materialize_table(edges.groupBy().applyInArrow(_finish, "node BIGINT, component BIGINT"))
     for leaders in reversed(merges):
-        components = materialize_step(relabel(leaders, "component", components))
+        components = materialize_table(relabel(leaders, "component", components))
     return components
 
 

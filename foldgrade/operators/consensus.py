@@ -16,7 +16,7 @@ from foldgrade.functions import matrices
 from foldgrade.functions.arrow import ragged
 from foldgrade.operators.maps import contact_lists, measure_sound_maps
 from foldgrade.operators.skew import ROWS_PER_SLICE, Slicing, balanced_join
-from foldgrade.session import materialize, materialize_step
+from foldgrade.session import materialize, materialize_table
 
 GROUP = ["protein_id", "side"]
 
@@ -105,7 +105,7 @@ def reweighted_agreement(
         update = "2 * own_votes / (group_say * size(contacts) + all_votes) AS agreement"
         for _ in range(iterations):
             tallied = _with_tally(state, slicing, "agreement")
-            state = materialize_step(tallied.selectExpr(*columns, "contacts", "slice", update))
+            state = materialize_table(tallied.selectExpr(*columns, "contacts", "slice", update))
         result = result.unionByName(state.select(*result.columns))
     return result.selectExpr(*columns, "least(agreement, 1) AS agreement")
 

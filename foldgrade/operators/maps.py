@@ -140,7 +140,8 @@ def weight_quantiles(candidates: DataFrame, percents: Sequence[int] = WEIGHT_PER
 def contact_diversity(candidates: DataFrame) -> DataFrame:
     """Per source, how many maps and contacts there are, and about how many different ones.
 
-    The distinct counts come from HyperLogLog sketches with a standard error under 1%.
+    The distinct counts come from theta sketches. They are exact up to 16,384, have a standard error
+    under 1% beyond that, and depend neither on repeats nor on the order of rows.
     """
     rows = candidates.where("protein_id IS NOT NULL").select(
         "candidate_source", "protein_id", "candidate_id", "contact_map"
@@ -158,6 +159,6 @@ def contact_diversity(candidates: DataFrame) -> DataFrame:
     return entries.groupBy("candidate_source").agg(
         F.expr("count(candidate) AS n_maps"),
         F.expr("count(contact) AS n_contacts"),
-        F.expr("hll_sketch_estimate(hll_sketch_agg(candidate, 14)) AS distinct_candidates"),
-        F.expr("hll_sketch_estimate(hll_sketch_agg(contact, 14)) AS distinct_contacts"),
+        F.expr("theta_sketch_estimate(theta_sketch_agg(candidate, 14)) AS distinct_candidates"),
+        F.expr("theta_sketch_estimate(theta_sketch_agg(contact, 14)) AS distinct_contacts"),
     )

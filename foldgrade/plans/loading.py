@@ -129,5 +129,5 @@ def _parsed_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _copy_of_candidates(spark: SparkSession, data_dir: str) -> str:
     table = new_folder(spark, "candidates")
-    load.candidates_table(spark, table).replace(read_table(spark, data_dir, "stored_candidates"))
+    load.import_candidates(spark, table_path(data_dir, "stored_candidates"), table)
     return table

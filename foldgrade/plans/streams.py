@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldgrade.jobs.train import load_classifier
 from foldgrade.session import new_folder
 from foldgrade.sources.tables import Table
-from foldgrade.streaming import extraction, grading, reports
+from foldgrade.streaming import candidates, extraction, grading, reports
 from foldgrade.streaming.feeds import Feed
 
 _MAP_DIGEST = "sha2(contact_map, 256) AS map_sha256"
@@ -50,8 +50,8 @@ def stream_extractor_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_build_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The candidates whose listing, map and score have all arrived."""
     output = new_folder(spark, "candidates")
-    extraction.track_candidates(Feed(spark, data_dir), output).awaitTermination()
-    rows = extraction.candidate_table(spark, output).read()
+    candidates.track_candidates(Feed(spark, data_dir), output).awaitTermination()
+    rows = candidates.candidate_table(spark, output).read()
     return rows.selectExpr("edition", "object_key", "candidate_id", "protein_id", "score", _MAP_DIGEST)
 
 

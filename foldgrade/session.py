@@ -70,13 +70,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def materialize_step(frame: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, for the state of a loop, as a written table.
+def materialize_table(frame: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, as a Parquet table: for wide rows, and for the state of a loop.
 
-    A checkpoint inherits its plan's size estimate. Every join multiplies those, until a long loop
-    spends its time on arithmetic with enormous numbers; a table has its true size.
+    Readers of a table skip the columns they don't need, and Spark knows its true size. A checkpoint
+    inherits an estimate that every join multiplies, until a long loop stalls on enormous numbers.
     """
-    folder = new_folder(frame.sparkSession, "step")
+    folder = new_folder(frame.sparkSession, "table")
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
 

@@ -12,11 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from foldgrade.session import new_folder
 from foldgrade.sources import storage
 
-# Types other than these are the database's own for Spark's: TEXT, BYTEA and FLOAT8 in PostgreSQL.
-COLUMN_TYPES = "candidate_id VARCHAR(4000), shard INTEGER"
-
 _SETTING = "spark.foldgrade.jdbc"
 _WRITE_ATTEMPTS = 3
+_ROWS_PER_REQUEST = 100
 
 
 @dataclass(frozen=True)
@@ -52,8 +50,8 @@ class Database:
         spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}.log")
         return cls(f"jdbc:derby:{folder};create=true")
 
-    def replace_table(self, name: str, rows: DataFrame, column_types: str = COLUMN_TYPES) -> None:
-        """Create the table ``name`` with ``rows``, replacing any earlier one.
+    def replace_table(self, name: str, rows: DataFrame, column_types: str) -> None:
+        """Create the table ``name`` with ``column_types`` and ``rows``, replacing any earlier one.
 
         A task whose executor is lost just after its commit inserts its rows again. The row count
         shows that, and the write is then repeated.
@@ -61,7 +59,9 @@ class Database:
         spark, expected = rows.sparkSession, rows.count()
         shard = f"int(pmod(xxhash64(monotonically_increasing_id()), {self.connections:d})) AS shard"
         writer = rows.selectExpr("*", shard).write.options(
-            createTableColumnTypes=column_types, numPartitions=self.connections, batchsize=100
+            createTableColumnTypes=f"{column_types}, shard INTEGER",
+            numPartitions=self.connections,
+            batchsize=_ROWS_PER_REQUEST,
         )
         for _ in range(_WRITE_ATTEMPTS):
             writer.jdbc(self.url, name, "overwrite", dict(self.properties))
@@ -72,7 +72,7 @@ class Database:
 
     def read_table(self, spark: SparkSession, name: str) -> DataFrame:
         """A table written by :meth:`replace_table`. Spark passes simple filters to the database."""
-        rows = spark.read.option("fetchsize", 100).jdbc(
+        rows = spark.read.option("fetchsize", _ROWS_PER_REQUEST).jdbc(
             self.url, name, "shard", 0, self.connections, self.connections, properties=dict(self.properties)
         )
         return rows.drop("shard")

@@ -113,6 +113,10 @@ class KeyedTable:
         self.log = Table(spark, path, key=self.key)
         self.max_changes = max_changes
 
+    def exists(self) -> bool:
+        """Whether any upsert has finished."""
+        return self.log.exists()
+
     def upsert(self, changes: DataFrame, *, removed: str = "false") -> None:
         """Apply ``changes``, one row per key; rows where ``removed`` holds drop their key.
 
@@ -125,16 +129,20 @@ class KeyedTable:
         stamped = changes.selectExpr("*", f"{serial} AS _serial", f"{removed} AS _removed")
         self.log.replace_part(f"change-{serial}", stamped)
 
-    def read(self, restrict: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The current rows. ``restrict`` picks keys before any history is shuffled."""
-        parts = self.log.parts()
-        rows = self.log.read(*parts)
-        if restrict:
-            rows = restrict(rows)
-        if len(parts) > 1:
-            age = f"row_number() OVER (PARTITION BY {', '.join(self.key)} ORDER BY _serial DESC)"
-            rows = rows.withColumn("_age", F.expr(age)).where("_age = 1")
-        return rows.where("NOT _removed").drop("_age", "_serial", "_removed")
+    def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The current rows. ``restrict`` picks keys before any history is shuffled.
+
+        The oldest part is usually by far the largest. It is only joined with the changed keys.
+        """
+        oldest, *later = require_version(self.log.spark, self.log.path).record["parts"]
+        rows = restrict(self.log.read(oldest))
+        if later:
+            key = F.struct(*self.key)
+            changes = restrict(self.log.read(*later)).withColumn("_key", key)
+            age = F.expr("row_number() OVER (PARTITION BY _key ORDER BY _serial DESC)")
+            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+            rows = newest.unionByName(rows.withColumn("_key", key).join(changes, "_key", "anti"))
+        return rows.where("NOT _removed").drop("_key", "_serial", "_removed")
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Streaming jobs on structures and the extractor: contact maps, health, and whole candidates."""
+"""Streaming jobs on extraction: contact maps of arriving structures, and the extractor's health."""
 
 from __future__ import annotations
 
@@ -6,14 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from foldgrade.functions.text import last_segment
-from foldgrade.operators.candidates import MATCH_KEY
-from foldgrade.operators.manifests import candidate_keys
-from foldgrade.operators.reports import parse_reports, usable
-from foldgrade.operators.runs import check_runs, pack_output
+from foldgrade.operators.runs import check_runs
 from foldgrade.operators.structures import CONTACT_CUTOFF, packed_contact_maps
-from foldgrade.session import materialize
-from foldgrade.sources.tables import KeyedTable, Table
+from foldgrade.sources.tables import Table
 from foldgrade.streaming.feeds import Feed
 
 _MAPS = (
@@ -60,51 +55,3 @@ def track_extractor_health(feed: Feed, output: str) -> StreamingQuery:
         )
     )
     return feed.start(counts, "complete", Table(feed.spark, f"{output}/counts").replace, output)
-
-
-def candidate_table(spark: SparkSession, output: str) -> KeyedTable:
-    """The complete candidates so far, one per edition and key."""
-    return KeyedTable(spark, f"{output}/candidates", ["edition", "object_key"])
-
-
-def track_candidates(feed: Feed, output: str) -> StreamingQuery:
-    """Keep :func:`candidate_table` current as listings, runs and reports arrive in any order.
-
-    A stream-stream join would pair every run of a candidate with each of its reports. Instead the
-    state keeps one *fact* per listing, per key's best run and per id's latest report. Changed
-    facts go to the table ``output/facts``, where incomplete candidates wait, and only the ids
-    that a batch touched are joined again.
-    """
-    key = ["kind", "candidate_id", "edition", "object_key"]
-    listings = candidate_keys(feed.read("candidate_manifest")).selectExpr(
-        "'listing' AS kind", *key[1:], "protein_id", "candidate_source"
-    )
-    runs = check_runs(feed.read("extractor_runs", spread=True)).where("reject_reason IS NULL")
-    runs = runs.selectExpr(
-        "'run' AS kind", f"{last_segment('object_key')} AS candidate_id", "object_key", "run_id", "stdout"
-    )
-    reports = usable(parse_reports(feed.read("score_reports"))).selectExpr(
-        "'report' AS kind", *MATCH_KEY, "modified_at", "path", "score"
-    )
-    best = "max(struct(run_id, modified_at, path, stdout, score, protein_id, candidate_source))"
-    changes = (
-        listings.unionByName(runs, allowMissingColumns=True)
-        .unionByName(reports, allowMissingColumns=True)
-        .groupBy(*key)
-        .agg(F.expr(f"{best} AS best"))
-        .select(*key, "best.*")
-    )
-    facts = KeyedTable(feed.spark, f"{output}/facts", key)
-
-    def publish(batch: DataFrame) -> None:
-        batch = materialize(batch)
-        facts.upsert(batch)
-        touched = batch.select("candidate_id")
-        known = facts.read(lambda rows: rows.join(touched, "candidate_id", "semi"))
-        listed = known.where("kind = 'listing'").select(*key[1:], "protein_id", "candidate_source")
-        scores = known.where("kind = 'report'").select(*MATCH_KEY, "score")
-        outputs = known.where("kind = 'run'").select("object_key", "stdout")
-        complete = listed.join(scores, MATCH_KEY).join(outputs.hint("merge"), "object_key")
-        candidate_table(feed.spark, output).upsert(pack_output(complete))
-
-    return feed.start(changes, "update", publish, output)

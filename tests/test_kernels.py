@@ -3,12 +3,13 @@
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import array_shapes, arrays
 
-from foldgrade.functions import geometry, graphs, matrices, pixels, png
+from foldgrade.functions import arrow, geometry, graphs, matrices, pixels, png
 from tests import brute_force
 from tests.png_files import assemble, chunk, read_png, write_png
 from tests.support import random_walk
@@ -22,6 +23,11 @@ finite_maps = st.integers(1, 6).flatmap(
 )
 
 
+def test_ragged_columns_number_their_rows_across_batches():
+    owners, elements = arrow.ragged(pa.chunked_array([[[1, 2, 3], [4]], [[], [5, 6]]]))
+    assert owners.tolist() == [0, 0, 0, 1, 3, 3] and elements.tolist() == [1, 2, 3, 4, 5, 6]
+
+
 def test_maps_are_stored_as_little_endian_doubles():
     stored = "0000000000000000 000000000000f43f 000000000000f43f 0000000000003e40"
     assert matrices.pack(np.array([[0, 1.25], [1.25, 30]])) == bytes.fromhex(stored)

@@ -12,7 +12,16 @@ from foldgrade.plans import maps as plans
 from foldgrade.plans import maps_sql, scores
 from foldgrade.sources.inputs import read_table
 from tests import brute_force
-from tests.support import add_rows, assert_matches_sql, assert_rows, map_with, rows_of, table_rows
+from tests.support import (
+    add_rows,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    map_with,
+    packed,
+    rows_of,
+    table_rows,
+)
 
 
 def test_packing_unpacked_maps_gives_the_stored_bytes(spark, data):
@@ -88,6 +97,15 @@ def test_contact_diversity(spark, data):
         assert distinct_contacts == pytest.approx(len(set(contacts[source])), rel=0.05)
 
 
+def test_repeats_dont_change_a_large_diversity_estimate(spark):
+    rows = [(f"c{n}", f"T{n}", packed(np.ones((60, 60))), None, 1.0) for n in range(60)]
+    once, repeated = (
+        maps.contact_diversity(frame(spark, "stored_candidates", some)).first().distinct_contacts
+        for some in (rows, rows[::-1] + rows[:25])
+    )
+    assert once == repeated == pytest.approx(60 * 54 * 55 / 2, rel=0.05)
+
+
 def test_reweighted_consensus_score(spark, data):
     assert_rows(plans.reweighted_consensus_score(spark, data), brute_force.reweighted(data))
 

@@ -138,7 +138,7 @@ def test_rows_that_a_retried_task_inserted_twice_dont_stay(spark, monkeypatch):
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
     database = Database.of_session(spark)
-    database.replace_table("ids", small_frame(spark, [("a",), ("a",)], "candidate_id STRING"))
+    database.replace_table("ids", small_frame(spark, [("a",), ("a",)], "id STRING"), "id VARCHAR(1)")
     assert_rows(database.read_table(spark, "ids"), [("a",), ("a",)])
 
 
