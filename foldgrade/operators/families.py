@@ -37,8 +37,12 @@ SIMILARITY = Fraction(3, 5)
 MODELS_PER_BLOCK = 2_000
 
 _BUCKET = [*GROUP, "contact"]
+_EDGES = "a BIGINT, b BIGINT"
 _SETS_AT_ONCE = 4_096
 
+# The work of step 3 grows with this, and small blocks already connect nearly everything.
+_FIRST_PASS_BLOCK = 400
+
 # More positions than any map has.
 _POSITIONS = 1 << 31
 
@@ -85,44 +89,50 @@ def _large_families(rows: DataFrame, similarity: Fraction, block: int) -> DataFr
         .selectExpr("*", "sha2(to_json(struct(protein_id, side, contacts)), 256) AS digest")
     )
     linkable = models.where("size(contacts) > 0")
-    shapes = materialize(
-        linkable.drop("candidate_id")
-        .distinct()
-        .selectExpr("*", "monotonically_increasing_id() AS family")
+    families = _families_of_shapes(linkable.drop("candidate_id").distinct(), similarity, block)
+    assigned = materialize(balanced_join(linkable.drop("contacts"), families, ["digest"]))
+    names = assigned.groupBy("family").agg(
+        F.expr("min(candidate_id) AS cluster_id"), F.expr("count(*) AS cluster_size")
     )
-    entries = _bucket_entries(shapes.drop("digest"), similarity)
-    crowded = Slicing.measure(entries, _BUCKET, block)
+    loners = models.where("size(contacts) = 0").selectExpr(
+        *GROUP, "candidate_id", "candidate_id AS cluster_id", "1L AS cluster_size"
+    )
+    return balanced_join(assigned, names, ["family"]).drop("family", "digest").unionByName(loners)
+
+
+def _families_of_shapes(shapes: DataFrame, similarity: Fraction, block: int) -> DataFrame:
+    """Each shape's ``digest`` and the number of its ``family``."""
 
-    def link_block(shapes: pa.Table) -> pa.Table:
-        return _spanning_forest(shapes, shapes, similarity)
+    def link_within(members: pa.Table) -> pa.Table:
+        return _spanning_forest(members, members, similarity)
 
-    def link_tile(outsiders: pa.Table, members: pa.Table) -> pa.Table:
+    def link_between(outsiders: pa.Table, members: pa.Table) -> pa.Table:
         return _spanning_forest(outsiders, members, similarity)
 
+    shapes = materialize(shapes.selectExpr("*", "monotonically_increasing_id() AS family"))
+    entries = _bucket_entries(shapes.drop("digest"), similarity)
+    crowded = Slicing.measure(entries, _BUCKET, min(block, _FIRST_PASS_BLOCK))
     blocks = crowded.deal(entries).groupBy(*_BUCKET, "slice")
-    rough = connected_components(blocks.applyInArrow(link_block, "a BIGINT, b BIGINT"))
+    rough = connected_components(blocks.applyInArrow(link_within, _EDGES))
     families = relabel(shapes.select("digest", "family"), "family", rough)
-    if crowded:
-        members = materialize(relabel(crowded.hot_rows(entries), "family", rough))
-        # One row per crowded bucket, and the list of those is bounded.
-        largest = (
+    if not crowded:
+        return families
+
+    members = materialize(relabel(crowded.hot_rows(entries), "family", rough))
+    # At most one row per crowded bucket, and the list of those is bounded.
+    mixed = F.broadcast(
+        materialize(
             members.groupBy(*_BUCKET, "family")
             .count()
             .groupBy(*_BUCKET)
-            .agg(F.expr("max(struct(count, family)).family AS family"))
+            .agg(F.expr("max_by(family, count) AS largest"), F.expr("count(*) AS n_families"))
+            .where("n_families > 1")
         )
-        outsiders = materialize(members.join(F.broadcast(largest), [*_BUCKET, "family"], "anti"))
-        missed = tiles(outsiders, members, _BUCKET, block).applyInArrow(link_tile, "a BIGINT, b BIGINT")
-        families = relabel(families, "family", connected_components(missed))
-
-    assigned = materialize(balanced_join(linkable.drop("contacts"), families, ["digest"]))
-    names = assigned.groupBy("family").agg(
-        F.expr("min(candidate_id) AS cluster_id"), F.expr("count(*) AS cluster_size")
     )
-    loners = models.where("size(contacts) = 0").selectExpr(
-        *GROUP, "candidate_id", "candidate_id AS cluster_id", "1L AS cluster_size"
-    )
-    return balanced_join(assigned, names, ["family"]).drop("family", "digest").unionByName(loners)
+    members = members.join(mixed, _BUCKET)
+    outsiders = members.where("family != largest")
+    missed = tiles(outsiders, members, _BUCKET, block).applyInArrow(link_between, _EDGES)
+    return relabel(families, "family", connected_components(missed))
 
 
 def _bucket_entries(shapes: DataFrame, similarity: Fraction) -> DataFrame:
