@@ -25,26 +25,32 @@ _FIELDS = {
 # Given that, a cast succeeds exactly for well-formed values.
 _NUMERIC_FIELDS = r"(?s)\A.{22}[-+0-9\s]{4}.{4}[-+.0-9eE\s]{23}(?!\r\z)[.0-9\s]"
 
+# A residue code is one integer that sorts like chain, number and insertion code.
+CHAIN_SHIFT = 40
+_NUMBER_SHIFT, _NUMBER_OFFSET = 22, 1_000
 
-def _field(name: str, line: str = "line") -> str:
+
+def _raw(name: str, line: str = "line") -> str:
     start, width = _FIELDS[name]
     return f"substring({line}, {start}, {width})"
 
 
+def _text(name: str, line: str = "line") -> str:
+    return trimmed(_raw(name, line))
+
+
+_RESIDUE_CODE = f"""
+    shiftleft(bigint(ascii({_text("chain")})), {CHAIN_SHIFT})
+    + shiftleft(try_cast({_raw("residue")} AS BIGINT) + {_NUMBER_OFFSET}, {_NUMBER_SHIFT})
+    + ascii({_text("insertion")})"""
+
 # Expressions over one parsed line ``a``.
-RESIDUE_NAME = trimmed(_field("residue_name", "a.line"))
-_ELEMENT = f"""coalesce(
-    nullif({trimmed(_field("element", "a.line"))}, ''), regexp_extract(a.atom, '[A-Za-z]', 0))"""
+RESIDUE_NAME = _text("residue_name", "a.line")
+_ELEMENT = "IF(a.element = '', regexp_extract(a.atom, '[A-Za-z]', 0), a.element)"
 _IS_SOUND = f"""(
     a.numeric AND a.residue IS NOT NULL
     AND {is_finite("a.x")} AND {is_finite("a.y")} AND {is_finite("a.z")}) IS TRUE"""
 
-# One integer per residue that sorts like chain, number and insertion code.
-_RESIDUE_CODE = """
-    shiftleft(bigint(ascii(a.chain) + length(a.chain)), 40)
-    + shiftleft(bigint(a.residue + 10000), 22)
-    + ascii(a.insertion) + length(a.insertion)"""
-
 
 def parsed_lines(body: str = "body", where: str = "true") -> str:
     """The first model's ATOM lines that satisfy ``where``, as an array of their fields."""
@@ -52,14 +58,13 @@ def parsed_lines(body: str = "body", where: str = "true") -> str:
     return f"""transform(
         filter({first_model}, line -> startswith(line, 'ATOM') AND {where}),
         (line, line_no) -> named_struct(
-            'chain', {trimmed(_field("chain"))},
-            'residue', try_cast({_field("residue")} AS INT),
-            'insertion', {trimmed(_field("insertion"))},
-            'atom', {trimmed(_field("atom"))},
+            'residue', {_RESIDUE_CODE},
+            'atom', {_text("atom")},
             'line_no', line_no,
-            'x', try_cast({_field("x")} AS DOUBLE),
-            'y', try_cast({_field("y")} AS DOUBLE),
-            'z', try_cast({_field("z")} AS DOUBLE),
+            'element', {_text("element")},
+            'x', try_cast({_raw("x")} AS DOUBLE),
+            'y', try_cast({_raw("y")} AS DOUBLE),
+            'z', try_cast({_raw("z")} AS DOUBLE),
             'numeric', line RLIKE r'{_NUMERIC_FIELDS}',
             'line', line))"""
 
@@ -71,19 +76,17 @@ def bad_lines(lines: str) -> str:
 
 def atoms(lines: str) -> str:
     """The other parsed lines in residue order, keeping the first for each residue and atom name."""
-    same = " AND ".join(
-        f"a.{name} = sorted[i - 1].{name}" for name in ("atom", "residue", "insertion", "chain")
-    )
-    return f"""flatten(transform(
+    is_first = "i = 0 OR a.residue != sorted[i - 1].residue OR a.atom != sorted[i - 1].atom"
+    # The one-element array only gives the sorted lines a name, so that they are sorted once.
+    return f"""transform(
         array(sort_array(filter({lines}, a -> {_IS_SOUND}))),
-        sorted -> filter(sorted, (a, i) -> i = 0 OR NOT ({same}))))"""
+        sorted -> filter(sorted, (a, i) -> {is_first}))[0]"""
 
 
 def points(atom_array: str, **extra: str) -> str:
-    """Reduce atoms to what geometry needs: an ascending ``residue`` code, and x, y and z."""
-    more = "".join(f", '{name}', {value}" for name, value in extra.items())
-    return f"""transform({atom_array}, a -> named_struct(
-        'residue', {_RESIDUE_CODE}, 'x', a.x, 'y', a.y, 'z', a.z{more}))"""
+    """Reduce atoms to what geometry needs: their ``residue`` code, x, y, z and any ``extra`` fields."""
+    more = "".join(f", {value} AS {name}" for name, value in extra.items())
+    return f"transform({atom_array}, a -> struct(a.residue AS residue, a.x AS x, a.y AS y, a.z AS z{more}))"
 
 
 def heavy_atoms(body: str = "body") -> str:
@@ -93,7 +96,7 @@ def heavy_atoms(body: str = "body") -> str:
 
 def alpha_carbons(body: str = "body", **extra: str) -> str:
     """The :func:`points` of a file's alpha carbons. Other lines aren't parsed."""
-    return points(atoms(parsed_lines(body, f"{trimmed(_field('atom'))} = 'CA'")), **extra)
+    return points(atoms(parsed_lines(body, f"{_text('atom')} = 'CA'")), **extra)
 
 
 def atom_table(structure_files: DataFrame) -> DataFrame:
@@ -103,9 +106,9 @@ def atom_table(structure_files: DataFrame) -> DataFrame:
         .selectExpr("object_key", f"explode(concat({atoms('lines')}, {bad_lines('lines')})) AS a")
         .selectExpr(
             "object_key",
-            "a.chain",
-            "a.residue",
-            "a.insertion",
+            f"{_text('chain', 'a.line')} AS chain",
+            f"try_cast({_raw('residue', 'a.line')} AS INT) AS residue",
+            f"{_text('insertion', 'a.line')} AS insertion",
             "a.atom",
             f"{RESIDUE_NAME} AS residue_name",
             f"{_ELEMENT} AS element",

@@ -9,6 +9,7 @@ from foldgrade.functions import geometry, matrices
 from foldgrade.functions.arrow import apply_kernel
 from foldgrade.functions.text import once
 from foldgrade.operators import atoms
+from foldgrade.operators.atoms import CHAIN_SHIFT
 
 # Distances in Ångström: atoms in contact, and alpha carbons too far apart or too close.
 CONTACT_CUTOFF = 4.5
@@ -65,8 +66,7 @@ def check_geometry(files: DataFrame) -> DataFrame:
 
     Breaks, clashes and the radius of gyration are measured on the alpha carbons.
     """
-    trace = atoms.points("filter(atoms, a -> a.atom = 'CA')", chain="ascii(a.chain) + length(a.chain)")
-    residues = "array_distinct(transform(atoms, a -> concat_ws('/', a.chain, a.residue, a.insertion)))"
+    trace = atoms.points("filter(atoms, a -> a.atom = 'CA')")
     counted = (
         files.selectExpr("object_key", once(atoms.parsed_lines("coalesce(body, '')"), "lines"))
         .selectExpr("object_key", "lines", once(atoms.atoms("lines"), "atoms"))
@@ -74,7 +74,7 @@ def check_geometry(files: DataFrame) -> DataFrame:
             "object_key",
             f"bigint(size({atoms.bad_lines('lines')})) AS n_bad_lines",
             "bigint(size(atoms)) AS n_atoms",
-            f"bigint(size({residues})) AS n_residues",
+            "bigint(size(array_distinct(atoms.residue))) AS n_residues",
             f"{trace} AS trace",
         )
     )
@@ -87,6 +87,6 @@ def _measure_trace(trace: np.ndarray) -> tuple:
         return 0, 0, None
     points = geometry.coordinates(trace)
     apart = geometry.compare_distances(points[:-1], points[1:], BREAK_DISTANCE) > 0
-    breaks = apart & (trace["chain"][:-1] == trace["chain"][1:])
+    breaks = apart & (np.diff(trace["residue"] >> CHAIN_SHIFT) == 0)
     clashes, _ = geometry.close_pairs(points, CLASH_DISTANCE, inclusive=False)
     return int(breaks.sum()), len(clashes), float(np.sqrt(points.var(axis=0).sum()))
