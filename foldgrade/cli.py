@@ -44,7 +44,7 @@ _STREAMS = {
     "candidates": candidates.track_candidates,
 }
 _LOCATIONS = {
-    "table": "the table to read or update",
+    "table": "the table to read or update; db:NAME reads from the SQL database",
     "images": "the image folders, or an archive of them",
     "model": "where the classifier is saved",
     "output": "where to write",

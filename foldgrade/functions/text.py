@@ -1,6 +1,7 @@
 """Spark SQL expressions for text and numbers. Arguments and results are SQL fragments."""
 
 import string
+from collections.abc import Iterable
 
 WHITE_SPACE = r"' \t\n\u000B\u000C\r'"
 
@@ -15,12 +16,13 @@ def literal(value: str) -> str:
     return f"'{escaped}'"
 
 
-def doubles(values) -> str:
-    """An array literal that holds ``values`` exactly."""
-    return "array(" + ", ".join(f"{float(value)!r}D" for value in values) + ")"
+def doubles(values: Iterable[float]) -> str:
+    """A constant array of exactly ``values``. As one text it is planned fast even with thousands."""
+    listed = " ".join(repr(float(value)) for value in values)
+    return f"CAST(split('{listed}', ' ') AS ARRAY<DOUBLE>)"
 
 
-def linear(vector: str, weights, intercept: float) -> str:
+def linear(vector: str, weights: Iterable[float], intercept: float) -> str:
     """``intercept`` plus the sum of the array ``vector`` times the constant ``weights``."""
     terms = f"zip_with({vector}, {doubles(weights)}, (x, weight) -> x * weight)"
     return f"aggregate({terms}, {float(intercept)!r}D, (total, term) -> total + term)"

@@ -6,12 +6,11 @@ several reports for an id multiply rows, as in any join; the key checks report t
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.operators import runs as extractor_runs
+from foldgrade.operators.common import stack
 from foldgrade.operators.keys import set_apart_repeats
 from foldgrade.operators.manifests import candidate_keys, native_keys
 from foldgrade.operators.reports import usable
@@ -172,10 +171,5 @@ def batch_summary(candidates: DataFrame) -> DataFrame:
     )
 
 
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of ``frames``, with null in the columns that a frame lacks."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
-
-
-def _totals(values: dict[str, str]) -> list:
+def _totals(values: dict[str, str]) -> list[Column]:
     return [F.expr(f"coalesce(sum({value}), 0) AS {name}") for name, value in values.items()]

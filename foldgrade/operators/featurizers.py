@@ -103,7 +103,8 @@ class OnnxFeaturizer(ImageFeaturizer):
 
     Images are prepared as InceptionV3 expects: resized to the network's input size (299 x 299 if
     it leaves that open), scaled to -1..1 and repeated over three channels. Executors need
-    ``onnxruntime`` and access to the file; each task loads it once.
+    ``onnxruntime`` and access to the file; each task loads it once. A saved featurizer records only
+    the file's location.
     """
 
     network = param("network", "location of the ONNX file", TypeConverters.toString)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from foldgrade.functions import matrices, png
 from foldgrade.functions.arrow import apply_kernel
 from foldgrade.functions.grades import CLASS_FOLDERS, Bands, Splits, folder_of, label_of
+from foldgrade.operators.common import with_shares
 from foldgrade.operators.maps import inspect_maps, measure_sound_maps
-from foldgrade.operators.metrics import with_shares
 from foldgrade.operators.skew import first_per_key
 from foldgrade.session import materialize
 

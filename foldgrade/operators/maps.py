@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from foldgrade.functions import graphs, matrices
 from foldgrade.functions.arrow import apply_kernel, arrow_schema
-from foldgrade.operators.scores import approximate_quantiles
+from foldgrade.operators.common import approximate_quantiles
 
 # The least chain separation of medium-range and of long-range contacts.
 MEDIUM_RANGE, LONG_RANGE = 12, 24

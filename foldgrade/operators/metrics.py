@@ -32,12 +32,6 @@ def stored_confusion(
     return pairs.groupBy(*by, "label", "prediction").agg(F.expr("sum(n) AS n_pairs"))
 
 
-def with_shares(counts: DataFrame, count: str, *within: str) -> DataFrame:
-    """Add each row's ``share`` of the summed ``count`` of the rows with equal ``within`` columns."""
-    total = f"sum({count}) OVER (PARTITION BY {', '.join(within)})"
-    return counts.selectExpr("*", f"{count} / {total} AS share")
-
-
 def by_label(confusion_counts: DataFrame) -> DataFrame:
     """Support, precision, recall, true and false positive rate and F1 of each label that occurs.
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.functions.grades import HAS_VALID_SCORE, Bands, Splits, whole_score
-from foldgrade.functions.text import doubles, is_finite, literal
+from foldgrade.functions.text import is_finite, literal
+from foldgrade.operators.common import approximate_quantiles
 from foldgrade.operators.skew import balanced_join, first_per_key, with_running_total
 from foldgrade.session import materialize
 
@@ -105,16 +106,3 @@ def score_quantiles(candidates: DataFrame, percents: Sequence[int] = SCORE_PERCE
     """Approximate quantiles of each source's candidate scores, to choose bands of equal size."""
     scored = candidates.where(_SCORED_CANDIDATE)
     return approximate_quantiles(scored, ["candidate_source"], "score", percents)
-
-
-def approximate_quantiles(
-    rows: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
-) -> DataFrame:
-    """One row per key and percent: the exact count, and a ``value`` within 0.01% of that rank."""
-    shares = doubles(percent / 100 for percent in percents)
-    return (
-        rows.groupBy(*keys)
-        .agg(F.expr("count(*) AS n"), F.expr(f"percentile_approx({value}, {shares}, 10000) AS found"))
-        .selectExpr(*keys, "n", f"posexplode(found) AS (nth, {value})")
-        .selectExpr(*keys, f"int({doubles(percents)}[nth]) AS percent", f"n AS n_{value}s", value)
-    )

@@ -113,7 +113,7 @@ atom_lines AS (
     FROM file_lines
     QUALIFY starts_with(line, 'ATOM')
         AND NOT bool_or(starts_with(line, 'ENDMDL')) OVER (PARTITION BY object_key ORDER BY line_no)),
-judged AS (
+checked AS (
     SELECT *, is_whole AND list_bool_and([
         (regexp_full_match(c, {NUMBER}) AND isfinite(try_cast(c AS DOUBLE))) IS TRUE FOR c IN place
     ]) AS is_good
@@ -123,7 +123,7 @@ first_atoms AS (
         try_cast(place[1] AS DOUBLE) AS x,
         try_cast(place[2] AS DOUBLE) AS y,
         try_cast(place[3] AS DOUBLE) AS z
-    FROM judged WHERE is_good
+    FROM checked WHERE is_good
     QUALIFY line_no = min(line_no) OVER (PARTITION BY object_key, chain, residue, insertion, atom))"""
 
 # Between atoms ``a`` and ``b``, exact for up to seven decimals.

@@ -1,9 +1,10 @@
-"""Queries that grade candidates with the saved classifier, and that use or judge predictions."""
+"""Queries that grade candidates with the saved classifier, and that use or assess predictions."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from foldgrade.jobs import end_to_end, grade
 from foldgrade.operators import metrics, predictions
+from foldgrade.operators.common import with_shares
 from foldgrade.operators.featurizers import FilterBankFeaturizer
 from foldgrade.plans.fitting import empty_without_training_data
 from foldgrade.session import new_folder
@@ -92,7 +93,7 @@ def metrics_weighted(spark: SparkSession, data_dir: str) -> DataFrame:
 def confusion_by_edition(spark: SparkSession, data_dir: str) -> DataFrame:
     """True against predicted label for each source, to see where predictions go wrong."""
     counts = _confusion(spark, data_dir, "candidate_source")
-    return metrics.with_shares(counts, "n_pairs", "candidate_source", "label")
+    return with_shares(counts, "n_pairs", "candidate_source", "label")
 
 
 def prediction_ranking_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -115,9 +115,9 @@ def candidates_database_roundtrip(
 ) -> DataFrame:
     """Publish the stored candidates to ``database`` and read the training and test rows back.
 
-    Without one, it is the database that the session names; see :meth:`Database.of_session`.
+    Without one, it is the database that the session names, or else an embedded one in this process.
     """
-    database = database or Database.of_session(spark)
+    database = database or Database.of_session(spark, or_embedded=True)
     export.publish_candidates(spark, table_path(data_dir, "stored_candidates"), database)
     rows = export.read_splits(spark, database)
     return rows.selectExpr("* EXCEPT (contact_map)", "sha2(contact_map, 256) AS map_sha256")

@@ -32,7 +32,7 @@ def residue_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_weight_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quantiles of all positive weights, to judge how weights are scaled to grey levels."""
+    """Quantiles of all positive weights, to check how weights are scaled to grey levels."""
     return maps.weight_quantiles(_candidates(spark, data_dir))
 
 

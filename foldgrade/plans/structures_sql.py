@@ -31,7 +31,7 @@ FROM listed LEFT JOIN printed USING (object_key) GROUP BY object_key"""
 
 STRUCTURE_GEOMETRY_CHECK = f"""
 WITH {_TRACES},
-bad AS (SELECT object_key, count(*) AS n FROM judged WHERE NOT is_good GROUP BY ALL),
+bad AS (SELECT object_key, count(*) AS n FROM checked WHERE NOT is_good GROUP BY ALL),
 sizes AS (
     SELECT object_key, count(*) AS atoms, count(DISTINCT (chain, residue, insertion)) AS residues
     FROM first_atoms GROUP BY ALL),

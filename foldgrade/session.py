@@ -22,8 +22,8 @@ SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
     # Maps and coordinates compress well but are costly to process: keep small partitions apart.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
-    # Tables have few parts, so a task can write all of them without sorting its rows first.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    # Lets a task write good and quarantined rows side by side, without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # Streams accept any delay, so their state lives on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

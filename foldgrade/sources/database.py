@@ -30,22 +30,22 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def of_session(cls, spark: SparkSession) -> Database:
+    def of_session(cls, spark: SparkSession, *, or_embedded: bool = False) -> Database:
         """The database at ``spark.foldgrade.jdbc.url``, with ``.user`` and ``.password``.
 
-        A single-process session may leave it unset, and then gets an :meth:`embedded` one.
+        If that is unset, ``or_embedded`` gives a single-process session an :meth:`embedded` one.
         """
         url = spark.conf.get(f"{_SETTING}.url", None)
-        if not url:
+        if not url and or_embedded and re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
             return cls.embedded(spark)
+        if not url:
+            raise ValueError(f"set {_SETTING}.url to a database that all executors can reach")
         login = {name: spark.conf.get(f"{_SETTING}.{name}", None) for name in ("user", "password")}
         return cls(url, {name: value for name, value in login.items() if value})
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
         """A new Derby database for trying things out. It needs no server, and no other process sees it."""
-        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise ValueError(f"set {_SETTING}.url to a database that all executors can reach")
         folder = unquote(urlparse(storage.uri(spark, new_folder(spark, "database"))).path)
         spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}.log")
         return cls(f"jdbc:derby:{folder};create=true")
@@ -70,11 +70,19 @@ class Database:
                 return
         raise RuntimeError(f"table {name} has {found} rows instead of {expected}")
 
-    def read_table(self, spark: SparkSession, name: str) -> DataFrame:
-        """A table written by :meth:`replace_table`. Spark passes simple filters to the database."""
-        rows = spark.read.option("fetchsize", _ROWS_PER_REQUEST).jdbc(
-            self.url, name, "shard", 0, self.connections, self.connections, properties=dict(self.properties)
-        )
+    def read_table(self, spark: SparkSession, name: str, *, push_filters: bool = False) -> DataFrame:
+        """The table ``name``, in parallel if it has shards.
+
+        Some databases ignore case or trailing spaces, so they get Spark's filters only on request.
+        """
+        reader = spark.read.options(fetchsize=_ROWS_PER_REQUEST, pushDownPredicate=push_filters)
+        properties = dict(self.properties)
+        rows = reader.jdbc(self.url, name, properties=properties)
+        if "shard" in rows.columns:
+            shards = self.connections
+            rows = reader.jdbc(
+                self.url, name, "shard", 0, shards, numPartitions=shards, properties=properties
+            )
         return rows.drop("shard")
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:

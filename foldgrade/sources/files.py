@@ -11,6 +11,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -42,36 +43,35 @@ def list_files(
     The first ``fan_out`` levels are listed one by one, to share the rest among many tasks.
     """
     if not storage.exists(spark, root):
-        raise FileNotFoundError(root)
+        raise FileNotFoundError(f"there is no folder {root}")
     uri, schema = storage.uri(spark, root), arrow_schema(_ENTRIES)
 
-    def opener(recursive: bool):
-        def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, base = _connect(uri)
-            for batch in batches:
-                is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-                yield batch.filter(~is_folder)
-                for folder in batch["path"].filter(is_folder).to_pylist():
-                    place = posixpath.join(base, folder)
-                    selector = fs.FileSelector(place, allow_not_found=True, recursive=recursive)
-                    found = system.get_file_info(selector)
-                    columns = [
-                        [entry.path.removeprefix(base).lstrip("/") for entry in found],
-                        [not entry.is_file for entry in found],
-                        [entry.mtime_ns and entry.mtime_ns // 1000 for entry in found],
-                    ]
-                    yield from pa.table(columns, schema=schema).to_batches(10_000)
-
-        return open_folders
+    def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
+        system, base = _connect(uri)
+        for batch in batches:
+            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
+            yield batch.filter(~is_folder)
+            for folder in batch["path"].filter(is_folder).to_pylist():
+                place = posixpath.join(base, folder)
+                found = system.get_file_info(
+                    fs.FileSelector(place, allow_not_found=True, recursive=recursive)
+                )
+                columns = [
+                    [entry.path.removeprefix(base).lstrip("/") for entry in found],
+                    [not entry.is_file for entry in found],
+                    [entry.mtime_ns and entry.mtime_ns // 1000 for entry in found],
+                ]
+                yield from pa.table(columns, schema=schema).to_batches(10_000)
 
     # Built this way, the seed has no size estimate. A tiny one would be passed on to all the files
     # found from it, and Spark would broadcast them in joins.
     entries = spark.createDataFrame([(folder, True, None) for folder in folders], _ENTRIES)
-    for level in range(fan_out + 1):
-        entries = entries.mapInArrow(opener(recursive=level == fan_out), _ENTRIES)
-        entries = entries.repartition(spark.sparkContext.defaultParallelism, "path")
-    return entries.where(f"NOT is_folder AND NOT startswith(path, '{_UNFINISHED}/')").selectExpr(
-        "path", "timestamp_micros(modified_micros) AS modified_at"
+    for _ in range(fan_out):
+        entries = _over_all_cores(entries.mapInArrow(partial(open_folders, recursive=False), _ENTRIES))
+    return (
+        entries.mapInArrow(partial(open_folders, recursive=True), _ENTRIES)
+        .where(f"NOT is_folder AND NOT startswith(path, '{_UNFINISHED}/')")
+        .selectExpr("path", "timestamp_micros(modified_micros) AS modified_at")
     )
 
 
@@ -91,7 +91,7 @@ def file_reader(spark: SparkSession, root: str) -> Callable[[str], bytes]:
 def fetch_files(paths: DataFrame, root: str) -> DataFrame:
     """Add ``content``: the bytes of the file at each row's ``path`` below ``root``."""
     read = file_reader(paths.sparkSession, root)
-    requests = paths.selectExpr("*", "path AS wanted")
+    requests = _over_all_cores(paths).selectExpr("*", "path AS wanted")
     return apply_kernel(requests, lambda path: (read(path),), ["wanted"], "content BINARY")
 
 
@@ -125,6 +125,11 @@ def write_files(files: DataFrame, root: str) -> None:
     checked.mapInArrow(write, "path STRING").write.format("noop").mode("append").save()
 
 
+def _over_all_cores(paths: DataFrame) -> DataFrame:
+    """Spark would put these few bytes into one task, but every path stands for a request."""
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
+
+
 def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     system, base = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
     return system, base.rstrip("/")

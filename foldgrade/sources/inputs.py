@@ -17,6 +17,7 @@ from foldgrade.functions.grades import CLASS_FOLDERS
 from foldgrade.functions.text import literal
 from foldgrade.schemas import SCHEMAS
 from foldgrade.sources import storage
+from foldgrade.sources.database import Database
 from foldgrade.sources.files import fetch_files, list_files
 from foldgrade.sources.tables import read_current
 from foldgrade.sources.versions import version_names
@@ -26,6 +27,7 @@ Locations = str | Sequence[str]
 # Below this many bytes per core, a scan leaves most cores with nothing to do.
 _SMALL_INPUT_PER_CORE = 1 << 20
 
+_DATABASE = "db:"
 _TEXT = "make_valid_utf8(string(content))"
 
 
@@ -44,8 +46,11 @@ def read_location(
 ) -> DataFrame:
     """Plain Parquet with the declared schema of table ``name``, or a table written by a job.
 
-    Ask for ``spread`` before costly work on every row; see :func:`spread_if_small`.
+    ``db:NAME`` is a table of the session's SQL database. Ask for ``spread`` before costly work on
+    every row; see :func:`spread_if_small`.
     """
+    if location.startswith(_DATABASE):
+        return Database.of_session(spark).read_table(spark, location.removeprefix(_DATABASE))
     if not location.endswith(".parquet") and version_names(spark, location):
         rows = read_current(spark, location)
     else:

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from foldgrade.functions.text import last_segment
-from foldgrade.operators.candidates import MATCH_KEY, stack
+from foldgrade.operators.candidates import MATCH_KEY
+from foldgrade.operators.common import stack
 from foldgrade.operators.manifests import candidate_keys
 from foldgrade.operators.reports import parse_reports, usable
 from foldgrade.operators.runs import check_runs, pack_output

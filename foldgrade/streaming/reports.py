@@ -84,8 +84,7 @@ def track_overdue(feed: Feed, output: str, hours: int = DEADLINE_HOURS) -> Strea
     watched, flags = Table(feed.spark, f"{output}/watched"), Table(feed.spark, f"{output}/flags")
 
     def publish(batch: DataFrame) -> None:
-        batch = materialize(batch)
-        known = batch
+        known = batch = materialize(batch)
         if watched.exists():
             known = batch.unionByName(watched.read().join(batch, MATCH_KEY, "anti"))
         # A row without a candidate carries the time over to later batches.

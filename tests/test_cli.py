@@ -4,8 +4,9 @@ import pytest
 
 from foldgrade.cli import main
 from foldgrade.plans import scores_sql, streams_sql
+from foldgrade.sources.database import Database
 from foldgrade.sources.tables import read_current
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, frame
 
 
 def run(line: str) -> None:
@@ -37,6 +38,24 @@ def test_queries_and_streams_write_tables(spark, odd_data, tmp_path):
     assert_matches_sql(read_current(spark, f"{tmp_path}/scores"), streams_sql.STREAM_REPORT_SCORES, odd_data)
 
 
+def test_jobs_read_from_the_database(spark, odd_data, tmp_path, settings, capsys):
+    database = Database.embedded(spark)
+    settings("spark.foldgrade.jdbc.url", database.url)
+    run(f"publish candidates --table {odd_data}/stored_candidates.parquet")
+    run(f"import --table db:candidates --output {tmp_path}/copy")
+    for table in ("db:candidates", f"{tmp_path}/copy"):
+        run(f"histogram casp8 --table {table} --output {tmp_path}/histogram")
+        assert_matches_sql(read_current(spark, f"{tmp_path}/histogram"), scores_sql.SCORE_HISTOGRAM, odd_data)
+    frame(spark, "stored_predictions", [("t1a", 4), ("T1b", 3)]).write.jdbc(database.url, "unsharded")
+    run("lookup T1 4 --table db:unsharded")
+    assert capsys.readouterr().out == "t1a\n"
+
+
+def test_publishing_needs_a_real_database(spark, odd_data):
+    with pytest.raises(ValueError, match="spark.foldgrade.jdbc.url"):
+        run(f"publish predictions --table {odd_data}/stored_predictions.parquet")
+
+
 def test_band_edges_must_rise(spark, tmp_path):
     with pytest.raises(ValueError, match="rising band edges"):
         run(f"export --table {tmp_path} --output {tmp_path} --band-edges 0 50 25 75 100")

@@ -120,7 +120,7 @@ def test_raw_inputs_are_read_from_loose_files(spark, tmp_path):
 
 
 def test_publishing_twice_gives_the_same_rows(spark, odd_data):
-    database, table = Database.of_session(spark), inputs.table_path(odd_data, "stored_predictions")
+    database, table = Database.embedded(spark), inputs.table_path(odd_data, "stored_predictions")
     for _ in range(2):
         export.publish_predictions(spark, table, database)
         assert_rows(database.read_table(spark, "prediction"), rows_of(spark.read.parquet(table)))
@@ -137,7 +137,7 @@ def test_rows_that_a_retried_task_inserted_twice_dont_stay(spark, monkeypatch):
         write(writer, url, name, "append", properties)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
-    database = Database.of_session(spark)
+    database = Database.embedded(spark)
     database.replace_table("ids", small_frame(spark, [("a",), ("a",)], "id STRING"), "id VARCHAR(1)")
     assert_rows(database.read_table(spark, "ids"), [("a",), ("a",)])
 
@@ -155,7 +155,7 @@ def test_a_cluster_gets_no_local_stand_ins():
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
     with pytest.raises(ValueError, match="spark.foldgrade.jdbc.url"):
-        Database.of_session(cluster)
+        Database.of_session(cluster, or_embedded=True)
 
 
 def test_rows_stay_aligned_when_kernel_output_is_cut_into_batches(spark, monkeypatch):
