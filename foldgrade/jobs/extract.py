@@ -32,7 +32,7 @@ def load_atoms(spark: SparkSession, sources: LoadSources, output: str) -> DataFr
 
 def sample_command(spark: SparkSession) -> list[str]:
     """The command that runs :mod:`foldgrade.sample_extractor` with the executors' own Python."""
-    return [spark.sparkContext.pythonExec, "-I", "-S", "-c", inspect.getsource(sample_extractor)]
+    return [spark.sparkContext.pythonExec, "-I", "-S", "-B", "-c", inspect.getsource(sample_extractor)]
 
 
 def extract_maps(

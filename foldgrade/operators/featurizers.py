@@ -5,6 +5,7 @@ Decoding and featurizing happen in one pass, so pixels never leave the Python wo
 
 from __future__ import annotations
 
+import os
 from abc import abstractmethod
 from collections.abc import Callable
 from functools import partial
@@ -127,6 +128,8 @@ class OnnxFeaturizer(ImageFeaturizer):
 
 
 def _open_network(model: bytes):
+    # Otherwise every executor would keep a device id in its home folder and upload usage events.
+    os.environ.setdefault("ORT_DISABLE_TELEMETRY", "1")
     import onnxruntime
 
     options = onnxruntime.SessionOptions()
