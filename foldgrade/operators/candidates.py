@@ -35,9 +35,7 @@ def scored_structures(
     candidate_manifest: DataFrame, native_manifest: DataFrame, parsed_reports: DataFrame
 ) -> DataFrame:
     """All editions' scored candidates, and the natives, which have no edition or protein id."""
-    return scored_candidates(candidate_manifest, parsed_reports).unionByName(
-        native_keys(native_manifest), allowMissingColumns=True
-    )
+    return stack(scored_candidates(candidate_manifest, parsed_reports), native_keys(native_manifest))
 
 
 def with_extractor_output(rows: DataFrame, runs: DataFrame) -> DataFrame:
@@ -53,15 +51,13 @@ def with_computed_maps(
 ) -> DataFrame:
     """Add the ``contact_map`` of the structure file at each row's key, or else a ``reject_reason``.
 
-    The join comes first, so no time goes to files that nobody listed or scored.
+    A map is computed once however many rows need it, and not at all if none does.
     """
-    files = structure_files.selectExpr("object_key", "body", "true AS has_file")
-    joined = balanced_join(materialize(rows), files, ["object_key"], "left")
-    return (
-        packed_contact_maps(joined, cutoff)
-        .withColumn("reject_reason", F.expr("IF(has_file, reject_reason, 'missing_file')"))
-        .drop("has_file", "side", "weight_sum")
-    )
+    rows = materialize(rows)
+    needed = structure_files.join(rows.select("object_key").distinct(), "object_key", "semi")
+    maps = packed_contact_maps(needed.select("object_key", "body"), cutoff).drop("side", "weight_sum")
+    reason = "IF(contact_map IS NULL, coalesce(reject_reason, 'missing_file'), NULL)"
+    return balanced_join(rows, maps, ["object_key"], "left").withColumn("reject_reason", F.expr(reason))
 
 
 def fresh_candidates(

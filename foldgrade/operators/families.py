@@ -34,7 +34,7 @@ from foldgrade.operators.skew import Slicing, balanced_join, tiles
 from foldgrade.session import materialize
 
 SIMILARITY = Fraction(3, 5)
-MODELS_PER_BLOCK = 2_000
+MODELS_PER_BLOCK = 4_000
 
 _BUCKET = [*GROUP, "contact"]
 _EDGES = "a BIGINT, b BIGINT"

@@ -122,15 +122,7 @@ def ranking_quality(predictions: DataFrame, candidates: DataFrame, bands: Bands
             *[F.expr(f"try_divide(sum(n_{k} * score), sum(n_{k})) AS mean_{k}") for k in LABELS],
         )
     )
-    band_ranks = {
-        k: "(" + "".join(f"n_{worse} + " for worse in worst_first[:place]) + f"(n_{k} - n_pairs) / 2)"
-        for place, k in enumerate(worst_first)
-    }
-    covariance = " + ".join(f"ranks_{k} * {rank}" for k, rank in band_ranks.items())
-    band_spread = " + ".join(f"n_{k} * pow({rank}, 2)" for k, rank in band_ranks.items())
-    return sums.selectExpr(
-        "*", f"try_divide({covariance}, sqrt(score_spread * ({band_spread}))) AS rho"
-    ).selectExpr(
+    return sums.selectExpr("*", f"{_rank_correlation(worst_first)} AS rho").selectExpr(
         "protein_id",
         "n_pairs",
         "IF(abs(rho) <= 1e-9, 0, rho) AS rank_correlation",
@@ -139,6 +131,17 @@ def ranking_quality(predictions: DataFrame, candidates: DataFrame, bands: Bands
     )
 
 
+def _rank_correlation(worst_first: list[int]) -> str:
+    """Pearson's formula on centred ranks, from the per-band sums of :func:`ranking_quality`."""
+    covariance, band_spread, below = [], [], "0"
+    for k in worst_first:
+        centred_rank = f"({below} + (n_{k} - n_pairs) / 2)"
+        covariance.append(f"ranks_{k} * {centred_rank}")
+        band_spread.append(f"n_{k} * pow({centred_rank}, 2)")
+        below += f" + n_{k}"
+    return f"try_divide({' + '.join(covariance)}, sqrt(score_spread * ({' + '.join(band_spread)})))"
+
+
 def estimate_quality(rows: DataFrame, estimate: str) -> DataFrame:
     """Per target, how well a numeric quality ``estimate`` follows the score of scored candidates.
 
