@@ -106,16 +106,27 @@ def _parser() -> argparse.ArgumentParser:
     command = add("lookup", _lookup, "table")
     command.add_argument("target")
     command.add_argument("label", type=int)
-    command = add("stream", _stream, "output")
+    _add_stream_options(add("stream", _stream, "output"))
+    _add_query_options(add("query", _query))
+    return parser
+
+
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
     command.add_argument("job", choices=[*_STREAMS, "predictions"])
     command.add_argument("--data", required=True, help="the folder of tables that files arrive in")
     command.add_argument("--model", help="the classifier for 'predictions'; by default that in --data")
     command.add_argument("--interval", help="such as '5 minutes'; without it, stop when caught up")
-    command = add("query", _query)
-    command.add_argument("name", choices=ready_made_queries(), metavar="NAME", help="one of: %(choices)s")
+
+
+def _add_query_options(command: argparse.ArgumentParser) -> None:
+    queries = ready_made_queries()
+    command.add_argument("name", choices=queries, metavar="NAME", help="one of the queries below")
     command.add_argument("--data", required=True, help="a folder of Parquet tables")
     command.add_argument("--output", help="write all rows here instead of showing the first")
-    return parser
+    command.formatter_class = argparse.RawDescriptionHelpFormatter
+    command.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {query.__doc__.splitlines()[0]}" for name, query in queries.items()
+    )
 
 
 def _source_options() -> argparse.ArgumentParser:

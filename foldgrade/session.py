@@ -15,11 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldgrade.functions.arrow import arrow_schema
 
-SETTINGS = {
-    # A contact map takes up to several megabytes, so batches hold few rows.
+# A contact map takes up to several megabytes. Spark's default batch of 4,096 rows would need
+# gigabytes per task, and can exceed what a column vector holds.
+BATCH_SIZES = {
     "spark.sql.parquet.columnarReaderBatchSize": "128",
-    "spark.sql.inMemoryColumnarStorage.batchSize": "128",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
+}
+
+SETTINGS = {
+    **BATCH_SIZES,
     # Maps and coordinates compress well but are costly to process: keep small partitions apart.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Lets a task write good and quarantined rows side by side, without sorting them first.
@@ -29,17 +33,34 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.session.timeZone": "UTC",
+}
+
+# These can't be changed once the session runs.
+_AT_START = {
+    "spark.app.name": "foldgrade",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Return a session tuned for wide rows; ``settings`` add to the defaults or replace them."""
-    merged = {**SETTINGS, **(settings or {})}
-    return SparkSession.builder.appName("foldgrade").config(map=merged).getOrCreate()
+    """Return a session with ``settings``, and with :data:`SETTINGS` where nothing else sets a value."""
+    spark = SparkSession.builder.config(map={**_AT_START, **(settings or {})}).getOrCreate()
+    _set_missing(spark, SETTINGS)
+    return spark
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session that was built elsewhere those :data:`BATCH_SIZES` that it hasn't set itself."""
+    _set_missing(spark, BATCH_SIZES)
+
+
+def _set_missing(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldgrade.functions.grades import CLASS_FOLDERS
 from foldgrade.functions.text import literal
 from foldgrade.schemas import SCHEMAS
+from foldgrade.session import use_small_batches
 from foldgrade.sources import storage
 from foldgrade.sources.database import Database
 from foldgrade.sources.files import fetch_files, list_files
@@ -49,6 +50,7 @@ def read_location(
     ``db:NAME`` is a table of the session's SQL database. Ask for ``spread`` before costly work on
     every row; see :func:`spread_if_small`.
     """
+    use_small_batches(spark)
     if location.startswith(_DATABASE):
         return Database.of_session(spark).read_table(spark, location.removeprefix(_DATABASE))
     if not location.endswith(".parquet") and version_names(spark, location):

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from foldgrade.schemas import SCHEMAS
+from foldgrade.session import use_small_batches
 from foldgrade.sources.inputs import spread_if_small, table_path
 from foldgrade.sources.tables import KeyedTable
 
@@ -33,6 +34,7 @@ class Feed:
 
     def read(self, name: str, *, spread: bool = False) -> DataFrame:
         """The rows of the table ``name`` as they arrive, with its declared schema."""
+        use_small_batches(self.spark)
         location = table_path(self.data_dir, name)
         # As a pattern, the location matches a table that is a folder and one that is a single file.
         pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location[:-1]) + f"[{location[-1]}]"

@@ -8,7 +8,7 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from foldgrade.functions import arrow
 from foldgrade.jobs import export
-from foldgrade.session import materialize, new_folder, shared_folder, small_frame
+from foldgrade.session import BATCH_SIZES, materialize, new_folder, shared_folder, small_frame
 from foldgrade.sources import inputs
 from foldgrade.sources.database import Database
 from foldgrade.sources.files import fetch_files, list_files, write_files
@@ -149,6 +149,14 @@ def test_working_files_go_to_the_sessions_shared_folder(spark):
     assert Path(shared).name in spark.sparkContext.getCheckpointDir()
 
 
+def test_reading_sets_only_the_batch_sizes_that_a_session_lacks(spark, odd_data, settings):
+    chosen, lacking = BATCH_SIZES
+    settings(chosen, "7")
+    spark.conf.unset(lacking)
+    inputs.read_table(spark, odd_data, "stored_candidates")
+    assert (spark.conf.get(chosen), spark.conf.get(lacking)) == ("7", BATCH_SIZES[lacking])
+
+
 def test_a_cluster_gets_no_local_stand_ins():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     cluster = SimpleNamespace(sparkContext=context, conf={})
