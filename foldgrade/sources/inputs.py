@@ -73,7 +73,10 @@ def read_candidate_manifests(spark: SparkSession, locations: Locations) -> DataF
 
     def loose(folder: str) -> DataFrame:
         lines = spark.read.schema("value STRING, edition STRING").text(folder, lineSep="\n")
-        return lines.selectExpr("value AS object_key", "edition", "timestamp(NULL) AS listed_at")
+        edition = "coalesce(edition, raise_error('manifests must be in folders named edition=NAME'))"
+        return lines.selectExpr(
+            "value AS object_key", f"{edition} AS edition", "timestamp(NULL) AS listed_at"
+        )
 
     return _read_all(spark, locations, "candidate_manifest", loose)
 

@@ -7,18 +7,11 @@ from foldgrade.errors import NoTrainingDataError
 from foldgrade.jobs import train
 from foldgrade.operators.featurizers import GridFeaturizer
 from foldgrade.sources.inputs import table_path
-from tests.odd_rows import MODEL_TABLES, odd_tables
-from tests.support import add_rows, assert_rows
+from tests.support import assert_rows
 
 SUMMARIES = {"holdout_accuracy": [(0, 0, None, None)], "metrics_weighted": [(0, *[None] * 6)]}
 
 
-@pytest.fixture(scope="module")
-def empty(spark, tmp_path_factory):
-    tables = {name: rows if name in MODEL_TABLES else [] for name, rows in odd_tables().items()}
-    return add_rows(tmp_path_factory.mktemp("empty"), **tables)
-
-
 @pytest.mark.parametrize("name", ready_made_queries())
 def test_query_on_empty_tables(spark, empty, name):
     assert_rows(ready_made_queries()[name](spark, empty), SUMMARIES.get(name, []))

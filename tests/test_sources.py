@@ -115,6 +115,8 @@ def test_raw_inputs_are_read_from_loose_files(spark, tmp_path):
     report = ("scores/casp8/T1/a.lga", "casp8", "two\nlines \N{REPLACEMENT CHARACTER}")
     assert_rows(sources.reports(spark).drop("modified_at"), [report])
     assert_rows(sources.structures(spark).drop("modified_at"), [("raw/structures/casp8/T1/a", "ATOM")])
+    with pytest.raises(Exception, match="edition=NAME"):
+        inputs.read_candidate_manifests(spark, f"{tmp_path}/natives.txt").collect()
     with pytest.raises(FileNotFoundError):
         inputs.read_score_reports(spark, f"{tmp_path}/misspelt")
 
