@@ -72,11 +72,12 @@ def read_candidate_manifests(spark: SparkSession, locations: Locations) -> DataF
     """The lines of all editions' manifests; loose ones are text files in ``edition=NAME/``."""
 
     def loose(folder: str) -> DataFrame:
-        lines = spark.read.schema("value STRING, edition STRING").text(folder, lineSep="\n")
-        edition = "coalesce(edition, raise_error('manifests must be in folders named edition=NAME'))"
-        return lines.selectExpr(
-            "value AS object_key", f"{edition} AS edition", "timestamp(NULL) AS listed_at"
-        )
+        if storage.subfolders(spark, folder, "edition=*"):
+            lines = spark.read.schema("object_key STRING, edition STRING").text(folder, lineSep="\n")
+        else:
+            refusal = "string(raise_error('manifests must be in folders named edition=NAME')) AS edition"
+            lines = spark.read.schema("object_key STRING").text(folder).selectExpr("*", refusal)
+        return lines.selectExpr("*", "timestamp(NULL) AS listed_at")
 
     return _read_all(spark, locations, "candidate_manifest", loose)
 
