@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldgrade.functions import matrices, pixels, png
 from foldgrade.functions.arrow import apply_kernel
 from foldgrade.operators.maps import inspect_maps
-from foldgrade.sources.files import file_reader
+from foldgrade.sources.files import Folder
 
 Kernel = Callable[[np.ndarray], np.ndarray]
 
@@ -112,7 +112,7 @@ class OnnxFeaturizer(ImageFeaturizer):
 
     def kernel(self, spark: SparkSession) -> Kernel:
         folder, _, name = self.getOrDefault(self.network).rpartition("/")
-        read, session = file_reader(spark, folder or "."), None
+        read, session = Folder.at(spark, folder or ".").read, None
 
         def infer(image: np.ndarray) -> np.ndarray:
             nonlocal session

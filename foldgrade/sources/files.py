@@ -10,8 +10,9 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import cached_property, partial
 
 import pyarrow as pa
 from pyarrow import fs
@@ -30,6 +31,48 @@ _ATOMIC_UPLOADS = ("s3", "gcs")
 _NAME = r"(?!\.\.?(?:/|\z))[^/\x00]{1,255}"
 
 
+class Folder:
+    """A folder whose files tasks read and write directly. Each task connects once."""
+
+    def __init__(self, uri: str):
+        self.uri = uri
+
+    @classmethod
+    def at(cls, spark: SparkSession, location: str) -> Folder:
+        """The folder that Spark takes ``location`` to mean."""
+        return cls(storage.uri(spark, location))
+
+    @cached_property
+    def connection(self) -> tuple[fs.FileSystem, str]:
+        """The file system, and the folder's path in it."""
+        system, base = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.uri))
+        return system, base.rstrip("/")
+
+    def open(self, path: str) -> pa.NativeFile:
+        """Open a file for reads at any offset."""
+        system, base = self.connection
+        return system.open_input_file(f"{base}/{path}")
+
+    def read(self, path: str) -> bytes:
+        """The whole content of a file."""
+        with self.open(path) as file:
+            return file.read()
+
+    @contextmanager
+    def create(self, path: str) -> Iterator[pa.NativeFile]:
+        """Write a file that appears whole or not at all, over any file of that name."""
+        system, base = self.connection
+        target = draft = f"{base}/{path}"
+        if system.type_name not in _ATOMIC_UPLOADS:
+            draft = f"{base}/{_UNFINISHED}/{uuid.uuid4().hex}"
+            for place in (draft, target):
+                system.create_dir(posixpath.dirname(place))
+        with system.open_output_stream(draft, None) as file:
+            yield file
+        if draft != target:
+            system.move(draft, target)
+
+
 def is_file_path(path: str) -> str:
     """A SQL test of whether ``path`` can name a file below a folder."""
     return rf"decode(binary({path}), 'ISO-8859-1') RLIKE r'\A{_NAME}(?:/{_NAME})*+\z'"
@@ -44,10 +87,10 @@ def list_files(
     """
     if not storage.exists(spark, root):
         raise FileNotFoundError(f"there is no folder {root}")
-    uri, schema = storage.uri(spark, root), arrow_schema(_ENTRIES)
+    top, schema = Folder.at(spark, root), arrow_schema(_ENTRIES)
 
     def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-        system, base = _connect(uri)
+        system, base = top.connection
         for batch in batches:
             is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
             yield batch.filter(~is_folder)
@@ -75,24 +118,11 @@ def list_files(
     )
 
 
-def file_reader(spark: SparkSession, root: str) -> Callable[[str], bytes]:
-    """A function for tasks that reads the file at a path below ``root``. It connects once."""
-    uri, connection = storage.uri(spark, root), None
-
-    def read(path: str) -> bytes:
-        nonlocal connection
-        system, base = connection = connection or _connect(uri)
-        with system.open_input_file(f"{base}/{path}") as file:
-            return file.read()
-
-    return read
-
-
 def fetch_files(paths: DataFrame, root: str) -> DataFrame:
     """Add ``content``: the bytes of the file at each row's ``path`` below ``root``."""
-    read = file_reader(paths.sparkSession, root)
+    folder = Folder.at(paths.sparkSession, root)
     requests = _over_all_cores(paths).selectExpr("*", "path AS wanted")
-    return apply_kernel(requests, lambda path: (read(path),), ["wanted"], "content BINARY")
+    return apply_kernel(requests, lambda path: (folder.read(path),), ["wanted"], "content BINARY")
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -100,24 +130,14 @@ def write_files(files: DataFrame, root: str) -> None:
 
     Every file appears whole, so a retried task or a second run leaves the same folder.
     """
-    uri = storage.uri(files.sparkSession, root)
+    folder = Folder.at(files.sparkSession, root)
     storage.create_folder(files.sparkSession, root)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = _connect(uri)
-        direct = system.type_name in _ATOMIC_UPLOADS
-        draft, made = f"{base}/{_UNFINISHED}/{uuid.uuid4().hex}", set()
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-                target = f"{base}/{path}"
-                if not direct:
-                    for folder in {posixpath.dirname(draft), posixpath.dirname(target)} - made:
-                        system.create_dir(folder)
-                        made.add(folder)
-                with system.open_output_stream(target if direct else draft, None) as file:
+                with folder.create(path) as file:
                     file.write(content or b"")
-                if not direct:
-                    system.move(draft, target)
             yield batch.select(["path"])
 
     refusal = "raise_error(concat('not a usable file name: ', path))"
@@ -128,8 +148,3 @@ def write_files(files: DataFrame, root: str) -> None:
 def _over_all_cores(paths: DataFrame) -> DataFrame:
     """Spark would put these few bytes into one task, but every path stands for a request."""
     return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
-
-
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    system, base = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-    return system, base.rstrip("/")
