@@ -14,15 +14,17 @@ from foldgrade.functions.grades import BAND_EDGES, TEST_PATTERNS, TRAINING_PATTE
 from foldgrade.jobs import end_to_end, export, extract, grade, load, train
 from foldgrade.operators.extractor import TIME_LIMIT_SECONDS
 from foldgrade.operators.featurizers import (
+    INCEPTION_WIDTH,
     FilterBankFeaturizer,
     GridFeaturizer,
     ImageFeaturizer,
     OnnxFeaturizer,
 )
-from foldgrade.operators.predictions import lookup
+from foldgrade.operators.predictions import lookup_condition
 from foldgrade.plans import grading, images, loading, maps, models, scores, streams, structures
 from foldgrade.session import build_session
 from foldgrade.sources.database import Database
+from foldgrade.sources.files import update_index
 from foldgrade.sources.inputs import LoadSources, read_location
 from foldgrade.sources.tables import Table
 from foldgrade.streaming import candidates, extraction, reports
@@ -45,7 +47,7 @@ _STREAMS = {
 }
 _LOCATIONS = {
     "table": "the table to read or update; db:NAME reads from the SQL database",
-    "images": "the image folders, or an archive of them",
+    "images": "the image folders, an archive of them, or a table of their features",
     "model": "where the classifier is saved",
     "output": "where to write",
 }
@@ -89,6 +91,7 @@ def _parser() -> argparse.ArgumentParser:
     command = add("extract", _extract, "output", parents=[sources])
     command.add_argument("--time-limit", type=float, default=TIME_LIMIT_SECONDS, help="seconds per key")
     command.add_argument("--backlog", help="take the keys from this output of 'backlog'")
+    command.add_argument("--key-only", action="store_true", help="the program fetches each file itself")
     command.add_argument("program", nargs="*", help="the extractor's command; by default the sample one")
     add("backlog", _backlog, "output", parents=[sources])
     add("load", _load, "output", parents=[sources]).add_argument("--by", choices=_LOADS, default="extractor")
@@ -98,6 +101,9 @@ def _parser() -> argparse.ArgumentParser:
     add("histogram", _histogram, "table", "output").add_argument("source")
     add("export", _export, "table", "output", parents=[labelling])
     add("refresh", _refresh, "table", "output", parents=[labelling])
+    add("index", _index).add_argument("folder")
+    add("features", _features, "images", "output", parents=[featurizer])
+    add("tune", _tune, "images", "model", parents=[featurizer])
     add("train", _train, "images", "model", parents=[featurizer])
     add("score", _score, "images", "model", "output")
     add("grade", _grade, "table", "model", "output")
@@ -134,6 +140,14 @@ def _source_options() -> argparse.ArgumentParser:
     options.add_argument("--data", default=".", help="a folder of Parquet tables with the inputs")
     for field in fields(LoadSources):
         options.add_argument(f"--{field.name.replace('_', '-')}", help="another location for this input")
+    options.add_argument(
+        "--edition",
+        dest="editions",
+        action="append",
+        nargs=3,
+        metavar=("NAME", "MANIFEST", "REPORTS"),
+        help="an edition with its manifest file and its report folder; give one for each edition",
+    )
     return options
 
 
@@ -154,12 +168,15 @@ def _featurizer_options() -> argparse.ArgumentParser:
     choice.add_argument("--onnx", help="a pretrained network, such as InceptionV3")
     choice.add_argument("--filters", help="a table of 3 x 3 filters")
     choice.add_argument("--grid", type=int, help="cells per side of a grid of mean brightness")
+    options.add_argument("--onnx-output", default="", help="the network's output with the features")
+    options.add_argument("--onnx-width", type=int, default=INCEPTION_WIDTH, help="how many there must be")
     return options
 
 
 def _sources(options: argparse.Namespace) -> LoadSources:
     given = {field.name: getattr(options, field.name) for field in fields(LoadSources)}
-    return replace(LoadSources.of_tables(options.data), **{name: at for name, at in given.items() if at})
+    sources = replace(LoadSources.of_tables(options.data), **{name: at for name, at in given.items() if at})
+    return sources.with_editions(options.editions) if options.editions else sources
 
 
 def _labelling(options: argparse.Namespace) -> tuple[Splits, Bands]:
@@ -169,14 +186,16 @@ def _labelling(options: argparse.Namespace) -> tuple[Splits, Bands]:
 def _featurizer(spark: SparkSession, options: argparse.Namespace) -> ImageFeaturizer:
     if options.filters:
         return FilterBankFeaturizer.from_table(read_location(spark, options.filters, "network_filters"))
-    return OnnxFeaturizer(network=options.onnx) if options.onnx else GridFeaturizer(options.grid)
+    if options.onnx:
+        return OnnxFeaturizer(options.onnx, options.onnx_output, options.onnx_width)
+    return GridFeaturizer(options.grid)
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run an extractor program on every listed structure and log its output."""
     program = options.program or extract.sample_command(spark)
-    sources = _sources(options)
-    extract.extract_maps(spark, sources, options.output, program, options.time_limit, options.backlog)
+    settings = options.time_limit, options.backlog, options.key_only
+    extract.extract_maps(spark, _sources(options), options.output, program, *settings)
 
 
 def _backlog(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -215,10 +234,25 @@ def _export(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Create or update an image store, a table from which outdated images are dropped."""
+    """Export into image folders or a store of them, dropping the images that are outdated."""
     export.refresh_image_store(spark, options.table, options.output, *_labelling(options))
 
 
+def _index(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List a folder of loose files into the index that jobs read in place of a listing."""
+    update_index(spark, options.folder)
+
+
+def _features(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the images' features once, for 'train', 'tune' and 'score' to take as their images."""
+    train.write_features(spark, options.images, _featurizer(spark, options), options.output)
+
+
+def _tune(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Choose the classifier's penalty by cross-validation, and save the best one's refit."""
+    train.tune_classifier(spark, options.images, _featurizer(spark, options), options.model).show()
+
+
 def _train(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fit the quality classifier to the training images and save it with its reports."""
     train.train_classifier(spark, options.images, _featurizer(spark, options), options.model)
@@ -249,8 +283,8 @@ def _publish(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
     """Print the ids of a target's candidates that were predicted to have a label."""
-    predictions = read_location(spark, options.table, "stored_predictions")
-    for row in lookup(predictions, options.target, options.label).toLocalIterator():
+    wanted = lookup_condition(options.target, options.label)
+    for row in read_location(spark, options.table, "stored_predictions", wanted).toLocalIterator():
         print(row.candidate_id)
 
 

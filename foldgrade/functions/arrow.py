@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 # A small PNG or coordinate file can expand a thousandfold, so output batches are cut by size.
 OUTPUT_BATCH_BYTES = 4 << 20
 
+Rows = Iterator[Sequence]
+
 
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a schema given as DDL text."""
@@ -25,12 +27,14 @@ def apply_kernel(
     kernel: Callable[..., Sequence | None],
     inputs: Sequence[str],
     outputs: str,
+    finish: Callable[[Rows], Rows] = iter,
 ) -> DataFrame:
     """Replace the ``inputs`` columns by the ``outputs`` (DDL text) that ``kernel`` computes.
 
     The kernel gets one row's inputs, with arrays as NumPy views, and returns one value per output
     or ``None`` for all nulls. Other columns pass through untouched, so select what you need first:
-    Spark pushes neither filters nor projections below this step.
+    Spark pushes neither filters nor projections below this step. ``finish`` may rework the stream of
+    results, one for one, where work is cheaper on several rows at once.
     """
     fields = [field for field in frame.schema.fields if field.name not in inputs]
     kept = [field.name for field in fields]
@@ -43,7 +47,7 @@ def apply_kernel(
         for batch in batches:
             arguments = [_row_values(batch.column(name)) for name in inputs]
             start = 0
-            for rows in _cut_by_size(row or nulls for row in map(kernel, *arguments)):
+            for rows in _cut_by_size(finish(row or nulls for row in map(kernel, *arguments))):
                 old = [batch.column(name).slice(start, len(rows)) for name in kept]
                 new = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
                 yield pa.record_batch(old + new, names=names)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -44,6 +44,16 @@ class Bands:
         if len(self.edges) != len(LABELS) + 1 or not rising:
             raise ValueError(f"need {len(LABELS) + 1} rising band edges, got {self.edges}")
 
+    @classmethod
+    def of_record(cls, record: Mapping) -> Bands:
+        """The bands of which a version's record has the :meth:`note`, or else the default ones."""
+        edges, higher_is_better = record.get("bands", (BAND_EDGES, False))
+        return cls(tuple(edges), higher_is_better)
+
+    def note(self) -> dict:
+        """What to record with images and models, so that their labels can be read back as scores."""
+        return {"bands": [list(self.edges), self.higher_is_better]}
+
     def ranges(self) -> dict[int, tuple[float, float]]:
         """Each label's lower and upper edge."""
         labels = LABELS if self.higher_is_better else reversed(LABELS)

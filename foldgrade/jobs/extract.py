@@ -24,7 +24,7 @@ def load_atoms(spark: SparkSession, sources: LoadSources, output: str) -> DataFr
     that couldn't be read, each with its file's key.
     """
     listed = listed_keys(*sources.manifests(spark))
-    files = sources.structures(spark).join(listed, "object_key", "semi")
+    files = sources.structures(spark, listed)
     table = Table(spark, output, part_by="IF(bad_line IS NULL, 'atoms', 'quarantine')")
     table.replace(atoms.atom_table(files))
     return table.read("atoms").drop("bad_line")
@@ -42,16 +42,19 @@ def extract_maps(
     command: Sequence[str],
     time_limit: float = TIME_LIMIT_SECONDS,
     backlog: str | None = None,
+    key_only: bool = False,
 ) -> DataFrame:
     """Run ``command`` on every well-formed key, or on those of a ``backlog``, and log the runs.
 
     They are added to the table at ``output``, which a load can take as its ``extractor_runs``,
-    with higher ids than all earlier ones. Returns the new runs as read back.
+    with higher ids than all earlier ones. Returns the new runs as read back. ``key_only`` is for a
+    program that fetches its own file: it gets nothing but the key, and no structure is read.
     """
     keys = read_backlog(spark, backlog) if backlog else listed_keys(*sources.manifests(spark))
     table = Table(spark, output)
     first_id = table.read().selectExpr("coalesce(max(run_id), 0) + 1").first()[0] if table.exists() else 1
-    attempts = run_extractor(keys, sources.structures(spark), command, time_limit).selectExpr(
+    files = None if key_only else sources.structures(spark, keys)
+    attempts = run_extractor(keys, files, command, time_limit).selectExpr(
         f"{first_id} + monotonically_increasing_id() AS run_id",
         "object_key",
         "stdout",

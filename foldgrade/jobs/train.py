@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
+from foldgrade.functions.grades import Bands
 from foldgrade.operators import exploration, metrics, regression
 from foldgrade.operators.classifier import (
     TUNING_ITERATIONS,
@@ -26,12 +27,21 @@ from foldgrade.operators.featurizers import (
 from foldgrade.operators.images import labelled_files
 from foldgrade.session import materialize, run_together
 from foldgrade.sources import storage
-from foldgrade.sources.inputs import Locations, read_image_files, read_location, read_table, table_path
+from foldgrade.sources.inputs import (
+    Locations,
+    read_image_files,
+    read_location,
+    read_table,
+    recorded_bands,
+    table_path,
+)
 from foldgrade.sources.tables import Table
 from foldgrade.sources.versions import new_version, require_version
 
 
-def publish(spark: SparkSession, location: str, **artifacts: MLWritable | DataFrame) -> None:
+def publish(
+    spark: SparkSession, location: str, notes: Mapping | None = None, **artifacts: MLWritable | DataFrame
+) -> None:
     """Make the named models and reports the current version at ``location``, all or nothing."""
 
     def save(artifact: MLWritable | DataFrame, folder: str) -> None:
@@ -43,6 +53,7 @@ def publish(spark: SparkSession, location: str, **artifacts: MLWritable | DataFr
     with new_version(spark, location) as version:
         saves = [partial(save, artifact, f"{version.folder}/{name}") for name, artifact in artifacts.items()]
         run_together(spark, *saves)
+        version.record.update(notes or {})
 
 
 def artifact_folder(spark: SparkSession, location: str, name: str) -> str:
@@ -55,10 +66,12 @@ def read_report(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(artifact_folder(spark, location, name))
 
 
-def save_classifier(spark: SparkSession, fitted: PipelineModel, location: str, **reports: DataFrame) -> None:
-    """Save a featurizer and the classifier fitted to its features, replacing any earlier pair."""
+def save_classifier(
+    spark: SparkSession, fitted: PipelineModel, location: str, bands: Bands = Bands(), **reports: DataFrame
+) -> None:
+    """Save a featurizer, its classifier and the ``bands`` behind the labels, replacing earlier ones."""
     featurizer, classifier = fitted.stages
-    publish(spark, location, featurizer=featurizer, classifier=classifier, **reports)
+    publish(spark, location, bands.note(), featurizer=featurizer, classifier=classifier, **reports)
 
 
 def load_classifier(spark: SparkSession, location: str) -> PipelineModel:
@@ -86,15 +99,19 @@ def load_classifier(spark: SparkSession, location: str) -> PipelineModel:
 def write_features(
     spark: SparkSession, images: Locations, featurizer: ImageFeaturizer, output: str
 ) -> DataFrame:
-    """Write ``path`` and ``features`` of every readable image, for later jobs to reuse."""
+    """Write ``path`` and ``features`` of every image, and return those of the readable ones.
+
+    Training, tuning and scoring take this table in place of the images, and don't run the network again.
+    """
     files = read_image_files(spark, images).select("path", "content")
-    return Table(spark, output).replace(readable_features(featurizer, files))
+    table = Table(spark, output, **recorded_bands(spark, images).note())
+    return table.replace(featurizer.transform(files)).where("features IS NOT NULL")
 
 
 def training_examples(spark: SparkSession, images: Locations, featurizer: ImageFeaturizer) -> DataFrame:
     """Checkpoint the labelled features of the four training folders; null for unreadable files."""
     files = labelled_files(read_image_files(spark, images, "train"))
-    return materialize(featurizer.transform(files.select("path", "candidate_id", "label", "content")))
+    return materialize(featurizer.transform(files.drop("split", "modified_at")))
 
 
 def train_classifier(
@@ -117,6 +134,7 @@ def train_classifier(
         spark,
         PipelineModel([featurizer, model]),
         location,
+        recorded_bands(spark, images),
         coefficients=model.coefficient_table(spark).coalesce(1),
         objective=model.objective_table(spark).coalesce(1),
         metrics_by_label=metrics.by_label(confusion),
@@ -137,7 +155,8 @@ def tune_classifier(
     examples = training_examples(spark, images, featurizer)
     strength, trials = cross_validate(examples, strengths)
     model = QualityClassifier(maxIter=TUNING_ITERATIONS, regParam=strength).fit(examples)
-    save_classifier(spark, PipelineModel([featurizer, model]), location, trials=trials.coalesce(1))
+    fitted, bands = PipelineModel([featurizer, model]), recorded_bands(spark, images)
+    save_classifier(spark, fitted, location, bands, trials=trials.coalesce(1))
     return trials
 
 
@@ -145,7 +164,7 @@ def train_score_model(
     spark: SparkSession, table: str, location: str, held_out: str = regression.HELD_OUT_SOURCE
 ) -> DataFrame:
     """Learn the score from the map, save the model with its held-out ``error``, and predict."""
-    candidates = read_location(spark, table, "stored_candidates", spread=True)
+    candidates = read_location(spark, table, "stored_candidates")
     examples = regression.score_examples(candidates, held_out)
     model = regression.fit(examples)
     publish(spark, location, model=model, error=regression.held_out_error(model, examples))
@@ -156,9 +175,9 @@ def train_ranker(
     spark: SparkSession, table: str, location: str, held_out: str = regression.HELD_OUT_SOURCE
 ) -> DataFrame:
     """Learn to order candidates by map and consensus, save the model, and rank the held-out ones."""
-    candidates = read_location(spark, table, "stored_candidates", spread=True)
+    candidates = read_location(spark, table, "stored_candidates")
     examples = regression.ranking_examples(candidates, held_out)
-    model = regression.fit(examples)
+    model = regression.fit(examples, untrained=regression.BY_CONSENSUS)
     return run_together(
         spark,
         lambda: regression.rank_held_out(model, examples),

@@ -6,6 +6,8 @@ several reports for an id multiply rows, as in any join; the key checks report t
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from foldgrade.operators.common import stack
 from foldgrade.operators.keys import set_apart_repeats
 from foldgrade.operators.manifests import candidate_keys, native_keys
 from foldgrade.operators.reports import usable
-from foldgrade.operators.skew import balanced_join
+from foldgrade.operators.skew import ROWS_PER_SLICE, Slicing, balanced_join
 from foldgrade.operators.structures import CONTACT_CUTOFF, packed_contact_maps
 from foldgrade.schemas import CANDIDATE_COLUMNS
 from foldgrade.session import materialize
@@ -47,17 +49,21 @@ def with_extractor_output(rows: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def with_computed_maps(
-    rows: DataFrame, structure_files: DataFrame, cutoff: float = CONTACT_CUTOFF
+    rows: DataFrame, structure_files: Callable[[DataFrame], DataFrame], cutoff: float = CONTACT_CUTOFF
 ) -> DataFrame:
     """Add the ``contact_map`` of the structure file at each row's key, or else a ``reject_reason``.
 
-    A map is computed once however many rows need it, and not at all if none does.
+    ``structure_files`` gives the files for a table of keys. The rows of a key meet their file as one
+    group, or a hot key's as a few, and its map is computed once per group after the last shuffle.
     """
     rows = materialize(rows)
-    needed = structure_files.join(rows.select("object_key").distinct(), "object_key", "semi")
-    maps = packed_contact_maps(needed.select("object_key", "body"), cutoff).drop("side", "weight_sum")
-    reason = "IF(contact_map IS NULL, coalesce(reject_reason, 'missing_file'), NULL)"
-    return balanced_join(rows, maps, ["object_key"], "left").withColumn("reject_reason", F.expr(reason))
+    slicing = Slicing.measure(rows, ["object_key"], ROWS_PER_SLICE)
+    listing = F.struct(*(name for name in rows.columns if name != "object_key"))
+    groups = slicing.deal(rows).groupBy("object_key", "slice").agg(F.collect_list(listing).alias("listings"))
+    files = structure_files(rows).selectExpr("object_key", "body", "true AS has_file")
+    maps = packed_contact_maps(slicing.join(groups, files, "left"), cutoff)
+    reason = "IF(has_file, reject_reason, 'missing_file') AS reject_reason"
+    return maps.selectExpr("object_key", "inline(listings)", "contact_map", reason)
 
 
 def fresh_candidates(
@@ -127,24 +133,24 @@ def merge_candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
     Incoming rows beat stored ones. After that the greatest score, map, source and protein id win,
     with null lowest and NaN next, so the outcome never depends on the order of rows. Most ids have
-    a single row, whose map needn't be shuffled.
+    a single row, whose map needn't be shuffled. Both inputs are read several times.
     """
     alone, contested = set_apart_repeats(
         stack(
             stored.selectExpr(*CANDIDATE_COLUMNS, "false AS incoming"),
-            materialize(incoming.selectExpr(*CANDIDATE_COLUMNS, "true AS incoming")),
+            incoming.selectExpr(*CANDIDATE_COLUMNS, "true AS incoming"),
         )
     )
     precedence = """struct(
         incoming, score IS NOT NULL AND NOT isnan(score) AS numeric, score,
         contact_map, candidate_source, protein_id)"""
-    winners = (
-        contested.groupBy("candidate_id")
-        .agg(F.expr(f"max({precedence}) AS winner"), F.expr("bool_and(incoming) AS is_new"))
-        .select("candidate_id", "winner.*", "is_new")
-    )
+    merged = alone.selectExpr("*", "incoming AS is_new")
+    if contested is not None:
+        winners = contested.groupBy("candidate_id").agg(
+            F.expr(f"max({precedence}) AS winner"), F.expr("bool_and(incoming) AS is_new")
+        )
+        merged = stack(merged, winners.select("candidate_id", "winner.*", "is_new"))
     action = "CASE WHEN is_new THEN 'inserted' WHEN incoming THEN 'updated' ELSE 'kept' END"
-    merged = stack(alone.selectExpr("*", "incoming AS is_new"), winners)
     return merged.selectExpr(*CANDIDATE_COLUMNS, f"{action} AS action")
 
 

@@ -21,7 +21,7 @@ NOT_STARTED = 127
 
 def run_extractor(
     keys: DataFrame,
-    structure_files: DataFrame,
+    structure_files: DataFrame | None,
     command: Sequence[str],
     time_limit: float = TIME_LIMIT_SECONDS,
     partitions: int | None = None,
@@ -29,24 +29,26 @@ def run_extractor(
     """Run ``command`` for each of the distinct ``keys`` and capture its exit code and output.
 
     The program gets two more arguments, the key and ``present`` or ``missing``, and the file on
-    standard input. It inherits the executor's environment, and no shell is involved. A crash
+    standard input; pass only the files of ``keys``, since they are shuffled. Without files it gets
+    just the key. It inherits the executor's environment, and no shell is involved. A crash
     shows as a negative signal number and a timeout as a null code; neither affects other rows.
     A retried task runs its programs again, so they must have no side effects.
     """
     spark = keys.sparkSession
     command = list(command)
 
-    def kernel(key: str, body: bytes | None, has_file: bool | None) -> tuple:
-        arguments = [*command, key, "present" if has_file else "missing"]
-        return key, *_run(arguments, body or b"", time_limit), datetime.now(UTC)
+    def kernel(key: str, body: bytes | None = None, *presence: str) -> tuple:
+        return key, *_run([*command, key, *presence], body or b"", time_limit), datetime.now(UTC)
 
     # Spark sizes partitions by bytes and can't see that every row starts a process.
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = structure_files.selectExpr("object_key", "binary(body) AS body", "true AS has_file")
     work = keys.select("object_key").repartition(partitions, "object_key")
-    work = work.join(files.repartition(partitions, "object_key").hint("merge"), "object_key", "left")
+    if structure_files is not None:
+        files = structure_files.selectExpr("object_key", "binary(body) AS body", "'present' AS presence")
+        work = work.join(files.repartition(partitions, "object_key").hint("merge"), "object_key", "left")
+        work = work.fillna({"presence": "missing"})
     outputs = "object_key STRING, exit_code INT, stdout STRING, finished_at TIMESTAMP"
-    return apply_kernel(work, kernel, ["object_key", "body", "has_file"], outputs)
+    return apply_kernel(work, kernel, work.columns, outputs)
 
 
 def _run(arguments: list[str], stdin: bytes, time_limit: float) -> tuple[int | None, str]:

@@ -6,7 +6,8 @@ of models and quadratically many links, so there the links are never listed:
 
 1. Equal contact sets collapse into one *shape*.
 2. Shapes go to one bucket for each of their rarest contacts; linked shapes are certain to share
-   such a bucket (prefix filtering; Chaudhuri, Ganti and Kaushik 2006).
+   such a bucket (prefix filtering; Chaudhuri, Ganti and Kaushik 2006). Buckets of one shape are
+   dropped, and those with the same least shape are one, so a shape travels a few times only.
 3. Buckets are cut into blocks. Each block gives a spanning forest, and the forests' connected
    components already hold nearly every large family together.
 4. In buckets that were cut, only shapes outside the bucket's largest family can still add a link.
@@ -36,7 +37,8 @@ from foldgrade.session import materialize
 SIMILARITY = Fraction(3, 5)
 MODELS_PER_BLOCK = 4_000
 
-_BUCKET = [*GROUP, "contact"]
+_CONTACT = [*GROUP, "contact"]
+_BUCKET = ["leader"]
 _EDGES = "a BIGINT, b BIGINT"
 _SETS_AT_ONCE = 4_096
 
@@ -119,27 +121,24 @@ def _families_of_shapes(shapes: DataFrame, similarity: Fraction, block: int) ->
         return families
 
     members = materialize(relabel(crowded.hot_rows(entries), "family", rough))
-    # At most one row per crowded bucket, and the list of those is bounded.
-    mixed = F.broadcast(
-        materialize(
-            members.groupBy(*_BUCKET, "family")
-            .count()
-            .groupBy(*_BUCKET)
-            .agg(F.expr("max_by(family, count) AS largest"), F.expr("count(*) AS n_families"))
-            .where("n_families > 1")
-        )
+    mixed = (
+        members.groupBy(*_BUCKET, "family")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(F.expr("max_by(family, count) AS largest"), F.expr("count(*) AS n_families"))
+        .where("n_families > 1")
     )
-    members = members.join(mixed, _BUCKET)
+    members = balanced_join(members, materialize(mixed), _BUCKET)
     outsiders = members.where("family != largest")
     missed = tiles(outsiders, members, _BUCKET, block).applyInArrow(link_between, _EDGES)
     return relabel(families, "family", connected_components(missed))
 
 
 def _bucket_entries(shapes: DataFrame, similarity: Fraction) -> DataFrame:
-    """Copy each shape for its rarest contacts: one more than a linked shape can lack."""
+    """Copy each shape to the buckets of its rarest contacts: one more than a linked shape can lack."""
     rarest_first = (
         shapes.selectExpr(*GROUP, "explode(contacts) AS contact")
-        .groupBy(*_BUCKET)
+        .groupBy(*_CONTACT)
         .count()
         .groupBy(*GROUP)
         .agg(F.expr("sort_array(collect_list(struct(count, contact))).contact AS by_rarity"))
@@ -147,9 +146,12 @@ def _bucket_entries(shapes: DataFrame, similarity: Fraction) -> DataFrame:
     spare = 1 - similarity
     prefix = f"int(bigint(size(contacts)) * {spare.numerator} DIV {spare.denominator}) + 1"
     ranked = balanced_join(shapes, rarest_first, GROUP).selectExpr(
-        *shapes.columns, f"slice(array_intersect(by_rarity, contacts), 1, {prefix}) AS rarest"
+        *GROUP, "family", f"slice(array_intersect(by_rarity, contacts), 1, {prefix}) AS rarest"
     )
-    return materialize(ranked).selectExpr(*shapes.columns, "explode(rarest) AS contact")
+    prefixes = materialize(ranked).selectExpr(*GROUP, "family", "explode(rarest) AS contact")
+    leaders = prefixes.groupBy(*_CONTACT).agg(F.expr("min(family) AS leader"), F.expr("count(*) AS n"))
+    places = balanced_join(prefixes, leaders.where("n > 1"), _CONTACT).select("leader", "family").distinct()
+    return materialize(places.join(shapes.select("family", "contacts").hint("merge"), "family"))
 
 
 def _spanning_forest(left: pa.Table, right: pa.Table, similarity: Fraction) -> pa.Table:

@@ -5,10 +5,13 @@ Decoding and featurizing happen in one pass, so pixels never leave the Python wo
 
 from __future__ import annotations
 
+import hashlib
+import json
 import os
 from abc import abstractmethod
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import islice
 
 import numpy as np
 from pyspark.ml import Transformer
@@ -17,11 +20,18 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from foldgrade.functions import matrices, pixels, png
-from foldgrade.functions.arrow import apply_kernel
+from foldgrade.functions.arrow import Rows, apply_kernel
 from foldgrade.operators.maps import inspect_maps
+from foldgrade.session import per_worker
 from foldgrade.sources.files import Folder
 
 Kernel = Callable[[np.ndarray], np.ndarray]
+BatchStep = Callable[[list[np.ndarray]], list[np.ndarray]]
+
+IMAGES_PER_BATCH = 16
+
+# The number of pooled features of InceptionV3.
+INCEPTION_WIDTH = 2_048
 
 # The most filters that a bank may have; they travel with every task.
 MAX_FILTERS = 4_096
@@ -35,7 +45,10 @@ def param(name: str, doc: str, converter: Callable) -> Param:
 
 
 class ImageFeaturizer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Replaces the PNG in ``content`` by ``features``, which are null for an unreadable file."""
+    """Replaces the PNG in ``content`` by ``features``, which are null for an unreadable file.
+
+    Rows that have its ``features`` in place of ``content``, such as a feature table's, pass unchanged.
+    """
 
     def __init__(self, **params) -> None:
         super().__init__()
@@ -45,22 +58,49 @@ class ImageFeaturizer(Transformer, DefaultParamsReadable, DefaultParamsWritable)
     def kernel(self, spark: SparkSession) -> Kernel:
         """The function from one image's pixels to its features, to run on executors."""
 
+    def batch_step(self, spark: SparkSession) -> BatchStep:
+        """What turns a few results of :meth:`kernel` into features, if they aren't features already."""
+        return list
+
+    def signature(self) -> str:
+        """Equal for featurizers that give equal features."""
+        params = sorted((key.name, value) for key, value in self.extractParamMap().items())
+        return hashlib.sha256(json.dumps([type(self).__name__, params]).encode()).hexdigest()
+
     def transform_maps(self, rows: DataFrame) -> DataFrame:
         """Featurize the image that ``contact_map`` would be exported as, without making the file.
 
         An unsound map gets a ``reject_reason`` instead.
         """
         featurize = self.kernel(rows.sparkSession)
-        return inspect_maps(rows, lambda matrix: (featurize(matrices.grey_levels(matrix)),), _FEATURES)
+        finish = partial(_in_batches, self.batch_step(rows.sparkSession), 1)
+        return inspect_maps(
+            rows, lambda matrix: (featurize(matrices.grey_levels(matrix)),), _FEATURES, finish
+        )
 
     def _transform(self, files: DataFrame) -> DataFrame:
+        if "content" not in files.columns:
+            if files.schema["features"].metadata.get("featurizer") != self.signature():
+                raise ValueError("these features were made by another featurizer")
+            return files
         featurize = self.kernel(files.sparkSession)
 
         def from_file(content: bytes | None) -> tuple | None:
             image = png.decode(content)
             return None if image is None else (featurize(image),)
 
-        return apply_kernel(files, from_file, ["content"], _FEATURES)
+        finish = partial(_in_batches, self.batch_step(files.sparkSession), 0)
+        featurized = apply_kernel(files, from_file, ["content"], _FEATURES, finish)
+        return featurized.withMetadata("features", {"featurizer": self.signature()})
+
+
+def _in_batches(step: BatchStep, place: int, rows: Rows) -> Rows:
+    """Apply ``step`` to the non-null values at ``place`` of a few rows at a time."""
+    while batch := [list(row) for row in islice(rows, IMAGES_PER_BATCH)]:
+        present = [row for row in batch if row[place] is not None]
+        for row, features in zip(present, step([row[place] for row in present]), strict=True):
+            row[place] = features
+        yield from batch
 
 
 class FilterBankFeaturizer(ImageFeaturizer):
@@ -104,27 +144,44 @@ class OnnxFeaturizer(ImageFeaturizer):
 
     Images are prepared as InceptionV3 expects: resized to the network's input size (299 x 299 if
     it leaves that open), scaled to -1..1 and repeated over three channels. Executors need
-    ``onnxruntime`` and access to the file; each task loads it once. A saved featurizer records only
-    the file's location.
+    ``onnxruntime`` and access to the file; each Python worker loads it once, and runs it on batches
+    as large as it allows. A saved featurizer records only the file's location.
     """
 
     network = param("network", "location of the ONNX file", TypeConverters.toString)
+    output = param("output", "the output with the features; by default the first", TypeConverters.toString)
+    width = param("width", "the number of features, to catch a wrong output", TypeConverters.toInt)
+
+    def __init__(self, network: str = "", output: str = "", width: int = INCEPTION_WIDTH) -> None:
+        super().__init__(network=network, output=output, width=width)
 
     def kernel(self, spark: SparkSession) -> Kernel:
-        folder, _, name = self.getOrDefault(self.network).rpartition("/")
-        read, session = Folder.at(spark, folder or ".").read, None
-
-        def infer(image: np.ndarray) -> np.ndarray:
-            nonlocal session
-            session = session or _open_network(read(name))
-            entry = session.get_inputs()[0]
-            channels_first = entry.shape[1] == 3
-            size = entry.shape[2:] if channels_first else entry.shape[1:3]
-            plane = pixels.resized(image, *(n if isinstance(n, int) else 299 for n in size))
-            batch = np.stack([plane / 127.5 - 1] * 3, axis=0 if channels_first else 2)[None]
-            return session.run(None, {entry.name: batch})[0].ravel().astype(np.float64)
-
-        return infer
+        return np.asarray
+
+    def batch_step(self, spark: SparkSession) -> BatchStep:
+        place, _, name = self.getOrDefault(self.network).rpartition("/")
+        folder = Folder.at(spark, place or ".")
+        session = per_worker(spark, lambda: _open_network(folder.read(name)))
+        output, width = self.getOrDefault(self.output), self.getOrDefault(self.width)
+        return lambda images: list(_infer(session(), images, output, width))
+
+
+def _infer(session, images: list[np.ndarray], output: str, width: int) -> Iterator[np.ndarray]:
+    entry, output = session.get_inputs()[0], output or session.get_outputs()[0].name
+    channels_first = entry.shape[1] == 3
+    size = [
+        n if isinstance(n, int) else 299 for n in (entry.shape[2:] if channels_first else entry.shape[1:3])
+    ]
+    count = entry.shape[0] if isinstance(entry.shape[0], int) else max(len(images), 1)
+    for start in range(0, len(images), count):
+        planes = np.stack([pixels.resized(image, *size) for image in images[start : start + count]])
+        # A network with a fixed batch size gets its last batch filled up with repeats.
+        filled = np.resize(planes / 127.5 - 1, (count, *size))
+        batch = np.stack([filled] * 3, axis=1 if channels_first else 3)
+        features = session.run([output], {entry.name: batch})[0].reshape(count, -1)
+        if features.shape[1] != width:
+            raise ValueError(f"the output {output!r} has {features.shape[1]} values per image, not {width}")
+        yield from features[: len(planes)].astype(np.float64)
 
 
 def _open_network(model: bytes):

@@ -10,8 +10,8 @@ from foldgrade.functions import matrices, png
 from foldgrade.functions.arrow import apply_kernel
 from foldgrade.functions.grades import CLASS_FOLDERS, Bands, Splits, folder_of, label_of
 from foldgrade.operators.common import with_shares
+from foldgrade.operators.keys import set_apart_repeats
 from foldgrade.operators.maps import inspect_maps, measure_sound_maps
-from foldgrade.operators.skew import first_per_key
 from foldgrade.session import materialize
 
 _SPLIT, _FOLDER, _ID = (f"get(split(path, '/'), {place})" for place in (1, 2, 3))
@@ -38,7 +38,11 @@ def render(rows: DataFrame) -> DataFrame:
 def render_selected(
     candidates: DataFrame, splits: Splits = Splits(), bands: Bands = Bands()
 ) -> DataFrame:
-    """For each row with a split and a label, its ``path`` and PNG ``content`` or ``reject_reason``."""
+    """The ``path`` and PNG ``content`` of each file to export, and each unsound row's ``reject_reason``.
+
+    Rows need a split and a label. Of several with one path, the bytewise greatest sound map wins.
+    Such paths are found from ids and scores, and all other images are never shuffled.
+    """
     selected = (
         candidates.where(splits.selects())
         .selectExpr("*", f"{splits.split()} AS split", f"{bands.label()} AS label")
@@ -50,15 +54,27 @@ def render_selected(
     )
 
     def draw(matrix: np.ndarray) -> tuple:
-        return png.encode(matrices.grey_levels(matrix)), _byte_order(matrix)
-
-    return inspect_maps(selected, draw, "content BINARY, byte_order BINARY")
+        return (png.encode(matrices.grey_levels(matrix)),)
+
+    def draw_contender(matrix: np.ndarray) -> tuple:
+        return *draw(matrix), _byte_order(matrix)
+
+    alone, contested = set_apart_repeats(selected, "path")
+    rendered = inspect_maps(alone, draw, "content BINARY").drop("side")
+    if contested is None:
+        return rendered
+    decided = (
+        inspect_maps(contested, draw_contender, "content BINARY, byte_order BINARY")
+        .groupBy("path", "reject_reason")
+        .agg(F.expr("max_by(content, struct(byte_order, side)) AS content"), F.expr("count(*) AS n"))
+        .selectExpr("*", "explode(sequence(1, IF(reject_reason IS NULL, 1, n)))")
+    )
+    return rendered.unionByName(decided.select(*rendered.columns))
 
 
 def one_file_per_path(rendered: DataFrame) -> DataFrame:
-    """``path`` and ``content`` of the files to export; the bytewise greatest map wins a path."""
-    sound = rendered.where("reject_reason IS NULL")
-    return first_per_key(sound, ["path"], "byte_order DESC, side DESC").select("path", "content")
+    """The ``path`` and ``content`` of :func:`render_selected` without the rejects."""
+    return rendered.where("reject_reason IS NULL").select("path", "content")
 
 
 def _byte_order(matrix: np.ndarray) -> bytes:

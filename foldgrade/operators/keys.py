@@ -1,6 +1,9 @@
-"""``candidate_id`` is meant to be the primary key of the candidates and prediction tables."""
+"""Decisions made on keys alone, so that wide rows needn't move.
 
-from pyspark.sql import DataFrame
+``candidate_id`` is meant to be the primary key of the candidates and prediction tables.
+"""
+
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from foldgrade.errors import DuplicateKeyError
@@ -10,23 +13,50 @@ MAX_BROADCAST_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 64
 
 
-def repeated_ids(rows: DataFrame) -> DataFrame:
+def repeated_ids(rows: DataFrame, key: str = "candidate_id") -> DataFrame:
     """The ids that are null or occur more than once, with ``n_rows``. Only the ids are read."""
-    counts = rows.groupBy("candidate_id").agg(F.expr("count(*) AS n_rows"))
-    return counts.where("n_rows > 1 OR candidate_id IS NULL")
+    counts = rows.groupBy(key).agg(F.expr("count(*) AS n_rows"))
+    return counts.where(f"n_rows > 1 OR {key} IS NULL")
+
+
+def measured(keys: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint a table of keys, and find in the same pass how many bytes a broadcast of it would take."""
+    size = Observation()
+    each = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY
+    keys = materialize(keys.observe(size, F.sum(each).alias("bytes")))
+    return keys, size.get["bytes"] or 0
+
+
+def broadcast_if_small(keys: DataFrame, size: int) -> DataFrame:
+    """``keys`` marked for a broadcast if their :func:`measured` size allows it, else for a merge join."""
+    return keys.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
 
 
-def set_apart_repeats(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide rows, without shuffling them, into some that are alone with their id, and the rest.
+def set_apart_repeats(rows: DataFrame, key: str = "candidate_id") -> tuple[DataFrame, DataFrame | None]:
+    """Divide rows, without shuffling them, into some that are alone with their ``key``, and the rest.
 
-    If too many ids repeat to broadcast them, all rows are in the rest.
+    If no key repeats there is no rest. If too many do to broadcast them, all rows are in the rest.
     """
-    repeated = materialize(repeated_ids(rows).select("candidate_id"))
-    size = f"coalesce(sum(octet_length(candidate_id) + {_BYTES_PER_ENTRY}), 0)"
-    if repeated.selectExpr(size).first()[0] > MAX_BROADCAST_BYTES:
+    repeated, size = measured(repeated_ids(rows, key).select(key))
+    if not size:
+        return rows, None
+    if size > MAX_BROADCAST_BYTES:
         return rows.where("false"), rows
     repeated = F.broadcast(repeated)
-    return rows.join(repeated, "candidate_id", "anti"), rows.join(repeated, "candidate_id", "semi")
+    return rows.join(repeated, key, "anti"), rows.join(repeated, key, "semi")
+
+
+def restrict_to_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The wide ``rows`` whose ``key`` is in ``keys``.
+
+    The rows stay where they are if either the wanted keys or the others are few enough to broadcast.
+    """
+    wanted, size = measured(keys.select(key).distinct())
+    if size > MAX_BROADCAST_BYTES:
+        unwanted, others = measured(rows.select(key).distinct().join(wanted, key, "anti"))
+        if others <= MAX_BROADCAST_BYTES:
+            return rows.where(f"{key} IS NOT NULL").join(F.broadcast(unwanted), key, "anti")
+    return rows.join(broadcast_if_small(wanted, size), key, "semi")
 
 
 def require_unique_ids(rows: DataFrame) -> None:

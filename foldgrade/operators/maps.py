@@ -1,4 +1,4 @@
-"""Stored contact maps, one at a time: packing, audits, descriptors and graph measures.
+"""Stored contact maps, one at a time: unpacking, audits, descriptors and graph measures.
 
 A map is *sound* if it has 8·n² bytes for some n of at least 1, its *side*, and only finite
 weights. Every step here runs next to the scan and returns far less than the map.
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.functions import graphs, matrices
-from foldgrade.functions.arrow import apply_kernel, arrow_schema
+from foldgrade.functions.arrow import Rows, apply_kernel, arrow_schema
 from foldgrade.operators.common import approximate_quantiles
 
 # The least chain separation of medium-range and of long-range contacts.
@@ -22,16 +22,12 @@ MEDIUM_RANGE, LONG_RANGE = 12, 24
 WEIGHT_PERCENTS = (1, 10, 25, 50, 75, 90, 99)
 
 
-def pack_maps(rows: DataFrame) -> DataFrame:
-    """Replace row-major ``weights`` by ``contact_map``, their stored form."""
-
-    def kernel(weights: np.ndarray | None) -> tuple | None:
-        return None if weights is None else (matrices.pack(weights),)
-
-    return apply_kernel(rows, kernel, ["weights"], "contact_map BINARY")
-
-
-def inspect_maps(rows: DataFrame, measure: Callable[[np.ndarray], tuple], outputs: str) -> DataFrame:
+def inspect_maps(
+    rows: DataFrame,
+    measure: Callable[[np.ndarray], tuple],
+    outputs: str,
+    finish: Callable[[Rows], Rows] = iter,
+) -> DataFrame:
     """Replace ``contact_map`` by its ``side`` and the ``outputs`` of ``measure`` on its matrix.
 
     For an unsound map these are null, and ``reject_reason`` says what is wrong.
@@ -44,7 +40,7 @@ def inspect_maps(rows: DataFrame, measure: Callable[[np.ndarray], tuple], output
             return None, *[None] * n_outputs, reason
         return len(matrix), *measure(matrix), None
 
-    return apply_kernel(rows, kernel, ["contact_map"], f"side INT, {outputs}, reject_reason STRING")
+    return apply_kernel(rows, kernel, ["contact_map"], f"side INT, {outputs}, reject_reason STRING", finish)
 
 
 def measure_sound_maps(

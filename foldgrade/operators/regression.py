@@ -5,13 +5,16 @@ Ridge regression on a few dozen descriptors takes a single pass over the trainin
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
+from pyspark.ml import Transformer
+from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldgrade.errors import NoTrainingDataError
 from foldgrade.functions import matrices
 from foldgrade.functions.grades import HAS_VALID_SCORE
 from foldgrade.functions.text import literal
@@ -20,25 +23,30 @@ from foldgrade.operators.maps import measure_sound_maps
 from foldgrade.operators.skew import with_running_total
 from foldgrade.session import materialize
 
+log = logging.getLogger(__name__)
+
 HELD_OUT_SOURCE = "casp13"
 
+# What is predicted when there is nothing to learn from.
+MIDDLE_SCORE = "50D"
+BY_CONSENSUS = "100 * coalesce(consensus, 0)"
+
 # The least chain separation of each range over which weights are summarised.
 _RANGES = np.array([1, 2, 3, 4, 5, 6, 12, 24])
 
-# Weights are capped so that one wild map can't dominate a least-squares fit.
-_WEIGHT_CAP = 50.0
 _RIDGE = 0.01
 
 
 def map_profile(matrix: np.ndarray) -> np.ndarray:
-    """Per residue and range of separation, the number of weights and their first two moments.
+    """Per residue and range of separation, the number of weights and two moments of their logarithms.
 
-    The square roots of these, which let a linear model bend, and the map's size complete it.
+    Logarithms keep one wild map from dominating a least-squares fit. The square roots of these
+    values, which let a linear model bend, and the map's size complete the profile.
     """
     side = len(matrix)
     positions = np.flatnonzero(matrix > 0)
     ranges = _RANGES.searchsorted(matrices.separations(positions, side), "right")
-    weights = np.minimum(matrix.take(positions), _WEIGHT_CAP)
+    weights = np.log1p(matrix.take(positions))
     sums = [np.bincount(ranges, weights**power, len(_RANGES) + 1)[1:] for power in range(3)]
     means = np.concatenate(sums) / side
     return np.concatenate([means, np.sqrt(means), [np.log(side)]])
@@ -63,16 +71,20 @@ def ranking_examples(candidates: DataFrame, held_out: str = HELD_OUT_SOURCE) ->
     return materialize(examples)
 
 
-def fit(examples: DataFrame) -> LinearRegressionModel:
-    """Fit the score to the features of the scored rows that aren't held out."""
+def fit(examples: DataFrame, untrained: str = MIDDLE_SCORE) -> Transformer:
+    """Fit the score to the features of the scored rows that aren't held out.
+
+    Without such rows it warns, and the model predicts the SQL expression ``untrained``.
+    """
     training = _with_vectors(examples.where("NOT held_out AND score IS NOT NULL"))
     if training.isEmpty():
-        raise NoTrainingDataError("there are no scored candidates outside the held-out source")
+        log.warning("no scored candidates outside the held-out source; predicting %s", untrained)
+        return SQLTransformer(statement=f"SELECT *, {untrained} AS prediction FROM __THIS__")
     ridge = LinearRegression(featuresCol="vector", labelCol="score", solver="normal", regParam=_RIDGE)
     return ridge.fit(training)
 
 
-def predict_held_out(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
+def predict_held_out(model: Transformer, examples: DataFrame) -> DataFrame:
     """The held-out rows with the model's raw ``prediction``, and ``predicted_score`` in 0 to 100."""
     predicted = model.transform(_with_vectors(examples.where("held_out")))
     return predicted.selectExpr(
@@ -84,17 +96,17 @@ def predict_held_out(model: LinearRegressionModel, examples: DataFrame) -> DataF
     )
 
 
-def held_out_error(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
+def held_out_error(model: Transformer, examples: DataFrame) -> DataFrame:
     """One row: the held-out root mean square error, and that of guessing the training mean."""
     mean = examples.where("NOT held_out").selectExpr("avg(score)").first()[0]
     return predict_held_out(model, examples).selectExpr(
         "count(score) AS n_scored",
         "sqrt(avg(pow(predicted_score - score, 2))) AS rmse",
-        f"sqrt(avg(pow({mean!r}D - score, 2))) AS baseline_rmse",
+        f"sqrt(avg(pow(try_cast('{mean}' AS DOUBLE) - score, 2))) AS baseline_rmse",
     )
 
 
-def rank_held_out(model: LinearRegressionModel, examples: DataFrame) -> DataFrame:
+def rank_held_out(model: Transformer, examples: DataFrame) -> DataFrame:
     """Every held-out candidate's ``position`` within its target, from 1 for the predicted best."""
     best = (
         predict_held_out(model, examples)

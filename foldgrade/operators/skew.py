@@ -11,23 +11,21 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from foldgrade.operators.keys import broadcast_if_small, measured
 from foldgrade.session import materialize, run_together
 
 ROWS_PER_SLICE = 1_000
 
-# Bounds the broadcast list of hot keys. A key that misses the list has under 1/100,000 of all
-# rows, which is no more than an ordinary task's share.
-MAX_HOT_KEYS = 100_000
-
 
 @dataclass(frozen=True)
 class Slicing:
-    """How many slices each hot key is cut into. It is false when no key is hot."""
+    """How many slices each hot key is cut into. It is false when no key is hot.
+
+    ``hot`` lists every hot key, and is broadcast only if it was measured to be small.
+    """
 
     keys: list[str]
     hot: DataFrame | None
@@ -40,12 +38,13 @@ class Slicing:
 
         Slices are made larger if there would otherwise be more than ``enough_slices`` in all.
         """
-        sizes = rows.groupBy(*keys).count().where(f"count > {rows_per_slice}").dropna()
-        largest = sizes.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).toArrow()
-        counts = largest["count"].to_numpy()
-        slices = np.ceil(counts / max(rows_per_slice, counts.sum() / enough_slices)).astype(np.int32)
-        hot = largest.select(keys).append_column("n_slices", pa.array(slices)).filter(slices > 1)
-        return cls(list(keys), rows.sparkSession.createDataFrame(hot) if len(hot) else None)
+        over = rows.groupBy(*keys).count().where(f"count > {rows_per_slice}").dropna()
+        counts, size = measured(over)
+        if not size:
+            return cls(list(keys), None)
+        per_slice = max(rows_per_slice, counts.agg(F.sum("count")).first()[0] / enough_slices)
+        hot = counts.select(*keys, F.ceil(F.col("count") / per_slice).cast("int").alias("n_slices"))
+        return cls(list(keys), broadcast_if_small(hot.where("n_slices > 1"), size))
 
     @classmethod
     def for_join(cls, rows: DataFrame, keys: Sequence[str], rows_per_slice: int = ROWS_PER_SLICE) -> Slicing:
@@ -58,11 +57,11 @@ class Slicing:
 
     def hot_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of hot keys."""
-        return rows.join(F.broadcast(self.hot), self.keys, "semi") if self else rows.where("false")
+        return rows.join(self.hot, self.keys, "semi") if self else rows.where("false")
 
     def cold_rows(self, rows: DataFrame) -> DataFrame:
         """The rows of all other keys."""
-        return rows.join(F.broadcast(self.hot), self.keys, "anti") if self else rows
+        return rows.join(self.hot, self.keys, "anti") if self else rows
 
     def deal(self, rows: DataFrame, column: str = "slice") -> DataFrame:
         """Give each row one of its key's slices, evenly even when rows are copies.
@@ -93,7 +92,7 @@ class Slicing:
         return rows.join(self.replicate(summaries).hint("merge"), [*self.keys, "slice"], how)
 
     def _with(self, rows: DataFrame, column: str, value: str) -> DataFrame:
-        counted = rows.join(F.broadcast(self.hot), self.keys, "left")
+        counted = rows.join(self.hot, self.keys, "left")
         return counted.withColumn(column, F.expr(value)).drop("n_slices")
 
 

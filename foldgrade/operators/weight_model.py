@@ -25,75 +25,86 @@ RESIDUE_TYPES = (
     "LEU", "LYS", "MET", "PHE", "PRO", "SER", "THR", "TRP", "TYR", "VAL",
 )
 
-# The curve's range and resolution in Ångström; residues farther apart get no weight.
-REACH = 12.0
-BIN_WIDTH = 0.05
+# The curve's resolution, as a share of the distance. It reaches as far as the log has residue pairs.
+BIN_WIDTH = 0.005
 
 _N_TYPES = len(RESIDUE_TYPES) + 1
 _FITTING_STEPS = 20
 
+# A map with this relative error counts half.
+_USUAL_ERROR = 0.005
+
 _TYPE = f"array_position(split('{' '.join(RESIDUE_TYPES)}', ' '), {atoms.RESIDUE_NAME})"
 _TRACE = f"coalesce({atoms.alpha_carbons(type=_TYPE)}, array()) AS trace"
 
 
 def logged_maps(structure_files: DataFrame, runs: DataFrame) -> DataFrame:
-    """Each file's alpha carbons with its latest good matrix, if that has one row for each."""
+    """Each file's alpha carbons with its latest good matrix."""
     traces = structure_files.selectExpr("object_key", _TRACE)
-    return (
-        traces.join(latest_good_output(runs).hint("merge"), "object_key")
-        .where(r"size(trace) = size(split(stdout, '\n'))")
-        .selectExpr("object_key", "trace", f"{WEIGHTS} AS weights")
-    )
+    logged = traces.join(latest_good_output(runs).hint("merge"), "object_key")
+    return logged.selectExpr("object_key", "trace", f"{WEIGHTS} AS weights")
 
 
 @dataclass(frozen=True)
 class WeightModel:
-    """A weight is the curve's level at the distance, times the factor of the two residue types."""
+    """A weight is the curve's level at the distance, times the factor of the two residue types.
+
+    The program prints nothing between 0 and ``least_weight``; a value nearer to 0 than to that is 0.
+    """
 
     distances: np.ndarray
     levels: np.ndarray
     factors: np.ndarray
+    least_weight: float
 
     @classmethod
     def fit(cls, logged: DataFrame) -> WeightModel:
         """Fit curve and factors to :func:`logged_maps` by alternating least squares.
 
-        Spark reduces all residue pairs to one row per distance bin and pair of types, at most
-        about 55,000, and the fit needs only those.
+        Spark reduces all residue pairs to one row per distance bin and pair of types, about
+        100,000 for each factor of ten in distance, and the fit needs only those. A matrix without a
+        row for each alpha carbon can't be lined up with its file; :meth:`errors` reports it.
+
+        A few runs belong to another version of their file. So ``logged`` is read twice, and in the second
+        fit a map counts the less, the further it is from the first.
         """
+        aligned = logged.select("trace", "weights").where("size(weights) = pow(size(trace), 2)")
+        return cls._weighted_fit(aligned, cls._weighted_fit(aligned, None))
 
+    @classmethod
+    def _weighted_fit(cls, aligned: DataFrame, rough: WeightModel | None) -> WeightModel:
         def observe(trace: np.ndarray, weights: np.ndarray) -> tuple:
-            first, second, distance, types = _residue_pairs(trace, REACH)
-            return distance, types, weights[first * len(trace) + second]
+            first, second, distance, types = _residue_pairs(trace)
+            error = (rough and rough._error(trace, weights)[0]) or 0
+            trust = 1 / (1 + (error / _USUAL_ERROR) ** 2)
+            return trust, distance, types, weights[first * len(trace) + second]
 
-        outputs = "distance ARRAY<DOUBLE>, types ARRAY<BIGINT>, weight ARRAY<DOUBLE>"
+        outputs = "trust DOUBLE, distance ARRAY<DOUBLE>, types ARRAY<BIGINT>, weight ARRAY<DOUBLE>"
         cells = (
-            apply_kernel(logged.select("trace", "weights"), observe, ["trace", "weights"], outputs)
-            .selectExpr("inline(arrays_zip(distance, types, weight))")
-            .groupBy(F.expr(f"floor(distance / {BIN_WIDTH}) AS bin"), "types")
+            apply_kernel(aligned, observe, ["trace", "weights"], outputs)
+            .selectExpr("trust", "inline(arrays_zip(distance, types, weight))")
+            .groupBy(F.expr(f"floor(log1p(distance) / {BIN_WIDTH}) AS bin"), "types")
             .agg(
-                F.expr("count(*) AS n"),
-                F.expr("count_if(weight != 0) AS n_weighted"),
-                F.expr("sum(distance) AS distance"),
-                F.expr("sum(weight) AS weight"),
+                F.expr("sum(trust) AS n"),
+                F.expr("min(IF(weight = 0, double('inf'), abs(weight))) AS least"),
+                F.expr("sum(trust * distance) AS distance"),
+                F.expr("sum(trust * weight) AS weight"),
             )
             .toArrow()
         )
         if not len(cells):
             raise NoTrainingDataError("no good run matches a structure file")
-        bins, types, n, n_weighted, distance, weight = (column.to_numpy() for column in cells.columns)
+        bins, types, n, least, distance, weight = (column.to_numpy() for column in cells.columns)
         bins = np.unique(bins, return_inverse=True)[1]
-        # A few runs belong to another version of their file; their weights mustn't extend the curve.
-        weighted = 2 * np.bincount(bins, n_weighted) > np.bincount(bins, n)
         factors = np.ones(_N_TYPES**2)
         for _ in range(_FITTING_STEPS):
             factor = factors[types]
-            levels = weighted * np.bincount(bins, factor * weight) / np.bincount(bins, factor**2 * n)
+            levels = np.bincount(bins, factor * weight) / np.bincount(bins, factor**2 * n)
             level = levels[bins]
             # Adding 1 above and below keeps the factor of an unseen pair of types at 1.
             factors = np.bincount(types, level * weight, len(factors)) + 1
             factors /= np.bincount(types, level**2 * n, len(factors)) + 1
-        return cls(np.bincount(bins, distance) / np.bincount(bins, n), levels, factors)
+        return cls(np.bincount(bins, distance) / np.bincount(bins, n), levels, factors, least.min())
 
     def contact_weights(self, files: DataFrame) -> DataFrame:
         """Replace ``body`` by ``side`` and row-major ``weights``; null without alpha carbons."""
@@ -105,24 +116,31 @@ class WeightModel:
         return apply_kernel(traces, kernel, ["trace"], "side INT, weights ARRAY<DOUBLE>")
 
     def errors(self, logged: DataFrame) -> DataFrame:
-        """For each of :func:`logged_maps`, the summed absolute error over the summed weights."""
+        """For each of :func:`logged_maps`, the summed absolute error over the summed weights.
 
-        def kernel(trace: np.ndarray, weights: np.ndarray) -> tuple | None:
-            total = np.abs(weights).sum()
-            return (np.abs(self._matrix(trace).ravel() - weights).sum() / total,) if total else None
+        In its place, a ``reject_reason`` says that the model gives a ``wrong_side``, or the log
+        ``no_weights``.
+        """
+        outputs = "relative_error DOUBLE, reject_reason STRING"
+        return apply_kernel(logged, self._error, ["trace", "weights"], outputs)
 
-        return apply_kernel(logged, kernel, ["trace", "weights"], "relative_error DOUBLE")
+    def _error(self, trace: np.ndarray, weights: np.ndarray) -> tuple[float | None, str | None]:
+        if len(weights) != len(trace) ** 2:
+            return None, "wrong_side"
+        if not weights.any():
+            return None, "no_weights"
+        return np.abs(self._matrix(trace).ravel() - weights).sum() / np.abs(weights).sum(), None
 
     def _matrix(self, trace: np.ndarray) -> np.ndarray:
-        first, second, distance, types = _residue_pairs(trace, REACH)
+        first, second, distance, types = _residue_pairs(trace)
+        weights = np.interp(distance, self.distances, self.levels) * self.factors[types]
         matrix = np.zeros((len(trace), len(trace)))
-        matrix[first, second] = np.interp(distance, self.distances, self.levels) * self.factors[types]
+        matrix[first, second] = np.where(2 * np.abs(weights) < self.least_weight, 0, weights)
         return matrix + matrix.T
 
 
-def _residue_pairs(trace: np.ndarray, reach: float) -> tuple[np.ndarray, ...]:
-    points = geometry.coordinates(trace)
-    first, second = geometry.close_pairs(points, reach, inclusive=False)
+def _residue_pairs(trace: np.ndarray) -> tuple[np.ndarray, ...]:
+    first, second = np.triu_indices(len(trace), 1)
     one, other = trace["type"][first], trace["type"][second]
     types = np.minimum(one, other) * _N_TYPES + np.maximum(one, other)
-    return first, second, geometry.distances(points, first, second), types
+    return first, second, geometry.distances(geometry.coordinates(trace), first, second), types

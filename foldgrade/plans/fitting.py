@@ -14,15 +14,21 @@ log = logging.getLogger(__name__)
 Query = Callable[..., DataFrame]
 
 
-def empty_without_training_data(schema: str) -> Callable[[Query], Query]:
-    """Let a query warn and return no rows of ``schema`` when there is nothing to fit a model to."""
+def empty_without_training_data(schema: str, due: Query | None = None) -> Callable[[Query], Query]:
+    """Let a query warn and return no rows of ``schema`` when there is nothing to fit or to report on.
+
+    ``due`` gives the rows of a folder that the query owes a result for, if those aren't the training
+    rows themselves. While there are any, missing training data stays an error.
+    """
 
     def decorate(query: Query) -> Query:
         @wraps(query)
-        def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        def run(spark: SparkSession, data_dir: str, *arguments, **options) -> DataFrame:
             try:
-                return query(spark, *arguments, **options)
+                return query(spark, data_dir, *arguments, **options)
             except NoTrainingDataError as error:
+                if due and not due(spark, data_dir).isEmpty():
+                    raise
                 log.warning("%s has no result: %s", query.__name__, error)
                 return small_frame(spark, [], schema)
 

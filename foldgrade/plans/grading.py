@@ -2,17 +2,28 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from foldgrade.functions.grades import Bands, Splits
 from foldgrade.jobs import end_to_end, grade
 from foldgrade.operators import metrics, predictions
 from foldgrade.operators.common import with_shares
 from foldgrade.operators.featurizers import FilterBankFeaturizer
+from foldgrade.operators.runs import latest_good_output
 from foldgrade.plans.fitting import empty_without_training_data
+from foldgrade.plans.loading import union_editions_natives
 from foldgrade.session import new_folder
 from foldgrade.sources.inputs import LoadSources, read_table, table_path
 from foldgrade.sources.tables import Table
 
 
-@empty_without_training_data("candidate_id STRING, label INT, prediction INT")
+def _test_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = union_editions_natives(spark, data_dir)
+    selected = rows.where(f"{Splits().split()} = 'test' AND {Bands().label()} IS NOT NULL")
+    return selected.join(
+        latest_good_output(read_table(spark, data_dir, "extractor_runs")), "object_key", "semi"
+    )
+
+
+@empty_without_training_data("candidate_id STRING, label INT, prediction INT", due=_test_candidates)
 def grade_candidates_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, export, train and score in order; return the prediction table of the test targets."""
     featurizer = FilterBankFeaturizer.from_table(read_table(spark, data_dir, "network_filters"))

@@ -11,7 +11,7 @@ from foldgrade.sources.inputs import read_image_files, read_table, table_path
 
 def greyscale_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sound stored map as grey levels, one byte per weight."""
-    candidates = read_table(spark, data_dir, "stored_candidates", spread=True)
+    candidates = read_table(spark, data_dir, "stored_candidates")
     return images.greyscale_pixels(candidates.select("candidate_id", "contact_map"))
 
 
@@ -71,7 +71,7 @@ def pixel_histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "image_files", spread=True).select("path", "content")
+    return read_table(spark, data_dir, "image_files").select("path", "content")
 
 
 def _as_exported(files: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return candidates.reconcile(
         read_table(spark, data_dir, "candidate_manifest"),
         _parsed_reports(spark, data_dir),
-        read_table(spark, data_dir, "extractor_runs", spread=True),
+        read_table(spark, data_dir, "extractor_runs"),
     )
 
 
@@ -69,7 +69,7 @@ def matrices_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pack_contact_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each key's latest good matrix in the binary form that the candidates table stores."""
-    outputs = runs.latest_good_output(read_table(spark, data_dir, "extractor_runs", spread=True))
+    outputs = runs.latest_good_output(read_table(spark, data_dir, "extractor_runs"))
     return runs.pack_output(outputs)
 
 

@@ -1,11 +1,14 @@
 """Queries that turn images or maps into features and fit models to them."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from foldgrade.jobs import train
 from foldgrade.operators.classifier import QualityClassifier, QualityModel
 from foldgrade.operators.featurizers import (
+    INCEPTION_WIDTH,
     FilterBankFeaturizer,
     GridFeaturizer,
     OnnxFeaturizer,
@@ -14,6 +17,7 @@ from foldgrade.operators.featurizers import (
 from foldgrade.operators.images import labelled_files
 from foldgrade.operators.neighbours import nearest_neighbours
 from foldgrade.plans.fitting import empty_without_training_data
+from foldgrade.plans.images import union_labelled_images
 from foldgrade.session import materialize, new_folder
 from foldgrade.sources.inputs import read_image_files, read_table, table_path
 
@@ -30,10 +34,12 @@ def grid_features(spark: SparkSession, data_dir: str, cells: int = 8) -> DataFra
     return readable_features(GridFeaturizer(cells), files)
 
 
-def pretrained_deep_features(spark: SparkSession, data_dir: str, network: str) -> DataFrame:
+def pretrained_deep_features(
+    spark: SparkSession, data_dir: str, network: str, output: str = "", width: int = INCEPTION_WIDTH
+) -> DataFrame:
     """Every readable image's pooled features from the ONNX file ``network``, such as InceptionV3."""
     files = read_image_files(spark, _images(data_dir)).select("path", "content")
-    return readable_features(OnnxFeaturizer(network=network), files)
+    return readable_features(OnnxFeaturizer(network, output, width), files)
 
 
 def image_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +67,10 @@ def objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit(spark, data_dir)[1].objective_table(spark)
 
 
-@empty_without_training_data("path STRING, label INT, prediction INT, reloaded_prediction INT")
+@empty_without_training_data(
+    "path STRING, label INT, prediction INT, reloaded_prediction INT",
+    due=partial(union_labelled_images, split="test"),
+)
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grade the test images with a freshly fitted classifier, and with its saved and loaded copy."""
     fitted, location = PipelineModel(list(_fit(spark, data_dir))), new_folder(spark, "classifier")

@@ -21,19 +21,24 @@ def contact_maps(spark: SparkSession, data_dir: str, cutoff: float = structures.
     return structures.contact_weights(_files(spark, data_dir), cutoff).where("side IS NOT NULL")
 
 
-@empty_without_training_data("object_key STRING, side INT, weights ARRAY<DOUBLE>")
+def _logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logged_maps(_files(spark, data_dir), read_table(spark, data_dir, "extractor_runs"))
+
+
+@empty_without_training_data("object_key STRING, side INT, weights ARRAY<DOUBLE>", due=contact_maps)
 def original_contact_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every file's map with approximately the extractor's weights, learned from its logged runs."""
-    files = _files(spark, data_dir)
-    model = WeightModel.fit(logged_maps(files, read_table(spark, data_dir, "extractor_runs", spread=True)))
-    return model.contact_weights(files).where("side IS NOT NULL")
+    model = WeightModel.fit(_logged(spark, data_dir))
+    return model.contact_weights(_files(spark, data_dir)).where("side IS NOT NULL")
 
 
-@empty_without_training_data("object_key STRING, held_out BOOLEAN, relative_error DOUBLE")
+@empty_without_training_data(
+    "object_key STRING, held_out BOOLEAN, relative_error DOUBLE, reject_reason STRING", due=_logged
+)
 def contact_weight_errors(spark: SparkSession, data_dir: str, held_out: str = "casp13") -> DataFrame:
     """How far learned weights are from each logged map, when one source is left out of the fit."""
-    logged = logged_maps(_files(spark, data_dir), read_table(spark, data_dir, "extractor_runs", spread=True))
-    logged = materialize(logged.withColumn("held_out", F.contains("object_key", F.lit(f"/{held_out}/"))))
+    is_held_out = F.contains("object_key", F.lit(f"/{held_out}/"))
+    logged = materialize(_logged(spark, data_dir).withColumn("held_out", is_held_out))
     return WeightModel.fit(logged.where("NOT held_out")).errors(logged)
 
 
@@ -73,7 +78,7 @@ def residue_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "structure_files", spread=True).select("object_key", "body")
+    return read_table(spark, data_dir, "structure_files").select("object_key", "body")
 
 
 def _sample_runs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,16 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from typing import Any
+from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from foldgrade.functions.arrow import arrow_schema
 
+T = TypeVar("T")
+
 # A contact map takes up to several megabytes. Spark's default batch of 4,096 rows would need
 # gigabytes per task, and can exceed what a column vector holds.
 BATCH_SIZES = {
@@ -109,6 +111,22 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
+    """Broadcast ``build``, and return a function that gives its result, made once per Python worker.
+
+    What ``build`` refers to must have a bounded size.
+    """
+    shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
+
+    def get() -> T:
+        held = shared.value
+        if "result" not in held:
+            held["result"] = cloudpickle.loads(held["build"])()
+        return held["result"]
+
+    return get
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """Make a DataFrame of a few rows that are already in memory, such as model coefficients."""
     fields = arrow_schema(schema)

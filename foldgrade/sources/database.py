@@ -5,9 +5,11 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from functools import partial
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldgrade.session import new_folder
 from foldgrade.sources import storage
@@ -15,6 +17,7 @@ from foldgrade.sources import storage
 _SETTING = "spark.foldgrade.jdbc"
 _WRITE_ATTEMPTS = 3
 _ROWS_PER_REQUEST = 100
+_SAMPLE_PER_RANGE = 100
 
 
 @dataclass(frozen=True)
@@ -22,7 +25,7 @@ class Database:
     """A JDBC ``url`` and its connection ``properties``, such as user and password.
 
     Written tables get a ``shard`` column that divides them evenly among ``connections`` readers,
-    which no prefix of the ids does.
+    whatever their ids. Other tables are divided into ranges of ids.
     """
 
     url: str
@@ -31,7 +34,7 @@ class Database:
 
     @classmethod
     def of_session(cls, spark: SparkSession, *, or_embedded: bool = False) -> Database:
-        """The database at ``spark.foldgrade.jdbc.url``, with ``.user`` and ``.password``.
+        """The database at ``spark.foldgrade.jdbc.url``, with ``.user``, ``.password`` and ``.connections``.
 
         If that is unset, ``or_embedded`` gives a single-process session an :meth:`embedded` one.
         """
@@ -41,7 +44,8 @@ class Database:
         if not url:
             raise ValueError(f"set {_SETTING}.url to a database that all executors can reach")
         login = {name: spark.conf.get(f"{_SETTING}.{name}", None) for name in ("user", "password")}
-        return cls(url, {name: value for name, value in login.items() if value})
+        connections = int(spark.conf.get(f"{_SETTING}.connections", None) or cls.connections)
+        return cls(url, {name: value for name, value in login.items() if value}, connections)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> Database:
@@ -70,20 +74,37 @@ class Database:
                 return
         raise RuntimeError(f"table {name} has {found} rows instead of {expected}")
 
-    def read_table(self, spark: SparkSession, name: str, *, push_filters: bool = False) -> DataFrame:
-        """The table ``name``, in parallel if it has shards.
+    def read_table(
+        self, spark: SparkSession, name: str, where: str | None = None, key: str = "candidate_id"
+    ) -> DataFrame:
+        """The rows of table ``name`` for which ``where`` holds, in parallel by shard or by ranges of ``key``.
 
-        Some databases ignore case or trailing spaces, so they get Spark's filters only on request.
+        The database gets as much of ``where`` as Spark can translate. Some ignore case or trailing
+        spaces, so it should not negate a comparison of texts, and Spark checks the rows again.
         """
-        reader = spark.read.options(fetchsize=_ROWS_PER_REQUEST, pushDownPredicate=push_filters)
-        properties = dict(self.properties)
-        rows = reader.jdbc(self.url, name, properties=properties)
+        reader = spark.read.options(fetchsize=_ROWS_PER_REQUEST, pushDownPredicate=where is not None)
+        read = partial(reader.jdbc, self.url, name, properties=dict(self.properties))
+        rows, wanted = read(), where or "true"
         if "shard" in rows.columns:
-            shards = self.connections
-            rows = reader.jdbc(
-                self.url, name, "shard", 0, shards, numPartitions=shards, properties=properties
-            )
-        return rows.drop("shard")
+            rows = read("shard", 0, self.connections, self.connections)
+        elif column := next((own for own in rows.columns if own.lower() == key), None):
+            rows = read(predicates=self._key_ranges(rows.where(wanted), column))
+        # Spark trusts the filters that it pushes down, but can't push one inside an array.
+        return rows.where(wanted).where(f"array_contains(array({wanted}), true)").drop("shard")
+
+    def _key_ranges(self, rows: DataFrame, column: str) -> list[str]:
+        """Conditions that each row meets exactly one of, whichever way the database sorts texts."""
+        starts = rows.select(F.regexp_extract(column, "^[A-Za-z0-9_]*", 0).alias("start")).dropna()
+        sample = sorted(starts.orderBy(F.rand(0)).take(_SAMPLE_PER_RANGE * self.connections))
+        step = len(sample) // self.connections + 1
+        dialect = rows.sparkSession._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        quoted = dialect.quoteIdentifier(column)
+        bounds = sorted({row.start for row in sample[step::step]})
+        cases = [
+            f"WHEN CAST({quoted} AS VARCHAR(4000)) < '{bound}' THEN {n}" for n, bound in enumerate(bounds)
+        ]
+        number = f"CASE WHEN {quoted} IS NULL THEN 0 {' '.join(cases)} ELSE {len(bounds)} END"
+        return [f"{number} = {n}" for n in range(len(bounds) + 1)]
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of any query, over one connection."""

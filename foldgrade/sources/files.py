@@ -3,6 +3,9 @@
 Spark's own file sources hold the whole listing on one machine, and skip empty files and names
 that start with a dot or an underscore. A load has to account for those, and an export has to
 choose its file names.
+
+No file system can split the listing of one folder. A large one should have an *index*, a table of its
+paths at ``FOLDER.index``, which is then read in its place.
 """
 
 from __future__ import annotations
@@ -13,22 +16,31 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cached_property, partial
+from urllib.parse import unquote_to_bytes, urlparse
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from foldgrade.functions.arrow import apply_kernel, arrow_schema
+from foldgrade.functions.text import literal
+from foldgrade.session import materialize
 from foldgrade.sources import storage
+from foldgrade.sources.tables import KeyedTable
 
 _ENTRIES = "path STRING, is_folder BOOLEAN, modified_micros BIGINT"
 
 # Files are written here first, then moved into place, unless the store's uploads are atomic.
 _UNFINISHED = "_unfinished"
-_ATOMIC_UPLOADS = ("s3", "gcs")
 
-# A name of at most 255 bytes that can't lead out of its folder.
-_NAME = r"(?!\.\.?(?:/|\z))[^/\x00]{1,255}"
+# Uploads to these stores are atomic, and only the length of a whole key is limited.
+_OBJECT_STORES = ("s3:", "s3a:", "s3n:", "gs:")
+_KEY_BYTES = 1_024
+
+# Elsewhere, each name in a path is limited.
+_NAME_BYTES = 255
+
+FILES_PER_TASK = 2_000
 
 
 class Folder:
@@ -48,6 +60,14 @@ class Folder:
         system, base = fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", self.uri))
         return system, base.rstrip("/")
 
+    def can_hold(self, path: str) -> str:
+        """A SQL test of whether ``path`` stays below this folder and is short enough for its store."""
+        is_store = self.uri.startswith(_OBJECT_STORES)
+        name = rf"(?!\.\.?(?:/|\z))[^/\x00]{{1,{_KEY_BYTES if is_store else _NAME_BYTES}}}"
+        test = rf"decode(binary({path}), 'ISO-8859-1') RLIKE r'\A{name}(?:/{name})*+\z'"
+        room = _KEY_BYTES - len(unquote_to_bytes(urlparse(self.uri).path))
+        return f"{test} AND octet_length({path}) <= {room}" if is_store else test
+
     def open(self, path: str) -> pa.NativeFile:
         """Open a file for reads at any offset."""
         system, base = self.connection
@@ -63,7 +83,7 @@ class Folder:
         """Write a file that appears whole or not at all, over any file of that name."""
         system, base = self.connection
         target = draft = f"{base}/{path}"
-        if system.type_name not in _ATOMIC_UPLOADS:
+        if not self.uri.startswith(_OBJECT_STORES):
             draft = f"{base}/{_UNFINISHED}/{uuid.uuid4().hex}"
             for place in (draft, target):
                 system.create_dir(posixpath.dirname(place))
@@ -73,9 +93,26 @@ class Folder:
             system.move(draft, target)
 
 
-def is_file_path(path: str) -> str:
-    """A SQL test of whether ``path`` can name a file below a folder."""
-    return rf"decode(binary({path}), 'ISO-8859-1') RLIKE r'\A{_NAME}(?:/{_NAME})*+\z'"
+def file_index(spark: SparkSession, root: str, **notes) -> KeyedTable:
+    """The index of the folder ``root``: each file's ``path`` below it, and ``modified_at``."""
+    return KeyedTable(spark, f"{root.rstrip('/')}.index", ["path"], **notes)
+
+
+def update_index(spark: SparkSession, root: str, fan_out: int = 2) -> None:
+    """List ``root`` and make its index agree, after files were added or removed by other means."""
+    file_index(spark, root).replace(list_files(spark, root, fan_out=fan_out))
+
+
+def known_files(
+    spark: SparkSession, root: str, folders: Sequence[str] = ("",), fan_out: int = 0
+) -> DataFrame:
+    """Like :func:`list_files`, but from the folder's index if it has one."""
+    index = file_index(spark, root)
+    if not index.exists():
+        return list_files(spark, root, folders, fan_out)
+    inside = [f"startswith(path, {literal(folder and folder + '/')})" for folder in folders]
+    # The size of the index says nothing about its files, so the empty seed takes the estimate away.
+    return index.read().where(" OR ".join(inside) or "false").unionByName(_files_of(_seed(spark, [])))
 
 
 def list_files(
@@ -106,22 +143,20 @@ def list_files(
                 ]
                 yield from pa.table(columns, schema=schema).to_batches(10_000)
 
-    # Built this way, the seed has no size estimate. A tiny one would be passed on to all the files
-    # found from it, and Spark would broadcast them in joins.
-    entries = spark.createDataFrame([(folder, True, None) for folder in folders], _ENTRIES)
+    entries = _seed(spark, folders)
     for _ in range(fan_out):
         entries = _over_all_cores(entries.mapInArrow(partial(open_folders, recursive=False), _ENTRIES))
-    return (
-        entries.mapInArrow(partial(open_folders, recursive=True), _ENTRIES)
-        .where(f"NOT is_folder AND NOT startswith(path, '{_UNFINISHED}/')")
-        .selectExpr("path", "timestamp_micros(modified_micros) AS modified_at")
-    )
+    return _files_of(entries.mapInArrow(partial(open_folders, recursive=True), _ENTRIES))
 
 
 def fetch_files(paths: DataFrame, root: str) -> DataFrame:
-    """Add ``content``: the bytes of the file at each row's ``path`` below ``root``."""
+    """Add ``content``: the bytes of the file at each row's ``path`` below ``root``.
+
+    The paths are checkpointed and counted, so that no task makes over :data:`FILES_PER_TASK` requests or so.
+    """
+    paths = materialize(paths)
     folder = Folder.at(paths.sparkSession, root)
-    requests = _over_all_cores(paths).selectExpr("*", "path AS wanted")
+    requests = _over_all_cores(paths, paths.count() // FILES_PER_TASK + 1).selectExpr("*", "path AS wanted")
     return apply_kernel(requests, lambda path: (folder.read(path),), ["wanted"], "content BINARY")
 
 
@@ -141,10 +176,20 @@ def write_files(files: DataFrame, root: str) -> None:
             yield batch.select(["path"])
 
     refusal = "raise_error(concat('not a usable file name: ', path))"
-    checked = files.selectExpr(f"IF({is_file_path('path')}, path, {refusal}) AS path", "content")
+    checked = files.selectExpr(f"IF({folder.can_hold('path')}, path, {refusal}) AS path", "content")
     checked.mapInArrow(write, "path STRING").write.format("noop").mode("append").save()
 
 
-def _over_all_cores(paths: DataFrame) -> DataFrame:
+def _seed(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
+    """Entries without a size estimate. A tiny one would pass to their files and get those broadcast."""
+    return spark.createDataFrame([(folder, True, None) for folder in folders], _ENTRIES)
+
+
+def _files_of(entries: DataFrame) -> DataFrame:
+    files = entries.where(f"NOT is_folder AND NOT startswith(path, '{_UNFINISHED}/')")
+    return files.selectExpr("path", "timestamp_micros(modified_micros) AS modified_at")
+
+
+def _over_all_cores(paths: DataFrame, tasks: int = 1) -> DataFrame:
     """Spark would put these few bytes into one task, but every path stands for a request."""
-    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
+    return paths.repartition(max(tasks, paths.sparkSession.sparkContext.defaultParallelism), "path")

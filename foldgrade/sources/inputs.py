@@ -2,31 +2,30 @@
 
 Raw inputs exist in two forms. A location that ends in ``.parquet``, or a table that a job wrote, is
 an archive with one row per line or file; any other location holds the loose files. Readers take one
-location or several, and return the same columns for both forms.
+location or several, and return the same columns for both forms. Manifests and reports may also be
+given as a mapping from each edition to its own text file or folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass, fields
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, fields, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldgrade.functions.grades import CLASS_FOLDERS
+from foldgrade.functions.grades import CLASS_FOLDERS, Bands
 from foldgrade.functions.text import literal
+from foldgrade.operators.keys import restrict_to_keys
 from foldgrade.schemas import SCHEMAS
 from foldgrade.session import use_small_batches
 from foldgrade.sources import storage
 from foldgrade.sources.database import Database
-from foldgrade.sources.files import fetch_files, list_files
-from foldgrade.sources.tables import read_current
-from foldgrade.sources.versions import version_names
+from foldgrade.sources.files import fetch_files, file_index, known_files
+from foldgrade.sources.tables import Table, read_current
 
 Locations = str | Sequence[str]
-
-# Below this many bytes per core, a scan leaves most cores with nothing to do.
-_SMALL_INPUT_PER_CORE = 1 << 20
+EditionLocations = Locations | Mapping[str, str]
 
 _DATABASE = "db:"
 _TEXT = "make_valid_utf8(string(content))"
@@ -37,46 +36,36 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a folder of Parquet tables; see :func:`read_location`."""
-    return read_location(spark, table_path(data_dir, name), name, spread=spread)
+    return read_location(spark, table_path(data_dir, name), name)
 
 
-def read_location(
-    spark: SparkSession, location: str, name: str, *, spread: bool = False
-) -> DataFrame:
+def read_location(spark: SparkSession, location: str, name: str, where: str | None = None) -> DataFrame:
     """Plain Parquet with the declared schema of table ``name``, or a table written by a job.
 
-    ``db:NAME`` is a table of the session's SQL database. Ask for ``spread`` before costly work on
-    every row; see :func:`spread_if_small`.
+    ``db:NAME`` is a table of the session's SQL database, which is sent the condition ``where``.
     """
     use_small_batches(spark)
     if location.startswith(_DATABASE):
-        return Database.of_session(spark).read_table(spark, location.removeprefix(_DATABASE))
-    if not location.endswith(".parquet") and version_names(spark, location):
+        return Database.of_session(spark).read_table(spark, location.removeprefix(_DATABASE), where)
+    if not location.endswith(".parquet") and Table(spark, location).exists():
         rows = read_current(spark, location)
     else:
         rows = spark.read.schema(SCHEMAS[name]).parquet(location)
-    return spread_if_small(rows, location) if spread else rows
-
-
-def spread_if_small(rows: DataFrame, location: str) -> DataFrame:
-    """Share the rows of a small input among all cores. A large input is never shuffled."""
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    small = storage.size_in_bytes(spark, location) < cores * _SMALL_INPUT_PER_CORE
-    return rows.repartition(cores) if small else rows
+    return rows.where(where) if where else rows
 
 
-def read_candidate_manifests(spark: SparkSession, locations: Locations) -> DataFrame:
-    """The lines of all editions' manifests; loose ones are text files in ``edition=NAME/``."""
+def read_candidate_manifests(spark: SparkSession, locations: EditionLocations) -> DataFrame:
+    """The lines of all editions' manifests. A folder for all editions has text files in ``edition=NAME/``."""
 
-    def loose(folder: str) -> DataFrame:
-        if storage.subfolders(spark, folder, "edition=*"):
-            lines = spark.read.schema("object_key STRING, edition STRING").text(folder, lineSep="\n")
+    def loose(place: str, edition: str | None = None) -> DataFrame:
+        if edition is None and storage.subfolders(spark, place, "edition=*"):
+            lines = spark.read.schema("object_key STRING, edition STRING").text(place, lineSep="\n")
         else:
-            refusal = "string(raise_error('manifests must be in folders named edition=NAME')) AS edition"
-            lines = spark.read.schema("object_key STRING").text(folder).selectExpr("*", refusal)
+            refusal = "string(raise_error('name each edition, or keep manifests in folders edition=NAME'))"
+            own = refusal if edition is None else literal(edition)
+            lines = _text_lines(spark, place).selectExpr("object_key", f"{own} AS edition")
         return lines.selectExpr("*", "timestamp(NULL) AS listed_at")
 
     return _read_all(spark, locations, "candidate_manifest", loose)
@@ -84,70 +73,103 @@ def read_candidate_manifests(spark: SparkSession, locations: Locations) -> DataF
 
 def read_native_manifests(spark: SparkSession, locations: Locations) -> DataFrame:
     """The lines of the list of natives; a loose one is a text file or a folder of them."""
+    return _read_all(spark, locations, "native_manifest", lambda place: _text_lines(spark, place))
 
-    def loose(location: str) -> DataFrame:
-        return spark.read.schema("object_key STRING").text(location, lineSep="\n")
-
-    return _read_all(spark, locations, "native_manifest", loose)
 
+def read_score_reports(spark: SparkSession, locations: EditionLocations) -> DataFrame:
+    """One row per report. Loose ones are at ``EDITION/TARGET/FILE``, or in one edition's ``TARGET/FILE``."""
 
-def read_score_reports(spark: SparkSession, locations: Locations) -> DataFrame:
-    """One row per report; loose ones are the files at ``EDITION/TARGET/FILE``."""
-
-    def loose(folder: str) -> DataFrame:
-        editions = storage.subfolders(spark, folder)
-        paths = list_files(spark, folder, editions, fan_out=1).where("size(split(path, '/')) = 3")
-        return fetch_files(paths, folder).selectExpr(
-            "concat('scores/', path) AS path",
-            "substring_index(path, '/', 1) AS edition",
-            f"{_TEXT} AS body",
-            "modified_at",
+    def loose(folder: str, edition: str | None = None) -> DataFrame:
+        if edition is None:
+            paths = known_files(spark, folder, storage.subfolders(spark, folder), fan_out=1)
+            depth, start, own = 3, "scores/", "substring_index(path, '/', 1)"
+        else:
+            paths = known_files(spark, folder, fan_out=1)
+            depth, start, own = 2, f"scores/{edition}/", literal(edition)
+        return fetch_files(paths.where(f"size(split(path, '/')) = {depth}"), folder).selectExpr(
+            f"concat({literal(start)}, path) AS path", f"{own} AS edition", f"{_TEXT} AS body", "modified_at"
         )
 
     return _read_all(spark, locations, "score_reports", loose)
 
 
-def read_structure_files(spark: SparkSession, locations: Locations) -> DataFrame:
-    """One row per coordinate file; a loose file's key is its path below the folder."""
+def read_structure_files(
+    spark: SparkSession, locations: Locations, keys: DataFrame | None = None
+) -> DataFrame:
+    """One row per coordinate file; a loose file's key is its path below the folder.
+
+    Given ``keys``, no other file is fetched or shuffled.
+    """
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return rows if keys is None else restrict_to_keys(rows, keys, "object_key")
 
     def loose(folder: str) -> DataFrame:
-        files = fetch_files(list_files(spark, folder, fan_out=4), folder)
-        return files.selectExpr("path AS object_key", f"{_TEXT} AS body", "modified_at")
+        paths = known_files(spark, folder, fan_out=4).selectExpr("*", "path AS object_key")
+        files = fetch_files(paths if keys is None else paths.join(keys, "object_key", "semi"), folder)
+        return files.selectExpr("object_key", f"{_TEXT} AS body", "modified_at")
 
-    return _read_all(spark, locations, "structure_files", loose, spread=True)
+    return _read_all(spark, locations, "structure_files", loose, wanted)
 
 
-def read_image_files(
-    spark: SparkSession, locations: Locations, split: str | None = None
-) -> DataFrame:
-    """One row per image file, of one split or of all; loose ones are at ``SPLIT/CLASS/ID``."""
+def read_image_files(spark: SparkSession, locations: Locations, split: str | None = None) -> DataFrame:
+    """One row per image file, of one split or of all; loose ones are at ``SPLIT/CLASS/ID``.
+
+    A table of features may stand in for the images; it has ``features`` in place of ``content``.
+    """
 
     def loose(folder: str) -> DataFrame:
         if split:
-            paths = list_files(spark, folder, [f"{split}/{name}" for name in CLASS_FOLDERS.values()])
+            paths = known_files(spark, folder, [f"{split}/{name}" for name in CLASS_FOLDERS.values()])
         else:
-            paths = list_files(spark, folder, fan_out=2)
-        files = fetch_files(paths, folder)
-        return files.selectExpr("concat('images/', path) AS path", "content", "modified_at")
+            paths = known_files(spark, folder, fan_out=2)
+        return fetch_images(paths, folder)
 
-    files = _read_all(spark, locations, "image_files", loose, spread=True)
+    files = _read_all(spark, locations, "image_files", loose)
     return files.where(f"startswith(path, {literal(f'images/{split}/')})") if split else files
 
 
+def fetch_images(paths: DataFrame, folder: str) -> DataFrame:
+    """The listed files of an image folder, as rows of ``image_files``."""
+    return fetch_files(paths, folder).selectExpr("concat('images/', path) AS path", "content", "modified_at")
+
+
+def recorded_bands(spark: SparkSession, locations: Locations) -> Bands:
+    """The bands that images were filed by or a model was trained on; the default where none is recorded."""
+    found = [
+        Bands.of_record(Table(spark, place).record() or file_index(spark, place).log.record())
+        for place in _each(locations)
+    ]
+    if any(bands != found[0] for bands in found):
+        raise ValueError("these images were filed by different score bands")
+    return found[0]
+
+
+def _text_lines(spark: SparkSession, location: str) -> DataFrame:
+    return spark.read.schema("object_key STRING").text(location, lineSep="\n")
+
+
+def _each(locations: Locations) -> Sequence[str]:
+    return [locations] if isinstance(locations, str) else locations
+
+
 def _read_all(
     spark: SparkSession,
-    locations: Locations,
+    locations: EditionLocations,
     name: str,
-    loose: Callable[[str], DataFrame],
-    spread: bool = False,
+    loose: Callable[..., DataFrame],
+    archived: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
-    places = [locations] if isinstance(locations, str) else locations
-    frames = [
-        read_location(spark, place, name, spread=spread)
-        if place.rstrip("/").endswith(".parquet") or version_names(spark, place)
-        else loose(place)
-        for place in places
-    ]
+    use_small_batches(spark)
+    if isinstance(locations, Mapping):
+        frames = [loose(place, edition) for edition, place in locations.items()]
+    else:
+        frames = [
+            archived(read_location(spark, place, name))
+            if place.rstrip("/").endswith(".parquet") or Table(spark, place).exists()
+            else loose(place)
+            for place in _each(locations)
+        ]
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -155,9 +177,9 @@ def _read_all(
 class LoadSources:
     """Where a load finds its inputs. Maps come from the extractor's runs or from the structures."""
 
-    candidate_manifest: Locations
+    candidate_manifest: EditionLocations
     native_manifest: Locations
-    score_reports: Locations
+    score_reports: EditionLocations
     extractor_runs: str | None = None
     structure_files: Locations | None = None
 
@@ -166,6 +188,15 @@ class LoadSources:
         """The archives in a folder of Parquet tables."""
         return cls(*(table_path(data_dir, field.name) for field in fields(cls)))
 
+    def with_editions(self, editions: Iterable[Sequence[str]]) -> LoadSources:
+        """Take manifests and reports from triples of an edition, its manifest file and its report folder."""
+        names, manifests, reports = zip(*editions)
+        if len(set(names)) < len(names):
+            raise ValueError("each edition may be named once")
+        return replace(
+            self, candidate_manifest=dict(zip(names, manifests)), score_reports=dict(zip(names, reports))
+        )
+
     def manifests(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The lines of the candidate manifests and of the native manifest."""
         return (
@@ -181,10 +212,10 @@ class LoadSources:
         """The extractor's runs."""
         if self.extractor_runs is None:
             raise ValueError("this job needs the location of the extractor's runs")
-        return read_location(spark, self.extractor_runs, "extractor_runs", spread=True)
+        return read_location(spark, self.extractor_runs, "extractor_runs")
 
-    def structures(self, spark: SparkSession) -> DataFrame:
-        """The structure files."""
+    def structures(self, spark: SparkSession, keys: DataFrame | None = None) -> DataFrame:
+        """The structure files: all, or those at the ``object_key`` of any of ``keys``."""
         if self.structure_files is None:
             raise ValueError("this job needs the location of the structure files")
-        return read_structure_files(spark, self.structure_files)
+        return read_structure_files(spark, self.structure_files, keys)

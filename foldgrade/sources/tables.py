@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,16 +10,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from foldgrade.sources import storage
-from foldgrade.sources.versions import current_version, new_version, require_version, version_names
+from foldgrade.sources.versions import Version, current_version, new_version, require_version, version_names
 
 Check = Callable[[DataFrame], None]
+Parts = dict[str, list[str]]
+
+_SET_ASIDE = "set-aside"
 
 
 class Table:
     """A versioned Parquet table: a stop leaves the old rows or the new ones, never a mix.
 
-    ``part_by`` is a SQL expression that gives each row a non-empty part name, out of a few.
-    A part can be replaced without rewriting the others. ``notes`` are recorded with each version.
+    ``part_by`` is a SQL expression that gives each row a part name, out of a few. A part can be
+    replaced or added to without rewriting the others. ``notes`` are recorded, and stay until changed.
+
+    In every write, ``check`` sees the new rows before any reader does, and refuses them by raising.
+    ``audit`` columns are stored and returned, but are no part of the table. Nor are the rows for which
+    ``set_aside`` holds: only ``check`` sees them.
     """
 
     def __init__(self, spark: SparkSession, path: str, part_by: str | None = None, **notes) -> None:
@@ -30,88 +37,115 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return current_version(self.spark, self.path) is not None
+        return bool(self.record())
 
-    def parts(self) -> dict[str, str]:
-        """The folder of each part, relative to the table."""
+    def record(self) -> dict:
+        """What the current version recorded, its notes included; empty if there is none."""
         version = current_version(self.spark, self.path)
-        return version.record["parts"] if version else {}
+        return version.record if version else {}
+
+    def parts(self) -> Parts:
+        """The folders of each part, relative to the table."""
+        return self.record().get("parts", {})
 
     def read(self, *names: str) -> DataFrame:
         """The current rows, of the named parts or of all."""
-        version = require_version(self.spark, self.path)
-        parts = version.record["parts"]
-        folders = [folder for name, folder in parts.items() if not names or name in names]
-        return self._scan(folders, StructType.fromJson(version.record["schema"]))
+        return self.read_parts(names or None)
+
+    def read_parts(self, names: Collection[str] | None = None, audit: str = "") -> DataFrame:
+        """The rows of exactly these parts, or of all, with the ``audit`` columns given as DDL text."""
+        record = require_version(self.spark, self.path).record
+        fields = StructType.fromJson(record["schema"]).fields
+        chosen = {name: own for name, own in record["parts"].items() if names is None or name in names}
+        return self._scan(chosen, StructType(fields + (StructType.fromDDL(audit).fields if audit else [])))
 
     def replace(
-        self, rows: DataFrame, *, check: Check | None = None, audit: Sequence[str] = ()
+        self,
+        rows: DataFrame,
+        *,
+        keep: Collection[str] = (),
+        check: Check | None = None,
+        audit: Sequence[str] = (),
+        set_aside: str | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the whole table and return them as read back.
-
-        ``check`` sees the written rows before any reader does, and refuses them by raising.
-        ``audit`` columns are stored and returned, but are no part of the table.
-        """
+        """Make the table of ``rows`` and the parts to ``keep``, and return ``rows`` as read back."""
+        parts = {name: own for name, own in self._own_parts().items() if name in keep} if keep else {}
         with new_version(self.spark, self.path) as version:
-            if self.part_by is None:
-                rows.write.parquet(version.folder)
-                parts = {"all": version.name}
-            else:
-                named = rows.selectExpr("*", f"{self.part_by} AS part")
-                named.write.partitionBy("part").parquet(version.folder)
-                parts = {
-                    unquote(child.removeprefix("part=")): f"{version.name}/{child}"
-                    for child in storage.subfolders(self.spark, version.folder, "part=*")
-                }
-            written = self._scan(parts.values(), rows.schema)
+            written = self._write(rows, version, set_aside)
             if check:
-                check(written)
+                check(self._scan(written, rows.schema))
+            written.pop(_SET_ASIDE, None)
+            for name, folders in written.items():
+                parts[name] = parts.get(name, []) + folders
             version.record.update(self._record(parts, rows.schema, audit))
-        return written
+        return self._scan(written, rows.schema)
 
-    def replace_part(self, name: str, rows: DataFrame, *, check: Check | None = None) -> None:
-        """Make ``rows`` the part ``name``, whether or not it exists. Repeating this is harmless."""
-        current = current_version(self.spark, self.path)
-        if current and current.record["part_by"] != self.part_by:
-            raise ValueError(f"the table at {self.path} is divided into parts in another way")
-        others = current.record["parts"] if current else {}
+    def replace_part(self, name: str, rows: DataFrame, *, instead_of: Collection[str] = ()) -> None:
+        """Make ``rows`` the part ``name`` and drop the parts ``instead_of``. Repeating this is harmless."""
+        others = {other: own for other, own in self._own_parts().items() if other not in instead_of}
         with new_version(self.spark, self.path) as version:
             rows.write.parquet(version.folder)
-            if check:
-                check(self._scan([version.name], rows.schema))
-            version.record.update(self._record({**others, name: version.name}, rows.schema))
+            version.record.update(self._record({**others, name: [version.name]}, rows.schema))
 
     def unused_folders(self) -> list[str]:
         """Earlier versions and stopped writes that the table no longer needs, for clean-up."""
         current = current_version(self.spark, self.path)
         if current is None:
             return []
-        needed = {folder.split("/")[0] for folder in current.record["parts"].values()}
-        earlier = [name for name in version_names(self.spark, self.path) if name < current.name]
-        return [f"{self.path}/{name}" for name in earlier if name not in needed]
+        needed = {folder.split("/")[0] for own in current.record["parts"].values() for folder in own}
+        found = (Version(self.path, name) for name in version_names(self.spark, self.path))
+        return [one.folder for one in found if one.number <= current.number and one.name not in needed]
+
+    def _own_parts(self) -> Parts:
+        record = self.record()
+        if record and record["part_by"] != self.part_by:
+            raise ValueError(f"the table at {self.path} is divided into parts in another way")
+        return record.get("parts", {})
 
-    def _record(self, parts: dict[str, str], schema: StructType, audit: Sequence[str] = ()) -> dict:
+    def _write(self, rows: DataFrame, version: Version, set_aside: str | None) -> Parts:
+        if not (self.part_by or set_aside):
+            rows.write.parquet(version.folder)
+            return {"all": [version.name]}
+        part = self.part_by or "'all'"
+        named = rows.selectExpr("*", f"IF({set_aside or 'false'}, '{_SET_ASIDE}', {part}) AS part")
+        named.write.partitionBy("part").parquet(version.folder)
+        return {
+            unquote(child.removeprefix("part=")): [f"{version.name}/{child}"]
+            for child in storage.subfolders(self.spark, version.folder, "part=*")
+        }
+
+    def _record(self, parts: Parts, schema: StructType, audit: Sequence[str] = ()) -> dict:
         visible = StructType([field for field in schema.fields if field.name not in audit])
-        return {"parts": parts, "part_by": self.part_by, "schema": visible.jsonValue(), **self.notes}
+        layout = {"parts": parts, "part_by": self.part_by, "schema": visible.jsonValue(), "key": None}
+        return self.record() | layout | self.notes
 
-    def _scan(self, folders: Iterable[str], schema: StructType) -> DataFrame:
-        paths = [f"{self.path}/{folder}" for folder in folders]
+    def _scan(self, parts: Parts, schema: StructType) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for own in parts.values() for folder in own]
         return self.spark.read.schema(schema).parquet(*paths)
 
 
 class KeyedTable:
     """A table with one row per key, where an upsert writes only the rows that change.
 
-    Reading takes each key's newest row. Once ``max_changes`` upserts have piled up, the next
-    one first folds them into a single set of files.
+    Reading takes each key's newest row. Once ``max_changes`` upserts have piled up, the next one
+    first folds the recent parts into one. An older part keeps its files until the later ones together
+    are as large, so a row is rewritten only a logarithmic number of times. Files are sorted by the
+    ``cluster_by`` columns, so that a filter on those skips most of them.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], max_changes: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        max_changes: int = 32,
+        cluster_by: Sequence[str] = (),
+        **notes,
     ) -> None:
         self.key = list(key)
-        self.log = Table(spark, path, key=self.key)
+        self.log = Table(spark, path, key=self.key, **notes)
         self.max_changes = max_changes
+        self.cluster_by = list(cluster_by)
 
     def exists(self) -> bool:
         """Whether any upsert has finished."""
@@ -122,27 +156,47 @@ class KeyedTable:
 
         Applying the same changes again leaves the same rows.
         """
-        serial = len(self.log.parts())
-        if serial > self.max_changes:
-            self.log.replace(self.read().selectExpr("*", "0 AS _serial", "false AS _removed"))
-            serial = 1
-        stamped = changes.selectExpr("*", f"{serial} AS _serial", f"{removed} AS _removed")
-        self.log.replace_part(f"change-{serial}", stamped)
+        parts = self.log.parts()
+        if len(parts) > self.max_changes:
+            self._fold(parts)
+        serial = max(map(int, parts), default=-1) + 1
+        self._write(str(serial), changes.selectExpr("*", f"{serial} AS _serial", f"{removed} AS _removed"))
+
+    def replace(self, rows: DataFrame) -> None:
+        """Make ``rows``, one per key, the whole table."""
+        self._write("0", rows.selectExpr("*", "0 AS _serial", "false AS _removed"), self.log.parts())
 
     def read(self, restrict: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """The current rows. ``restrict`` picks keys before any history is shuffled.
+        """The current rows. ``restrict`` picks keys before any history is shuffled."""
+        names = list(require_version(self.log.spark, self.log.path).record["parts"])
+        return self._newest(names, restrict).where("NOT _removed").drop("_serial", "_removed")
 
-        The oldest part is usually by far the largest. It is only joined with the changed keys.
-        """
-        oldest, *later = require_version(self.log.spark, self.log.path).record["parts"]
+    def _newest(self, names: list[str], restrict: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The oldest part is usually by far the largest. It is only joined with the changed keys."""
+        oldest, *later = names
         rows = restrict(self.log.read(oldest))
-        if later:
-            key = F.struct(*self.key)
-            changes = restrict(self.log.read(*later)).withColumn("_key", key)
-            age = F.expr("row_number() OVER (PARTITION BY _key ORDER BY _serial DESC)")
-            newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
-            rows = newest.unionByName(rows.withColumn("_key", key).join(changes, "_key", "anti"))
-        return rows.where("NOT _removed").drop("_key", "_serial", "_removed")
+        if not later:
+            return rows
+        key = F.struct(*self.key)
+        changes = restrict(self.log.read(*later)).withColumn("_key", key)
+        age = F.expr("row_number() OVER (PARTITION BY _key ORDER BY _serial DESC)")
+        newest = changes.withColumn("_age", age).where("_age = 1").drop("_age")
+        return newest.unionByName(rows.withColumn("_key", key).join(changes, "_key", "anti")).drop("_key")
+
+    def _fold(self, parts: Parts) -> None:
+        recent, size = [], 0
+        for name, (folder,) in reversed(parts.items()):
+            own = storage.size_in_bytes(self.log.spark, f"{self.log.path}/{folder}")
+            if own > size and len(recent) > max(self.max_changes // 2, 1):
+                break
+            recent, size = [name, *recent], size + own
+        rows = self._newest(recent, lambda rows: rows)
+        # A removal must be kept as long as an older part may have the key.
+        self._write(recent[-1], rows.where("NOT _removed") if len(recent) == len(parts) else rows, recent)
+
+    def _write(self, name: str, rows: DataFrame, instead_of: Collection[str] = ()) -> None:
+        ordered = rows.sortWithinPartitions(self.cluster_by) if self.cluster_by else rows
+        self.log.replace_part(name, ordered, instead_of=instead_of)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """All-or-nothing outputs.
 
 Overwriting a folder in place leaves a broken output when a job stops half way. Instead, every
-write goes to a new numbered folder, and a record written last makes it the current version.
+write goes to a new numbered folder, and a record written last, ``versions/NUMBER.json``, makes it the
+current version. Records are numbered without gaps, so the newest is found without listing anything.
 Earlier versions are never touched. An output has one writer at a time.
 """
 
@@ -16,10 +17,12 @@ from pyspark.sql import SparkSession
 
 from foldgrade.sources import storage
 
-_RECORD = "_published.json"
 _DIGITS = 8
 _PATTERN = "v" + "[0-9]" * _DIGITS + "-*"
 
+# The newest version seen of each output that has many: only a hint where to start looking.
+_last_seen: dict[str, int] = {}
+
 
 @dataclass
 class Version:
@@ -47,11 +50,9 @@ def version_names(spark: SparkSession, root: str) -> list[str]:
 
 def current_version(spark: SparkSession, root: str) -> Version | None:
     """The newest finished version, if there is one."""
-    for name in reversed(version_names(spark, root)):
-        record = f"{root}/{name}/{_RECORD}"
-        if storage.exists(spark, record):
-            return Version(root, name, json.loads(storage.read_text(spark, record)))
-    return None
+    if not (number := _newest_number(spark, root)):
+        return None
+    return Version(root, **json.loads(storage.read_text(spark, _record_file(root, number))))
 
 
 def require_version(spark: SparkSession, root: str) -> Version:
@@ -65,9 +66,31 @@ def require_version(spark: SparkSession, root: str) -> Version:
 @contextmanager
 def new_version(spark: SparkSession, root: str) -> Iterator[Version]:
     """Yield the next version to fill; it becomes current only if the block ends normally."""
-    names = version_names(spark, root)
-    number = Version(root, names[-1]).number + 1 if names else 1
+    number = _newest_number(spark, root) + 1
     with storage.draft_folder(spark, root, f"v{number:0{_DIGITS}d}") as name:
         version = Version(root, name)
         yield version
-    storage.create_text(spark, f"{version.folder}/{_RECORD}", json.dumps(version.record))
+    record = json.dumps({"name": name, "record": version.record})
+    storage.create_text(spark, _record_file(root, number), record)
+
+
+def _record_file(root: str, number: int) -> str:
+    return f"{root}/versions/{number:0{_DIGITS}d}.json"
+
+
+def _newest_number(spark: SparkSession, root: str) -> int:
+    """Found by steps that double and then halve; 0 if nothing is published."""
+
+    def is_published(number: int) -> bool:
+        return storage.exists(spark, _record_file(root, number))
+
+    hint = _last_seen.get(root)
+    number, step = hint if hint and is_published(hint) else 0, 1
+    while is_published(number + step):
+        number, step = number + step, 2 * step
+    while step := step // 2:
+        if is_published(number + step):
+            number += step
+    if number > 1:
+        _last_seen[root] = number
+    return number

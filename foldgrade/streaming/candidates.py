@@ -3,7 +3,8 @@
 A stream-stream join would pair every run of a candidate with each of its reports, and would hold all
 matrices in the state store. Instead the streams are reduced to *facts*: one per listing, per key's
 best run, and per id's latest report. The facts are a keyed table in which incomplete candidates
-wait, and only the ids that a batch touches are joined again.
+wait, and only the ids that a batch touches are joined again. Its files are sorted by a bucket of the
+target, so a batch about a few targets skips the matrices of the others.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from foldgrade.sources.tables import KeyedTable
 from foldgrade.streaming.feeds import Feed
 
 _FACT_KEY = ["kind", "candidate_id", "edition", "object_key"]
+_BUCKET = "int(pmod(xxhash64(left(candidate_id, 5)), 128))"
 
 
 def candidate_table(spark: SparkSession, output: str) -> KeyedTable:
@@ -32,26 +34,33 @@ def candidate_table(spark: SparkSession, output: str) -> KeyedTable:
 
 def track_candidates(feed: Feed, output: str) -> StreamingQuery:
     """Keep :func:`candidate_table` current, whichever of a candidate's three inputs comes first."""
-    facts = KeyedTable(feed.spark, f"{output}/facts", _FACT_KEY)
+    facts = KeyedTable(feed.spark, f"{output}/facts", _FACT_KEY, cluster_by=["bucket"])
 
     def publish(batch: DataFrame) -> None:
         known = materialize(_best_facts(batch.selectExpr("*", "true AS is_new")))
         if facts.exists():
-            touched = known.select("candidate_id")
-            earlier = facts.read(lambda rows: rows.join(touched, "candidate_id", "semi"))
-            known = materialize(_best_facts(stack(known, earlier)))
+            known = materialize(_best_facts(stack(known, earlier_facts(facts, known.select("candidate_id")))))
         run_together(
             feed.spark,
-            lambda: facts.upsert(known.where("is_new").drop("is_new")),
+            lambda: facts.upsert(
+                known.where("is_new").selectExpr("* EXCEPT (is_new)", f"{_BUCKET} AS bucket")
+            ),
             lambda: candidate_table(feed.spark, output).upsert(_complete_candidates(known)),
         )
 
     return feed.start(_arriving_facts(feed), "append", publish, output)
 
 
+def earlier_facts(facts: KeyedTable, ids: DataFrame) -> DataFrame:
+    """The stored facts about ``ids``. Parquet skips pages by equalities, but not by a long ``IN`` list."""
+    buckets = ids.selectExpr(_BUCKET).distinct().collect()
+    in_reach = " OR ".join(f"bucket = {bucket}" for (bucket,) in buckets) or "false"
+    return facts.read(lambda rows: rows.where(in_reach).join(ids, "candidate_id", "semi"))
+
+
 def _arriving_facts(feed: Feed) -> DataFrame:
     listings = candidate_keys(feed.read("candidate_manifest")).drop("listed_at")
-    runs = check_runs(feed.read("extractor_runs", spread=True)).where("reject_reason IS NULL")
+    runs = check_runs(feed.read("extractor_runs")).where("reject_reason IS NULL")
     runs = runs.selectExpr("object_key", "run_id", "stdout", f"{last_segment('object_key')} AS candidate_id")
     return stack(
         listings.selectExpr("*", "'listing' AS kind"),

@@ -22,7 +22,7 @@ def track_contact_maps(feed: Feed, output: str, cutoff: float = CONTACT_CUTOFF)
 
     Files that give no map go to the partition ``outcome=quarantined`` with the reason.
     """
-    files = feed.read("structure_files", spread=True).select("object_key", "body")
+    files = feed.read("structure_files").select("object_key", "body")
     maps = packed_contact_maps(files, cutoff).selectExpr(
         "*", "IF(reject_reason IS NULL, 'mapped', 'quarantined') AS outcome"
     )
@@ -41,7 +41,7 @@ def track_extractor_health(feed: Feed, output: str) -> StreamingQuery:
     """
     day = "date_from_unix_date(int(floor(unix_seconds(finished_at) / 86400))) AS day"
     counts = (
-        check_runs(feed.read("extractor_runs", spread=True))
+        check_runs(feed.read("extractor_runs"))
         .selectExpr("run_id", day, "exit_code", "side")
         .dropDuplicates(["run_id"])
         .groupBy("day")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from foldgrade.schemas import SCHEMAS
 from foldgrade.session import use_small_batches
-from foldgrade.sources.inputs import spread_if_small, table_path
+from foldgrade.sources.inputs import table_path
 from foldgrade.sources.tables import KeyedTable
 
 
@@ -32,7 +32,7 @@ class Feed:
     interval: str | None = None
     max_files: int = 10_000
 
-    def read(self, name: str, *, spread: bool = False) -> DataFrame:
+    def read(self, name: str) -> DataFrame:
         """The rows of the table ``name`` as they arrive, with its declared schema."""
         use_small_batches(self.spark)
         location = table_path(self.data_dir, name)
@@ -40,8 +40,7 @@ class Feed:
         pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", location[:-1]) + f"[{location[-1]}]"
         reader = self.spark.readStream.schema(SCHEMAS[name])
         # By default Spark would ignore a file that is a week older than the newest it has seen.
-        rows = reader.options(maxFilesPerTrigger=self.max_files, maxFileAge="36500d").parquet(pattern)
-        return spread_if_small(rows, location) if spread else rows
+        return reader.options(maxFilesPerTrigger=self.max_files, maxFileAge="36500d").parquet(pattern)
 
     def writer(self, rows: DataFrame, output: str) -> DataStreamWriter:
         """A writer that keeps its progress and state in ``output/_checkpoint``."""

@@ -24,7 +24,7 @@ def track_predictions(feed: Feed, classifier: PipelineModel, output: str) -> Str
     Every folder counts. Unreadable files go to the quarantine table.
     """
     changes = (
-        classifier.transform(feed.read("image_files", spread=True))
+        classifier.transform(feed.read("image_files"))
         .selectExpr(
             "*",
             f"{last_segment('path')} AS candidate_id",

@@ -15,6 +15,7 @@ def conv_network(
     stride: int,
     cells: int,
     channels_first: bool = True,
+    batch: int | str = "any",
 ) -> bytes:
     """Convolution, ReLU and average pooling to ``cells`` x ``cells``, on square 3-channel images."""
     step, rest = divmod((size - kernels.shape[-1]) // stride + 1, cells)
@@ -30,8 +31,9 @@ def conv_network(
         (2, "network"),
         (5, _tensor("kernels", kernels)),
         (5, _tensor("biases", biases)),
-        (11, _port("image", [1, 3, size, size] if channels_first else [1, size, size, 3])),
-        (12, _port("features", [1, len(biases) * cells * cells])),
+        (11, _port("image", [batch, 3, size, size] if channels_first else [batch, size, size, 3])),
+        (12, _port("features", [batch, len(biases) * cells * cells])),
+        (12, _port("responses", [batch, len(biases), "height", "width"])),
     )
     return _message((1, _FORMAT_VERSION), (7, graph), (8, _message((2, _OPERATOR_SET))))
 
@@ -49,8 +51,8 @@ def _tensor(name: str, values: np.ndarray) -> bytes:
     return _message(*dimensions, (2, _FLOAT), (8, name), (9, values.astype("<f4").tobytes()))
 
 
-def _port(name: str, shape: list[int]) -> bytes:
-    dimensions = _message(*[(1, _message((1, length))) for length in shape])
+def _port(name: str, shape: list[int | str]) -> bytes:
+    dimensions = _message(*[(1, _message((2 if isinstance(length, str) else 1, length))) for length in shape])
     return _message((1, name), (2, _message((1, _message((1, _FLOAT), (2, dimensions))))))
 
 

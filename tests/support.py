@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -85,6 +86,18 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str) -> None:
         assert_rows(result, expected.fetchall())
 
 
+def plans_run(spark: SparkSession, job: Callable[[], object]) -> list[str]:
+    """The physical plan of everything that ``job`` runs, checkpoints and writes included."""
+    store, events = spark._jsparkSession.sharedState().statusStore(), spark._jsc.sc().listenerBus()
+    spark.range(0).collect()
+    events.waitUntilEmpty()
+    before = store.executionsList().last().executionId()
+    job()
+    events.waitUntilEmpty()
+    found = map(store.execution, range(before + 1, store.executionsList().last().executionId() + 1))
+    return [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if isinstance(value, str | bytes | datetime)]
     return exact, [_rough(value) for value in row]

@@ -5,16 +5,18 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from foldgrade.jobs import end_to_end, grade
+from foldgrade.errors import NoTrainingDataError
+from foldgrade.functions.grades import Bands
+from foldgrade.jobs import end_to_end, export, grade, train
 from foldgrade.operators import metrics, predictions
 from foldgrade.operators.featurizers import GridFeaturizer
 from foldgrade.plans import grading as plans
 from foldgrade.plans import loading
 from foldgrade.session import small_frame
-from foldgrade.sources.inputs import LoadSources, table_path
+from foldgrade.sources.inputs import LoadSources, recorded_bands, table_path
 from foldgrade.sources.tables import Table
 from tests import brute_force
-from tests.support import assert_rows, data_dir, frame, rows_of, table_rows
+from tests.support import add_rows, assert_rows, at, data_dir, frame, rows_of, table_rows
 
 
 def graded(folder: str, *splits: str) -> list[tuple[dict, int, float]]:
@@ -159,3 +161,29 @@ def test_the_whole_run_goes_on_from_the_first_unfinished_job(spark, odd_data, tm
     monkeypatch.setattr(end_to_end, "load_from_extractor", stop)
     monkeypatch.setattr(end_to_end, "export_images", stop)
     assert_rows(end_to_end.run_all(*arguments), [("T0950TS001_1", 1, 1)])
+
+
+def test_the_shortlist_is_the_same_under_both_label_orders(spark, tmp_path):
+    folder, picks = data_dir("sf0.01"), []
+    for reverse in (False, True):
+        output, bands = f"{tmp_path}/{reverse}", Bands((-0.1, 30.0, 50.0, 70.0, 100.0), reverse)
+        export.export_images(spark, table_path(folder, "stored_candidates"), output, bands=bands)
+        train.train_classifier(spark, f"{output}/images", GridFeaturizer(), f"{output}/model")
+        assert recorded_bands(spark, f"{output}/model") == bands
+        best = grade.shortlist(spark, LoadSources.of_tables(folder), f"{output}/model", count=1)
+        picks.append(rows_of(best.select("protein_id", "expected_score")))
+    assert_rows(*picks, 1e-4)
+
+
+def test_test_candidates_without_training_candidates_are_an_error(spark, tmp_path):
+    key = "raw/native/casp13/T0950"
+    folder = add_rows(
+        tmp_path,
+        candidate_manifest=[],
+        score_reports=[],
+        native_manifest=[(key,)],
+        extractor_runs=[(1, key, "0", 0, at(0))],
+        network_filters=[(0, 0.0, [1.0] * 9)],
+    )
+    with pytest.raises(NoTrainingDataError):
+        plans.grade_candidates_end_to_end(spark, folder)

@@ -148,3 +148,33 @@ def test_training_sees_a_rescored_candidate_in_its_new_class_only(spark, tmp_pat
         export.refresh_image_store(spark, table, f"{tmp_path}/store")
     files = read_image_files(spark, f"{tmp_path}/store", "train")
     assert_rows(files.select("path"), [("images/train/bad/T0390TS1_1",)])
+
+
+def test_refreshing_exported_folders_keeps_the_other_images(spark, tmp_path):
+    def table(name, *scored):
+        rows = [(candidate, "T0390", packed([1]), "casp8", score) for candidate, score in scored]
+        return table_path(add_rows(tmp_path / name, stored_candidates=rows), "stored_candidates")
+
+    first, folder = table("first", ("T0390a", 10.0), ("T0390b", 10.0)), f"{tmp_path}/export/images"
+    export.export_images(spark, first, f"{tmp_path}/export")
+    actions = export.refresh_image_store(spark, table("rescored", ("T0390a", 90.0)), folder)
+    old, other, new = (
+        f"images/train/{name}" for name in ("excellent/T0390a", "excellent/T0390b", "bad/T0390a")
+    )
+    assert_rows(actions, [(old, "removed"), (other, "kept"), (new, "added")])
+    seen = images.pixel_sums(read_image_files(spark, folder, "train").select("path", "content"))
+    assert_rows(seen, [(other, 10), (new, 10)])
+    with pytest.raises(ValueError, match="image store"):
+        export.export_images(spark, first, f"{tmp_path}/export")
+
+
+def test_exported_folders_are_read_through_their_index(spark, small_table, tmp_path, monkeypatch):
+    folder = tmp_path / "export/images"
+    (folder / "test/good").mkdir(parents=True)
+    (folder / "test/good/earlier").write_bytes(b"")
+    export.export_images(spark, small_table, str(folder.parent))
+    export.export_images(spark, small_table, str(folder.parent), Splits([], ["T045%"]))
+    monkeypatch.delattr("foldgrade.sources.files.list_files")
+    names = ["good/earlier", "bad/T0950", "not_good/T0450TS1_1"]
+    found = read_image_files(spark, str(folder), "test").select("path")
+    assert_rows(found, [(f"images/test/{name}",) for name in names])

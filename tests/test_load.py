@@ -151,3 +151,41 @@ def test_a_merge_that_breaks_the_key_isnt_published(spark, sources, tmp_path, mo
     with pytest.raises(DuplicateKeyError, match="3 rows have the id 'a'"):
         load.upsert_candidates(spark, sources, table.path)
     assert_rows(table.read(), LOADED[-1:])
+
+
+def test_a_batched_load_reports_its_losses_and_can_be_reloaded(spark, sources, tmp_path):
+    load.load_in_batches(spark, sources, str(tmp_path))
+    lost = [("contact_map", "casp8", B, "not_square"), ("contact_map", "casp8", C, "never_run")]
+    assert_rows(Table(spark, f"{tmp_path}/quarantine").read(), BAD_INPUTS + lost)
+    assert_rows(Table(spark, f"{tmp_path}/repeated_ids").read(), [("a", 3)])
+    assert_rows(load.reload_edition(spark, sources, f"{tmp_path}/candidates", "casp8"), LOADED)
+
+
+def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, sources, tmp_path):
+    others = [("x", "T5", b"", "casp10", 1.0), ("T2", None, b"", "casp9", 100.0)]
+    contested = [("a", "T1", b"", "casp11", 99.0), *[("twice", "T1", b"", "casp12", 1.0)] * 2]
+    table = load.candidates_table(spark, f"{tmp_path}/table")
+    table.replace(frame(spark, "stored_candidates", others + contested))
+    untouched = set(table.read("edition-casp10", "natives").inputFiles())
+    merged = load.upsert_candidates(spark, sources, table.path)
+    assert_rows(merged, [(*LOADED[2], "updated"), *[(*row, "kept") for row in [*others, contested[1]]]])
+    assert_rows(table.read(), rows_of(merged.drop("action")))
+    assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
+
+
+def test_each_edition_may_have_its_own_manifest_file_and_report_folder(spark, sources, tmp_path):
+    files = {"8.txt": A, "lists/9": LATER, "old/T1/a.lga": report_text(10), "x/y/T2/a.lga": report_text(30)}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(text)
+    triples = [("casp8", "8.txt", "old"), ("casp9", "lists/9", "x/y")]
+    given = sources.with_editions((name, f"{tmp_path}/{a}", f"{tmp_path}/{b}") for name, a, b in triples)
+    assert_rows(load.load_from_extractor(spark, given, f"{tmp_path}/load"), [LOADED[0], *LOADED[2:]])
+
+
+def test_a_key_listed_very_often_gets_its_map_in_every_row(spark, sources, monkeypatch):
+    monkeypatch.setattr(candidates, "ROWS_PER_SLICE", 10)
+    rows = spark.range(95).selectExpr("id", f"IF(id < 90, '{LATER}', '{C}') AS object_key")
+    mapped = candidates.with_computed_maps(rows, lambda wanted: sources.structures(spark, wanted))
+    expected = [(LATER, n, packed([0]), None) if n < 90 else (C, n, None, "missing_file") for n in range(95)]
+    assert_rows(mapped, expected)

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from foldgrade.functions import graphs
-from foldgrade.operators import consensus, families, maps, skew
+from foldgrade.operators import consensus, families, keys, maps
 from foldgrade.plans import maps as plans
 from foldgrade.plans import maps_sql, scores
 from foldgrade.sources.inputs import read_table
@@ -25,9 +25,12 @@ from tests.support import (
 
 
 def test_packing_unpacked_maps_gives_the_stored_bytes(spark, data):
-    repacked = maps.pack_maps(plans.unpack_contact_maps(spark, data).where("reject_reason IS NULL"))
+    unpacked = plans.unpack_contact_maps(spark, data).where("reject_reason IS NULL")
+    repacked = [
+        (name, packed(weights)) for name, weights in rows_of(unpacked.select("candidate_id", "weights"))
+    ]
     expected = [(row["candidate_id"], row["contact_map"]) for row in brute_force.sound_rows(data)]
-    assert_rows(repacked.select("candidate_id", "contact_map"), expected)
+    assert_rows(repacked, expected)
 
 
 def test_contact_graph_components(spark, data):
@@ -147,8 +150,8 @@ def test_families_stay_exact_when_a_target_is_cut_into_blocks(spark, popular, si
     assert_rows(found, brute_force.families(popular, *similarity.as_integer_ratio()))
 
 
-def test_families_stay_exact_when_hot_keys_overflow_their_list(spark, popular, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 1)
+def test_families_stay_exact_with_too_many_hot_keys_to_broadcast(spark, popular, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 0)
     monkeypatch.setattr(families, "_SETS_AT_ONCE", 7)
     monkeypatch.setattr(graphs, "_MEMBERS_AT_ONCE", 5)
     found = families.fold_families(read_table(spark, popular, "stored_candidates"), block=8)

@@ -1,6 +1,7 @@
 """Features, fitted models and their reports."""
 
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -9,8 +10,9 @@ from pyspark.ml import Pipeline
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.regression import LinearRegressionModel
 
-from foldgrade.jobs import train
-from foldgrade.operators import exploration
+from foldgrade.errors import NoTrainingDataError
+from foldgrade.jobs import grade, train
+from foldgrade.operators import exploration, regression
 from foldgrade.operators.classifier import QualityClassifier, QualityModel
 from foldgrade.operators.featurizers import FilterBankFeaturizer, GridFeaturizer, OnnxFeaturizer
 from foldgrade.operators.images import labelled_files
@@ -22,7 +24,7 @@ from foldgrade.sources.tables import Table
 from tests import brute_force
 from tests.onnx_graph import conv_network
 from tests.png_files import write_png
-from tests.support import add_rows, assert_rows, at, data_dir, rows_of, table_rows
+from tests.support import add_rows, assert_rows, at, data_dir, map_with, rows_of, table_rows
 
 EXAMPLES = "path STRING, label INT, features ARRAY<DOUBLE>"
 
@@ -53,14 +55,14 @@ def test_grid_features(spark, data, cells):
     assert_rows(plans.grid_features(spark, data, cells), expected)
 
 
-@pytest.mark.parametrize("channels_first", [True, False])
-def test_onnx_features(spark, tmp_path, channels_first):
+@pytest.mark.parametrize(("channels_first", "batch"), [(True, "any"), (False, 1), (True, 3)])
+def test_onnx_features(spark, tmp_path, channels_first, batch):
     random = np.random.default_rng(0)
     kernels, biases = random.normal(size=(5, 3, 1, 1)), random.normal(size=5)
     image = random.integers(0, 256, (8, 8))
     network = tmp_path / "network.onnx"
     network.write_bytes(
-        conv_network(kernels, biases, size=8, stride=1, cells=2, channels_first=channels_first)
+        conv_network(kernels, biases, size=8, stride=1, cells=2, channels_first=channels_first, batch=batch)
     )
     files = [
         ("fits", write_png(image), at(0)),
@@ -72,15 +74,19 @@ def test_onnx_features(spark, tmp_path, channels_first):
         responses = np.maximum(kernels.sum(axis=1) * (pixels / 127.5 - 1) + biases[:, None, None], 0)
         return responses.reshape(5, 2, 4, 2, 4).mean(axis=(2, 4)).ravel()
 
-    found = plans.pretrained_deep_features(spark, add_rows(tmp_path, image_files=files), str(network))
-    assert_rows(found, [("fits", pooled(image)), ("resized", pooled(np.full((8, 8), 51)))], 1e-5)
+    features = partial(plans.pretrained_deep_features, spark, add_rows(tmp_path, image_files=files * 7))
+    expected = [("fits", pooled(image)), ("resized", pooled(np.full((8, 8), 51)))]
+    assert_rows(features(str(network), width=20), expected * 7, 1e-5)
+    assert len(features(str(network), "responses", 320).first().features) == 320
+    with pytest.raises(Exception, match="20 values per image, not 2048"):
+        features(str(network)).collect()
 
 
 def test_any_featurizer_is_saved_with_its_classifier(spark, odd_data, tmp_path):
     network = tmp_path / "network.onnx"
     network.write_bytes(conv_network(np.ones((1, 3, 1, 1)), np.full(1, 3), size=8, stride=1, cells=2))
     files = labelled_files(read_table(spark, odd_data, "image_files"))
-    for featurizer in (GridFeaturizer(3), OnnxFeaturizer(network=str(network))):
+    for featurizer in (GridFeaturizer(3), OnnxFeaturizer(str(network), width=4)):
         fitted = Pipeline(stages=[featurizer, QualityClassifier()]).fit(files)
         train.save_classifier(spark, fitted, f"{tmp_path}/model")
         loaded = train.load_classifier(spark, f"{tmp_path}/model")
@@ -308,3 +314,63 @@ def test_natives_and_held_out_scores_have_no_influence(spark, odd_data, tmp_path
     altered = add_rows(tmp_path, stored_candidates=rows)
     for query in (plans.predict_score_from_map, plans.rank_candidates_learned):
         assert_rows(query(spark, altered).drop("score"), rows_of(query(spark, odd_data).drop("score")), 1e-6)
+
+
+def test_a_feature_table_stands_in_for_the_images(spark, tmp_path):
+    images, features = table_path(data_dir("sf0.01"), "image_files"), f"{tmp_path}/features"
+    train.write_features(spark, images, GridFeaturizer(3), features)
+    results = []
+    for number, source in enumerate((images, features)):
+        model, output = f"{tmp_path}/model{number}", f"{tmp_path}/scores{number}"
+        graded = rows_of(train.train_classifier(spark, source, GridFeaturizer(3), model))
+        scored = rows_of(grade.score_test_images(spark, source, model, output))
+        results.append(graded + scored + rows_of(train.read_report(spark, model, "unreadable")))
+    assert_rows(*results, 1e-6)
+    with pytest.raises(ValueError, match="another featurizer"):
+        train.train_classifier(spark, features, GridFeaturizer(2), f"{tmp_path}/other")
+
+    trials = train.tune_classifier(spark, features, GridFeaturizer(3), f"{tmp_path}/tuned", (0.01, 5.0))
+    assert_rows(train.read_report(spark, f"{tmp_path}/tuned", "trials"), rows_of(trials))
+    best = QualityClassifier(maxIter=50, regParam=trials.where("chosen").first().strength)
+    refit = best.fit(train.training_examples(spark, images, GridFeaturizer(3)))
+    saved = train.load_classifier(spark, f"{tmp_path}/tuned").stages[1]
+    assert_rows(saved.coefficient_table(spark), rows_of(refit.coefficient_table(spark)), 1e-6)
+
+
+def test_the_saved_ranker_gives_the_same_order(spark, odd_data, tmp_path):
+    ranked = train.train_ranker(spark, table_path(odd_data, "stored_candidates"), str(tmp_path))
+    saved = LinearRegressionModel.load(train.artifact_folder(spark, str(tmp_path), "model"))
+    examples = regression.ranking_examples(read_table(spark, odd_data, "stored_candidates"))
+    assert_rows(regression.rank_held_out(saved, examples), rows_of(ranked))
+
+
+def test_the_saved_centres_are_the_clusters_means(spark, tmp_path):
+    folder, members = data_dir("sf0.01"), defaultdict(list)
+    grids = {row["path"]: brute_force.grid_features(row["pixels"]) for row in brute_force.readable(folder)}
+    for path, cluster, _ in rows_of(
+        train.cluster_images(spark, table_path(folder, "image_files"), str(tmp_path))
+    ):
+        members[cluster].append(grids[path])
+    expected = [(cluster, len(own), np.mean(own, axis=0)) for cluster, own in members.items()]
+    assert_rows(Table(spark, str(tmp_path)).read(), expected)
+
+
+def test_no_weight_is_clipped():
+    small, large = (regression.map_profile(np.full((3, 3), weight)) for weight in (60.0, 70.0))
+    assert (large >= small).all() and (large > small).any()
+
+
+def test_held_out_rows_get_results_without_training_rows(spark, tmp_path):
+    contacts = {"odd": [(0, 9)], "plain": [(0, 6), (1, 7)], "typical": [(0, 6), (1, 7), (0, 9)]}
+    rows = [(name, "T1", map_with(10, own), "casp13", 20.0) for name, own in contacts.items()]
+    folder = add_rows(tmp_path, stored_candidates=rows)
+    assert_rows(plans.predict_score_from_map(spark, folder), [(name, 20.0, 50.0) for name in contacts])
+    expected = [("T1", "typical", 1), ("T1", "plain", 2), ("T1", "odd", 3)]
+    assert_rows(plans.rank_candidates_learned(spark, folder), expected)
+
+
+def test_test_images_without_training_images_are_an_error(spark, tmp_path):
+    images = [("images/test/good/T0950", write_png([[1]]), at(0))]
+    folder = add_rows(tmp_path, image_files=images, network_filters=[(0, 0.0, [1.0] * 9)])
+    with pytest.raises(NoTrainingDataError):
+        plans.model_roundtrip(spark, folder)

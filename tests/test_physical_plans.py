@@ -5,13 +5,16 @@ import re
 import pytest
 
 from foldgrade.cli import ready_made_queries
+from foldgrade.jobs import export, extract, load
+from foldgrade.operators import keys
 from foldgrade.sources import inputs
+from foldgrade.sources.files import update_index
+from tests.support import add_rows, assert_rows, packed, plans_run
 
 
 @pytest.fixture
-def plan(spark, odd_data, monkeypatch, settings, capsys):
+def plan(spark, odd_data, settings, capsys):
     """A function that gives a query's plan as it is for large tables."""
-    monkeypatch.setattr(inputs, "_SMALL_INPUT_PER_CORE", 0)
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def explain(name: str) -> str:
@@ -69,10 +72,13 @@ def test_score_statistics_read_no_maps(plan, name):
     assert "ReadSchema" in text and "contact_map" not in text
 
 
-def test_loose_files_are_not_mistaken_for_a_small_table(spark, tmp_path, capsys):
-    (tmp_path / "casp8").mkdir()
+@pytest.mark.parametrize("indexed", [False, True])
+def test_loose_files_are_not_mistaken_for_a_small_table(spark, tmp_path, capsys, indexed):
+    (tmp_path / "scores/casp8").mkdir(parents=True)
+    if indexed:
+        update_index(spark, f"{tmp_path}/scores")
     paths = spark.range(1 << 30).selectExpr("string(id) AS path")
-    paths.join(inputs.read_score_reports(spark, str(tmp_path)), "path").explain()
+    paths.join(inputs.read_score_reports(spark, f"{tmp_path}/scores"), "path").explain()
     assert "Broadcast" not in capsys.readouterr().out
 
 
@@ -90,3 +96,53 @@ def test_texts_are_searched_once_and_in_the_jvm(plan):
 @pytest.mark.parametrize("name", ["top_candidates_per_target", "pack_contact_maps"])
 def test_the_first_rows_per_key_are_picked_before_the_shuffle(plan, name):
     assert count("WindowGroupLimit", plan(name)) == 2
+
+
+def shuffled(plans: list[str]) -> list[str]:
+    """The columns of every shuffle, once per shuffle."""
+    first_plans = [text.split("== Initial Plan ==")[-1] for text in plans]
+    return [
+        name
+        for text in first_plans
+        for node in re.findall(r"- Exchange \((\d+)\)", text)
+        for name in re.findall(r"(\w+)#", re.search(rf"\({node}\) Exchange\nInput (.*)", text)[1])
+    ]
+
+
+@pytest.mark.parametrize("job", [load.load_from_extractor, load.load_from_structures])
+def test_a_load_writes_each_map_once_and_shuffles_none(spark, odd_data, tmp_path, settings, job):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    plans = plans_run(spark, lambda: job(spark, inputs.LoadSources.of_tables(odd_data), str(tmp_path)))
+    assert "object_key" in shuffled(plans) and "contact_map" not in shuffled(plans)
+    assert shuffled(plans).count("body") <= 1
+    assert sum(bool(re.search("contact_map#|stdout#", text)) for text in plans) == 1
+
+
+def test_unwanted_bodies_are_dropped_before_any_shuffle(spark, odd_data, tmp_path, settings):
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sources = inputs.LoadSources.of_tables(odd_data)
+    assert "body" not in shuffled(
+        plans_run(spark, lambda: extract.load_atoms(spark, sources, f"{tmp_path}/a"))
+    )
+    run = plans_run(spark, lambda: extract.extract_maps(spark, sources, f"{tmp_path}/runs", ["true"]))[-1]
+    assert re.search(r"Exchange .*\n.*Project .*\n.*BroadcastHashJoin LeftSemi", run)
+
+
+@pytest.mark.parametrize(
+    ("n_wanted", "join"), [(3, "Broadcast.*Semi"), (97, "Broadcast.*Anti"), (50, "SortMerge")]
+)
+def test_whichever_side_of_the_keys_is_small_is_broadcast(spark, monkeypatch, capsys, n_wanted, join):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", 1_000)
+    rows = spark.range(101).selectExpr("nullif(id, 100) AS id")
+    restricted = keys.restrict_to_keys(rows, spark.range(n_wanted), "id")
+    restricted.explain()
+    assert re.search(join, capsys.readouterr().out)
+    assert_rows(restricted, [(n,) for n in range(n_wanted)])
+
+
+@pytest.mark.parametrize("copies", [1, 2])
+def test_images_are_ranked_only_where_paths_repeat(spark, tmp_path, copies):
+    rows = [(name, "T0950", packed([1]), "casp13", 10.0) for name in ["T0950a", *["T0950b"] * copies]]
+    table = inputs.table_path(add_rows(tmp_path, stored_candidates=rows), "stored_candidates")
+    text = "".join(plans_run(spark, lambda: export.export_images(spark, table, f"{tmp_path}/export")))
+    assert ("byte_order" in text) == ("BroadcastHashJoin LeftSemi" in text) == (copies > 1)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from foldgrade.operators import skew
+from foldgrade.operators import keys
 from foldgrade.operators.components import connected_components
 from foldgrade.operators.skew import Slicing, tiles, with_running_total
 from foldgrade.session import small_frame
@@ -16,8 +16,8 @@ from tests.support import assert_rows, rows_of
 
 @pytest.fixture
 def rows(spark):
-    keys = ["hot"] * 900 + ["warm"] * 150 + [None] * 200 + [f"cold{n}" for n in range(50)]
-    return small_frame(spark, [(key, 1) for key in keys], "key STRING, value INT")
+    names = ["hot"] * 900 + ["warm"] * 150 + [None] * 200 + [f"cold{n}" for n in range(50)]
+    return small_frame(spark, [(key, 1) for key in names], "key STRING, value INT")
 
 
 def test_copies_of_one_row_are_dealt_evenly(rows):
@@ -28,9 +28,10 @@ def test_copies_of_one_row_are_dealt_evenly(rows):
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-@pytest.mark.parametrize("max_hot_keys", [1, 100])
-def test_a_sliced_join_equals_a_plain_one(spark, rows, how, max_hot_keys, monkeypatch):
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", max_hot_keys)
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_sliced_join_equals_a_plain_one(spark, rows, how, broadcast_bytes, monkeypatch):
+    monkeypatch.setattr(keys, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    assert_rows(Slicing.measure(rows, ["key"], 100).hot, [("hot", 9), ("warm", 2)])
     notes = [("hot", "a"), ("hot", "b"), ("warm", "c"), ("cold3", "d"), (None, "e"), ("unused", "f")]
     summaries = small_frame(spark, notes, "key STRING, note STRING")
     sliced = Slicing.for_join(rows, ["key"], 100).join(rows, summaries, how=how)

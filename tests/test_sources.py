@@ -1,5 +1,8 @@
 """Versioned tables, loose files, the database and the shared folder."""
 
+import shutil
+from collections import Counter
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,12 +11,13 @@ from pyspark.sql.readwriter import DataFrameWriter
 
 from foldgrade.functions import arrow
 from foldgrade.jobs import export
+from foldgrade.operators.predictions import lookup_condition
 from foldgrade.session import BATCH_SIZES, materialize, new_folder, shared_folder, small_frame
-from foldgrade.sources import inputs
+from foldgrade.sources import inputs, storage
 from foldgrade.sources.database import Database
-from foldgrade.sources.files import fetch_files, list_files, write_files
+from foldgrade.sources.files import Folder, fetch_files, list_files, update_index, write_files
 from foldgrade.sources.tables import KeyedTable, Table
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, frame, rows_of
 
 
 def pairs(spark, *rows):
@@ -175,3 +179,67 @@ def test_rows_stay_aligned_when_kernel_output_is_cut_into_batches(spark, monkeyp
         rows, lambda v: None if v is None else (2 * v,), ["numbers"], "v ARRAY<BIGINT>"
     )
     assert_rows(doubled, [(n, list(range(2, 2 * n + 1, 2)) if n % 7 else None) for n in range(50)])
+
+
+def test_only_disks_limit_the_length_of_one_name(spark):
+    paths = small_frame(spark, [("a/" + "x" * 300,), ("x" * 1_100,), ("../x",)], "path STRING")
+    tests = [Folder(uri).can_hold("path") for uri in ("file:/images", "s3a://bucket/images")]
+    assert rows_of(paths.selectExpr(*tests)) == [(False, True), (False, False), (False, False)]
+
+
+def test_reports_and_structures_are_read_through_an_index(spark, tmp_path):
+    root, target = str(tmp_path / "files"), tmp_path / "files/casp8/T1"
+    target.mkdir(parents=True)
+    for number in (1, 2):
+        (target / f"{number}.lga").write_text("indexed")
+        update_index(spark, root)
+    (target / "3.lga").write_text("not yet")
+    for read in (inputs.read_score_reports, inputs.read_structure_files):
+        assert_rows(read(spark, root).select("body"), [("indexed",)] * 2)
+
+
+def test_a_write_takes_as_few_requests_after_thousands_of_versions(spark, tmp_path, monkeypatch):
+    table, requests, exists = KeyedTable(spark, str(tmp_path), ["key"]), [], storage.exists
+    monkeypatch.setattr(storage, "exists", lambda *given: requests.append(given) or exists(*given))
+    monkeypatch.delattr(storage, "subfolders")
+
+    def cost(value):
+        requests.clear()
+        table.upsert(pairs(spark, ("a", value)))
+        return len(requests)
+
+    early = max(map(cost, range(3)))
+    for number in range(4, 2_001):
+        shutil.copy(tmp_path / "versions/00000003.json", tmp_path / f"versions/{number:08}.json")
+    assert cost(3) <= early + 25 and cost(4) <= early
+    assert_rows(table.read(), [("a", 4)])
+
+
+def test_small_changes_never_rewrite_a_large_keyed_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["key"], max_changes=2)
+    table.upsert(spark.range(20_000).selectExpr("string(id) AS key", "hash(id) AS value"))
+    files = set(table.read().inputFiles())
+    for step in range(5):
+        table.upsert(pairs(spark, (str(step), None), ("new", step)), removed="value IS NULL")
+    assert files < set(table.read().inputFiles()) and len(table.log.parts()) <= 3
+    assert table.read().count() == 20_000 - 5 + 1
+
+
+def test_a_foreign_table_is_filtered_by_the_database_and_read_in_ranges(spark, settings, capsys):
+    url = Database.embedded(spark).url
+    settings("spark.foldgrade.jdbc.url", url)
+    settings("spark.foldgrade.jdbc.connections", "4")
+    rows = [(f"T{number}", number % 2) for number in range(200)] + [("it's", 1), ("T7 ", 1), (None, 1)]
+    writer = frame(spark, "stored_predictions", rows[:-1]).write
+    writer.option("createTableColumnTypes", "candidate_id VARCHAR(9)").jdbc(url, "theirs")
+    statement = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
+    statement.execute("INSERT INTO theirs VALUES (NULL, 1)")
+    read = partial(inputs.read_location, spark, "db:theirs", "stored_predictions")
+    assert_rows(read(), rows)
+    sizes = Counter(rows_of(read().selectExpr("spark_partition_id()"))).values()
+    assert len(sizes) == 4 and max(sizes) < 60
+    # Derby ignores trailing spaces.
+    assert_rows(read("candidate_id = 'T7'"), [("T7", 1)])
+    read(lookup_condition("t19", 1)).explain("formatted")
+    plan = capsys.readouterr().out
+    assert "*EqualTo(prediction,1)" in plan and "*Or(StringStartsWith(candidate_id,T19)" in plan

@@ -40,3 +40,8 @@ CASES = [
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_matches_its_statement(spark, data, query, sql):
     assert_matches_sql(query(spark, data), sql, data)
+
+
+def test_the_histogram_is_in_ascending_order(spark, data):
+    found = [row.score for row in scores.score_histogram(spark, data).collect()]
+    assert len(found) > 1 and found == sorted(found)

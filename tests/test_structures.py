@@ -14,6 +14,7 @@ from foldgrade.operators.atoms import atom_table
 from foldgrade.operators.extractor import run_extractor
 from foldgrade.operators.weight_model import WeightModel, logged_maps
 from foldgrade.plans import structures as plans
+from foldgrade.plans.loading import pack_contact_maps
 from foldgrade.session import small_frame
 from foldgrade.sources.inputs import LoadSources, read_table
 from foldgrade.sources.tables import Table
@@ -29,6 +30,7 @@ from tests.support import (
     random_walk,
     report_text,
     rows_of,
+    table_rows,
     trace_text,
 )
 
@@ -130,14 +132,15 @@ def test_absurd_coordinates_fail_no_job(spark, tmp_path):
         assert_rows(query(spark, folder).select("n_shared"), [(8,)])
 
 
-def test_weight_model_recovers_a_hidden_formula(spark):
+@pytest.mark.parametrize("reach", [9, 20])
+def test_weight_model_recovers_a_hidden_formula(spark, reach):
     random, sizes = np.random.default_rng(3), {"GLY": 0.8, "ALA": 1.0, "TRP": 1.3}
     bodies, runs = {}, []
     for n in range(60):
         points, kinds = random_walk(random, 30).round(3), random.choice(list(sizes), 30)
         scale = np.array([sizes[kind] for kind in kinds])
         distances = np.linalg.norm(points[:, None] - points, axis=2)
-        matrix = np.maximum(9 - distances, 0) ** 2 * np.outer(scale, scale)
+        matrix = np.maximum(reach - distances, 0) ** 2 * np.outer(scale, scale)
         np.fill_diagonal(matrix, 0)
         bodies[f"k{n:02}"] = "\n".join(atom_line(r, *points[r], kind=kinds[r]) for r in range(30))
         runs.append((n, f"k{n:02}", "\n".join(" ".join(f"{w:.3f}" for w in row) for row in matrix), 0, at(0)))
@@ -146,17 +149,29 @@ def test_weight_model_recovers_a_hidden_formula(spark):
     model = WeightModel.fit(logged.where("object_key < 'k50'"))
     errors = [row.relative_error for row in model.errors(logged.where("object_key >= 'k50'")).collect()]
     assert len(errors) == 10 and max(errors) < 0.01
+    assert_rows(model.errors(logged.where("object_key = 'k00'")), [("k00", None, "wrong_side")])
     assert_rows(
         model.contact_weights(files(spark, a=None, b=atom_line(1, 0.0))), [("a", None, None), ("b", 1, [0])]
     )
 
 
 def test_learned_weights_match_a_held_out_editions_maps(spark):
-    errors = plans.contact_weight_errors(spark, data_dir("sf0.01")).where("held_out")
-    assert np.median([row.relative_error for row in errors.collect()]) < 0.01
-    for _, side, weights in rows_of(plans.original_contact_weights(spark, data_dir("sf0.01"))):
-        matrix = np.reshape(weights, (side, side))
+    folder = data_dir("sf0.01")
+    has_file = {row["object_key"] for row in table_rows(folder, "structure_files")}
+    logged = {
+        key: np.frombuffer(own) for key, own in rows_of(pack_contact_maps(spark, folder)) if key in has_file
+    }
+    errors = plans.contact_weight_errors(spark, folder).collect()
+    assert sorted(row.object_key for row in errors) == sorted(logged)
+    assert np.median([row.relative_error or np.inf for row in errors if row.held_out]) < 0.01
+    close = []
+    for key, side, weights in rows_of(plans.original_contact_weights(spark, folder)):
+        matrix, own = np.reshape(weights, (side, side)), logged.get(key, [])
         assert np.array_equal(matrix, matrix.T) and not matrix.diagonal().any()
+        if len(own) == len(weights):
+            is_as_sparse = np.count_nonzero(weights) <= 1.1 * np.count_nonzero(own)
+            close.append(is_as_sparse and np.abs(own - weights).sum() < 0.01 * own.sum())
+    assert len(close) == sum(row.reject_reason != "wrong_side" for row in errors) and np.mean(close) >= 0.9
 
 
 def test_a_crash_or_timeout_stays_on_its_row(spark):
@@ -182,6 +197,15 @@ def test_a_crash_or_timeout_stays_on_its_row(spark):
     )
 
 
+def test_a_program_that_fetches_its_own_file_gets_only_the_key(spark, tmp_path):
+    folder = add_rows(tmp_path, candidate_manifest=[], native_manifest=[("raw/native/casp8/T1",)])
+    command = ["sh", "-c", 'echo "$0 $*"; cat', "bucket"]
+    runs = extract.extract_maps(
+        spark, LoadSources.of_tables(folder), f"{tmp_path}/runs", command, key_only=True
+    )
+    assert_rows(runs.select("stdout"), [("bucket raw/native/casp8/T1\n",)])
+
+
 def test_the_backlog_is_extracted_again_and_then_loads(spark, tmp_path):
     keys = [f"raw/structures/casp8/T1/{name}" for name in "ab"]
     folder = add_rows(
