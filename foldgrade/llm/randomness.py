@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 
 from foldgrade.llm.frames import let
 
-# Each encoding's digits in order of value. A string gets the first encoding that can spell it.
+# Each encoding's digits. A string gets the first encoding that can spell it. They are in ASCII order,
+# in which words crowd into one end of an alphabet.
 ALPHABETS = {
     "hex": digits + "abcdef",
     "upper_hex": digits + "ABCDEF",
-    "base32": ascii_uppercase + "234567",
+    "base32": "234567" + ascii_uppercase,
     "base36": digits + ascii_lowercase,
     "upper_base36": digits + ascii_uppercase,
-    "base64": ascii_uppercase + ascii_lowercase + digits + "+/",
-    "base64url": ascii_uppercase + ascii_lowercase + digits + "-_",
+    "base64": "+/" + digits + ascii_uppercase + ascii_lowercase,
+    "base64url": "-" + digits + ascii_uppercase + "_" + ascii_lowercase,
 }
 
 
@@ -33,7 +34,11 @@ def encoding(token: Column) -> Column:
 
 
 def p_values(token: Column, encoding_name: Column) -> Column:
-    """A struct of the chances of a random string faring as badly in ``uniformity``, ``runs`` and ``serial``."""
+    """A struct of the chances of a random string faring as badly in each test.
+
+    ``uniformity`` counts single digits, and ``quarters`` counts quarters of the alphabet, which tells
+    more about a short string. ``runs`` and ``serial`` look at the order of the digits.
+    """
     alphabet = F.map_from_arrays(F.lit([*ALPHABETS]), F.lit([*ALPHABETS.values()]))[encoding_name]
 
     def tests(letters: Column) -> Column:
@@ -42,6 +47,9 @@ def p_values(token: Column, encoding_name: Column) -> Column:
             F.transform(F.split(token, ""), lambda letter: F.instr(letters, letter) - 1),
             lambda values: F.struct(
                 _uniformity(values, size).alias("uniformity"),
+                _uniformity(
+                    F.transform(values, lambda value: F.floor(4 * value / size)), F.lit(4)
+                ).alias("quarters"),
                 _runs(values, size).alias("runs"),
                 _serial_correlation(values, size).alias("serial"),
             ),
@@ -51,9 +59,10 @@ def p_values(token: Column, encoding_name: Column) -> Column:
 
 
 def combined(tests: Column) -> Column:
-    """Fisher's combination of the three :func:`p_values`: the tail of chi-squared with six degrees."""
-    product = let(tests, lambda p: F.greatest(p["uniformity"] * p["runs"] * p["serial"], F.lit(1e-300)))
-    return let(product, lambda p: p * (1 - F.log(p) + F.pow(F.log(p), 2) / 2))
+    """Fisher's combination of the four :func:`p_values`: the tail of chi-squared with eight degrees."""
+    product = let(tests, lambda p: p["uniformity"] * p["quarters"] * p["runs"] * p["serial"])
+    half_statistic = -F.log(F.greatest(product, F.lit(1e-300)))
+    return let(half_statistic, lambda x: F.exp(-x) * (1 + x + x * x / 2 + x * x * x / 6))
 
 
 def _escaped(alphabet: str) -> str:
@@ -69,10 +78,14 @@ def _uniformity(values: Column, size: Column) -> Column:
     length, degrees = F.size(values), size - 1
 
     def squared_counts(ordered: Column) -> Column:
-        ends = F.transform(ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at + 1))
+        ends = F.transform(
+            ordered, lambda value, at: F.when(~value.eqNullSafe(F.get(ordered, at + 1)), at + 1)
+        )
         return let(
             F.array_compact(ends),
-            lambda own: F.transform(own, lambda end, at: F.pow(end - F.coalesce(F.get(own, at - 1), F.lit(0)), 2)),
+            lambda own: F.transform(
+                own, lambda end, at: F.pow(end - F.coalesce(F.get(own, at - 1), F.lit(0)), 2)
+            ),
         )
 
     statistic = size * _total(let(F.sort_array(values), squared_counts)) / length - length

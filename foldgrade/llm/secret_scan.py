@@ -27,10 +27,10 @@ PATTERNS: dict[str, tuple[str, Callable[[Column], Column] | None]] = {
 }
 
 # The p-values that may become a class's threshold. A threshold loses that share of true keys.
-THRESHOLDS = (0.0001, 0.001, 0.01, 0.05, 0.1, 0.25, 0.5)
+THRESHOLDS = (0.0001, 0.001, 0.01, 0.03, 0.06, 0.1, 0.15, 0.2, 0.3)
 
 # Above this p-value, nearly all strings are taken to be truly random (Storey 2002).
-_SURELY_RANDOM = 0.75
+_SURELY_RANDOM = 0.5
 
 
 def scan_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: float = 0.05) -> DataFrame:
@@ -59,15 +59,19 @@ def class_thresholds(tested: DataFrame, false_discovery_rate: float) -> DataFram
     """The lowest ``threshold`` of each ``class`` at which few enough of the strings above it aren't random.
 
     ``tested`` has a string's ``class``, ``digest`` and ``p``. The strings with very high p-values tell
-    how many are random, allowing two standard errors; an excess above a threshold is false discoveries.
+    how many are random, allowing one standard error; an excess above a threshold is false discoveries.
     A class in which every threshold lets too many through has no row.
     """
     levels = F.filter(F.lit([*THRESHOLDS, _SURELY_RANDOM]), lambda level: level <= F.col("p"))
     distinct = tested.where(F.col("p") >= THRESHOLDS[0]).select("class", "digest", "p").distinct()
-    above = distinct.select("class", F.explode(levels).alias("threshold")).groupBy("class", "threshold").count()
+    above = (
+        distinct.select("class", F.explode(levels).alias("threshold"))
+        .groupBy("class", "threshold")
+        .count()
+    )
     surely = F.when(F.col("threshold") == _SURELY_RANDOM, F.col("count")).otherwise(0)
     counted = above.withColumn("surely", F.max(surely).over(Window.partitionBy("class")))
-    random = F.pow(F.sqrt("surely") + 1, 2) / (1 - _SURELY_RANDOM)
+    random = (F.col("surely") + F.sqrt("surely") + 1) / (1 - _SURELY_RANDOM)
     false_share = 1 - random * (1 - F.col("threshold")) / F.col("count")
     usable = counted.where((false_share <= false_discovery_rate) & (F.col("threshold") < _SURELY_RANDOM))
     return usable.groupBy("class").agg(F.min("threshold").alias("threshold"))
@@ -98,7 +102,9 @@ def _running_sums(values: Column) -> Column:
         reach = F.pow(2, level).cast("int")
         return F.transform(sums, lambda value, at: value + F.coalesce(F.get(sums, at - reach), F.lit(0)))
 
-    return let(values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own)))), own, add_earlier))
+    return let(
+        values, lambda own: F.aggregate(F.sequence(F.lit(0), F.floor(F.log2(F.size(own)))), own, add_earlier)
+    )
 
 
 def _pattern_spans(text: Column, kind: str) -> Column:
@@ -136,12 +142,15 @@ def _tidy(spans: Column) -> Column:
     def new_only(by_end: Column) -> Column:
         return F.filter(
             by_end,
-            lambda span, at: (span["order"] < len(PATTERNS)) | ~span["end"].eqNullSafe(F.get(by_end, at - 1)["end"]),
+            lambda span, at: (span["order"] < len(PATTERNS)) | ~span["end"].eqNullSafe(
+                F.get(by_end, at - 1)["end"]
+            ),
         )
 
     fields, kinds = ("start", "order", "end"), F.lit([*PATTERNS, "random"])
     by_start = F.transform(
-        let(F.sort_array(spans), new_only), lambda span: F.struct(*(span[name].alias(name) for name in fields))
+        let(F.sort_array(spans), new_only),
+        lambda span: F.struct(*(span[name].alias(name) for name in fields)),
     )
     return F.transform(
         F.sort_array(by_start),
