@@ -18,7 +18,9 @@ from foldgrade.session import materialize_table
 MIN_CHARS = 50
 
 
-def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS, report: bool = True) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS, report: bool = True
+) -> DataFrame:
     """Replace ``text`` by what is left; ``report`` adds ``n_lines``, ``n_deleted`` and the deleted ``runs``.
 
     Lines end at LF and compare exactly. A run goes if it also starts at an earlier line of the same
@@ -38,7 +40,9 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS,
             return F.length(F.array_join(opening, "\n")) + 1 >= min_chars
 
         long_runs = F.filter(F.coalesce("repeats", F.array()), is_long)
-        return let(long_runs, lambda runs: let(_outside(lines, runs), lambda kept: _result(lines, runs, kept)))
+        return let(
+            long_runs, lambda runs: let(_outside(lines, runs), lambda kept: _result(lines, runs, kept))
+        )
 
     result = let(F.split("text", "\n"), delete)
     return attach(docs, repeats, result if report else F.struct(result["text"].alias("text")))
@@ -65,8 +69,8 @@ def _stretches(docs: DataFrame) -> DataFrame:
     repeated = materialize_table(lines.groupBy("high", "low").count().where("count > 1").drop("count"))
     numbered = (
         lines.join(repeated, ["high", "low"], "semi")
-        .distinct()
         .repartitionByRange("doc_id", "version")
+        .distinct()
         .sortWithinPartitions("doc_id", "version", "line")
         .withColumn("position", F.monotonically_increasing_id())
         .withColumn("stretch", F.col("position") - F.col("line"))
