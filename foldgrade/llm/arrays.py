@@ -131,7 +131,9 @@ class Words:
     first_bytes: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, in_word: ByteTest = not_white_space, begins: ByteTest | None = None) -> Words:
+    def of(
+        cls, texts: pa.Array, in_word: ByteTest = not_white_space, begins: ByteTest | None = None
+    ) -> Words:
         """Split into runs of the bytes that ``in_word`` accepts, and before those that ``begins`` does."""
         data, bounds = text_bytes(texts)
         inside = in_word(data)

@@ -38,7 +38,11 @@ class Forest:
 
     @classmethod
     def fit(
-        cls, features: np.ndarray, labels: np.ndarray, directions: Sequence[int], boosting: Boosting = Boosting()
+        cls,
+        features: np.ndarray,
+        labels: np.ndarray,
+        directions: Sequence[int],
+        boosting: Boosting = Boosting(),
     ) -> Forest:
         """Minimise logistic loss by Newton boosting on histograms (Chen and Guestrin 2016).
 
@@ -57,7 +61,9 @@ class Forest:
             queue = [(np.arange(len(labels)), 0, -np.inf, np.inf)]
             for rows, depth, low, high in queue:
                 own = slopes[:, rows]
-                split = depth < boosting.depth and _best_split(bins[rows], own, directions, low, high, boosting)
+                split = depth < boosting.depth and _best_split(
+                    bins[rows], own, directions, low, high, boosting
+                )
                 if not split:
                     step = boosting.learning_rate * _leaf(own.sum(axis=1), low, high, boosting)[0]
                     margins[rows] += step
@@ -99,7 +105,12 @@ def _leaf(sums: np.ndarray, low: float, high: float, boosting: Boosting) -> tupl
 
 
 def _best_split(
-    bins: np.ndarray, slopes: np.ndarray, directions: Sequence[int], low: float, high: float, boosting: Boosting
+    bins: np.ndarray,
+    slopes: np.ndarray,
+    directions: Sequence[int],
+    low: float,
+    high: float,
+    boosting: Boosting,
 ) -> tuple[int, int, float] | None:
     """The feature, last left bin and mean leaf value of the best split that keeps its direction."""
     sums = np.array([[np.bincount(column, own, _BINS) for column in bins.T] for own in slopes]).cumsum(axis=2)

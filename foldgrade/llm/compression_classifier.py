@@ -90,7 +90,9 @@ def classify(docs: DataFrame, classifier: CompressionClassifier, min_score: floa
     return scored.withColumn("predicted", (scored["score"] >= min_score).cast("int"))
 
 
-def drop_rejected(docs: DataFrame, classifier: CompressionClassifier, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_rejected(
+    docs: DataFrame, classifier: CompressionClassifier, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows, unchanged, for which :func:`classify` predicts 1."""
     return docs.where(classifier.score() >= min_score)
 

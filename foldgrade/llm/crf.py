@@ -31,7 +31,9 @@ class Crf:
     pairwise: np.ndarray
 
     @classmethod
-    def fit(cls, graph: Graph, labels: np.ndarray, shape: tuple[int, int], steps: int = 100, ridge: float = 0.1) -> Crf:
+    def fit(
+        cls, graph: Graph, labels: np.ndarray, shape: tuple[int, int], steps: int = 100, ridge: float = 0.1
+    ) -> Crf:
         """Maximise the penalised likelihood of ``labels`` with Adam, taking beliefs for marginals.
 
         ``shape`` is the number of labels and of features.

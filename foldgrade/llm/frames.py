@@ -3,17 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from typing import TypeVar
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.llm.arrays import bounded_slices, text_bytes
 
-T = TypeVar("T")
-
 # A kernel's working memory is some tens of times the text it is given at once.
 KERNEL_BYTES = 2 << 20
 
@@ -33,22 +29,6 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Calla
     return F.arrow_udf(apply, returns)
 
 
-def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
-    """Broadcast ``build``, and return a function that gives its result, made once per Python worker.
-
-    What ``build`` refers to must have a bounded size.
-    """
-    shared = spark.sparkContext.broadcast({"build": cloudpickle.dumps(build)})
-
-    def get() -> T:
-        held = shared.value
-        if "result" not in held:
-            held["result"] = cloudpickle.loads(held["build"])()
-        return held["result"]
-
-    return get
-
-
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of the struct ``result`` as columns, in place of any that have their names."""
     name = "_" * max(map(len, rows.columns)) + "result"
@@ -81,6 +61,21 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def lowest_draws(rows: DataFrame, size: int) -> DataFrame:
+    """At most ``size`` rows: those with the lowest ``draw``, a 64-bit hash.
+
+    A bare limit would have every task send ``size`` rows to one. So the rows are counted first, and
+    only the draws low enough to stand a chance are sent.
+    """
+    share = min((2 * size + 100) / max(rows.count(), 1), 1)
+    return rows.where(F.col("draw") <= int(share * 2**64) - 2**63 - 1).orderBy("draw").limit(size)
+
+
+def document_sample(docs: DataFrame, size: int) -> DataFrame:
+    """``draw`` and whole ``text`` of at most ``size`` documents, the same however the table is laid out."""
+    return lowest_draws(docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text"), size)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``draw``, ``text`` and ``label`` of at most ``max_examples`` labelled documents.
 
@@ -88,14 +83,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     and a repeated id gives its smallest text. The ids with the lowest hashes (``draw``) are taken, so
     the sample doesn't depend on how the tables are laid out.
     """
-    chosen = (
+    labelled = (
         labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
         .groupBy("doc_id")
         .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
         .where("label = highest")
         .select("doc_id", "label", F.xxhash64("doc_id").alias("draw"))
-        .orderBy("draw")
-        .limit(max_examples)
     )
+    chosen = lowest_draws(labelled, max_examples)
     examples = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("draw", "label").agg(F.min("text").alias("text"))

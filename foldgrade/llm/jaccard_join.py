@@ -61,7 +61,9 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: Fracti
 
     A null id comes last, and a hash of the text decides between equal ids. Rows without words all stay.
     """
-    grouped = _grouped(docs, width, similarity, SETS_PER_SLICE, shingles.POSTINGS_PER_BUCKET).where("size > 0")
+    grouped = (
+        _grouped(docs, width, similarity, SETS_PER_SLICE, shingles.POSTINGS_PER_BUCKET).where("size > 0")
+    )
     is_head = F.expr("head.doc_id <=> doc_id AND head.version = version").alias("is_head")
     notable = grouped.groupBy("doc_id", "version", is_head).count().where("NOT is_head OR count > 1")
     flag = "_" * max(map(len, docs.columns)) + "is_head"
@@ -81,15 +83,19 @@ def _grouped(
     key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "version")
     nodes = materialize_table(summary.where("size > 0").groupBy("node", "size").agg(F.min(key).alias("key")))
     elements = shingles.shared_elements(docs, summary, width, postings_per_bucket)
-    components = _components(materialize_table(_ordered_sets(elements, nodes, similarity)), similarity, sets_per_slice)
+    components = _components(
+        materialize_table(_ordered_sets(elements, nodes, similarity)), similarity, sets_per_slice
+    )
 
     placed = materialize_table(relabel(nodes.withColumn("group", F.col("node")), "group", components))
     heads = materialize_table(placed.groupBy("group").agg(F.min("key").alias("head")))
-    return summary.join(placed.join(heads, "group"), ["node", "size"], "left").select("doc_id", "version", "size", "head")
+    return summary.join(placed.join(heads, "group"), ["node", "size"], "left").select(
+        "doc_id", "version", "size", "head"
+    )
 
 
 def _ordered_sets(elements: DataFrame, nodes: DataFrame, similarity: Fraction) -> DataFrame:
-    """``node``, ``size``, ordered ``elements`` and ``prefix`` of the sets that share enough to have a partner.
+    """``node``, ``size``, ordered ``elements`` and ``prefix`` of the sets that may have a partner.
 
     An element is in the prefix if it and the later ones weigh as much as the least overlap of a link.
     """
@@ -115,7 +121,13 @@ def _components(sets: DataFrame, similarity: Fraction, sets_per_slice: int) -> D
     members = materialize_table(_members(sets, sets_per_slice))
     own_slices = "IF(node = leader, sequence(0, slices - 1), array(slice))"
     within = members.selectExpr(
-        "node", "leader", f"explode({own_slices}) AS slice", "0 AS round", "true AS stored", "true AS probe", "node AS group"
+        "node",
+        "leader",
+        f"explode({own_slices}) AS slice",
+        "0 AS round",
+        "true AS stored",
+        "true AS probe",
+        "node AS group",
     )
     links = materialize_table(_join_tiles(within, sets, similarity))
     components = connected_components(links)
@@ -128,18 +140,22 @@ def _components(sets: DataFrame, similarity: Fraction, sets_per_slice: int) -> D
 
 
 def _members(sets: DataFrame, sets_per_slice: int) -> DataFrame:
-    """Each ``node`` under each of its leaders, with its ``room`` and its ``slice`` of the leader's ``slices``."""
+    """Each ``node`` under each of its leaders, with its ``room`` and its ``slice`` of their ``slices``."""
     room = f"greatest(size(elements) / {_ELEMENTS_PER_SET}, 1) AS room"
-    prefixes = sets.selectExpr("node", room, "prefix").selectExpr("node", "room", "explode(prefix) AS element")
+    prefixes = sets.selectExpr("node", room, "prefix").selectExpr(
+        "node", "room", "explode(prefix) AS element"
+    )
     leaders = prefixes.groupBy("element").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     leaders = materialize_table(leaders.where("n > 1"))
     members = materialize_table(prefixes.join(leaders, "element").select("leader", "node", "room").distinct())
     slices = members.groupBy("leader").agg(F.expr(f"int(ceil(sum(room) / {sets_per_slice:d})) AS slices"))
-    return members.join(materialize_table(slices), "leader").selectExpr("*", "int(pmod(xxhash64(node), slices)) AS slice")
+    return members.join(materialize_table(slices), "leader").selectExpr(
+        "*", "int(pmod(xxhash64(node), slices)) AS slice"
+    )
 
 
 def _across_slices(placed: DataFrame, sets_per_slice: int) -> DataFrame:
-    """Tiles in which the sets outside a leader's largest group probe each slice, in rounds of bounded size."""
+    """Tiles in which the sets outside a leader's largest group probe each slice, in bounded rounds."""
     plans = materialize_table(
         placed.groupBy("leader", "group")
         .agg(F.sum("room").alias("room"))

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.llm.arrays import concatenate_rows, flat, lists, offsets_of, owners, strings, text_bytes
-from foldgrade.llm.frames import per_worker, text_function
+from foldgrade.llm.frames import text_function
 from foldgrade.llm.piece_model import NO_MERGE, PieceModel
+from foldgrade.session import per_worker
 
 # A word takes one round per merge, so longer words than this are encoded in overlapping windows.
 WINDOW = 128
@@ -136,7 +137,9 @@ class Encoder:
                 places = list(accumulate((self.widths.get(one, 1) for one in found[:-1]), initial=start))
                 tail = max(bisect_right(starts, start) - 1, 0)
                 earlier = {pair: at for at, pair in enumerate(zip(starts[tail:], symbols[tail:]), tail)}
-                shared = [(earlier[pair], at) for at, pair in enumerate(zip(places, found)) if pair in earlier]
+                shared = [
+                    (earlier[pair], at) for at, pair in enumerate(zip(places, found)) if pair in earlier
+                ]
                 if shared or start == 0:
                     break
                 start, back = starts[max(tail - back, 0)], 2 * back

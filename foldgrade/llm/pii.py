@@ -19,10 +19,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldgrade.llm.arrays import Words, concatenate_rows, flat, is_digit, lists, owners, run_offsets, text_bytes
+from foldgrade.llm.arrays import (
+    Words,
+    concatenate_rows,
+    flat,
+    is_digit,
+    lists,
+    owners,
+    run_offsets,
+    text_bytes,
+)
 from foldgrade.llm.crf import Crf, Graph
-from foldgrade.llm.frames import per_worker, text_function
+from foldgrade.llm.frames import text_function
 from foldgrade.llm.pii_patterns import KINDS, Span, pattern_spans
+from foldgrade.session import per_worker
 
 LABELS = ("other", "name", "handle", "number")
 
@@ -31,7 +41,9 @@ ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end
 
 MAX_EXAMPLES = 2_000
 
-_LABEL_OF = {kind: number for number, kind in enumerate(LABELS)} | {"email": 2, "ip": 3, "card": 3, "phone": 3}
+_LABEL_OF = {kind: number for number, kind in enumerate(LABELS)} | {
+    "email": 2, "ip": 3, "card": 3, "phone": 3
+}
 _ORDER = {kind: number for number, kind in enumerate((*KINDS, *LABELS))}
 
 _MARKS = punctuation + "«»“”‘’„…–—¿¡"
@@ -70,7 +82,7 @@ class Tagger:
 
     @classmethod
     def fit(cls, annotated: DataFrame, max_examples: int = MAX_EXAMPLES) -> Tagger:
-        """Fit to at most ``max_examples`` passages with ``text`` and ``spans`` of the kinds in :data:`LABELS`.
+        """Fit to at most ``max_examples`` passages with ``text`` and ``spans`` of :data:`LABELS`.
 
         What the patterns match needs no annotation. Without examples, the field adds no spans.
         """
@@ -87,12 +99,18 @@ class Tagger:
         tokens = Tokens(texts)
         labels = self.crf.infer(tokens.graph(self.words))[0].argmax(axis=0)
         labels[tokens.matched > 0] = 0
-        continues = tokens.follows & (labels == np.roll(labels, 1)) & (np.roll(tokens.around(tokens.endings, 0), 1) == 1)
+        continues = tokens.follows & (labels == np.roll(labels, 1)) & (
+            np.roll(tokens.around(tokens.endings, 0), 1) == 1
+        )
         found = [list(spans) for spans in tokens.patterns]
         for node in np.flatnonzero(labels):
-            own, (start, end) = found[tokens.rows[node]], tokens.places[:, node] - tokens.text_starts[tokens.rows[node]]
+            own, (start, end) = found[
+                tokens.rows[node]
+            ], tokens.places[:, node] - tokens.text_starts[tokens.rows[node]]
             own.append((LABELS[labels[node]], own.pop()[1] if continues[node] else start, end))
-        return pa.array([sorted(own, key=lambda span: (span[1], _ORDER[span[0]])) for own in found], ARROW_SPANS)
+        return pa.array(
+            [sorted(own, key=lambda span: (span[1], _ORDER[span[0]])) for own in found], ARROW_SPANS
+        )
 
 
 def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
@@ -123,8 +141,12 @@ class Tokens:
 
         # Positions count code points from the start of the batch.
         continuations = np.flatnonzero(data >> 6 == 2)
-        self.text_starts, starts = (at - np.searchsorted(continuations, at) for at in (bounds, split.first_bytes[self.nodes]))
-        whole, rest, core = (pc.utf8_length(part.take(self.entries)).to_numpy() for part in (split.vocabulary, opened, cores))
+        self.text_starts, starts = (
+            at - np.searchsorted(continuations, at) for at in (bounds, split.first_bytes[self.nodes])
+        )
+        whole, rest, core = (
+            pc.utf8_length(part.take(self.entries)).to_numpy() for part in (split.vocabulary, opened, cores)
+        )
         self.places = np.array([starts + whole - rest, starts + whole - rest + core])
 
         signs = np.diff(np.searchsorted(np.flatnonzero(is_digit(data) | (data == ord("@"))), bounds))
@@ -136,7 +158,9 @@ class Tokens:
         labels = np.zeros(len(self.nodes), np.int64)
         for shift, own in zip(self.text_starts.tolist(), spans):
             for kind, start, end in own:
-                first, last = self.places[1].searchsorted(shift + start, "right"), self.places[0].searchsorted(shift + end)
+                first, last = self.places[1].searchsorted(
+                    shift + start, "right"
+                ), self.places[0].searchsorted(shift + end)
                 labels[first:last] = _LABEL_OF[kind]
         return labels
 
@@ -175,7 +199,7 @@ class Tokens:
         return plain[np.searchsorted(plain, pairs[self.nodes])] == pairs[self.nodes]
 
     def _skip_edges(self, lowered: np.ndarray) -> np.ndarray:
-        """Join the mentions of each key in a text as a binary tree: few edges, and all are few steps apart."""
+        """Join the mentions of each key in a text as a binary tree: few edges, and short paths."""
         used, numbers = np.unique(lowered[self.entries], return_inverse=True)
         keys = pa.array(map(_keys, self.lowered.dictionary.take(used).to_pylist()), pa.list_(pa.string()))
         keys = lists(keys.offsets, keys.values.dictionary_encode().indices)

@@ -11,9 +11,8 @@ from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from foldgrade.llm.frames import text_function
+from foldgrade.llm.frames import document_sample, text_function
 from foldgrade.llm.pii import ARROW_SPANS, MAX_EXAMPLES, SPANS
 
 # Words that announce each kind of personal data, and some that announce none.
@@ -23,7 +22,9 @@ CUES = {
         "Sincerely,", "Regards,", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora",
     ),
     "handle": ("username", "username:", "user:", "login", "login:", "handle"),
-    "number": ("SSN", "SSN:", "passport", "account number", "phone", "phone:", "Tel.", "mobile", "call me on"),
+    "number": (
+        "SSN", "SSN:", "passport", "account number", "phone", "phone:", "Tel.", "mobile", "call me on"
+    ),
     "other": ("in", "at", "the", "from", "version", "order", "page", "chapter", "file", "about"),
 }
 
@@ -36,10 +37,10 @@ Mention = list[tuple[str, str | None]]
 def planted_examples(docs: DataFrame, size: int = MAX_EXAMPLES) -> DataFrame:
     """``size`` rows of ``text`` and ``spans``, the same for the same corpus however it is laid out.
 
-    Each is made from one line of the documents with the lowest hashes. A corpus with fewer documents is
+    Each is made from one line of a sampled document. A corpus with fewer documents is
     used repeatedly, and an empty one gives no rows.
     """
-    chosen = docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text").orderBy("draw").limit(size)
+    chosen = document_sample(docs, size)
     lines = f"filter(split(text, '\\n'), line -> length(line) BETWEEN {_LINE_CHARS[0]} AND {_LINE_CHARS[1]})"
     seeded = (
         chosen.selectExpr("draw", f"{lines} AS lines")
@@ -48,7 +49,9 @@ def planted_examples(docs: DataFrame, size: int = MAX_EXAMPLES) -> DataFrame:
         .selectExpr("concat_ws(' ', seed, get(lines, seed % greatest(size(lines), 1))) AS text")
     )
     example = pa.struct({"text": pa.string(), "spans": ARROW_SPANS})
-    plant = text_function(lambda texts: pa.array(map(_plant, texts.to_pylist()), example), f"text STRING, spans {SPANS}")
+    plant = text_function(
+        lambda texts: pa.array(map(_plant, texts.to_pylist()), example), f"text STRING, spans {SPANS}"
+    )
     return seeded.select(plant("text").alias("example")).select("example.*")
 
 
@@ -72,7 +75,8 @@ def _person(random: Random) -> list[Mention]:
     full = random.choice([f"{first} {last}", last])
     mentions = _mentions(random, "name", full, [full, *full.split(), last.upper()])
     if random.random() < 0.3:
-        address = f"{full.lower().replace(' ', random.choice('._'))}{random.choice(['', '7', '.42'])}@example.org"
+        mailbox = full.lower().replace(" ", random.choice("._")) + random.choice(["", "7", ".42"])
+        address = f"{mailbox}@example.org"
         beside = [[(full, "name"), (address, None)]]
         mentions[:1] = random.choice([beside, [[(full, "name")], [(address, None)]]])
     return mentions
@@ -97,8 +101,12 @@ def _number(random: Random) -> list[Mention]:
 def _decoy(random: Random) -> list[Mention]:
     word = _word(random).title()
     form = random.choice(["#", "###", "####", "#.#", "######", "#########", "####-##-##", "###-###-####"])
-    thing = random.choice([word, word, f"{word} {_word(random).title()}", _handle(random), _figures(random, form)])
-    return _mentions(random, "other", thing, [thing, thing, thing.split()[-1], thing.upper()])[random.randrange(2) :]
+    thing = random.choice(
+        [word, word, f"{word} {_word(random).title()}", _handle(random), _figures(random, form)]
+    )
+    return _mentions(
+        random, "other", thing, [thing, thing, thing.split()[-1], thing.upper()]
+    )[random.randrange(2) :]
 
 
 def _mentions(random: Random, kind: str, first: str, later: list[str]) -> list[Mention]:
@@ -110,7 +118,9 @@ def _mentions(random: Random, kind: str, first: str, later: list[str]) -> list[M
 
 
 def _word(random: Random) -> str:
-    return "".join(random.choice("bcdfghjklmnprstvwz") + random.choice("aeiou") for _ in range(random.randint(3, 4)))
+    return "".join(
+        random.choice("bcdfghjklmnprstvwz") + random.choice("aeiou") for _ in range(random.randint(3, 4))
+    )
 
 
 def _handle(random: Random) -> str:

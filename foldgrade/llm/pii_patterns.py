@@ -19,9 +19,11 @@ Span = tuple[str, int, int]
 
 
 def pattern_spans(text: str) -> list[Span]:
-    """Kind, start and end of each kind's leftmost non-overlapping matches that pass its check, in linear time."""
+    """Each kind's leftmost non-overlapping matches that pass its check, in linear time."""
     spans = [("email", *span) for span in _emails(text)]
-    for kind, pattern, check in (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)):
+    for kind, pattern, check in (
+        ("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone)
+    ):
         spans += [(kind, *match.span()) for match in pattern.finditer(text) if check(match[0])]
     return spans
 

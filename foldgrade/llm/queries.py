@@ -31,7 +31,9 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_rules(docs, fit_rules(docs, inputs.training_labels(spark, data_dir))).drop("text")
 
 
-def token_counts(spark: SparkSession, data_dir: str, limit: int = 4096, tokenizer_dir: str | None = None) -> DataFrame:
+def token_counts(
+    spark: SparkSession, data_dir: str, limit: int = 4096, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Each document's bytes and SentencePiece tokens, and whether they exceed a context of ``limit``."""
     counted = count_tokens(_texts(spark, data_dir), inputs.piece_model(tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
@@ -51,7 +53,9 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Write all token ids as a store, read each document back through the index, and give its checksum."""
-    encoder = TokenEncoder.load(inputs.tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2, by_word=True)
+    encoder = TokenEncoder.load(
+        inputs.tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2, by_word=True
+    )
     store = TokenStore.write(_texts(spark, data_dir), new_folder(spark, "tokens"), encoder)
 
     def checksums(rows: pa.Array) -> pa.Array:
@@ -59,11 +63,13 @@ def token_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:-1])), pa.int64())
 
     n_tokens, crc = F.size("ids").cast("long"), F.arrow_udf(checksums, "BIGINT")("ids")
-    return store.lookup(store.keys(spark)).select("doc_id", "start", n_tokens.alias("n_tokens"), crc.alias("ids_crc32"))
+    return store.lookup(store.keys(spark)).select(
+        "doc_id", "start", n_tokens.alias("n_tokens"), crc.alias("ids_crc32")
+    )
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's probability of being good by the compression classifier, and whether it was held out."""
+    """Each document's score by the compression classifier, and whether it was held out."""
     docs = _texts(spark, data_dir)
     scored = classify(docs, CompressionClassifier.fit(docs, inputs.training_labels(spark, data_dir)))
     return scored.select("doc_id", inputs.is_held_out().alias("held_out"), "score", "predicted")
@@ -85,7 +91,9 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     return _span_report(secret_scan.scan_secrets(_texts(spark, data_dir)), [*secret_scan.PATTERNS])
 
 
-def sentencepiece_roundtrip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def sentencepiece_roundtrip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Encode and decode each document: the number of ids, and digests of the ids and the decoded text."""
     model = inputs.piece_model(tokenizer_dir)
     encoded = piece_codec.encode(_texts(spark, data_dir), model).drop("text")
@@ -111,7 +119,9 @@ def _span_report(found: DataFrame, base_kinds: Sequence[str]) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def joined(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     return found.select(
         "doc_id",

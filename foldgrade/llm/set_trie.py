@@ -49,7 +49,9 @@ class SetTrie:
                 continue
             start = self.offsets[below[0]]
             edge = slice(start + depth, start + (depth := self._common_prefix(below[0], below[-1])))
-            overlap = overlap + self.weights[edge] @ np.unpackbits(self.has[self.elements[edge]], axis=1)[:, active]
+            overlap = (
+                overlap + self.weights[edge] @ np.unpackbits(self.has[self.elements[edge]], axis=1)[:, active]
+            )
             places, ends = self.offsets[below] + depth, self.offsets[below + 1]
             for row in below[places == ends]:
                 similar = active[overlap * (top + bottom) >= top * (self.sizes[row] + self.sizes[active])]
@@ -61,7 +63,9 @@ class SetTrie:
             following, remaining = self.elements[places], self.before[ends] - self.before[places]
             children = run_offsets(following)
             for child in map(slice, children, children[1:]):
-                best = overlap + np.minimum(self._weight_from(active, following[child.start]), remaining[child].max())
+                best = overlap + np.minimum(
+                    self._weight_from(active, following[child.start]), remaining[child].max()
+                )
                 hopeful = best * (top + bottom) >= top * (self.sizes[below[child]].min() + self.sizes[active])
                 stack.append((below[child], depth, active[hopeful], overlap[hopeful]))
         return links
@@ -76,4 +80,6 @@ class SetTrie:
 
     def _weight_from(self, rows: np.ndarray, element: int) -> np.ndarray:
         """The weight of each set's elements from ``element`` on."""
-        return self.before[self.offsets[rows + 1]] - self.before[np.searchsorted(self.keys, rows << 32 | element)]
+        return self.before[self.offsets[rows + 1]] - self.before[
+            np.searchsorted(self.keys, rows << 32 | element)
+        ]

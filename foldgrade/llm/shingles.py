@@ -121,8 +121,12 @@ def shared_elements(
         own = hot.value.take(shingles)
         return _elements(nodes[members], own["n"], own["shingle"], np.ones(len(own), np.int64))
 
-    parcels = docs.select("text").mapInArrow(scatter, "bucket BIGINT, postings ARRAY<BIGINT>, nodes ARRAY<BIGINT>")
-    return parcels.groupBy("bucket").applyInArrow(fuse, "node BIGINT, frequency BIGINT, element BIGINT, weight BIGINT")
+    parcels = docs.select("text").mapInArrow(
+        scatter, "bucket BIGINT, postings ARRAY<BIGINT>, nodes ARRAY<BIGINT>"
+    )
+    return parcels.groupBy("bucket").applyInArrow(
+        fuse, "node BIGINT, frequency BIGINT, element BIGINT, weight BIGINT"
+    )
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, ShingleSets]]:
@@ -142,7 +146,9 @@ def _parcels(bucket: np.ndarray, shingles: np.ndarray, rows: np.ndarray, nodes:
     first_sets = np.searchsorted(by_set, by_bucket)
     numbers = owners(by_set) - np.repeat(first_sets[:-1], np.diff(by_bucket))
     postings = shingles[order].view(np.int64) << _SET_BITS | numbers
-    columns = [bucket[by_bucket[:-1]], lists(by_bucket, postings), lists(first_sets, nodes[rows[order[by_set[:-1]]]])]
+    columns = [
+        bucket[by_bucket[:-1]], lists(by_bucket, postings), lists(first_sets, nodes[rows[order[by_set[:-1]]]])
+    ]
     return pa.record_batch(columns, names=["bucket", "postings", "nodes"])
 
 

@@ -44,7 +44,7 @@ class SuffixArray:
         return self._all_levels().groupBy("position").agg(ranks).orderBy("ranks", "position").drop("ranks")
 
     def earlier_matches(self) -> DataFrame:
-        """For each ``position``, the ``length`` and first ``source`` of its longest prefix that starts earlier too.
+        """For each ``position``, the ``length`` and first ``source`` of its longest earlier match.
 
         That is the deepest LCP interval around the suffix in which it isn't the earliest. The levels
         give the depth to within a factor of two, and each lower level then settles one more bit of it.

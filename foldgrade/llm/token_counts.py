@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.llm.arrays import offsets_of, text_bytes
-from foldgrade.llm.frames import per_worker, text_function
+from foldgrade.llm.frames import text_function
 from foldgrade.llm.piece_model import NO_MERGE, PieceModel
+from foldgrade.session import per_worker
 
 CHUNK_BYTES = 128
 
@@ -68,7 +69,9 @@ class PieceAutomaton:
             for piece in pieces
             for first, last, *ranks in histories[piece]
         ]
-        self.piece, self.first, self.last, self.rank, self.since, self.until = np.array(stages, np.int32).T.copy()
+        self.piece, self.first, self.last, self.rank, self.since, self.until = np.array(
+            stages, np.int32
+        ).T.copy()
         partners = defaultdict(list)
         for left, right in model.merges():
             if left in number and right in number:

@@ -74,7 +74,9 @@ class TokenEncoder:
         return [
             array(kind, encoding.ids).tobytes()
             for start in range(0, len(texts), 500)
-            for encoding in self._tokenizer.encode_batch_fast(texts[start : start + 500], add_special_tokens=False)
+            for encoding in self._tokenizer.encode_batch_fast(
+                texts[start : start + 500], add_special_tokens=False
+            )
         ]
 
     def _new_tokenizer(self) -> Tokenizer:

@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 
 from foldgrade.llm import perfect_hash
 from foldgrade.llm.arrays import bounded_slices, lists, offsets_of, run_offsets
-from foldgrade.llm.frames import per_worker, text_slices
+from foldgrade.llm.frames import text_slices
 from foldgrade.llm.token_encoder import TokenEncoder
+from foldgrade.session import per_worker
 from foldgrade.sources import storage
 from foldgrade.sources.files import Folder
 
@@ -74,7 +75,9 @@ class TokenStore:
         if storage.exists(spark, location):
             raise FileExistsError(location)
         uri, id_bytes = storage.uri(spark, location), encoder.id_bytes
-        _write_shards(docs, Folder(uri), encoder, shard_bytes // id_bytes).write.parquet(f"{location}/catalog")
+        _write_shards(
+            docs, Folder(uri), encoder, shard_bytes // id_bytes
+        ).write.parquet(f"{location}/catalog")
         catalog = spark.read.parquet(f"{location}/catalog")
         sizes = catalog.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
         starts = sizes.selectExpr("shard", "sum(size) OVER (ORDER BY shard) - size AS shard_start")
@@ -83,9 +86,13 @@ class TokenStore:
         store = cls(uri, id_bytes, catalog.count() // keys_per_part + 1)
         keyed = store._hashed(catalog).select("part", "key", *SLOT.names).groupBy("part")
         every_part = spark.range(store.parts).toDF("part").groupBy("part")
-        written = every_part.cogroup(keyed).applyInArrow(lambda part, keys: store._write_part(part, keys), "part BIGINT")
+        written = every_part.cogroup(keyed).applyInArrow(
+            lambda part, keys: store._write_part(part, keys), "part BIGINT"
+        )
         written.write.format("noop").mode("append").save()
-        storage.create_text(spark, f"{location}/store.json", json.dumps({"id_bytes": id_bytes, "parts": store.parts}))
+        storage.create_text(
+            spark, f"{location}/store.json", json.dumps({"id_bytes": id_bytes, "parts": store.parts})
+        )
         return store
 
     @classmethod
@@ -120,7 +127,9 @@ class TokenStore:
         ``start`` counts the ids of all earlier documents. Without a column ``copy``, copy 0 is meant.
         Only keys and locations are shuffled; each task reads its documents in the order of the files.
         """
-        wanted = keys.select("doc_id", "copy" if "copy" in keys.columns else F.lit(0).cast("long").alias("copy"))
+        wanted = keys.select(
+            "doc_id", "copy" if "copy" in keys.columns else F.lit(0).cast("long").alias("copy")
+        )
         known = wanted.schema.toNullable().toDDL()
         tasks = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         by_part = self._hashed(wanted).repartitionByRange("part", "key").sortWithinPartitions("part")
@@ -137,7 +146,9 @@ class TokenStore:
     def _hashed(self, rows: DataFrame) -> DataFrame:
         name = F.concat_ws(":", "copy", "doc_id")
         part = F.shiftrightunsigned(F.xxhash64(name), 1) % self.parts
-        return rows.withColumns({"part": part, "key": F.xxhash64(name), "fingerprint": F.xxhash64(F.concat(F.lit("#"), name))})
+        return rows.withColumns(
+            {"part": part, "key": F.xxhash64(name), "fingerprint": F.xxhash64(F.concat(F.lit("#"), name))}
+        )
 
     def _write_part(self, part: pa.Table, rows: pa.Table) -> pa.Table:
         keys = rows["key"].to_numpy().view(np.uint64)
@@ -159,7 +170,11 @@ class TokenStore:
                 pilots = np.frombuffer(content, "<i4", perfect_hash.bucket_count(n_keys), _HEADER_BYTES)
                 places = perfect_hash.slots(keys, pilots[perfect_hash.buckets(keys, n_keys)], n_keys)
                 found = np.frombuffer(content, SLOT, n_keys, _slots_start(n_keys))[places]
-                columns = {"doc_id": rows["doc_id"], "copy": rows["copy"], **{name: found[name] for name in _LOCATION}}
+                columns = {
+                    "doc_id": rows["doc_id"],
+                    "copy": rows["copy"],
+                    **{name: found[name] for name in _LOCATION},
+                }
                 yield pa.record_batch(columns).filter(found["fingerprint"] == rows["fingerprint"].to_numpy())
 
     def _fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,13 +184,17 @@ class TokenStore:
             with folder.open(_shard_path(shard)) as file:
                 for some in bounded_slices(offsets_of(lengths), _IDS_PER_READ):
                     ids = self._read_ids(file, offsets[some], lengths[some]).astype(np.int32)
-                    yield rows[some].drop_columns(_LOCATION).append_column("ids", lists(offsets_of(lengths[some]), ids))
+                    yield rows[some].drop_columns(_LOCATION).append_column(
+                        "ids", lists(offsets_of(lengths[some]), ids)
+                    )
 
     def _read_ids(self, file: pa.NativeFile, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """The ids of several documents; those that follow each other in the file take one read."""
         before = offsets_of(lengths)
         runs = run_offsets(offsets - before[:-1])
-        reads = zip((np.diff(before[runs]) * self.id_bytes).tolist(), (offsets[runs[:-1]] * self.id_bytes).tolist())
+        reads = zip(
+            (np.diff(before[runs]) * self.id_bytes).tolist(), (offsets[runs[:-1]] * self.id_bytes).tolist()
+        )
         return np.frombuffer(b"".join(file.read_at(*read) for read in reads), f"<u{self.id_bytes}")
 
 
@@ -196,19 +215,29 @@ def _write_shards(docs: DataFrame, folder: Folder, encoder: TokenEncoder, ids_pe
                 written = 0
                 for doc_ids, copies, ids, offsets in chain([first], blocks):
                     file.write(ids.tobytes())
-                    columns = [doc_ids, copies, np.full(len(copies), shard), written + offsets[:-1], np.diff(offsets)]
+                    columns = [
+                        doc_ids, copies, np.full(len(copies), shard), written + offsets[:-1], np.diff(offsets)
+                    ]
                     yield pa.record_batch(columns, names=["doc_id", "copy", *_LOCATION])
                     written += len(ids)
                     if written >= ids_per_shard:
                         break
 
-    ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    ordered = (
+        docs.select("doc_id", "text")
+        .repartitionByRange("doc_id")
+        .sortWithinPartitions("doc_id", F.xxhash64("text"))
+    )
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return ordered.mapInArrow(write, f"doc_id {id_type}, copy BIGINT, shard BIGINT, offset BIGINT, n_tokens BIGINT")
+    return ordered.mapInArrow(
+        write, f"doc_id {id_type}, copy BIGINT, shard BIGINT, offset BIGINT, n_tokens BIGINT"
+    )
 
 
-def _encoded_blocks(batches: Iterator[pa.RecordBatch], encoder: Callable[[], TokenEncoder]) -> Iterator[tuple]:
-    """For each block of sorted rows: the ids of the documents, their copy numbers, the tokens and their bounds."""
+def _encoded_blocks(
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], TokenEncoder]
+) -> Iterator[tuple]:
+    """For each block of sorted rows: document ids, copy numbers, tokens, and the tokens' bounds."""
     previous, copy = object(), 0
     for batch in batches:
         start = 0
