@@ -25,8 +25,13 @@ MIN_SCORE = 0.3
 
 _LEVEL = 3
 
-# Every fourth example of each label is kept out of the dictionaries, to calibrate on.
-_CALIBRATION_STEP = 4
+# The scores are calibrated on examples that were kept out of the dictionaries: one fold after the
+# other, until there are enough of each label.
+_FOLDS = 4
+_ENOUGH_TO_CALIBRATE = 100
+
+# Savings beyond this count logarithmically, or copies of the examples would dominate the calibration.
+_CLEAR_SAVING = 0.02
 
 
 @dataclass(frozen=True)
@@ -62,17 +67,24 @@ class CompressionClassifier:
         classes = [sample["text"].filter(known == label).to_pylist() for label in (0, 1)]
         if min(map(len, classes)) < 2:
             return cls(b"", b"")
-        bad, good = (texts[::_CALIBRATION_STEP] for texts in classes)
-        for texts in classes:
-            del texts[::_CALIBRATION_STEP]
-        model = cls(*(_dictionary(texts, dictionary_bytes) for texts in classes))
-        return replace(model, weights=_platt_scaling(model.measure(bad), model.measure(good)))
+        bad = good = np.empty((0, 3))
+        for fold in range(_FOLDS):
+            others = ([text for n, text in enumerate(texts) if n % _FOLDS != fold] for texts in classes)
+            model = cls(*(_dictionary(texts, dictionary_bytes) for texts in others))
+            bad = np.vstack([bad, model.measure(classes[0][fold::_FOLDS])])
+            good = np.vstack([good, model.measure(classes[1][fold::_FOLDS])])
+            if min(len(bad), len(good)) >= _ENOUGH_TO_CALIBRATE:
+                break
+        return replace(model, weights=_platt_scaling(bad, good))
 
     def measure(self, texts: Sequence[bytes]) -> np.ndarray:
         """Per text: 1, the bytes that the good dictionary saves per byte, and its compression ratio."""
         bad, good = (_compressed_sizes(texts, dictionary) for dictionary in (self.bad, self.good))
         raw = np.array([len(text) or 1 for text in texts])
-        return np.column_stack([np.ones(len(texts)), (bad - good) / raw, np.minimum(good / raw, 1)])
+        saving = np.arcsinh((bad - good) / raw / _CLEAR_SAVING)
+        # A text that is in one dictionary shrinks with that one only; a repetitive one shrinks with both.
+        ratio = np.minimum(np.maximum(bad, good) / raw, 1)
+        return np.column_stack([np.ones(len(texts)), saving, ratio])
 
     def score(self, text: Column | str = "text") -> Column:
         """The probability that a whole text is good: equal for equal texts, 0 for a null or empty one."""
