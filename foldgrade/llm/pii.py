@@ -41,6 +41,9 @@ ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end
 
 MAX_EXAMPLES = 2_000
 
+# How sure the field must be of a word's label. A higher value trades recall for precision.
+MIN_BELIEF = 0.5
+
 _LABEL_OF = {kind: number for number, kind in enumerate(LABELS)} | {
     "email": 2, "ip": 3, "card": 3, "phone": 3
 }
@@ -94,11 +97,13 @@ class Tagger:
         graph = tokens.graph(words)
         return cls(words, Crf.fit(graph, labels, (len(LABELS), len(graph.features) * _TEMPLATE_SIZE)))
 
-    def spans(self, texts: pa.Array) -> pa.Array:
+    def spans(self, texts: pa.Array, min_belief: float = MIN_BELIEF) -> pa.Array:
         """The pattern spans of each text, and a span for each run of other words with one label."""
         tokens = Tokens(texts)
-        labels = self.crf.infer(tokens.graph(self.words))[0].argmax(axis=0)
-        labels[tokens.matched > 0] = 0
+        beliefs, _ = self.crf.infer(tokens.graph(self.words))
+        labels = np.where(
+            (beliefs.max(axis=0) >= min_belief) & (tokens.matched == 0), beliefs.argmax(axis=0), 0
+        )
         continues = tokens.follows & (labels == np.roll(labels, 1)) & (
             np.roll(tokens.around(tokens.endings, 0), 1) == 1
         )
@@ -113,7 +118,7 @@ class Tagger:
         )
 
 
-def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
+def find_pii(docs: DataFrame, tagger: Tagger, min_belief: float = MIN_BELIEF) -> DataFrame:
     """Add ``spans``: ``kind``, ``start`` and ``end`` (code points, end exclusive) in each whole text.
 
     Spans are in order of start, then of kind as in ``KINDS``. Those of the patterns are always there,
@@ -121,7 +126,9 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     length, and nothing is shuffled.
     """
     shared = per_worker(docs.sparkSession, lambda: tagger)
-    return docs.withColumn("spans", text_function(lambda texts: shared().spans(texts), SPANS)("text"))
+    return docs.withColumn(
+        "spans", text_function(lambda texts: shared().spans(texts, min_belief), SPANS)("text")
+    )
 
 
 class Tokens:
@@ -185,18 +192,21 @@ class Tokens:
             *(self.around(known, offset) for offset in _CONTEXT),
             *(self.around(self.shapes, offset) for offset in (-1, 0, 1)),
             *(self.around(self.endings, offset) for offset in (-1, 0)),
-            self._is_also_plain(lowered),
+            *self._repetition(lowered),
             self.matched,
         ]
         later = np.flatnonzero(self.follows)
         features = np.array(templates) + _TEMPLATE_SIZE * np.arange(len(templates))[:, None]
         return Graph(features, [np.array([later - 1, later]), self._skip_edges(lowered)])
 
-    def _is_also_plain(self, lowered: np.ndarray) -> np.ndarray:
-        """Whether a node's text also has it as a plain lower-case word."""
+    def _repetition(self, lowered: np.ndarray) -> list[np.ndarray]:
+        """Whether a node's word is plain elsewhere in its text or next to itself, and log2 of its count."""
         pairs = self.split.rows << 32 | lowered[self.split.ids]
-        plain = np.append(np.sort(np.delete(pairs, self.nodes)), 1 << 62)
-        return plain[np.searchsorted(plain, pairs[self.nodes])] == pairs[self.nodes]
+        own, plain = pairs[self.nodes], np.append(np.sort(np.delete(pairs, self.nodes)), 1 << 62)
+        before, word, after = (self.around(lowered, offset) for offset in (-1, 0, 1))
+        _, number, counts = np.unique(own, return_inverse=True, return_counts=True)
+        stutters = (word == before) | (word == after)
+        return [plain[np.searchsorted(plain, own)] == own, stutters, np.frexp(counts[number])[1].clip(max=4)]
 
     def _skip_edges(self, lowered: np.ndarray) -> np.ndarray:
         """Join the mentions of each key in a text as a binary tree: few edges, and short paths."""

@@ -25,7 +25,7 @@ CUES = {
     "number": (
         "SSN", "SSN:", "passport", "account number", "phone", "phone:", "Tel.", "mobile", "call me on"
     ),
-    "other": ("in", "at", "the", "from", "version", "order", "page", "chapter", "file", "about"),
+    "other": ("in", "at", "the", "from", "by", "is", "on", "version", "order number", "page", "file"),
 }
 
 _LINE_CHARS = (20, 600)
@@ -59,7 +59,9 @@ def _plant(seeded_line: str) -> tuple[str, list[tuple[str, int, int]]]:
     seed, *words = seeded_line.split()
     random = Random(int(seed))
     parts: list[Mention] = [[(word, None)] for word in words]
-    for story in (random.choice([_person, _person, _account, _number]), _decoy, _decoy):
+    for story in (
+        random.choice([_person, _person, _account, _number]), _decoy, random.choice([_decoy, _refrain])
+    ):
         for mention in story(random):
             parts.insert(random.randint(0, len(parts)), mention)
     text, spans = "", []
@@ -109,6 +111,12 @@ def _decoy(random: Random) -> list[Mention]:
     )[random.randrange(2) :]
 
 
+def _refrain(random: Random) -> list[Mention]:
+    """A word that is only repeated, which makes it no more likely to be a name."""
+    word = random.choice([str.title, str.upper])(_word(random)) + random.choice(["", "", ",", ".", "!"])
+    return [[(word, None)] * random.choice([1, 1, 4]) for _ in range(random.randint(2, 6))]
+
+
 def _mentions(random: Random, kind: str, first: str, later: list[str]) -> list[Mention]:
     label = None if kind == "other" else kind
     forms = [first, *random.choices(later, k=random.randrange(5))]
