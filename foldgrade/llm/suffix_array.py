@@ -41,10 +41,12 @@ class SuffixArray:
     def positions(self) -> DataFrame:
         """The suffix array proper: every ``position``, sorted by its suffix and then by itself."""
         ranks = F.sort_array(F.collect_list(F.struct("level", "rank"))).alias("ranks")
-        return self._all_levels().groupBy("position").agg(ranks).orderBy("ranks", "position").drop("ranks")
+        # Later levels add nothing to a suffix that an earlier one covers.
+        needed = self._all_levels().where("end - position > shiftleft(1L, level) DIV 2")
+        return needed.groupBy("position").agg(ranks).orderBy("ranks", "position").drop("ranks")
 
     def earlier_matches(self) -> DataFrame:
-        """For each ``position``, the ``length`` and first ``source`` of its longest earlier match.
+        """For each ``position``, the ``length`` of its longest earlier match, and a ``source`` of it.
 
         That is the deepest LCP interval around the suffix in which it isn't the earliest. The levels
         give the depth to within a factor of two, and each lower level then settles one more bit of it.
