@@ -67,10 +67,12 @@ class CompressionClassifier:
         classes = [sample["text"].filter(known == label).to_pylist() for label in (0, 1)]
         if min(map(len, classes)) < 2:
             return cls(b"", b"")
+        # The rarer label sets the size of both dictionaries: a larger one would win on any text.
+        size = min(dictionary_bytes, *(sum(map(len, texts)) * 2 // 5 for texts in classes))
         bad = good = np.empty((0, 3))
         for fold in range(_FOLDS):
             others = ([text for n, text in enumerate(texts) if n % _FOLDS != fold] for texts in classes)
-            model = cls(*(_dictionary(texts, dictionary_bytes) for texts in others))
+            model = cls(*(_dictionary(texts, size) for texts in others))
             bad = np.vstack([bad, model.measure(classes[0][fold::_FOLDS])])
             good = np.vstack([good, model.measure(classes[1][fold::_FOLDS])])
             if min(len(bad), len(good)) >= _ENOUGH_TO_CALIBRATE:
