@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import re
 from collections.abc import Callable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -98,6 +99,17 @@ def plans_run(spark: SparkSession, job: Callable[[], object]) -> list[str]:
     return [execution.get().physicalPlanDescription() for execution in found if execution.isDefined()]
 
 
+def shuffled(plans: list[str]) -> list[str]:
+    """The columns that :func:`plans_run` shuffle, once per shuffle."""
+    first_plans = [text.split("== Initial Plan ==")[-1] for text in plans]
+    return [
+        name
+        for text in first_plans
+        for node in re.findall(r"- Exchange \((\d+)\)", text)
+        for name in re.findall(r"(\w+)#", re.search(rf"\({node}\) Exchange\nInput (.*)", text)[1])
+    ]
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if isinstance(value, str | bytes | datetime)]
     return exact, [_rough(value) for value in row]

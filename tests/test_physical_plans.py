@@ -9,7 +9,7 @@ from foldgrade.jobs import export, extract, load
 from foldgrade.operators import keys
 from foldgrade.sources import inputs
 from foldgrade.sources.files import update_index
-from tests.support import add_rows, assert_rows, packed, plans_run
+from tests.support import add_rows, assert_rows, packed, plans_run, shuffled
 
 
 @pytest.fixture
@@ -98,17 +98,6 @@ def test_the_first_rows_per_key_are_picked_before_the_shuffle(plan, name):
     assert count("WindowGroupLimit", plan(name)) == 2
 
 
-def shuffled(plans: list[str]) -> list[str]:
-    """The columns of every shuffle, once per shuffle."""
-    first_plans = [text.split("== Initial Plan ==")[-1] for text in plans]
-    return [
-        name
-        for text in first_plans
-        for node in re.findall(r"- Exchange \((\d+)\)", text)
-        for name in re.findall(r"(\w+)#", re.search(rf"\({node}\) Exchange\nInput (.*)", text)[1])
-    ]
-
-
 @pytest.mark.parametrize("job", [load.load_from_extractor, load.load_from_structures])
 def test_a_load_writes_each_map_once_and_shuffles_none(spark, odd_data, tmp_path, settings, job):
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
