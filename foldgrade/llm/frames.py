@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +12,7 @@ from foldgrade.llm.arrays import bounded_slices, text_bytes
 
 # A kernel's working memory is some tens of times the text it is given at once.
 KERNEL_BYTES = 2 << 20
+BLOCK_ROWS = 1 << 16
 
 
 def text_slices(texts: pa.Array, size: int = KERNEL_BYTES) -> list[pa.Array]:
@@ -20,6 +21,18 @@ def text_slices(texts: pa.Array, size: int = KERNEL_BYTES) -> list[pa.Array]:
     return [texts[part] for part in bounded_slices(text_bytes(texts)[1], size)]
 
 
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], size: int = KERNEL_BYTES
+) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
+    """Runs of at most :data:`BLOCK_ROWS` rows, each with one of the :func:`text_slices` of ``text``."""
+    for batch in batches:
+        start = 0
+        while start < len(batch):
+            for texts in text_slices(batch["text"].slice(start, BLOCK_ROWS), size):
+                yield batch.slice(start, len(texts)), texts
+                start += len(texts)
+
+
 def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Callable[[Column | str], Column]:
     """Make a column function of a kernel that maps :func:`text_slices` to one value per text."""
 

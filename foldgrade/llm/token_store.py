@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import json
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, count
 from urllib.parse import unquote
@@ -28,9 +28,10 @@ from pyspark.sql import functions as F
 
 from foldgrade.llm import perfect_hash
 from foldgrade.llm.arrays import bounded_slices, lists, offsets_of, run_offsets
-from foldgrade.llm.frames import text_slices
+from foldgrade.llm.frames import text_blocks
 from foldgrade.llm.token_encoder import TokenEncoder
-from foldgrade.session import per_worker
+from foldgrade.operators.skew import with_running_total
+from foldgrade.session import materialize_table, per_worker
 from foldgrade.sources import storage
 from foldgrade.sources.files import Folder
 
@@ -42,6 +43,7 @@ SLOT = np.dtype([("fingerprint", "<i8"), ("shard", "<i8"), ("offset", "<i8"), ("
 
 _LOCATION = list(SLOT.names[1:])
 _HEADER_BYTES = 8
+_BLOCK_BYTES = 8 << 20
 _IDS_PER_READ = 1 << 20
 
 # The seed of Spark's xxhash64, so that keys hash alike with and without Spark.
@@ -75,9 +77,11 @@ class TokenStore:
         if storage.exists(spark, location):
             raise FileExistsError(location)
         uri, id_bytes = storage.uri(spark, location), encoder.id_bytes
-        _write_shards(
-            docs, Folder(uri), encoder, shard_bytes // id_bytes
-        ).write.parquet(f"{location}/catalog")
+        stored = materialize_table(_write_shards(docs, Folder(uri), encoder, shard_bytes // id_bytes))
+        numbered = with_running_total(
+            stored.withColumn("id", F.struct("doc_id")), ["id"], ["shard", "offset"]
+        )
+        numbered.selectExpr("doc_id", "below AS copy", *_LOCATION).write.parquet(f"{location}/catalog")
         catalog = spark.read.parquet(f"{location}/catalog")
         sizes = catalog.groupBy("shard").agg(F.sum("n_tokens").alias("size"))
         starts = sizes.selectExpr("shard", "sum(size) OVER (ORDER BY shard) - size AS shard_start")
@@ -90,9 +94,8 @@ class TokenStore:
             lambda part, keys: store._write_part(part, keys), "part BIGINT"
         )
         written.write.format("noop").mode("append").save()
-        storage.create_text(
-            spark, f"{location}/store.json", json.dumps({"id_bytes": id_bytes, "parts": store.parts})
-        )
+        layout = json.dumps({"id_bytes": id_bytes, "parts": store.parts})
+        storage.create_text(spark, f"{location}/store.json", layout)
         return store
 
     @classmethod
@@ -199,7 +202,7 @@ class TokenStore:
 
 
 def _write_shards(docs: DataFrame, folder: Folder, encoder: TokenEncoder, ids_per_shard: int) -> DataFrame:
-    """The catalog, whose computation writes the shards. Each range of ids has its own run of shards."""
+    """Each document's location, whose computation writes the shards: a run of them per range of ids."""
 
     def single_threaded() -> TokenEncoder:
         # Spark already runs a worker on every core.
@@ -209,45 +212,22 @@ def _write_shards(docs: DataFrame, folder: Folder, encoder: TokenEncoder, ids_pe
     shared = per_worker(docs.sparkSession, single_threaded)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        blocks = _encoded_blocks(batches, shared)
+        blocks = text_blocks(batches, _BLOCK_BYTES)
         for shard, first in zip(count(TaskContext.get().partitionId() << 24), blocks):
             with folder.create(_shard_path(shard)) as file:
                 written = 0
-                for doc_ids, copies, ids, offsets in chain([first], blocks):
+                for rows, texts in chain([first], blocks):
+                    ids, offsets = shared().encode(texts)
                     file.write(ids.tobytes())
-                    columns = [
-                        doc_ids, copies, np.full(len(copies), shard), written + offsets[:-1], np.diff(offsets)
-                    ]
-                    yield pa.record_batch(columns, names=["doc_id", "copy", *_LOCATION])
+                    locations = np.full(len(rows), shard), written + offsets[:-1], np.diff(offsets)
+                    yield pa.record_batch([rows["doc_id"], *locations], names=["doc_id", *_LOCATION])
                     written += len(ids)
                     if written >= ids_per_shard:
                         break
 
-    ordered = (
-        docs.select("doc_id", "text")
-        .repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", F.xxhash64("text"))
-    )
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    return ordered.mapInArrow(
-        write, f"doc_id {id_type}, copy BIGINT, shard BIGINT, offset BIGINT, n_tokens BIGINT"
-    )
-
-
-def _encoded_blocks(
-    batches: Iterator[pa.RecordBatch], encoder: Callable[[], TokenEncoder]
-) -> Iterator[tuple]:
-    """For each block of sorted rows: document ids, copy numbers, tokens, and the tokens' bounds."""
-    previous, copy = object(), 0
-    for batch in batches:
-        start = 0
-        for texts in text_slices(batch["text"], 8 << 20):
-            doc_ids, copies = batch["doc_id"].slice(start, len(texts)), []
-            for doc_id in doc_ids.to_pylist():
-                previous, copy = doc_id, copy + 1 if doc_id == previous else 0
-                copies.append(copy)
-            yield doc_ids, np.array(copies), *encoder().encode(texts)
-            start += len(texts)
+    order, id_type = ["doc_id", F.xxhash64("text")], docs.schema["doc_id"].dataType.simpleString()
+    ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
+    return ordered.mapInArrow(write, f"doc_id {id_type}, shard BIGINT, offset BIGINT, n_tokens BIGINT")
 
 
 def _runs(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
