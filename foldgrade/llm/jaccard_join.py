@@ -61,9 +61,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: Fracti
 
     A null id comes last, and a hash of the text decides between equal ids. Rows without words all stay.
     """
-    grouped = (
-        _grouped(docs, width, similarity, SETS_PER_SLICE, shingles.POSTINGS_PER_BUCKET).where("size > 0")
-    )
+    grouped = _grouped(docs, width, similarity).where("size > 0")
     is_head = F.expr("head.doc_id <=> doc_id AND head.version = version").alias("is_head")
     notable = grouped.groupBy("doc_id", "version", is_head).count().where("NOT is_head OR count > 1")
     flag = "_" * max(map(len, docs.columns)) + "is_head"
@@ -73,7 +71,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: Fracti
 
 
 def _grouped(
-    docs: DataFrame, width: int, similarity: Fraction, sets_per_slice: int, postings_per_bucket: int
+    docs: DataFrame,
+    width: int,
+    similarity: Fraction,
+    sets_per_slice: int = SETS_PER_SLICE,
+    postings_per_bucket: int = shingles.POSTINGS_PER_BUCKET,
 ) -> DataFrame:
     """Each row's key and ``size``, and the key of its group's ``head``; null for an empty set."""
     if not 0 < similarity <= 1:
@@ -83,15 +85,13 @@ def _grouped(
     key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "version")
     nodes = materialize_table(summary.where("size > 0").groupBy("node", "size").agg(F.min(key).alias("key")))
     elements = shingles.shared_elements(docs, summary, width, postings_per_bucket)
-    components = _components(
-        materialize_table(_ordered_sets(elements, nodes, similarity)), similarity, sets_per_slice
-    )
+    sets = materialize_table(_ordered_sets(elements, nodes, similarity))
+    components = _components(sets, similarity, sets_per_slice)
 
     placed = materialize_table(relabel(nodes.withColumn("group", F.col("node")), "group", components))
     heads = materialize_table(placed.groupBy("group").agg(F.min("key").alias("head")))
-    return summary.join(placed.join(heads, "group"), ["node", "size"], "left").select(
-        "doc_id", "version", "size", "head"
-    )
+    rows = summary.join(placed.join(heads, "group"), ["node", "size"], "left")
+    return rows.select("doc_id", "version", "size", "head")
 
 
 def _ordered_sets(elements: DataFrame, nodes: DataFrame, similarity: Fraction) -> DataFrame:
@@ -142,16 +142,13 @@ def _components(sets: DataFrame, similarity: Fraction, sets_per_slice: int) -> D
 def _members(sets: DataFrame, sets_per_slice: int) -> DataFrame:
     """Each ``node`` under each of its leaders, with its ``room`` and its ``slice`` of their ``slices``."""
     room = f"greatest(size(elements) / {_ELEMENTS_PER_SET}, 1) AS room"
-    prefixes = sets.selectExpr("node", room, "prefix").selectExpr(
-        "node", "room", "explode(prefix) AS element"
-    )
+    prefixes = sets.selectExpr("node", room, "prefix").withColumn("element", F.explode("prefix"))
     leaders = prefixes.groupBy("element").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     leaders = materialize_table(leaders.where("n > 1"))
     members = materialize_table(prefixes.join(leaders, "element").select("leader", "node", "room").distinct())
     slices = members.groupBy("leader").agg(F.expr(f"int(ceil(sum(room) / {sets_per_slice:d})) AS slices"))
-    return members.join(materialize_table(slices), "leader").selectExpr(
-        "*", "int(pmod(xxhash64(node), slices)) AS slice"
-    )
+    counted = members.join(materialize_table(slices), "leader")
+    return counted.selectExpr("*", "int(pmod(xxhash64(node), slices)) AS slice")
 
 
 def _across_slices(placed: DataFrame, sets_per_slice: int) -> DataFrame:

@@ -109,9 +109,8 @@ class Tagger:
         )
         found = [list(spans) for spans in tokens.patterns]
         for node in np.flatnonzero(labels):
-            own, (start, end) = found[
-                tokens.rows[node]
-            ], tokens.places[:, node] - tokens.text_starts[tokens.rows[node]]
+            own = found[tokens.rows[node]]
+            start, end = tokens.places[:, node] - tokens.text_starts[tokens.rows[node]]
             own.append((LABELS[labels[node]], own.pop()[1] if continues[node] else start, end))
         return pa.array(
             [sorted(own, key=lambda span: (span[1], _ORDER[span[0]])) for own in found], ARROW_SPANS
@@ -165,9 +164,8 @@ class Tokens:
         labels = np.zeros(len(self.nodes), np.int64)
         for shift, own in zip(self.text_starts.tolist(), spans):
             for kind, start, end in own:
-                first, last = self.places[1].searchsorted(
-                    shift + start, "right"
-                ), self.places[0].searchsorted(shift + end)
+                first = self.places[1].searchsorted(shift + start, "right")
+                last = self.places[0].searchsorted(shift + end)
                 labels[first:last] = _LABEL_OF[kind]
         return labels
 

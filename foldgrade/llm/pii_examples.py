@@ -106,9 +106,8 @@ def _decoy(random: Random) -> list[Mention]:
     thing = random.choice(
         [word, word, f"{word} {_word(random).title()}", _handle(random), _figures(random, form)]
     )
-    return _mentions(
-        random, "other", thing, [thing, thing, thing.split()[-1], thing.upper()]
-    )[random.randrange(2) :]
+    mentions = _mentions(random, "other", thing, [thing, thing, thing.split()[-1], thing.upper()])
+    return mentions[random.randrange(2) :]
 
 
 def _refrain(random: Random) -> list[Mention]:

@@ -47,9 +47,7 @@ def p_values(token: Column, encoding_name: Column) -> Column:
             F.transform(F.split(token, ""), lambda letter: F.instr(letters, letter) - 1),
             lambda values: F.struct(
                 _uniformity(values, size).alias("uniformity"),
-                _uniformity(
-                    F.transform(values, lambda value: F.floor(4 * value / size)), F.lit(4)
-                ).alias("quarters"),
+                _uniformity_of_quarters(values, size).alias("quarters"),
                 _runs(values, size).alias("runs"),
                 _serial_correlation(values, size).alias("serial"),
             ),
@@ -93,6 +91,10 @@ def _uniformity(values: Column, size: Column) -> Column:
     return _normal_tail((F.cbrt(statistic / degrees) - 1 + variance) / F.sqrt(variance))
 
 
+def _uniformity_of_quarters(values: Column, size: Column) -> Column:
+    return _uniformity(F.transform(values, lambda value: F.floor(4 * value / size)), F.lit(4))
+
+
 def _runs(values: Column, size: Column) -> Column:
     """Runs of digits in the lower or the upper half of the alphabet: each step ends one with chance 1/2."""
     steps = F.size(values) - 1

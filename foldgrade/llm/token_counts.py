@@ -69,9 +69,8 @@ class PieceAutomaton:
             for piece in pieces
             for first, last, *ranks in histories[piece]
         ]
-        self.piece, self.first, self.last, self.rank, self.since, self.until = np.array(
-            stages, np.int32
-        ).T.copy()
+        columns = np.array(stages, np.int32).T.copy()
+        self.piece, self.first, self.last, self.rank, self.since, self.until = columns
         partners = defaultdict(list)
         for left, right in model.merges():
             if left in number and right in number:

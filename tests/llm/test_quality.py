@@ -71,9 +71,8 @@ def test_base_rules_at_their_limits_and_across_texts(spark):
 
 def test_trees_are_right_on_held_out_labels(spark):
     folder = data_dir("sf0.01")
-    labels, rows = held_out_labels(folder), queries.quality_rules(spark, folder).where(
-        "NOT base_failed"
-    ).collect()
+    labels = held_out_labels(folder)
+    rows = queries.quality_rules(spark, folder).where("NOT base_failed").collect()
     assert np.mean([row.kept == labels[row.doc_id] for row in rows if row.doc_id in labels]) >= 0.97
 
 

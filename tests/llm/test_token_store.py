@@ -62,9 +62,8 @@ def test_files_and_keyed_access(spark, settings, tmp_path):
 
     shards = sorted((folder / "shards").iterdir())
     assert len(shards) > 3
-    assert np.concatenate(
-        [np.fromfile(shard, "<u4") for shard in shards]
-    ).tolist() == sum(expected.values(), [])
+    payload = np.concatenate([np.fromfile(shard, "<u4") for shard in shards])
+    assert payload.tolist() == sum(expected.values(), [])
     store = TokenStore.open(str(folder))
     found = {doc_id: store.get(doc_id) for doc_id in [None, *range(200)]}
     assert {doc_id: ids.tolist() for doc_id, ids in found.items() if ids is not None} == expected
@@ -81,9 +80,8 @@ def test_files_and_keyed_access(spark, settings, tmp_path):
 def test_keys_fill_exactly_as_many_slots(n_keys):
     keys = np.arange(n_keys, dtype=np.uint64) * 1_000
     pilots = perfect_hash.find_pilots(keys)
-    assert sorted(
-        perfect_hash.slots(keys, pilots[perfect_hash.buckets(keys, n_keys)], n_keys)
-    ) == list(range(n_keys))
+    slots = perfect_hash.slots(keys, pilots[perfect_hash.buckets(keys, n_keys)], n_keys)
+    assert sorted(slots) == list(range(n_keys))
 
 
 def test_equal_keys_are_refused():
