@@ -23,6 +23,9 @@ GROUP = ["protein_id", "side"]
 # The most maps whose contacts are reweighted within one task.
 MAPS_PER_TASK = 20_000
 
+# Where a task holds whole groups, a map with very many contacts counts as several.
+ROOM = "greatest(size(contacts) / 500, 1)"
+
 # Position 0 is on the diagonal and so is never a contact. Every map votes for it as well,
 # which counts the maps in the same pass as their contacts.
 _WITH_OWN_VOTE = "array_prepend(contacts, 0)"
@@ -96,7 +99,7 @@ def reweighted_agreement(
             agreement = 2 * np.bincount(owner, support[contact]) / (sizes + support.sum())
         return group.select(columns).append_column("agreement", pa.array(agreement))
 
-    large = Slicing.measure(rows, GROUP, maps_per_task)
+    large = Slicing.measure(rows, GROUP, maps_per_task, weight=ROOM)
     schema = "candidate_id STRING, protein_id STRING, side INT, agreement DOUBLE"
     result = large.cold_rows(rows).groupBy(*GROUP).applyInArrow(iterate, schema)
     if large:

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from foldgrade.functions.arrow import ragged
 from foldgrade.functions.graphs import component_roots, similar_sets
 from foldgrade.operators.components import connected_components, relabel
-from foldgrade.operators.consensus import GROUP, candidate_contacts
+from foldgrade.operators.consensus import GROUP, ROOM, candidate_contacts
 from foldgrade.operators.skew import Slicing, balanced_join, tiles
 from foldgrade.session import materialize
 
@@ -75,7 +75,7 @@ def fold_families(
         )
 
     rows = candidate_contacts(candidates)
-    large = Slicing.measure(rows, GROUP, block)
+    large = Slicing.measure(rows, GROUP, block, weight=ROOM)
     schema = "protein_id STRING, side INT, candidate_id STRING, cluster_id STRING, cluster_size BIGINT"
     families = large.cold_rows(rows).groupBy(*GROUP).applyInArrow(cluster, schema)
     if large:
@@ -113,7 +113,7 @@ def _families_of_shapes(shapes: DataFrame, similarity: Fraction, block: int) ->
 
     shapes = materialize(shapes.selectExpr("*", "monotonically_increasing_id() AS family"))
     entries = _bucket_entries(shapes.drop("digest"), similarity)
-    crowded = Slicing.measure(entries, _BUCKET, min(block, _FIRST_PASS_BLOCK))
+    crowded = Slicing.measure(entries, _BUCKET, min(block, _FIRST_PASS_BLOCK), weight=ROOM)
     blocks = crowded.deal(entries).groupBy(*_BUCKET, "slice")
     rough = connected_components(blocks.applyInArrow(link_within, _EDGES))
     families = relabel(shapes.select("digest", "family"), "family", rough)
@@ -130,7 +130,7 @@ def _families_of_shapes(shapes: DataFrame, similarity: Fraction, block: int) ->
     )
     members = balanced_join(members, materialize(mixed), _BUCKET)
     outsiders = members.where("family != largest")
-    missed = tiles(outsiders, members, _BUCKET, block).applyInArrow(link_between, _EDGES)
+    missed = tiles(outsiders, members, _BUCKET, block, ROOM).applyInArrow(link_between, _EDGES)
     return relabel(families, "family", connected_components(missed))
 
 

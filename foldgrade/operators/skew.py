@@ -32,14 +32,20 @@ class Slicing:
 
     @classmethod
     def measure(
-        cls, rows: DataFrame, keys: Sequence[str], rows_per_slice: int, enough_slices: float = math.inf
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        rows_per_slice: int,
+        enough_slices: float = math.inf,
+        weight: str = "1",
     ) -> Slicing:
         """Count the rows of each key, and cut the keys that have over ``rows_per_slice``.
 
         Slices are made larger if there would otherwise be more than ``enough_slices`` in all.
+        ``weight`` is a SQL expression by which a large row counts as several.
         """
-        over = rows.groupBy(*keys).count().where(f"count > {rows_per_slice}").dropna()
-        counts, size = measured(over)
+        totals = rows.groupBy(*keys).agg(F.expr(f"sum({weight}) AS count"))
+        counts, size = measured(totals.where(f"count > {rows_per_slice}").dropna())
         if not size:
             return cls(list(keys), None)
         per_slice = max(rows_per_slice, counts.agg(F.sum("count")).first()[0] / enough_slices)
@@ -107,13 +113,13 @@ def balanced_join(
 
 
 def tiles(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_slice: int, weight: str = "1"
 ) -> PandasCogroupedOps:
     """Cogroup on ``keys`` in tiles of bounded size; rows with equal keys meet in exactly one."""
     by_left, by_right = run_together(
         left.sparkSession,
-        lambda: Slicing.measure(left, keys, rows_per_slice),
-        lambda: Slicing.measure(right, keys, rows_per_slice),
+        lambda: Slicing.measure(left, keys, rows_per_slice, weight=weight),
+        lambda: Slicing.measure(right, keys, rows_per_slice, weight=weight),
     )
     tile = [*keys, "left_slice", "right_slice"]
     left = by_right.replicate(by_left.deal(left, "left_slice"), "right_slice")

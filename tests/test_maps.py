@@ -10,6 +10,7 @@ from foldgrade.functions import graphs
 from foldgrade.operators import consensus, families, keys, maps
 from foldgrade.plans import maps as plans
 from foldgrade.plans import maps_sql, scores
+from foldgrade.session import small_frame
 from foldgrade.sources.inputs import read_table
 from tests import brute_force
 from tests.support import (
@@ -167,3 +168,10 @@ def test_consensus_of_a_sliced_target(spark, popular):
     contacts = consensus.candidate_contacts(read_table(spark, popular, "stored_candidates"))
     found = consensus.with_peer_consensus(contacts, rows_per_slice=20)
     assert_matches_sql(found, maps_sql.CONSENSUS_QUALITY_SCORE, popular)
+
+
+def test_a_shape_is_copied_far_less_often_than_it_has_rare_contacts(spark):
+    random = np.random.default_rng(0)
+    rows = [("T1", 99, sorted(random.choice(700, 600, replace=False).tolist()), n) for n in range(60)]
+    shapes = small_frame(spark, rows, "protein_id STRING, side INT, contacts ARRAY<INT>, family BIGINT")
+    assert families._bucket_entries(shapes, families.SIMILARITY).count() < 10 * len(rows)

@@ -9,6 +9,9 @@ from foldgrade.jobs import export, extract, load
 from foldgrade.operators import keys
 from foldgrade.sources import inputs
 from foldgrade.sources.files import update_index
+from foldgrade.sources.tables import KeyedTable
+from foldgrade.streaming.candidates import earlier_facts, track_candidates
+from foldgrade.streaming.feeds import Feed
 from tests.support import add_rows, assert_rows, packed, plans_run, shuffled
 
 
@@ -135,3 +138,12 @@ def test_images_are_ranked_only_where_paths_repeat(spark, tmp_path, copies):
     table = inputs.table_path(add_rows(tmp_path, stored_candidates=rows), "stored_candidates")
     text = "".join(plans_run(spark, lambda: export.export_images(spark, table, f"{tmp_path}/export")))
     assert ("byte_order" in text) == ("BroadcastHashJoin LeftSemi" in text) == (copies > 1)
+
+
+def test_a_batch_reads_only_the_facts_of_its_targets_buckets(spark, odd_data, tmp_path, capsys):
+    track_candidates(Feed(spark, odd_data), str(tmp_path)).awaitTermination()
+    facts = KeyedTable(spark, f"{tmp_path}/facts", ["kind"])
+    found = earlier_facts(facts, spark.sql("SELECT 'T0950TS001_1' AS candidate_id"))
+    found.explain("formatted")
+    assert capsys.readouterr().out.count("EqualTo(bucket,") == 1
+    assert_rows(found.select("kind").distinct(), [("listing",), ("run",), ("report",)])

@@ -7,11 +7,13 @@ import pyarrow as pa
 import pytest
 
 from foldgrade.operators import keys
+from foldgrade.operators.candidates import scored_candidates
 from foldgrade.operators.components import connected_components
+from foldgrade.operators.reports import parse_reports
 from foldgrade.operators.skew import Slicing, tiles, with_running_total
 from foldgrade.session import small_frame
 from tests import brute_force
-from tests.support import assert_rows, rows_of
+from tests.support import assert_rows, frame, plans_run, report_text, rows_of
 
 
 @pytest.fixture
@@ -78,3 +80,21 @@ def test_connected_components(spark, edges_per_task):
     expected = brute_force.components(sum(edges, ()), lambda a, b: (a, b) in edges or (b, a) in edges)
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, expected))
     assert all(name in members for name, members in found.items())
+
+
+def test_large_rows_count_as_several(rows):
+    slicing = Slicing.measure(rows, ["key"], 500, weight="IF(key = 'cold7', 1200, 1)")
+    assert_rows(slicing.hot, [("hot", 2), ("cold7", 3)])
+
+
+def test_spark_splits_a_hot_id_between_listings_and_reports(spark, settings):
+    for name in (
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes", "adaptive.advisoryPartitionSizeInBytes"
+    ):
+        settings(f"spark.sql.{name}", "1k")
+    settings("spark.sql.autoBroadcastJoinThreshold", "-1")
+    key = "concat(id, '/structures/casp8/T1/', IF(id < 30, id, 0)) AS object_key"
+    listed = spark.range(20_000).selectExpr(key, "'casp8' AS edition", "timestamp(NULL) AS listed_at")
+    reports = [(f"scores/casp8/T1/{n}.lga", "casp8", report_text(50), None) for n in range(30)]
+    scored = scored_candidates(listed, parse_reports(frame(spark, "score_reports", reports)))
+    assert "skew=true" in plans_run(spark, scored.collect)[0]
