@@ -42,9 +42,14 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Calla
     return F.arrow_udf(apply, returns)
 
 
+def unused_name(*frames: DataFrame) -> str:
+    """A column name that is longer than any in ``frames``."""
+    return "_" * (1 + max(len(name) for frame in frames for name in frame.columns))
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of the struct ``result`` as columns, in place of any that have their names."""
-    name = "_" * max(map(len, rows.columns)) + "result"
+    name = unused_name(rows)
     rows = rows.withColumn(name, result)
     fields = rows.schema[name].dataType.names
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -61,7 +66,7 @@ def attach(docs: DataFrame, findings: DataFrame, result: Column) -> DataFrame:
     ``result`` may use ``text`` and the columns of ``findings``, whatever else ``docs`` holds.
     """
     others = [name for name in docs.columns if name not in ("doc_id", "text")]
-    prefix = "_" * max(map(len, docs.columns + findings.columns))
+    prefix = unused_name(docs, findings)
     hidden = docs.withColumnsRenamed({name: prefix + name for name in others})
     found = findings.withColumnRenamed("doc_id", "found_id")
     same = F.col("doc_id").eqNullSafe(F.col("found_id")) & (F.xxhash64("text") == F.col("version"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from foldgrade.llm import shingles
 from foldgrade.llm.arrays import offsets_of
-from foldgrade.llm.frames import attach, document_key
+from foldgrade.llm.frames import attach, document_key, unused_name
 from foldgrade.llm.set_trie import SetTrie
 from foldgrade.operators.components import connected_components, relabel
 from foldgrade.session import materialize_table
@@ -64,7 +64,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: Fracti
     grouped = _grouped(docs, width, similarity).where("size > 0")
     is_head = F.expr("head.doc_id <=> doc_id AND head.version = version").alias("is_head")
     notable = grouped.groupBy("doc_id", "version", is_head).count().where("NOT is_head OR count > 1")
-    flag = "_" * max(map(len, docs.columns)) + "is_head"
+    flag = unused_name(docs)
     marked = attach(docs, materialize_table(notable.drop("count")), F.struct(F.col("is_head").alias(flag)))
     repeated_heads = marked.where(F.col(flag)).dropDuplicates(["doc_id", "text"])
     return marked.where(F.col(flag).isNull()).unionByName(repeated_heads).drop(flag)
