@@ -131,6 +131,7 @@ class Transducer:
 
     def __init__(self, model: PieceModel, automaton: PieceAutomaton, cached_states: int = CACHED_STATES):
         self.model, self.automaton, self.cached_states = model, automaton, cached_states
+        self.openings = {}
         self._reset()
 
     def count(self, texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> np.ndarray:
@@ -199,11 +200,11 @@ class Transducer:
 
     def _after(self, piece: int | None) -> int:
         if piece not in self.openings:
-            self.openings[piece] = self.paths[self.automaton.after(piece)]
-        return self.openings[piece]
+            self.openings[piece] = self.automaton.after(piece)
+        return self.paths[self.openings[piece]]
 
     def _reset(self) -> None:
-        self.paths, self.openings = _Numbering(), {}
+        self.paths = _Numbering()
         self.states = _Numbering(((self._after(None), 0),))
         self.table = np.full(256, -1, np.int32)
 
