@@ -118,7 +118,7 @@ def _ordered_sets(elements: DataFrame, nodes: DataFrame, similarity: Fraction) -
 
 def _components(sets: DataFrame, similarity: Fraction, sets_per_slice: int) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
-    members = materialize_table(_members(sets, sets_per_slice))
+    members = materialize_table(_members(sets, similarity, sets_per_slice))
     own_slices = "IF(node = leader, sequence(0, slices - 1), array(slice))"
     within = members.selectExpr(
         "node",
@@ -139,10 +139,19 @@ def _components(sets: DataFrame, similarity: Fraction, sets_per_slice: int) -> D
     return components if further.isEmpty() else connected_components(links.unionByName(further))
 
 
-def _members(sets: DataFrame, sets_per_slice: int) -> DataFrame:
-    """Each ``node`` under each of its leaders, with its ``room`` and its ``slice`` of their ``slices``."""
+def _members(sets: DataFrame, similarity: Fraction, sets_per_slice: int) -> DataFrame:
+    """Each ``node`` under each of its leaders, with its ``room`` and its ``slice`` of their ``slices``.
+
+    Similar sets are at most one size class apart. An element counts once for a set's class and once
+    for the next, so a long text isn't sent to all the short ones that it quotes.
+    """
     room = f"greatest(size(elements) / {_ELEMENTS_PER_SET}, 1) AS room"
-    prefixes = sets.selectExpr("node", room, "prefix").withColumn("element", F.explode("prefix"))
+    prefixes = (
+        sets.selectExpr("node", room, "prefix", f"floor(log({1.01 / similarity}D, size)) AS class")
+        .selectExpr("node", "room", "prefix", "explode(array(class, class + 1)) AS near")
+        .selectExpr("node", "room", "near", "explode(prefix) AS own")
+        .selectExpr("node", "room", "xxhash64(own, near) AS element")
+    )
     leaders = prefixes.groupBy("element").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
     leaders = materialize_table(leaders.where("n > 1"))
     members = materialize_table(prefixes.join(leaders, "element").select("leader", "node", "room").distinct())
