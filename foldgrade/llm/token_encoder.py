@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from array import array
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from foldgrade.llm.arrays import Words, is_any, is_letter, text_bytes
@@ -16,6 +18,8 @@ from foldgrade.llm.arrays import Words, is_any, is_letter, text_bytes
 # About 150 bytes each.
 CACHED_WORDS = 1_200_000
 
+_END_OF_LATIN = 0x250
+
 
 @dataclass
 class TokenEncoder:
@@ -60,17 +64,54 @@ class TokenEncoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = Words.of(texts, begins=lambda data: is_any(data, self.marks) & np.roll(is_letter(data), 1))
         distinct, cache = words.vocabulary.to_numpy(zero_copy_only=False), self._cache
-        packed = np.fromiter(map(cache.get, distinct), object, len(distinct))
+        packed = _objects(map(cache.get, distinct))
         new = np.flatnonzero(np.equal(packed, None))
-        packed[new] = np.fromiter(self._packed(distinct[new].tolist()), object, len(new))
+        packed[new] = self._packed_words(distinct[new])
         if len(cache) + len(new) > CACHED_WORDS:
             cache.clear()
         cache.update(zip(distinct[new], packed[new]))
         data, bounds = text_bytes(pa.array(packed, pa.large_binary()).take(words.ids))
         return data, bounds[words.offsets]
 
+    def _packed_words(self, words: np.ndarray) -> np.ndarray:
+        """Words of plain letters go straight to the library's model, which takes a third of the time."""
+        spelling, tokenize, kind = self._spelling, self._tokenizer.model.tokenize, self._array_kind
+        rest = pc.utf8_ltrim(pa.array(words, pa.large_string()), "".join(map(chr, spelling)))
+        is_plain = pc.binary_length(rest).to_numpy() == 0
+        spelled = "\n".join(words[is_plain]).translate(spelling).split()
+        packed = np.empty(len(words), object)
+        packed[is_plain] = _objects(
+            array(kind, [one.id for one in tokenize(word)]).tobytes() for word in spelled
+        )
+        packed[~is_plain] = _objects(self._packed(words[~is_plain].tolist()))
+        return packed
+
+    @cached_property
+    def _spelling(self) -> dict[int, str]:
+        """How the model is given each Latin letter that the earlier steps treat alike anywhere in a word."""
+        normaliser, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if normaliser is None or splitter is None or any(one.content.isalpha() for one in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            return [piece for piece, _ in splitter.pre_tokenize_str(normaliser.normalize_str(text))]
+
+        alone = {
+            letter: "".join(pieces(letter)) for letter in map(chr, range(_END_OF_LATIN)) if letter.isalpha()
+        }
+        return {
+            ord(letter): own
+            for letter, own in alone.items()
+            if own.split() == [own] and pieces(f"{letter}a{letter}a{letter}") == [f"{own}a{own}a{own}"]
+        }
+
+    @property
+    def _array_kind(self) -> str:
+        return "H" if self.id_bytes == 2 else "I"
+
     def _packed(self, texts: list[str]) -> list[bytes]:
-        kind = "H" if self.id_bytes == 2 else "I"
+        kind = self._array_kind
         return [
             array(kind, encoding.ids).tobytes()
             for start in range(0, len(texts), 500)
@@ -90,3 +131,8 @@ class TokenEncoder:
     @cached_property
     def _cache(self) -> dict[str, bytes]:
         return {}
+
+
+def _objects(values: Iterable) -> np.ndarray:
+    """An array of the values themselves; one of NumPy's own byte strings would lose their final zeros."""
+    return np.fromiter(values, object)
