@@ -7,8 +7,8 @@ repeats itself hardly uses either dictionary, so the scaling also allows for its
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Iterator, Sequence
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -54,17 +54,28 @@ class CompressionClassifier:
         """Fit to whole documents with a ``label`` (1 is good): at most that many, with that much text.
 
         With fewer than two non-empty examples of either label, every non-empty text scores 0.5.
+        The fit runs in the task that holds the sample, and only the model comes back.
         """
+
+        def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            classes = [[], []]
+            for batch in batches:
+                for label, text in zip(batch["label"].to_pylist(), batch["text"].to_pylist()):
+                    classes[label].append(text)
+            yield pa.RecordBatch.from_pylist([asdict(cls._of_examples(classes, dictionary_bytes))])
+
         sample = (
             labelled_sample(docs, labels, max_examples)
             .where(f"octet_length(text) BETWEEN 1 AND {max_sample_bytes // 8:d}")
             .selectExpr("*", "sum(octet_length(text)) OVER (ORDER BY draw) AS so_far")
             .where(f"so_far <= {max_sample_bytes:d}")
-            .selectExpr("label", "binary(text) AS text")
-            .toArrow()
+            .selectExpr("int(label) AS label", "binary(text) AS text")
         )
-        known = sample["label"].to_numpy()
-        classes = [sample["text"].filter(known == label).to_pylist() for label in (0, 1)]
+        fitted = sample.mapInArrow(train, "bad BINARY, good BINARY, weights ARRAY<DOUBLE>").first()
+        return cls(bytes(fitted.bad), bytes(fitted.good), tuple(fitted.weights)) if fitted else cls(b"", b"")
+
+    @classmethod
+    def _of_examples(cls, classes: list[list[bytes]], dictionary_bytes: int) -> CompressionClassifier:
         if min(map(len, classes)) < 2:
             return cls(b"", b"")
         # The rarer label sets the size of both dictionaries: a larger one would win on any text.
