@@ -3,11 +3,11 @@
 ``candidate_id`` is meant to be the primary key of the candidates and prediction tables.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.errors import DuplicateKeyError
-from foldgrade.session import materialize
+from foldgrade.session import materialize_and_sum
 
 MAX_BROADCAST_BYTES = 128 << 20
 _BYTES_PER_ENTRY = 64
@@ -21,10 +21,8 @@ def repeated_ids(rows: DataFrame, key: str = "candidate_id") -> DataFrame:
 
 def measured(keys: DataFrame) -> tuple[DataFrame, int]:
     """Checkpoint a table of keys, and find in the same pass how many bytes a broadcast of it would take."""
-    size = Observation()
-    each = F.octet_length(F.concat_ws("", *keys.columns)) + _BYTES_PER_ENTRY
-    keys = materialize(keys.observe(size, F.sum(each).alias("bytes")))
-    return keys, size.get["bytes"] or 0
+    text = f"concat_ws('', {', '.join(keys.columns)})"
+    return materialize_and_sum(keys, f"octet_length({text}) + {_BYTES_PER_ENTRY}")
 
 
 def broadcast_if_small(keys: DataFrame, size: int) -> DataFrame:

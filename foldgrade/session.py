@@ -11,7 +11,8 @@ from typing import Any, TypeVar
 
 import pyarrow as pa
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from foldgrade.functions.arrow import arrow_schema
 
@@ -93,6 +94,13 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_and_sum(frame: DataFrame, value: str = "1") -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, with the sum of the SQL expression ``value`` from the same pass."""
+    seen = Observation()
+    frame = materialize(frame.observe(seen, F.expr(f"sum({value}) AS total")))
+    return frame, seen.get["total"] or 0
+
+
 def materialize_table(frame: DataFrame) -> DataFrame:
     """Like :func:`materialize`, as a Parquet table: for wide rows, and for the state of a loop.
 

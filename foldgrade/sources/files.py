@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from foldgrade.functions.arrow import apply_kernel, arrow_schema
 from foldgrade.functions.text import literal
-from foldgrade.session import materialize
+from foldgrade.session import materialize_and_sum
 from foldgrade.sources import storage
 from foldgrade.sources.tables import KeyedTable
 
@@ -48,6 +48,7 @@ class Folder:
 
     def __init__(self, uri: str):
         self.uri = uri
+        self._made = set()
 
     @classmethod
     def at(cls, spark: SparkSession, location: str) -> Folder:
@@ -85,8 +86,9 @@ class Folder:
         target = draft = f"{base}/{path}"
         if not self.uri.startswith(_OBJECT_STORES):
             draft = f"{base}/{_UNFINISHED}/{uuid.uuid4().hex}"
-            for place in (draft, target):
-                system.create_dir(posixpath.dirname(place))
+            for parent in {posixpath.dirname(draft), posixpath.dirname(target)} - self._made:
+                system.create_dir(parent)
+                self._made.add(parent)
         with system.open_output_stream(draft, None) as file:
             yield file
         if draft != target:
@@ -154,9 +156,9 @@ def fetch_files(paths: DataFrame, root: str) -> DataFrame:
 
     The paths are checkpointed and counted, so that no task makes over :data:`FILES_PER_TASK` requests or so.
     """
-    paths = materialize(paths)
+    paths, count = materialize_and_sum(paths)
     folder = Folder.at(paths.sparkSession, root)
-    requests = _over_all_cores(paths, paths.count() // FILES_PER_TASK + 1).selectExpr("*", "path AS wanted")
+    requests = _over_all_cores(paths, count // FILES_PER_TASK + 1).selectExpr("*", "path AS wanted")
     return apply_kernel(requests, lambda path: (folder.read(path),), ["wanted"], "content BINARY")
 
 

@@ -108,6 +108,8 @@ def test_export_with_other_patterns_and_reversed_labels(spark, small_table, tmp_
         spark, small_table, str(output), Splits(["T04_0%"], ["%950"]), Bands(higher_is_better=True)
     )
     assert exported_files(output) == ["images/test/excellent/T0950", "images/train/good/T0450TS1_1"]
+    with pytest.raises(ValueError, match="other score bands"):
+        export.export_images(spark, small_table, str(output))
 
 
 def test_an_archive_reads_like_the_folders(spark, small_table, tmp_path):
