@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.llm.arrays import bounded_slices, text_bytes
+from foldgrade.session import materialize_table
 
 # A kernel's working memory is some tens of times the text it is given at once.
 KERNEL_BYTES = 2 << 20
@@ -42,6 +43,17 @@ def text_function(kernel: Callable[[pa.Array], pa.Array], returns: str) -> Calla
     return F.arrow_udf(apply, returns)
 
 
+def materialize_keys(rows: DataFrame) -> DataFrame:
+    """Write a table of ids and counts to the shared folder, and read it back.
+
+    Shuffle partitions are sized for texts and would each make a tiny file of these. So one task writes
+    up to eight of them, one after the other, as long as that leaves a few tasks for every core.
+    """
+    spark = rows.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return materialize_table(rows.coalesce(max(partitions // 8, 4 * spark.sparkContext.defaultParallelism)))
+
+
 def unused_name(*frames: DataFrame) -> str:
     """A column name that is longer than any in ``frames``."""
     return "_" * (1 + max(len(name) for frame in frames for name in frame.columns))

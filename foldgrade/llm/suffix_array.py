@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from foldgrade.session import materialize_table
+from foldgrade.llm.frames import materialize_keys
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ class SuffixArray:
         That is the deepest LCP interval around the suffix in which it isn't the earliest. The levels
         give the depth to within a factor of two, and each lower level then settles one more bit of it.
         """
-        deepest = materialize_table(
+        deepest = materialize_keys(
             self._all_levels()
             .where("first < position")
             .groupBy("position", "end")
@@ -61,7 +61,7 @@ class SuffixArray:
         is_open = F.expr("level > 0 AND position + length < end")
         matches = deepest.where(is_open)
         for level in reversed(range(matches.agg(F.max("level")).first()[0] or 0)):
-            matches = materialize_table(self._deepen(matches, level))
+            matches = materialize_keys(self._deepen(matches, level))
         return deepest.where(~is_open).unionByName(matches).select("position", "length", "source")
 
     def _deepen(self, matches: DataFrame, level: int) -> DataFrame:
@@ -71,14 +71,14 @@ class SuffixArray:
         """
         interval, step = ["source", "length"], 2**level
         blocks = self.levels[level].where(f"position > begin AND position + {step} <= end")
-        parts = materialize_table(
+        parts = materialize_keys(
             matches.where(f"level > {level}")
             .select(*interval, F.explode(F.array("position", "source")).alias("position"))
             .distinct()
             .withColumn("next", F.col("position") + F.col("length"))
             .join(blocks.selectExpr("position AS next", "rank"), "next")
         )
-        firsts = materialize_table(parts.groupBy(*interval, "rank").agg(F.min("position").alias("first")))
+        firsts = materialize_keys(parts.groupBy(*interval, "rank").agg(F.min("position").alias("first")))
         moved = parts.join(firsts, [*interval, "rank"]).where("first < position")
         return matches.join(moved.select("position", "first"), "position", "left").selectExpr(
             "position",
@@ -97,7 +97,7 @@ def _rank(suffixes: DataFrame, keys: list[str], width: int) -> DataFrame:
     """Rank suffixes by ``keys``, which stand for ``width`` symbols; ``ahead`` is the rank that far on."""
     intervals = suffixes.groupBy(*keys).agg(F.min("position").alias("first"))
     # Written out, these numbers stay the same if a later task runs again.
-    ranked = materialize_table(intervals.orderBy(*keys).withColumn("rank", F.monotonically_increasing_id()))
+    ranked = materialize_keys(intervals.orderBy(*keys).withColumn("rank", F.monotonically_increasing_id()))
     ahead = F.lead("rank", width, -1).over(Window.partitionBy("begin").orderBy("position"))
     joined = suffixes.select("position", "begin", "end", *keys).join(ranked, keys)
-    return materialize_table(joined.select("position", "begin", "end", "rank", "first", ahead.alias("ahead")))
+    return materialize_keys(joined.select("position", "begin", "end", "rank", "first", ahead.alias("ahead")))
