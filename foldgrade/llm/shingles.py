@@ -17,13 +17,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.llm.arrays import Words, flat, hash_strings, lists, mix, offsets_of, owners, run_offsets
-from foldgrade.llm.frames import text_slices
+from foldgrade.llm.frames import BLOCK_ROWS, text_blocks
 
 # A posting, one shingle of one set, takes 8 bytes in the shuffle and about ten times that in a task.
 POSTINGS_PER_BUCKET = 2_000_000
 
 # A posting has the low 48 bits of its shingle, whose high bits choose the bucket, and its set's number.
-_SET_BITS = 16
+_SET_BITS = (BLOCK_ROWS - 1).bit_length()
 _SET_MASK = np.uint64(2**_SET_BITS - 1)
 _BLOCK_BYTES = 8 << 20
 
@@ -121,21 +121,19 @@ def shared_elements(
         own = hot.value.take(shingles)
         return _elements(nodes[members], own["n"], own["shingle"], np.ones(len(own), np.int64))
 
-    parcels = docs.select("text").mapInArrow(
-        scatter, "bucket BIGINT, postings ARRAY<BIGINT>, nodes ARRAY<BIGINT>"
-    )
-    return parcels.groupBy("bucket").applyInArrow(
-        fuse, "node BIGINT, frequency BIGINT, element BIGINT, weight BIGINT"
+    parcel = "bucket BIGINT, postings ARRAY<BIGINT>, nodes ARRAY<BIGINT>"
+    return (
+        docs.select("text")
+        .mapInArrow(scatter, parcel)
+        .withColumn("bucket", F.col("bucket").cast("int"))
+        .repartitionById(buckets, "bucket")
+        .groupBy("bucket")
+        .applyInArrow(fuse, "node BIGINT, frequency BIGINT, element BIGINT, weight BIGINT")
     )
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.RecordBatch, ShingleSets]]:
-    for batch in batches:
-        start = 0
-        while start < len(batch):
-            for texts in text_slices(batch["text"][start : start + 2**_SET_BITS], _BLOCK_BYTES):
-                yield batch.slice(start, len(texts)), ShingleSets.of(texts, width)
-                start += len(texts)
+    return ((rows, ShingleSets.of(texts, width)) for rows, texts in text_blocks(batches, _BLOCK_BYTES))
 
 
 def _parcels(bucket: np.ndarray, shingles: np.ndarray, rows: np.ndarray, nodes: np.ndarray) -> pa.RecordBatch:
