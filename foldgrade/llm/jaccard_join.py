@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from foldgrade.llm import shingles
 from foldgrade.llm.arrays import offsets_of
-from foldgrade.llm.frames import attach, document_key, unused_name
+from foldgrade.llm.frames import attach, document_key, materialize_keys, unused_name
 from foldgrade.llm.set_trie import SetTrie
 from foldgrade.operators.components import connected_components, relabel
 from foldgrade.session import materialize_table
@@ -65,7 +65,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = WIDTH, similarity: Fracti
     is_head = F.expr("head.doc_id <=> doc_id AND head.version = version").alias("is_head")
     notable = grouped.groupBy("doc_id", "version", is_head).count().where("NOT is_head OR count > 1")
     flag = unused_name(docs)
-    marked = attach(docs, materialize_table(notable.drop("count")), F.struct(F.col("is_head").alias(flag)))
+    marked = attach(docs, materialize_keys(notable.drop("count")), F.struct(F.col("is_head").alias(flag)))
     repeated_heads = marked.where(F.col(flag)).dropDuplicates(["doc_id", "text"])
     return marked.where(F.col(flag).isNull()).unionByName(repeated_heads).drop(flag)
 
@@ -83,13 +83,13 @@ def _grouped(
     similarity = Fraction(similarity).limit_denominator(1_000_000)
     summary = materialize_table(shingles.summarise(docs.select(*document_key(), "text"), width))
     key = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "version")
-    nodes = materialize_table(summary.where("size > 0").groupBy("node", "size").agg(F.min(key).alias("key")))
+    nodes = materialize_keys(summary.where("size > 0").groupBy("node", "size").agg(F.min(key).alias("key")))
     elements = shingles.shared_elements(docs, summary, width, postings_per_bucket)
     sets = materialize_table(_ordered_sets(elements, nodes, similarity))
     components = _components(sets, similarity, sets_per_slice)
 
-    placed = materialize_table(relabel(nodes.withColumn("group", F.col("node")), "group", components))
-    heads = materialize_table(placed.groupBy("group").agg(F.min("key").alias("head")))
+    placed = materialize_keys(relabel(nodes.withColumn("group", F.col("node")), "group", components))
+    heads = materialize_keys(placed.groupBy("group").agg(F.min("key").alias("head")))
     rows = summary.join(placed.join(heads, "group"), ["node", "size"], "left")
     return rows.select("doc_id", "version", "size", "head")
 
@@ -118,7 +118,7 @@ def _ordered_sets(elements: DataFrame, nodes: DataFrame, similarity: Fraction) -
 
 def _components(sets: DataFrame, similarity: Fraction, sets_per_slice: int) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
-    members = materialize_table(_members(sets, similarity, sets_per_slice))
+    members = materialize_keys(_members(sets, similarity, sets_per_slice))
     own_slices = "IF(node = leader, sequence(0, slices - 1), array(slice))"
     within = members.selectExpr(
         "node",
@@ -134,7 +134,7 @@ def _components(sets: DataFrame, similarity: Fraction, sets_per_slice: int) -> D
     sliced = members.where("slices > 1")
     if sliced.isEmpty():
         return components
-    placed = materialize_table(relabel(sliced.withColumn("group", F.col("node")), "group", components))
+    placed = materialize_keys(relabel(sliced.withColumn("group", F.col("node")), "group", components))
     further = materialize_table(_join_tiles(_across_slices(placed, sets_per_slice), sets, similarity))
     return components if further.isEmpty() else connected_components(links.unionByName(further))
 
@@ -153,16 +153,16 @@ def _members(sets: DataFrame, similarity: Fraction, sets_per_slice: int) -> Data
         .selectExpr("node", "room", "xxhash64(own, near) AS element")
     )
     leaders = prefixes.groupBy("element").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    leaders = materialize_table(leaders.where("n > 1"))
-    members = materialize_table(prefixes.join(leaders, "element").select("leader", "node", "room").distinct())
+    leaders = materialize_keys(leaders.where("n > 1"))
+    members = materialize_keys(prefixes.join(leaders, "element").select("leader", "node", "room").distinct())
     slices = members.groupBy("leader").agg(F.expr(f"int(ceil(sum(room) / {sets_per_slice:d})) AS slices"))
-    counted = members.join(materialize_table(slices), "leader")
+    counted = members.join(materialize_keys(slices), "leader")
     return counted.selectExpr("*", "int(pmod(xxhash64(node), slices)) AS slice")
 
 
 def _across_slices(placed: DataFrame, sets_per_slice: int) -> DataFrame:
     """Tiles in which the sets outside a leader's largest group probe each slice, in bounded rounds."""
-    plans = materialize_table(
+    plans = materialize_keys(
         placed.groupBy("leader", "group")
         .agg(F.sum("room").alias("room"))
         .groupBy("leader")
