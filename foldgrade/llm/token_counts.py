@@ -154,13 +154,17 @@ class Transducer:
         guesses, _ = self._run(chunks[:, -_LOOKBACK_BYTES:], np.full(len(chunks), _START))
         pending = np.arange(len(chunks)) << 32 | np.roll(guesses, 1)
         entries = successors = tokens = np.empty(0, np.int64)
+        reach = 1
         while len(pending):
             chunk = pending >> 32
             exits, emitted = self._run(chunks[chunk], pending & 0xFFFFFFFF)
             following = np.where(is_last[chunk], -1, (chunk + 1) << 32 | exits)
             entries, successors = np.append(entries, pending), np.append(successors, following)
             tokens = np.append(tokens, emitted)
-            pending = np.setdiff1d(following[following >= 0], entries)
+            missing = np.setdiff1d(following[following >= 0], entries)
+            # A periodic text never forgets its phase, so a state that was missed is tried ever further ahead.
+            ahead = missing[:, None] + (np.arange(min(reach, len(chunks) // (len(missing) + 1) + 1)) << 32)
+            pending, reach = np.setdiff1d(ahead[ahead >> 32 < len(chunks)], entries), 2 * reach
         order = np.argsort(entries)
         return np.where(successors < 0, -1, order[np.searchsorted(entries[order], successors)]), tokens
 

@@ -89,6 +89,13 @@ def test_any_ids_are_decoded_alike(codec, piece_library, rows):
     assert decoded.to_pylist() == [piece_library.decode(ids) for ids in rows]
 
 
+def test_a_periodic_text_takes_few_passes(transducer, monkeypatch):
+    passes, run = [], transducer._run
+    monkeypatch.setattr(transducer, "_run", lambda *given: passes.append(1) or run(*given))
+    transducer.count(pa.array(["a" * 200_000]))
+    assert len(passes) < 30
+
+
 def test_ids_that_are_missing_or_unknown(spark, piece_model):
     rows = small_frame(
         spark, [(1, None), (2, [264, None]), (3, [32_000]), (4, [-1]), (5, [264])], "n INT, ids ARRAY<INT>"
