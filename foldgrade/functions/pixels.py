@@ -15,18 +15,35 @@ def filter_responses(pixels: np.ndarray, kernels: np.ndarray, biases: np.ndarray
     Contact maps are mostly black, and a black patch responds with the bias alone, so only the
     other patches are multiplied.
     """
-    height, width = pixels.shape
-    padded = np.zeros((height + 2, width + 2), np.uint8)
-    padded[1:-1, 1:-1] = pixels
-    shifted = [padded[a : a + height, b : b + width] for a in range(3) for b in range(3)]
-    patches = np.array(shifted).reshape(9, -1)
+    patches = _patches(pixels).reshape(9, -1)
     lit = patches.compress(patches.any(axis=0), axis=1)
     total = np.maximum(biases, 0) * (pixels.size - lit.shape[1])
     for start in range(0, lit.shape[1], _PATCHES_AT_ONCE):
-        responses = kernels @ (lit[:, start : start + _PATCHES_AT_ONCE] / WHITE)
-        responses += biases[:, None]
-        total += np.maximum(responses, 0, out=responses).sum(axis=1)
-    return total / height
+        total += _rectified(lit[:, start : start + _PATCHES_AT_ONCE], kernels, biases).sum(axis=1)
+    return total / len(pixels)
+
+
+def row_responses(pixels: np.ndarray, kernels: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    """What each pixel row adds to :func:`filter_responses`: a row per filter, a column per pixel row."""
+    (height, width), patches = pixels.shape, _patches(pixels)
+    step = _PATCHES_AT_ONCE // width + 1
+    blocks = (patches[:, top : top + step].reshape(9, -1) for top in range(0, height, step))
+    responses = (_rectified(block, kernels, biases).reshape(len(biases), -1, width) for block in blocks)
+    return np.hstack([block.sum(axis=2) for block in responses]) / height
+
+
+def _patches(pixels: np.ndarray) -> np.ndarray:
+    """Nine shifted copies of the image, which together hold each pixel's neighbourhood."""
+    height, width = pixels.shape
+    padded = np.zeros((height + 2, width + 2), np.uint8)
+    padded[1:-1, 1:-1] = pixels
+    return np.array([padded[a : a + height, b : b + width] for a in range(3) for b in range(3)])
+
+
+def _rectified(patches: np.ndarray, kernels: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    responses = kernels @ (patches / WHITE)
+    responses += biases[:, None]
+    return np.maximum(responses, 0, out=responses)
 
 
 def grid_means(pixels: np.ndarray, cells: int) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 from math import ceil
 
@@ -62,7 +62,7 @@ class QualityModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         """One row per label and feature; coefficients apply to the unscaled features."""
         rows = [
             (label, feature, coefficient, intercept)
-            for label, intercept, coefficients in self._by_label()
+            for label, intercept, coefficients in self.by_label()
             for feature, coefficient in enumerate(coefficients)
         ]
         return small_frame(spark, rows, "label INT, feature INT, coefficient DOUBLE, intercept DOUBLE")
@@ -90,12 +90,13 @@ class QualityModel(Model, DefaultParamsReadable, DefaultParamsWritable):
         width = len(self.getOrDefault(self.coefficients)[0])
         margins = ", ".join(
             linear("features", coefficients, intercept)
-            for _, intercept, coefficients in self._by_label()
+            for _, intercept, coefficients in self.by_label()
         )
         return f"""CASE WHEN array_size(features) = {width} THEN array({margins})
             WHEN features IS NOT NULL THEN raise_error('the classifier needs {width} features') END"""
 
-    def _by_label(self):
+    def by_label(self) -> Iterator[tuple[int, float, list[float]]]:
+        """Each label, in ascending order, with its intercept and coefficients."""
         return zip(*map(self.getOrDefault, (self.labels, self.intercepts, self.coefficients)))
 
 

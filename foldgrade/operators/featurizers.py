@@ -118,11 +118,14 @@ class FilterBankFeaturizer(ImageFeaturizer):
         return cls(kernels=[row.kernel for row in rows], biases=[row.bias for row in rows])
 
     def kernel(self, spark: SparkSession) -> Kernel:
-        return partial(
-            pixels.filter_responses,
-            kernels=np.array(self.getOrDefault(self.kernels)),
-            biases=np.array(self.getOrDefault(self.biases)),
-        )
+        return partial(pixels.filter_responses, **self._filters())
+
+    def row_kernel(self) -> Kernel:
+        """The function from one image's pixels to what each of its rows adds to each feature."""
+        return partial(pixels.row_responses, **self._filters())
+
+    def _filters(self) -> dict[str, np.ndarray]:
+        return {key.name: np.array(self.getOrDefault(key)) for key in (self.kernels, self.biases)}
 
 
 class GridFeaturizer(ImageFeaturizer):

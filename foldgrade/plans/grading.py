@@ -35,6 +35,11 @@ def predict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _graded(spark, data_dir).select("path", "split", "label", "prediction", "probability")
 
 
+def explain_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every readable image, which residues put the saved classifier's grade ahead of the next."""
+    return grade.explain_images(spark, table_path(data_dir, "image_files"), data_dir)
+
+
 def prediction_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every labelled image as a row of the prediction table: id, folder label and prediction."""
     return _graded(spark, data_dir).select("candidate_id", "label", "prediction")

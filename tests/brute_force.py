@@ -125,11 +125,15 @@ def _sorted_table(folder: str, name: str) -> list[tuple]:
 
 
 def network_features(folder: str, pixels: np.ndarray) -> np.ndarray:
+    return features_by_row(folder, pixels).sum(axis=1)
+
+
+def features_by_row(folder: str, pixels: np.ndarray) -> np.ndarray:
     x, (height, width) = np.pad(pixels / 255, 1), pixels.shape
     features = []
     for _, bias, kernel in _sorted_table(folder, "network_filters"):
         sums = sum(kernel[3 * a + b] * x[a : a + height, b : b + width] for a in range(3) for b in range(3))
-        features.append(np.maximum(bias + sums, 0).sum() / height)
+        features.append(np.maximum(bias + sums, 0).sum(axis=1) / height)
     return np.array(features)
 
 
