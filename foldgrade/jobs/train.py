@@ -10,7 +10,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from foldgrade.functions.grades import Bands
-from foldgrade.operators import exploration, metrics, regression
+from foldgrade.operators import comparisons, exploration, metrics, regression, residue_accuracy
 from foldgrade.operators.classifier import (
     TUNING_ITERATIONS,
     TUNING_STRENGTHS,
@@ -25,12 +25,14 @@ from foldgrade.operators.featurizers import (
     readable_features,
 )
 from foldgrade.operators.images import labelled_files
-from foldgrade.session import materialize, run_together
+from foldgrade.operators.manifests import has_source
+from foldgrade.session import materialize, materialize_table, run_together
 from foldgrade.sources import storage
 from foldgrade.sources.inputs import (
     Locations,
     read_image_files,
     read_location,
+    read_structure_files,
     read_table,
     recorded_bands,
     table_path,
@@ -185,6 +187,21 @@ def train_ranker(
     )[0]
 
 
+def train_residue_model(
+    spark: SparkSession, structures: Locations, location: str, held_out: str = regression.HELD_OUT_SOURCE
+) -> DataFrame:
+    """Learn each residue's local distance score from the structure files of all sources but ``held_out``.
+
+    The ``model`` is saved with its held-out ``error``. Returns the held-out candidates' residues.
+    """
+    scored = comparisons.scored_traces(read_structure_files(spark, structures))
+    traces = materialize_table(scored.selectExpr("*", f"{has_source(held_out)} AS held_out"))
+    model = residue_accuracy.fit(traces)
+    predictions = materialize_table(residue_accuracy.predict(model, traces.where("held_out")))
+    publish(spark, location, model=model, error=residue_accuracy.held_out_error(predictions, traces))
+    return predictions
+
+
 def find_principal_components(
     spark: SparkSession, images: Locations, output: str, count: int = 5
 ) -> DataFrame:

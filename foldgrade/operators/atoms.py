@@ -4,6 +4,7 @@ A file's lines are parsed, sorted and deduplicated as one array within its row.
 shuffle, where a table of lines would have to be shuffled whole.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from foldgrade.functions.text import is_finite, once, trimmed
@@ -52,6 +53,17 @@ _IS_SOUND = f"""(
     AND {is_finite("a.x")} AND {is_finite("a.y")} AND {is_finite("a.z")}) IS TRUE"""
 
 
+def residue_fields(codes: np.ndarray) -> tuple[list[str], list[int], list[str]]:
+    """The chains, numbers and insertion codes that residue codes stand for."""
+    chains, rest = np.divmod(codes, 1 << CHAIN_SHIFT)
+    numbers, insertions = np.divmod(rest, 1 << _NUMBER_SHIFT)
+    return _characters(chains), (numbers - _NUMBER_OFFSET).tolist(), _characters(insertions)
+
+
+def _characters(code_points: np.ndarray) -> list[str]:
+    return [chr(code) if code else "" for code in code_points.tolist()]
+
+
 def parsed_lines(body: str = "body", where: str = "true") -> str:
     """The first model's ATOM lines that satisfy ``where``, as an array of their fields."""
     first_model = rf"split(substring_index(concat('\n', {body}), '\nENDMDL', 1), '\n')"

@@ -61,19 +61,43 @@ def local_distance_score(files: DataFrame) -> DataFrame:
     """
 
     def kernel(trace: np.ndarray, native: np.ndarray) -> tuple | None:
-        fixed = geometry.coordinates(native)
-        first, second = geometry.close_pairs(fixed, geometry.LOCAL_RADIUS, inclusive=False)
-        if not len(first):
+        kept = _local_pairs(trace, native)[2]
+        return (len(kept), float(kept.mean())) if len(kept) else None
+
+    return _compare(files, kernel, "n_pairs BIGINT, local_score DOUBLE")
+
+
+def scored_traces(files: DataFrame) -> DataFrame:
+    """Every candidate's alpha carbons as ``trace``, and ``scores``, the local distance score of each.
+
+    A residue's score covers the native's local pairs that include it, and is null if there is none.
+    Without a native, ``scores`` is null.
+    """
+
+    def kernel(trace: np.ndarray, native: np.ndarray | None) -> tuple | None:
+        if native is None:
             return None
+        first, second, kept = _local_pairs(trace, native)
+        ends = np.concatenate([first, second])
         in_trace, in_native = _matching_indices(trace, native)
-        placed = np.full_like(fixed, np.nan)
-        placed[in_native] = geometry.coordinates(trace[in_trace])
-        errors = np.abs(
-            geometry.distances(placed, first, second) - geometry.distances(fixed, first, second)
-        )
-        return len(first), float(np.greater.outer(geometry.LOCAL_TOLERANCES, errors).mean())
+        sums, counts = np.zeros((2, len(trace)))
+        sums[in_trace] = np.bincount(ends, np.tile(kept, 2), len(native))[in_native]
+        counts[in_trace] = np.bincount(ends, minlength=len(native))[in_native]
+        return ([total / count if count else None for total, count in zip(sums.tolist(), counts.tolist())],)
 
-    return _compare(files, kernel, "n_pairs BIGINT, local_score DOUBLE")
+    pairs = _with_natives(files, "left").selectExpr("*", "trace AS compared")
+    return apply_kernel(pairs, kernel, ["compared", "native"], "scores ARRAY<DOUBLE>")
+
+
+def _local_pairs(trace: np.ndarray, native: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both ends of the native's local pairs, and the share of tolerances at which each is preserved."""
+    fixed = geometry.coordinates(native)
+    first, second = geometry.close_pairs(fixed, geometry.LOCAL_RADIUS, inclusive=False)
+    in_trace, in_native = _matching_indices(trace, native)
+    placed = np.full_like(fixed, np.nan)
+    placed[in_native] = geometry.coordinates(trace[in_trace])
+    errors = np.abs(geometry.distances(placed, first, second) - geometry.distances(fixed, first, second))
+    return first, second, np.greater.outer(geometry.LOCAL_TOLERANCES, errors).mean(axis=0)
 
 
 def residue_errors(files: DataFrame) -> DataFrame:
@@ -101,16 +125,20 @@ def residue_errors(files: DataFrame) -> DataFrame:
 
 
 def _compare(files: DataFrame, kernel: Callable, outputs: str) -> DataFrame:
-    """Shuffle only the alpha carbons, and keep the candidates for which ``kernel`` has a result."""
+    """The candidates with a native for which ``kernel`` has a result."""
+    scored = apply_kernel(_with_natives(files), kernel, ["trace", "native"], outputs)
+    return scored.where(f"{scored.columns[1]} IS NOT NULL")
+
+
+def _with_natives(files: DataFrame, how: str = "inner") -> DataFrame:
+    """Each candidate's ``trace`` beside its ``native``'s. Only the alpha carbons are shuffled."""
     is_native = f"startswith(object_key, '{NATIVE_FOLDER}')"
     is_candidate = f"startswith(object_key, '{CANDIDATE_FOLDER}') AND size(split(object_key, '/')) = 5"
     relevant = files.where(f"{is_native} OR {is_candidate}")
     traces = materialize(relevant.selectExpr("object_key", f"coalesce({alpha_carbons()}, array()) AS trace"))
     candidates = traces.where(is_candidate).selectExpr("*", f"{_NATIVE_KEY} AS native_key")
     natives = traces.where(is_native).selectExpr("object_key AS native_key", "trace AS native")
-    pairs = balanced_join(candidates, natives, ["native_key"]).drop("native_key")
-    scored = apply_kernel(pairs, kernel, ["trace", "native"], outputs)
-    return scored.where(f"{scored.columns[1]} IS NOT NULL")
+    return balanced_join(candidates, natives, ["native_key"], how).drop("native_key")
 
 
 def _gaps_after_fit(moving: np.ndarray, fixed: np.ndarray) -> np.ndarray:

@@ -7,7 +7,7 @@ count, and ids keep their case and any file extension.
 from pyspark.sql import DataFrame
 
 from foldgrade.functions.grades import NATIVE_SCORE
-from foldgrade.functions.text import trimmed
+from foldgrade.functions.text import literal, trimmed
 
 CANDIDATE_SEGMENTS = 5
 NATIVE_SEGMENTS = 4
@@ -17,6 +17,11 @@ _SEGMENTS = f"split({_KEY}, '/')"
 _N_SEGMENTS = f"array_size({_SEGMENTS})"
 
 
+def has_source(source: str) -> str:
+    """A SQL test of whether the third segment of ``object_key`` is exactly ``source``; never null."""
+    return f"(get(split(object_key, '/'), 2) <=> {literal(source)})"
+
+
 def candidate_keys(manifest: DataFrame) -> DataFrame:
     """The lines that hold a candidate key, trimmed, with the three ids in it. Repeats stay."""
     return manifest.where(f"{_N_SEGMENTS} = {CANDIDATE_SEGMENTS}").selectExpr(

@@ -76,7 +76,7 @@ def fit(examples: DataFrame, untrained: str = MIDDLE_SCORE) -> Transformer:
 
     Without such rows it warns, and the model predicts the SQL expression ``untrained``.
     """
-    training = _with_vectors(examples.where("NOT held_out AND score IS NOT NULL"))
+    training = with_vectors(examples.where("NOT held_out AND score IS NOT NULL"))
     if training.isEmpty():
         log.warning("no scored candidates outside the held-out source; predicting %s", untrained)
         return SQLTransformer(statement=f"SELECT *, {untrained} AS prediction FROM __THIS__")
@@ -86,7 +86,7 @@ def fit(examples: DataFrame, untrained: str = MIDDLE_SCORE) -> Transformer:
 
 def predict_held_out(model: Transformer, examples: DataFrame) -> DataFrame:
     """The held-out rows with the model's raw ``prediction``, and ``predicted_score`` in 0 to 100."""
-    predicted = model.transform(_with_vectors(examples.where("held_out")))
+    predicted = model.transform(with_vectors(examples.where("held_out")))
     return predicted.selectExpr(
         "protein_id",
         "candidate_id",
@@ -98,8 +98,13 @@ def predict_held_out(model: Transformer, examples: DataFrame) -> DataFrame:
 
 def held_out_error(model: Transformer, examples: DataFrame) -> DataFrame:
     """One row: the held-out root mean square error, and that of guessing the training mean."""
-    mean = examples.where("NOT held_out").selectExpr("avg(score)").first()[0]
-    return predict_held_out(model, examples).selectExpr(
+    return error_beside_mean(predict_held_out(model, examples), examples.where("NOT held_out"))
+
+
+def error_beside_mean(predictions: DataFrame, training: DataFrame) -> DataFrame:
+    """One row: how far ``predicted_score`` is from ``score``, and how far the mean of ``training`` is."""
+    mean = training.selectExpr("avg(score)").first()[0]
+    return predictions.selectExpr(
         "count(score) AS n_scored",
         "sqrt(avg(pow(predicted_score - score, 2))) AS rmse",
         f"sqrt(avg(pow(try_cast('{mean}' AS DOUBLE) - score, 2))) AS baseline_rmse",
@@ -127,5 +132,6 @@ def _split_by_source(candidates: DataFrame, held_out: str) -> DataFrame:
     )
 
 
-def _with_vectors(examples: DataFrame) -> DataFrame:
+def with_vectors(examples: DataFrame) -> DataFrame:
+    """Add the ``features`` in the form that a model from :func:`fit` takes."""
     return examples.withColumn("vector", array_to_vector("features"))

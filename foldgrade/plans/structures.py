@@ -1,14 +1,15 @@
 """Queries on coordinate files: atoms, contact maps, geometry and comparisons with natives."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from foldgrade.jobs import extract
+from foldgrade.jobs import extract, train
 from foldgrade.operators import comparisons, runs, structures
+from foldgrade.operators.manifests import has_source
+from foldgrade.operators.regression import HELD_OUT_SOURCE
 from foldgrade.operators.weight_model import WeightModel, logged_maps
 from foldgrade.plans.fitting import empty_without_training_data
 from foldgrade.session import materialize, new_folder
-from foldgrade.sources.inputs import LoadSources, read_table
+from foldgrade.sources.inputs import LoadSources, read_table, table_path
 
 
 def structure_atoms(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,24 +22,29 @@ def contact_maps(spark: SparkSession, data_dir: str, cutoff: float = structures.
     return structures.contact_weights(_files(spark, data_dir), cutoff).where("side IS NOT NULL")
 
 
-def _logged(spark: SparkSession, data_dir: str) -> DataFrame:
-    return logged_maps(_files(spark, data_dir), read_table(spark, data_dir, "extractor_runs"))
+def _logged(spark: SparkSession, data_dir: str, keys: str = "true") -> DataFrame:
+    attempts = read_table(spark, data_dir, "extractor_runs")
+    return logged_maps(_files(spark, data_dir).where(keys), attempts.where(keys))
 
 
 @empty_without_training_data("object_key STRING, side INT, weights ARRAY<DOUBLE>", due=contact_maps)
-def original_contact_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every file's map with approximately the extractor's weights, learned from its logged runs."""
-    model = WeightModel.fit(_logged(spark, data_dir))
+def original_contact_weights(
+    spark: SparkSession, data_dir: str, held_out: str = HELD_OUT_SOURCE
+) -> DataFrame:
+    """Every file's map with approximately the extractor's weights, learned from its logged runs.
+
+    The runs of the source ``held_out`` aren't used, so its maps show how well new files are matched.
+    """
+    model = WeightModel.fit(_logged(spark, data_dir, f"NOT {has_source(held_out)}"))
     return model.contact_weights(_files(spark, data_dir)).where("side IS NOT NULL")
 
 
 @empty_without_training_data(
     "object_key STRING, held_out BOOLEAN, relative_error DOUBLE, reject_reason STRING", due=_logged
 )
-def contact_weight_errors(spark: SparkSession, data_dir: str, held_out: str = "casp13") -> DataFrame:
+def contact_weight_errors(spark: SparkSession, data_dir: str, held_out: str = HELD_OUT_SOURCE) -> DataFrame:
     """How far learned weights are from each logged map, when one source is left out of the fit."""
-    is_held_out = F.contains("object_key", F.lit(f"/{held_out}/"))
-    logged = materialize(_logged(spark, data_dir).withColumn("held_out", is_held_out))
+    logged = materialize(_logged(spark, data_dir).selectExpr("*", f"{has_source(held_out)} AS held_out"))
     return WeightModel.fit(logged.where("NOT held_out")).errors(logged)
 
 
@@ -77,6 +83,12 @@ def residue_error_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.residue_errors(_files(spark, data_dir))
 
 
+def predict_residue_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each residue of the last edition's candidates is modelled, as learned from earlier ones."""
+    files = table_path(data_dir, "structure_files")
+    return train.train_residue_model(spark, files, new_folder(spark, "residue-model"))
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "structure_files").select("object_key", "body")
 

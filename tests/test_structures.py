@@ -174,6 +174,17 @@ def test_learned_weights_match_a_held_out_editions_maps(spark):
     assert len(close) == sum(row.reject_reason != "wrong_side" for row in errors) and np.mean(close) >= 0.9
 
 
+def test_held_out_runs_dont_change_the_learned_weights(spark, tmp_path):
+    # Only the third segment names the source, so the first key is for training.
+    keys = "raw/structures/casp9/casp13/a", "raw/structures/casp13/T1/a"
+    folder = add_rows(
+        tmp_path,
+        structure_files=[(key, trace_text([(0, 0, 0), (4, 0, 0)]), at(0)) for key in keys],
+        extractor_runs=[(1, keys[0], "0 2\n2 0", 0, at(0)), (2, keys[1], "0 90\n90 0", 0, at(0))],
+    )
+    assert_rows(plans.original_contact_weights(spark, folder), [(key, 2, [0, 2, 2, 0]) for key in keys])
+
+
 def test_a_crash_or_timeout_stays_on_its_row(spark):
     script = """case "$0" in
         crash) kill -9 $$;;
