@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping
+import string
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 from functools import partial
 from urllib.parse import unquote, urlparse
@@ -19,6 +20,32 @@ _WRITE_ATTEMPTS = 3
 _ROWS_PER_REQUEST = 100
 _SAMPLE_PER_RANGE = 100
 
+# How characters are written in a quoted LIKE pattern whose escape character is "!". Databases disagree
+# about the last three, so those match any character.
+_IN_PATTERNS = {"'": "''", "!": "!!", "%": "!%", "_": "!_", "\\": "_", "[": "_", "\0": "_"}
+
+
+def starts_with_any(column: str, prefixes: Iterable[str]) -> str:
+    """A condition for any SQL database: ``column`` starts with a literal prefix, in any case of A to Z.
+
+    Each letter is tested in both cases on its own, which depends on no locale and leaves the first one
+    to an index. A few more rows may pass, so check them again.
+    """
+
+    def like(pattern: list[str]) -> str:
+        return f"{column} LIKE '{''.join(pattern)}%' ESCAPE '!'"
+
+    def starts_with(prefix: str) -> str:
+        blank = ["_" if one in string.ascii_letters else _IN_PATTERNS.get(one, one) for one in prefix]
+        letters = [
+            " OR ".join(like([*blank[:n], case, *blank[n + 1 :]]) for case in (one.upper(), one.lower()))
+            for n, one in enumerate(prefix)
+            if one in string.ascii_letters
+        ]
+        return " AND ".join(f"({either})" for either in letters) or like(blank)
+
+    return f"({' OR '.join(map(starts_with, prefixes)) or '1 = 0'})"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -97,8 +124,7 @@ class Database:
         starts = rows.select(F.regexp_extract(column, "^[A-Za-z0-9_]*", 0).alias("start")).dropna()
         sample = sorted(starts.orderBy(F.rand(0)).take(_SAMPLE_PER_RANGE * self.connections))
         step = len(sample) // self.connections + 1
-        dialect = rows.sparkSession._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        quoted = dialect.quoteIdentifier(column)
+        quoted = self._quoted(rows.sparkSession, column)
         bounds = sorted({row.start for row in sample[step::step]})
         cases = [
             f"WHEN CAST({quoted} AS VARCHAR(4000)) < '{bound}' THEN {n}" for n, bound in enumerate(bounds)
@@ -106,6 +132,14 @@ class Database:
         number = f"CASE WHEN {quoted} IS NULL THEN 0 {' '.join(cases)} ELSE {len(bounds)} END"
         return [f"{number} = {n}" for n in range(len(bounds) + 1)]
 
+    def columns(self, spark: SparkSession, name: str) -> dict[str, str]:
+        """How a statement must write each column of the table ``name``, by its name in lower case."""
+        found = spark.read.jdbc(self.url, name, properties=dict(self.properties)).columns
+        return {column.lower(): self._quoted(spark, column) for column in found}
+
+    def _quoted(self, spark: SparkSession, column: str) -> str:
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of any query, over one connection."""
         reader = spark.read.format("jdbc").options(url=self.url, query=sql, **self.properties)
