@@ -30,9 +30,13 @@ def load_atoms(spark: SparkSession, sources: LoadSources, output: str) -> DataFr
     return table.read("atoms").drop("bad_line")
 
 
-def sample_command(spark: SparkSession) -> list[str]:
-    """The command that runs :mod:`foldgrade.sample_extractor` with the executors' own Python."""
-    return [spark.sparkContext.pythonExec, "-I", "-S", "-B", "-c", inspect.getsource(sample_extractor)]
+def sample_command(spark: SparkSession, key_only: bool = False) -> list[str]:
+    """The command that runs :mod:`foldgrade.sample_extractor` with the executors' own Python.
+
+    With ``key_only`` it expects a store and a key, instead of a key and its file.
+    """
+    command = [spark.sparkContext.pythonExec, "-I", "-S", "-B", "-c", inspect.getsource(sample_extractor)]
+    return [*command, "--store"] if key_only else command
 
 
 def extract_maps(

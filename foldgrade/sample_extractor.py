@@ -1,6 +1,7 @@
 """A minimal extractor program, and a template for wrapping a real one.
 
 Usage: ``python sample_extractor.py KEY present|missing < structure``
+or, to fetch the file itself, ``python sample_extractor.py --store FOLDER KEY``
 
 It prints a 0/1 matrix of the alpha carbons that are at most 8 Å apart. It exits with 2 if the key
 has no file, and with 1 if the file has no alpha carbon. It starts once per structure, so it
@@ -10,6 +11,7 @@ imports next to nothing.
 import sys
 
 SQUARED_CUTOFF = 64
+NAME_BYTES = 255
 WHITE_SPACE = " \t\n\v\f\r"
 
 
@@ -45,11 +47,39 @@ def in_contact(first, second):
     return squared <= SQUARED_CUTOFF
 
 
+def fetch(store, key):
+    """The file at ``key`` below the mounted folder ``store``, or None.
+
+    A key that can't be a path, such as one that ends in a slash, has its file at ``by-digest/SHA256``.
+    No key leads out of the store.
+    """
+    for path in _paths(key):
+        try:
+            with open(f"{store}/{path}", "rb") as file:
+                return file.read()
+        except (FileNotFoundError, IsADirectoryError, NotADirectoryError):
+            continue
+    return None
+
+
+def _paths(key):
+    names = key.encode().split(b"/")
+    if all(name not in (b"", b".", b"..") and len(name) <= NAME_BYTES for name in names):
+        yield key
+    from hashlib import sha256
+
+    yield f"by-digest/{sha256(key.encode()).hexdigest()}"
+
+
 def main():
     """Print the matrix and return the exit code."""
-    if sys.argv[-1] == "missing":
+    if len(sys.argv) == 4 and sys.argv[1] == "--store":
+        content = fetch(*sys.argv[2:])
+    else:
+        content = None if sys.argv[-1] == "missing" else sys.stdin.buffer.read()
+    if content is None:
         return 2
-    points = alpha_carbons(sys.stdin.buffer.read().decode(errors="replace"))
+    points = alpha_carbons(content.decode(errors="replace"))
     for i, first in enumerate(points):
         row = ("1" if i != j and in_contact(first, second) else "0" for j, second in enumerate(points))
         sys.stdout.write(" ".join(row) + "\n")

@@ -8,6 +8,7 @@ given as a mapping from each edition to its own text file or folder.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, fields, replace
 from functools import reduce
@@ -18,7 +19,7 @@ from foldgrade.functions.grades import CLASS_FOLDERS, Bands
 from foldgrade.functions.text import literal
 from foldgrade.operators.keys import restrict_to_keys
 from foldgrade.schemas import SCHEMAS
-from foldgrade.session import use_small_batches
+from foldgrade.session import small_frame, use_small_batches
 from foldgrade.sources import storage
 from foldgrade.sources.database import Database
 from foldgrade.sources.files import fetch_files, file_index, known_files
@@ -28,6 +29,7 @@ Locations = str | Sequence[str]
 EditionLocations = Locations | Mapping[str, str]
 
 _DATABASE = "db:"
+_GLOB = r"[][{}*?\\]"
 _TEXT = "make_valid_utf8(string(content))"
 
 
@@ -146,6 +148,11 @@ def recorded_bands(spark: SparkSession, locations: Locations) -> Bands:
 
 
 def _text_lines(spark: SparkSession, location: str) -> DataFrame:
+    """The lines at ``location``, which is a glob only if nothing has that very name."""
+    if re.search(r"(?:^|/)(?!\.\.?/*$)[._][^/]*/*$", location):
+        raise ValueError(f"Spark skips names that start with a dot or an underscore; rename {location}")
+    if re.search(_GLOB, location) and storage.exists(spark, location):
+        location = re.sub(_GLOB, r"\\\g<0>", location)
     return spark.read.schema("object_key STRING").text(location, lineSep="\n")
 
 
@@ -170,7 +177,7 @@ def _read_all(
             else loose(place)
             for place in _each(locations)
         ]
-    return reduce(DataFrame.unionByName, frames)
+    return reduce(DataFrame.unionByName, frames or [small_frame(spark, [], SCHEMAS[name])])
 
 
 @dataclass(frozen=True)
@@ -190,12 +197,12 @@ class LoadSources:
 
     def with_editions(self, editions: Iterable[Sequence[str]]) -> LoadSources:
         """Take manifests and reports from triples of an edition, its manifest file and its report folder."""
-        names, manifests, reports = zip(*editions)
-        if len(set(names)) < len(names):
-            raise ValueError("each edition may be named once")
-        return replace(
-            self, candidate_manifest=dict(zip(names, manifests)), score_reports=dict(zip(names, reports))
-        )
+        manifests, reports = {}, {}
+        for name, manifest, folder in editions:
+            if name in manifests:
+                raise ValueError("each edition may be named once")
+            manifests[name], reports[name] = manifest, folder
+        return replace(self, candidate_manifest=manifests, score_reports=reports)
 
     def manifests(self, spark: SparkSession) -> tuple[DataFrame, DataFrame]:
         """The lines of the candidate manifests and of the native manifest."""
