@@ -11,7 +11,7 @@ from dataclasses import fields, replace
 from pyspark.sql import SparkSession
 
 from foldgrade.functions.grades import BAND_EDGES, TEST_PATTERNS, TRAINING_PATTERNS, Bands, Splits
-from foldgrade.jobs import end_to_end, export, extract, grade, load, train
+from foldgrade.jobs import end_to_end, export, extract, grade, load, retrieve, train
 from foldgrade.operators.extractor import TIME_LIMIT_SECONDS
 from foldgrade.operators.featurizers import (
     INCEPTION_WIDTH,
@@ -95,6 +95,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("program", nargs="*", help="the extractor's command; by default the sample one")
     add("backlog", _backlog, "output", parents=[sources])
     add("load", _load, "output", parents=[sources]).add_argument("--by", choices=_LOADS, default="extractor")
+    command = add("extract-and-load", _extract_and_load, "output")
+    _add_edition_option(command, required=True)
+    command.add_argument("--native-manifest", required=True, help="the text file that lists the natives")
+    command.add_argument("--store", required=True, help="where the program finds the structure files")
+    command.add_argument("--time-limit", type=float, default=TIME_LIMIT_SECONDS, help="seconds per key")
+    command.add_argument("program", nargs="*", help="gets the store and a key; by default the sample one")
     add("import", _import, "table", "output")
     add("upsert", _upsert, "table", parents=[sources])
     add("reload", _reload, "table", parents=[sources]).add_argument("edition")
@@ -107,11 +113,15 @@ def _parser() -> argparse.ArgumentParser:
     add("train", _train, "images", "model", parents=[featurizer])
     add("score", _score, "images", "model", "output")
     add("grade", _grade, "table", "model", "output")
+    add("explain", _explain, "images", "model", "output")
     add("run-all", _run_all, "output", parents=[sources, labelling, featurizer])
     add("publish", _publish, "table").add_argument("kind", choices=_PUBLISHERS)
     command = add("lookup", _lookup, "table")
     command.add_argument("target")
     command.add_argument("label", type=int)
+    command = add("fetch", _fetch, "output")
+    command.add_argument("targets", nargs="+")
+    command.add_argument("label", type=int)
     _add_stream_options(add("stream", _stream, "output"))
     _add_query_options(add("query", _query))
     return parser
@@ -140,15 +150,20 @@ def _source_options() -> argparse.ArgumentParser:
     options.add_argument("--data", default=".", help="a folder of Parquet tables with the inputs")
     for field in fields(LoadSources):
         options.add_argument(f"--{field.name.replace('_', '-')}", help="another location for this input")
+    _add_edition_option(options)
+    return options
+
+
+def _add_edition_option(options: argparse.ArgumentParser, required: bool = False) -> None:
     options.add_argument(
         "--edition",
         dest="editions",
+        required=required,
         action="append",
         nargs=3,
         metavar=("NAME", "MANIFEST", "REPORTS"),
         help="an edition with its manifest file and its report folder; give one for each edition",
     )
-    return options
 
 
 def _labelling_options() -> argparse.ArgumentParser:
@@ -208,6 +223,13 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _LOADS[options.by](spark, _sources(options), options.output)
 
 
+def _extract_and_load(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run an extractor that fetches its own files, and build the candidates table from its maps."""
+    program = options.program or extract.sample_command(spark, key_only=True)
+    listings = options.editions, options.native_manifest
+    load.extract_and_load(spark, *listings, program, options.store, options.output, options.time_limit)
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     """Copy existing candidates into a table that 'upsert' and 'reload' can update."""
     load.import_candidates(spark, options.table, options.output)
@@ -270,6 +292,11 @@ def _grade(spark: SparkSession, options: argparse.Namespace) -> None:
     grade.grade_candidates(spark, options.table, options.model, options.output)
 
 
+def _explain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write how much each residue contributes to each image's grade."""
+    Table(spark, options.output).replace(grade.explain_images(spark, options.images, options.model))
+
+
 def _run_all(spark: SparkSession, options: argparse.Namespace) -> None:
     """Load, export, train and score, going on from the first unfinished job."""
     featurizer = _featurizer(spark, options)
@@ -288,6 +315,12 @@ def _lookup(spark: SparkSession, options: argparse.Namespace) -> None:
         print(row.candidate_id)
 
 
+def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fetch from the SQL database the maps of some targets' candidates that have a predicted label."""
+    database = Database.of_session(spark)
+    retrieve.fetch_predicted(spark, database, options.targets, options.label, options.output)
+
+
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     """Keep a table current as files arrive."""
     feed = Feed(spark, options.data, options.interval)
