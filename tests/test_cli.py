@@ -3,10 +3,10 @@
 import pytest
 
 from foldgrade.cli import main
-from foldgrade.plans import scores_sql, streams_sql
+from foldgrade.plans import grading, scores_sql, streams_sql
 from foldgrade.sources.database import Database
 from foldgrade.sources.tables import read_current
-from tests.support import assert_matches_sql, assert_rows, frame
+from tests.support import assert_matches_sql, assert_rows, frame, rows_of
 
 
 def run(line: str) -> None:
@@ -49,6 +49,15 @@ def test_jobs_read_from_the_database(spark, odd_data, tmp_path, settings, capsys
     frame(spark, "stored_predictions", [("t1a", 4), ("T1b", 3)]).write.jdbc(database.url, "unsharded")
     run("lookup T1 4 --table db:unsharded")
     assert capsys.readouterr().out == "t1a\n"
+    run(f"publish predictions --table {odd_data}/stored_predictions.parquet")
+    run(f"fetch t0950ts003 T09_ 4 --output {tmp_path}/fetched")
+    fetched = read_current(spark, f"{tmp_path}/fetched").select("candidate_id", "found")
+    assert_rows(fetched, [("T0950TS003_1", True)] * 2 + [("T09_0", False)])
+
+
+def test_grades_are_explained_into_a_table(spark, odd_data, tmp_path):
+    run(f"explain --images {odd_data}/image_files.parquet --model {odd_data} --output {tmp_path}")
+    assert_rows(read_current(spark, str(tmp_path)), rows_of(grading.explain_predictions(spark, odd_data)))
 
 
 def test_publishing_needs_a_real_database(spark, odd_data):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from foldgrade import sample_extractor
+from foldgrade import cli, sample_extractor
 from foldgrade.jobs import extract, load
 from foldgrade.sources.inputs import read_native_manifests
 from foldgrade.sources.tables import read_current
@@ -63,6 +63,12 @@ def test_the_program_gets_only_the_store_and_the_key(spark, root):
     assert len(runs) == 5 and all(row.stdout == f"{root}/store;{row.object_key};" for row in runs)
 
 
+def test_the_command_line_uses_the_sample_program_by_default(spark, root):
+    listings = f"--edition 9 {root}/newer {root}/over/there --native-manifest {root}/solved.lst"
+    cli.main(f"extract-and-load {listings} --store {root}/store --output {root}/out".split())
+    assert_rows(read_current(spark, f"{root}/out/candidates").select("score"), [(30.0,), (30.0,), (100.0,)])
+
+
 def test_no_key_leads_out_of_the_store(root):
     assert sample_extractor.fetch(f"{root}/store", "r/n/x/T1") == NEAR.encode()
     for key in ("../newer", "r//n/x/T1", "r/n/x", "r/n/x/T1/below", "x" * 300):
