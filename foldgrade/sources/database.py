@@ -25,6 +25,11 @@ _SAMPLE_PER_RANGE = 100
 _IN_PATTERNS = {"'": "''", "!": "!!", "%": "!%", "_": "!_", "\\": "_", "[": "_", "\0": "_"}
 
 
+def comparable(column: str) -> str:
+    """A text ``column`` in a type that a database can compare, even if it is stored as a large object."""
+    return f"CAST({column} AS VARCHAR(4000))"
+
+
 def starts_with_any(column: str, prefixes: Iterable[str]) -> str:
     """A condition for any SQL database: ``column`` starts with a literal prefix, in any case of A to Z.
 
@@ -126,9 +131,7 @@ class Database:
         step = len(sample) // self.connections + 1
         quoted = self._quoted(rows.sparkSession, column)
         bounds = sorted({row.start for row in sample[step::step]})
-        cases = [
-            f"WHEN CAST({quoted} AS VARCHAR(4000)) < '{bound}' THEN {n}" for n, bound in enumerate(bounds)
-        ]
+        cases = [f"WHEN {comparable(quoted)} < '{bound}' THEN {n}" for n, bound in enumerate(bounds)]
         number = f"CASE WHEN {quoted} IS NULL THEN 0 {' '.join(cases)} ELSE {len(bounds)} END"
         return [f"{number} = {n}" for n in range(len(bounds) + 1)]
 
