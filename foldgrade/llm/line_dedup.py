@@ -14,21 +14,21 @@ from foldgrade.llm.frames import attach, document_key, let
 from foldgrade.llm.suffix_array import SuffixArray
 from foldgrade.session import materialize_table
 
-# Shorter runs, such as a lone "Yes." or "}", recur by chance and belong to their documents.
-MIN_CHARS = 50
+# Anything but white space is part of a word.
+_WORD = r"[^\x20\x09-\x0D]"
 
 
-def dedup_lines(
-    docs: DataFrame, min_lines: int = 1, min_chars: int = MIN_CHARS, report: bool = True
-) -> DataFrame:
+def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1, report: bool = True) -> DataFrame:
     """Replace ``text`` by what is left; ``report`` adds ``n_lines``, ``n_deleted`` and the deleted ``runs``.
 
     Lines end at LF and compare exactly. A run goes if it also starts at an earlier line of the same
-    document or in an earlier document, and has ``min_lines`` lines and ``min_chars`` characters, line
-    breaks included. Documents count in order of ``doc_id``, null first, and of a hash of the text where
-    ids are equal. Rows that agree in both are one document, and each gets its result. A null text stays
-    null and has no lines; a text that loses all its lines becomes empty. ``runs`` has the first ``line``
-    (from 0) and the ``length`` of each maximal run; runs may overlap.
+    document or in an earlier document, and has a word: blank lines alone are layout, and stay. To spare
+    short runs, raise ``min_lines`` or ``min_chars``, which counts line breaks too.
+
+    Documents count in order of ``doc_id``, null first, and of a hash of the text where ids are equal.
+    Rows that agree in both are one document, and each gets its result. A null text stays null and has no
+    lines; a text that loses all its lines becomes empty. ``runs`` has the first ``line`` (from 0) and the
+    ``length`` of each maximal run; runs may overlap.
     """
     runs = F.sort_array(F.collect_list(F.struct("line", "length"))).alias("repeats")
     repeats = repeated_runs(docs).where(F.col("length") >= min_lines).groupBy("doc_id", "version").agg(runs)
@@ -39,10 +39,11 @@ def dedup_lines(
             opening = F.slice(lines, run["line"] + 1, F.least(run["length"], F.lit(min_chars)))
             return F.length(F.array_join(opening, "\n")) + 1 >= min_chars
 
-        long_runs = F.filter(F.coalesce("repeats", F.array()), is_long)
-        return let(
-            long_runs, lambda runs: let(_outside(lines, runs), lambda kept: _result(lines, runs, kept))
-        )
+        def has_word(run: Column) -> Column:
+            return F.exists(F.slice(lines, run["line"] + 1, run["length"]), lambda line: line.rlike(_WORD))
+
+        deleted = F.filter(F.coalesce("repeats", F.array()), lambda run: is_long(run) & has_word(run))
+        return let(deleted, lambda runs: let(_outside(lines, runs), lambda kept: _result(lines, runs, kept)))
 
     result = let(F.split("text", "\n"), delete)
     return attach(docs, repeats, result if report else F.struct(result["text"].alias("text")))
