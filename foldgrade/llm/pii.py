@@ -3,7 +3,8 @@
 The field (Sutton and McCallum 2004) labels words. Neighbouring words are joined by chain edges, and
 mentions of the same thing anywhere in a document by skip edges: a word in any case, a part of an e-mail
 address, or a number's last digits. So one clear mention, such as "Dr. Ives" or an address, carries its
-label to the unclear ones. Plain lower-case words are fixed to the label ``other`` and only act as context.
+label to the unclear ones. A plain word, in lower case or in a script without case, is labelled if it follows
+a cue or is another mention of a word that may be personal. The remaining ones only act as context.
 """
 
 from __future__ import annotations
@@ -44,6 +45,21 @@ MAX_EXAMPLES = 2_000
 # How sure the field must be of a word's label. A higher value trades recall for precision.
 MIN_BELIEF = 0.5
 
+# Words that announce each kind of personal data, and some that announce none.
+CUES = {
+    "name": (
+        "Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear", "Hi", "Name:", "Author:", "my name is", "signed by",
+        "Sincerely,", "Regards,", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora",
+    ),
+    "handle": ("username", "username:", "user:", "login", "login:", "handle"),
+    "number": (
+        "SSN", "SSN:", "passport", "account number", "phone", "phone:", "Tel.", "mobile", "call me on"
+    ),
+    "other": ("in", "at", "the", "from", "by", "is", "on", "version", "order number", "page", "file"),
+}
+PERSONAL_CUES = tuple(cue for kind in LABELS[1:] for cue in CUES[kind])
+_CUE_LABELS = np.array([0, *(LABELS.index(kind) for kind in LABELS[1:] for _ in CUES[kind])])
+
 _LABEL_OF = {kind: number for number, kind in enumerate(LABELS)} | {
     "email": 2, "ip": 3, "card": 3, "phone": 3
 }
@@ -51,7 +67,7 @@ _ORDER = {kind: number for number, kind in enumerate((*KINDS, *LABELS))}
 
 _MARKS = punctuation + "«»“”‘’„…–—¿¡"
 
-# The forms of word that may be personal data; a word has the first that fits.
+# The forms of word that may be personal data wherever they stand; a word has the first that fits.
 _SHAPES = (
     r"@",
     r"^\d{1,3}$",
@@ -66,6 +82,7 @@ _SHAPES = (
     r"^\P{Ll}+$",
     r"^\p{Lu}",
 )
+_CAPITALS = 1 + _SHAPES.index(r"^\p{Lu}$")
 _MAY_BE_PERSONAL = r"^\p{Lu}|[\d@._]"
 _ENDINGS = pa.array(list(".,:!?)"))
 
@@ -141,7 +158,14 @@ class Tokens:
         self.lowered, self.shapes = pc.utf8_lower(cores).dictionary_encode(), _shapes(cores)
         self.endings = _numbers(pc.utf8_slice_codeunits(split.vocabulary, -1), _ENDINGS)
 
-        self.nodes = np.flatnonzero(self.shapes[split.ids])
+        self.is_plain = self.shapes[split.ids] == 0
+        self.cues = _cues(split, opened) * (pc.utf8_length(cores).to_numpy() > 0)[split.ids]
+        is_node = ~self.is_plain | (self.cues > 0)
+        mentions, keys = self._mentions()
+        telling = keys[(is_node & ~self._only_opens_sentence())[mentions]]
+        is_node[mentions[np.flatnonzero(pc.is_in(keys, pa.array(telling)))]] = True
+        self.nodes, kept = np.flatnonzero(is_node), is_node[mentions]
+        self.mentions, self.keys = (np.cumsum(is_node) - 1)[mentions[kept]], keys[kept]
         self.rows, self.entries = split.rows[self.nodes], split.ids[self.nodes]
         self.follows = np.diff(self.nodes + self.rows, prepend=-2) == 1
 
@@ -192,10 +216,13 @@ class Tokens:
             *(self.around(self.endings, offset) for offset in (-1, 0)),
             *self._repetition(lowered),
             self.matched,
+            (2 * self.cues + self.is_plain)[self.nodes],
+            _CUE_LABELS[self.cues[self.nodes]],
+            self._other_mentions(),
         ]
         later = np.flatnonzero(self.follows)
         features = np.array(templates) + _TEMPLATE_SIZE * np.arange(len(templates))[:, None]
-        return Graph(features, [np.array([later - 1, later]), self._skip_edges(lowered)])
+        return Graph(features, [np.array([later - 1, later]), self._skip_edges()])
 
     def _repetition(self, lowered: np.ndarray) -> list[np.ndarray]:
         """Whether a node's word is plain elsewhere in its text or next to itself, and log2 of its count."""
@@ -206,19 +233,58 @@ class Tokens:
         stutters = (word == before) | (word == after)
         return [plain[np.searchsorted(plain, own)] == own, stutters, np.frexp(counts[number])[1].clip(max=4)]
 
-    def _skip_edges(self, lowered: np.ndarray) -> np.ndarray:
-        """Join the mentions of each key in a text as a binary tree: few edges, and short paths."""
-        used, numbers = np.unique(lowered[self.entries], return_inverse=True)
-        keys = pa.array(map(_keys, self.lowered.dictionary.take(used).to_pylist()), pa.list_(pa.string()))
+    def _other_mentions(self) -> np.ndarray:
+        """One number for the pattern and capital of any mention of a node, and the cue if it is plain."""
+        distinct, groups = np.unique(self.keys, return_inverse=True)
+
+        def anywhere(values: np.ndarray) -> np.ndarray:
+            by_key, by_node = np.zeros(len(distinct), np.int64), values.astype(np.int64)
+            np.maximum.at(by_key, groups, by_node[self.mentions])
+            np.maximum.at(by_node, self.mentions, by_key[groups])
+            return by_node
+
+        cue = (1 + anywhere(_CUE_LABELS[self.cues[self.nodes]])) * self.is_plain[self.nodes]
+        signs = anywhere(self.matched), anywhere(self.shapes[self.entries] >= _CAPITALS), cue
+        return np.ravel_multi_index(signs, (len(LABELS), 2, len(LABELS) + 1))
+
+    def _only_opens_sentence(self) -> np.ndarray:
+        """Which words owe their capital to a sentence's start, with no cue before and no surname after."""
+        ids = self.split.ids
+        stops = pc.match_substring_regex(self.split.vocabulary, "[.!?]$").to_numpy(zero_copy_only=False)
+        is_first = np.diff(self.split.rows, prepend=-1) > 0
+        opens, is_alone = is_first | np.roll(stops[ids], 1), np.roll(self.is_plain | is_first, -1)
+        return opens & is_alone & (self.shapes[ids] >= _CAPITALS) & (self.cues == 0)
+
+    def _mentions(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each word's position once for each of its :func:`_keys`, and a number for that key in that text."""
+        keys = pa.array(map(_keys, self.lowered.dictionary.to_pylist()), pa.list_(pa.string()))
         keys = lists(keys.offsets, keys.values.dictionary_encode().indices)
-        own_keys, offsets = flat(concatenate_rows(keys, numbers, np.arange(len(numbers) + 1)))
-        nodes = owners(offsets)
-        groups = self.rows[nodes] << 32 | own_keys
-        order = np.argsort(groups, kind="stable")
-        runs = run_offsets(groups[order])
+        words = self.lowered.indices.to_numpy()[self.split.ids]
+        own_keys, offsets = flat(concatenate_rows(keys, words, np.arange(len(words) + 1)))
+        mentions = owners(offsets)
+        return mentions, self.split.rows[mentions] << 32 | own_keys
+
+    def _skip_edges(self) -> np.ndarray:
+        """Join the mentions of each key in a text as a binary tree: few edges, and short paths."""
+        order = np.argsort(self.keys, kind="stable")
+        runs = run_offsets(self.keys[order])
         roots = runs[owners(runs)]
         children = np.flatnonzero(np.arange(len(order)) > roots)
-        return nodes[order[np.array([(roots[children] + children - 1) // 2, children])]]
+        return self.mentions[order[np.array([(roots[children] + children - 1) // 2, children])]]
+
+
+def _cues(split: Words, opened: pa.Array) -> np.ndarray:
+    """1 + the position in ``PERSONAL_CUES`` of the cue before each word, in any case; 0 if none is."""
+    phrases = [cue.lower().split() for cue in PERSONAL_CUES]
+    known = sorted({word for phrase in phrases for word in phrase})
+    numbers = _numbers(pc.utf8_lower(opened), pa.array(known))[split.ids]
+    cues, after_known = np.zeros(len(numbers), np.int64), np.flatnonzero(numbers[:-1]) + 1
+    for number, phrase in enumerate(phrases, 1):
+        places = after_known[after_known - len(phrase) >= split.offsets[split.rows[after_known]]]
+        for back, word in enumerate(reversed(phrase), 1):
+            places = places[numbers[places - back] == known.index(word) + 1]
+        cues[places] = number
+    return cues
 
 
 def _keys(word: str) -> list[str]:
@@ -229,6 +295,9 @@ def _keys(word: str) -> list[str]:
     if parts := re.findall(r"[^\W\d_]{2,}", own):
         return list(dict.fromkeys([own, *parts]))
     digits = re.sub(r"\D", "", own)
+    # In scripts that write vowels as marks, a word may have no two letters in a row.
+    if not (digits or own.isascii()) and len(own) > 1:
+        return [own]
     return [digits[-4:]] if len(digits) >= 4 else []
 
 

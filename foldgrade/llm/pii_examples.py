@@ -13,20 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from foldgrade.llm.frames import document_sample, text_function
-from foldgrade.llm.pii import ARROW_SPANS, MAX_EXAMPLES, SPANS
-
-# Words that announce each kind of personal data, and some that announce none.
-CUES = {
-    "name": (
-        "Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear", "Hi", "Name:", "Author:", "my name is", "signed by",
-        "Sincerely,", "Regards,", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora",
-    ),
-    "handle": ("username", "username:", "user:", "login", "login:", "handle"),
-    "number": (
-        "SSN", "SSN:", "passport", "account number", "phone", "phone:", "Tel.", "mobile", "call me on"
-    ),
-    "other": ("in", "at", "the", "from", "by", "is", "on", "version", "order number", "page", "file"),
-}
+from foldgrade.llm.pii import ARROW_SPANS, CUES, MAX_EXAMPLES, PERSONAL_CUES, SPANS
+
+# Cues that also occur without announcing anything, as in "login failed" or "Hi there".
+_IDLE_CUES = [cue for cue in PERSONAL_CUES if cue[-1].isalpha()]
 
 _LINE_CHARS = (20, 600)
 
@@ -59,6 +49,9 @@ def _plant(seeded_line: str) -> tuple[str, list[tuple[str, int, int]]]:
     seed, *words = seeded_line.split()
     random = Random(int(seed))
     parts: list[Mention] = [[(word, None)] for word in words]
+    plain = [at for at, word in enumerate(words) if word.isalpha() and not word[0].isupper()]
+    if plain and random.random() < 0.25:
+        parts[random.choice(plain)].insert(0, (random.choice(_IDLE_CUES), None))
     for story in (
         random.choice([_person, _person, _account, _number]), _decoy, random.choice([_decoy, _refrain])
     ):
@@ -75,7 +68,8 @@ def _plant(seeded_line: str) -> tuple[str, list[tuple[str, int, int]]]:
 def _person(random: Random) -> list[Mention]:
     first, last = _word(random).title(), _word(random).title()
     full = random.choice([f"{first} {last}", last])
-    mentions = _mentions(random, "name", full, [full, *full.split(), last.upper()])
+    cued = last.lower() if random.random() < 0.2 else full
+    mentions = _mentions(random, "name", cued, [cued, *cued.split(), last.upper(), last.lower()])
     if random.random() < 0.3:
         mailbox = full.lower().replace(" ", random.choice("._")) + random.choice(["", "7", ".42"])
         address = f"{mailbox}@example.org"
@@ -106,14 +100,15 @@ def _decoy(random: Random) -> list[Mention]:
     thing = random.choice(
         [word, word, f"{word} {_word(random).title()}", _handle(random), _figures(random, form)]
     )
-    mentions = _mentions(random, "other", thing, [thing, thing, thing.split()[-1], thing.upper()])
+    mentions = _mentions(random, "other", thing, [thing, thing, thing.split()[-1], thing.upper(), thing.lower()])
     return mentions[random.randrange(2) :]
 
 
 def _refrain(random: Random) -> list[Mention]:
     """A word that is only repeated, which makes it no more likely to be a name."""
     word = random.choice([str.title, str.upper])(_word(random)) + random.choice(["", "", ",", ".", "!"])
-    return [[(word, None)] * random.choice([1, 1, 4]) for _ in range(random.randint(2, 6))]
+    forms = random.choices([word, random.choice([word, word.lower()])], k=random.randint(2, 6))
+    return [[(form, None)] * random.choice([1, 1, 4]) for form in forms]
 
 
 def _mentions(random: Random, kind: str, first: str, later: list[str]) -> list[Mention]:
@@ -131,7 +126,8 @@ def _word(random: Random) -> str:
 
 
 def _handle(random: Random) -> str:
-    return _word(random) + random.choice([f"_{_word(random)}", f".{_word(random)}", _figures(random, "##")])
+    endings = ["", f"_{_word(random)}", f".{_word(random)}", _figures(random, "##")]
+    return _word(random) + random.choice(endings)
 
 
 def _figures(random: Random, form: str) -> str:

@@ -114,6 +114,21 @@ def test_skip_edges_carry_a_label_to_distant_mentions(tagger):
     assert quoted(cued, chain_only.spans(pa.array([cued]))[0].as_py()) == [name]
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("we met Dr. Quillon and it was with quillon that the work is done", ["Quillon", "quillon"]),
+        ("write to jsmith@example.org with username: jsmith in it", ["jsmith@example.org", "jsmith"]),
+        ("it has username: jsmith and that is all", ["jsmith"]),
+        ("we met Dr. 王伟 and it was with 王伟 that the work is done", ["王伟", "王伟"]),
+        ("we met Dr. राम and it was with राम that the work is done", ["राम", "राम"]),
+        ("it was with quillon that we handle the work", []),
+    ],
+)
+def test_mentions_without_a_capital_are_labelled(tagger, text, expected):
+    assert [word for _, word in quoted(text, tagger.spans(pa.array([text]))[0].as_py())] == expected
+
+
 def test_the_tagger_is_right_on_held_out_examples(spark, tagger):
     docs = inputs.read(spark, data_dir("sf0.01"), "documents")
     unseen = (
