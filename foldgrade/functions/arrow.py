@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 # A small PNG or coordinate file can expand a thousandfold, so output batches are cut by size.
 OUTPUT_BATCH_BYTES = 4 << 20
 
+T = TypeVar("T")
 Rows = Iterator[Sequence]
 
 
@@ -28,13 +30,14 @@ def apply_kernel(
     inputs: Sequence[str],
     outputs: str,
     finish: Callable[[Rows], Rows] = iter,
+    prepare: Callable[[Iterable], Iterable] = iter,
 ) -> DataFrame:
     """Replace the ``inputs`` columns by the ``outputs`` (DDL text) that ``kernel`` computes.
 
     The kernel gets one row's inputs, with arrays as NumPy views, and returns one value per output
     or ``None`` for all nulls. Other columns pass through untouched, so select what you need first:
-    Spark pushes neither filters nor projections below this step. ``finish`` may rework the stream of
-    results, one for one, where work is cheaper on several rows at once.
+    Spark pushes neither filters nor projections below this step. Where work is cheaper on several rows at
+    once, ``prepare`` may rework the stream of first inputs, and ``finish`` that of results, one for one.
     """
     fields = [field for field in frame.schema.fields if field.name not in inputs]
     kept = [field.name for field in fields]
@@ -45,9 +48,10 @@ def apply_kernel(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            arguments = [_row_values(batch.column(name)) for name in inputs]
+            first, *others = (_row_values(batch.column(name)) for name in inputs)
+            results = finish(row or nulls for row in map(kernel, prepare(first), *others))
             start = 0
-            for rows in _cut_by_size(finish(row or nulls for row in map(kernel, *arguments))):
+            for rows in cut_by_size(results, row_bytes, OUTPUT_BATCH_BYTES):
                 old = [batch.column(name).slice(start, len(rows)) for name in kept]
                 new = [pa.array(values, kind) for values, kind in zip(zip(*rows), types)]
                 yield pa.record_batch(old + new, names=names)
@@ -80,14 +84,19 @@ def _row_values(column: pa.Array) -> Iterable:
     return (flat[a:b] if valid else None for a, b, valid in zip(offsets, offsets[1:], present))
 
 
-def _cut_by_size(rows: Iterable[Sequence]) -> Iterator[list[Sequence]]:
+def cut_by_size(items: Iterable[T], size_of: Callable[[T], int], limit: int) -> Iterator[list[T]]:
+    """Gather ``items`` into lists that each end as soon as their sizes add up to ``limit``."""
     pending, size = [], 0
-    for row in rows:
-        pending.append(row)
-        for value in row:
-            size += len(value) if isinstance(value, bytes | str) else getattr(value, "nbytes", 8)
-        if size >= OUTPUT_BATCH_BYTES:
+    for item in items:
+        pending.append(item)
+        size += size_of(item)
+        if size >= limit:
             yield pending
             pending, size = [], 0
     if pending:
         yield pending
+
+
+def row_bytes(row: Sequence) -> int:
+    """About how much memory the values of a row take."""
+    return sum(len(value) if isinstance(value, bytes | str) else getattr(value, "nbytes", 8) for value in row)

@@ -1,26 +1,70 @@
-"""Fixed-width summaries of one greyscale image."""
+"""Fixed-width summaries of greyscale images."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
+
 import numpy as np
 
 from foldgrade.functions.matrices import WHITE
 
-_PATCHES_AT_ONCE = 4096
+# A block of responses fits the processor's cache. It consists of runs of patches from one image each.
+_PATCHES_AT_ONCE = 1024
+_PATCHES_PER_RUN = 32
+_STACKED_PIXELS = 1 << 18
 
 
 def filter_responses(pixels: np.ndarray, kernels: np.ndarray, biases: np.ndarray) -> np.ndarray:
-    """Each 3 x 3 filter's rectified responses, summed over the image and divided by its height.
+    """Each 3 x 3 filter's rectified responses, summed over the image and divided by its height."""
+    return all_filter_responses([pixels], kernels, biases)[0]
+
 
-    Contact maps are mostly black, and a black patch responds with the bias alone, so only the
-    other patches are multiplied.
+def all_filter_responses(images: Sequence[np.ndarray], kernels: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    """A row of :func:`filter_responses` per image, from one convolution per stack of equal shapes.
+
+    An image's sums are always formed in the same order, so they don't depend on the other images.
+    """
+    by_shape = defaultdict(list)
+    for number, image in enumerate(images):
+        by_shape[image.shape].append(number)
+    features = np.empty((len(images), len(biases)))
+    for (height, width), numbers in by_shape.items():
+        step = _STACKED_PIXELS // (height * width) + 1
+        for chosen in (numbers[start : start + step] for start in range(0, len(numbers), step)):
+            features[chosen] = _stack_sums(np.array([images[n] for n in chosen]), kernels, biases) / height
+    return features
+
+
+def _stack_sums(stack: np.ndarray, kernels: np.ndarray, biases: np.ndarray) -> np.ndarray:
+    """The summed responses of equally shaped images.
+
+    Contact maps are mostly black, and a black patch responds with the bias alone, so only the other
+    patches are multiplied. Each image's are filled up to whole runs with patches that respond with 0.
     """
-    patches = _patches(pixels).reshape(9, -1)
-    lit = patches.compress(patches.any(axis=0), axis=1)
-    total = np.maximum(biases, 0) * (pixels.size - lit.shape[1])
-    for start in range(0, lit.shape[1], _PATCHES_AT_ONCE):
-        total += _rectified(lit[:, start : start + _PATCHES_AT_ONCE], kernels, biases).sum(axis=1)
-    return total / len(pixels)
+    patches = _patches(stack).reshape(9, -1)
+    is_lit = np.bitwise_or.reduce(patches) > 0
+    counts = np.count_nonzero(is_lit.reshape(len(stack), -1), axis=1)
+    runs = counts // _PATCHES_PER_RUN + 1
+    first_runs = np.cumsum(runs) - runs
+    size = -(-runs.sum() * _PATCHES_PER_RUN // _PATCHES_AT_ONCE) * _PATCHES_AT_ONCE
+    shifts = first_runs * _PATCHES_PER_RUN - (np.cumsum(counts) - counts)
+    sources = np.full(size, -1)
+    sources[np.repeat(shifts, counts) + np.arange(counts.sum())] = np.flatnonzero(is_lit)
+    # The tenth value multiplies the bias.
+    lit = np.vstack([patches.take(sources, axis=1), np.ones(size, np.uint8)]) * (sources >= 0)
+
+    weights = np.vstack([kernels.T / WHITE, biases])
+    responses, zeros = np.zeros((2, _PATCHES_AT_ONCE, len(biases)))
+    by_run = responses.reshape(_PATCHES_PER_RUN, -1, len(biases))
+    blocks = lit.reshape(10, -1, by_run.shape[1], _PATCHES_PER_RUN).transpose(1, 0, 3, 2)
+    sums = np.empty((len(blocks), *by_run.shape[1:]))
+    for block, own in zip(blocks, sums):
+        np.matmul(block.astype(np.float64, order="C").reshape(10, -1).T, weights, out=responses)
+        np.maximum(responses, zeros, out=responses)
+        by_run.sum(axis=0, out=own)
+    black = np.outer(stack[0].size - counts, np.maximum(biases, 0))
+    return black + np.add.reduceat(sums.reshape(-1, len(biases))[: runs.sum()], first_runs)
 
 
 def row_responses(pixels: np.ndarray, kernels: np.ndarray, biases: np.ndarray) -> np.ndarray:
@@ -33,11 +77,11 @@ def row_responses(pixels: np.ndarray, kernels: np.ndarray, biases: np.ndarray) -
 
 
 def _patches(pixels: np.ndarray) -> np.ndarray:
-    """Nine shifted copies of the image, which together hold each pixel's neighbourhood."""
-    height, width = pixels.shape
-    padded = np.zeros((height + 2, width + 2), np.uint8)
-    padded[1:-1, 1:-1] = pixels
-    return np.array([padded[a : a + height, b : b + width] for a in range(3) for b in range(3)])
+    """Nine shifted copies of an image or a stack of them, which together hold each pixel's neighbourhood."""
+    *stacked, height, width = pixels.shape
+    padded = np.zeros((*stacked, height + 2, width + 2), np.uint8)
+    padded[..., 1:-1, 1:-1] = pixels
+    return np.array([padded[..., a : a + height, b : b + width] for a in range(3) for b in range(3)])
 
 
 def _rectified(patches: np.ndarray, kernels: np.ndarray, biases: np.ndarray) -> np.ndarray:

@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import struct
 import zlib
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
+from foldgrade.functions.arrow import cut_by_size
+
 _SIGNATURE = b"\x89PNG\r\n\x1a\n"
 
 # Bit depth, colour type, compression method and filter method of an 8-bit greyscale image.
@@ -21,7 +24,14 @@ _PASSES = {
         (2, 0, 4, 2), (0, 1, 2, 2), (1, 0, 2, 1),
     ],
 }
-_SUB, _UP, _AVERAGE, _PAETH = 1, 2, 3, 4
+
+# Row filters. 0 is none, and 3 the average of the left and upper neighbour.
+_SUB, _UP, _PAETH = 1, 2, 4
+
+_PIXELS_AT_ONCE = 4 << 20
+
+# The row filters of one pass, and a view of its pixels.
+_Pass = tuple[np.ndarray, np.ndarray]
 
 
 def encode(pixels: np.ndarray) -> bytes:
@@ -42,12 +52,26 @@ def encode(pixels: np.ndarray) -> bytes:
 
 def decode(content: bytes | None) -> np.ndarray | None:
     """The pixels of a complete, valid 8-bit greyscale PNG; ``None`` for anything else."""
+    return next(decode_all([content]))
+
+
+def decode_all(contents: Iterable[bytes | None]) -> Iterator[np.ndarray | None]:
+    """Like :func:`decode` for each file, undoing the row filters of a few million pixels at a time."""
+    opened = map(_inflate, contents)
+    for group in cut_by_size(opened, lambda one: np.size(one[0]), _PIXELS_AT_ONCE):
+        if filtered := [one for _, passes in group for one in passes]:
+            _unfilter(filtered)
+        yield from (pixels for pixels, _ in group)
+
+
+def _inflate(content: bytes | None) -> tuple[np.ndarray | None, list[_Pass]]:
+    """A file's pixels as they are stored, and those of its passes that have row filters to undo."""
     if not content or not content.startswith(_SIGNATURE):
-        return None
+        return None, []
     try:
-        return _pixels(*_header_and_data(content))
+        return _stored_pixels(*_header_and_data(content))
     except (ValueError, OverflowError, struct.error, zlib.error):
-        return None
+        return None, []
 
 
 def _header_and_data(content: bytes) -> tuple[bytes, bytes]:
@@ -69,7 +93,7 @@ def _header_and_data(content: bytes) -> tuple[bytes, bytes]:
     return header, b"".join(data)
 
 
-def _pixels(header: bytes, data: bytes) -> np.ndarray:
+def _stored_pixels(header: bytes, data: bytes) -> tuple[np.ndarray, list[_Pass]]:
     width, height, *layout, interlace = struct.unpack(_HEADER, header)
     if tuple(layout) != _GREY_8 or interlace not in _PASSES or not width or not height:
         raise ValueError("not an 8-bit greyscale image")
@@ -83,37 +107,50 @@ def _pixels(header: bytes, data: bytes) -> np.ndarray:
     raw = np.frombuffer(inflater.decompress(data, size + 1), np.uint8)
     if len(raw) != size or not inflater.eof:
         raise ValueError("the data doesn't fit the image's size")
-    pixels = np.empty((height, width), np.uint8)
+    pixels, filtered = np.empty((height, width), np.uint8), []
     for place, rows, columns in passes:
-        used = rows * (columns + 1)
-        pixels[place] = _unfilter(raw[:used].reshape(rows, columns + 1))
-        raw = raw[used:]
-    return pixels
-
-
-def _unfilter(lines: np.ndarray) -> np.ndarray:
-    pixels = lines[:, 1:].copy()
-    for row in lines[:, 0].nonzero()[0].tolist():
-        method, line = int(lines[row, 0]), pixels[row]
-        above = pixels[row - 1] if row else np.zeros_like(line)
-        if method == _SUB:
-            line[:] = line.cumsum(dtype=np.uint8)
-        elif method == _UP:
-            line += above
-        elif method in (_AVERAGE, _PAETH):
-            left, corner, restored = 0, 0, []
-            for value, up in zip(line.tolist(), above.tolist()):
-                guess = (left + up) // 2 if method == _AVERAGE else _paeth(left, up, corner)
-                left, corner = (value + guess) & 0xFF, up
-                restored.append(left)
-            line[:] = restored
-        else:
+        lines = raw[: rows * (columns + 1)].reshape(rows, columns + 1)
+        pixels[place], highest, raw = lines[:, 1:], lines[:, 0].max(), raw[lines.size :]
+        if highest > _PAETH:
             raise ValueError("unknown row filter")
-    return pixels
-
-
-def _paeth(left: int, up: int, corner: int) -> int:
-    to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
-    if to_left <= to_up and to_left <= to_corner:
-        return left
-    return up if to_up <= to_corner else corner
+        if highest:
+            filtered.append((lines[:, 0], pixels[place]))
+    return pixels, filtered
+
+
+def _unfilter(passes: list[_Pass]) -> None:
+    """Undo the row filters of many images together, in place.
+
+    A pixel depends on its left, upper and upper left neighbours. So a row can follow one pixel behind the
+    row above, and each step restores a whole diagonal of every image. The images lie one after the other
+    in a flat canvas, each below a row of zeros and right of a column of zeros.
+    """
+    heights, widths = np.array([pixels.shape for _, pixels in passes]).T
+    ends = np.cumsum((heights + 1) * (widths + 1))
+    canvas = np.zeros(ends[-1], np.int16)
+    views = [own.reshape(-1, width + 1)[1:, 1:] for own, width in zip(np.split(canvas, ends[:-1]), widths)]
+    for view, (_, pixels) in zip(views, passes):
+        view[:] = pixels
+
+    methods = np.concatenate([part for own, _ in passes for part in (np.zeros(1, np.uint8), own)])
+    strides, numbers = np.repeat(widths + 1, heights + 1), np.arange(len(methods))
+    delays = numbers - np.maximum.accumulate(np.where(methods > _SUB, 0, numbers))
+    origins, stops = np.cumsum(strides) - strides + 1 - delays, delays + strides - 1
+    unfinished = np.flatnonzero(methods)
+    for step in range(stops[unfinished].max()):
+        unfinished = unfinished[stops[unfinished] > step]
+        rows = unfinished[delays[unfinished] <= step]
+        here = origins[rows] + step
+        above = here - strides[rows]
+        guesses = _guesses(methods[rows], canvas[here - 1], canvas[above], canvas[above - 1])
+        canvas[here] = (canvas[here] + guesses) & 0xFF
+
+    for view, (_, pixels) in zip(views, passes):
+        pixels[:] = view
+
+
+def _guesses(methods: np.ndarray, left: np.ndarray, up: np.ndarray, corner: np.ndarray) -> np.ndarray:
+    to_left, to_up, to_corner = np.abs(up - corner), np.abs(left - corner), np.abs(left + up - 2 * corner)
+    paeth = np.where(to_left <= np.minimum(to_up, to_corner), left, np.where(to_up <= to_corner, up, corner))
+    plain = np.where(methods == _SUB, left, np.where(methods == _UP, up, (left + up) >> 1))
+    return np.where(methods == _PAETH, paeth, plain)

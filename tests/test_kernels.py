@@ -54,6 +54,26 @@ def test_we_read_another_encoders_files(image, filters, interlace):
     assert np.array_equal(png.decode(write_png(image, filters, interlace)), image)
 
 
+@given(st.lists(st.tuples(pictures, st.lists(st.integers(0, 4), min_size=1), st.booleans()), max_size=5))
+def test_files_decoded_together_dont_disturb_each_other(made):
+    contents = [content for recipe in made for content in (write_png(*recipe), b"no image")]
+    decoded = list(png.decode_all(contents))
+    assert decoded[1::2] == [None] * len(made)
+    assert all(np.array_equal(found, image) for found, (image, *_) in zip(decoded[::2], made, strict=True))
+
+
+def test_an_images_features_dont_depend_on_its_batch():
+    random = np.random.default_rng(0)
+    kernels, biases = random.normal(size=(5, 9)), random.normal(size=5)
+    shapes = [(1, 1), (7, 3), *[(40, 40)] * 200, (600, 600), (7, 3)]
+    images = [(random.integers(0, 256, shape) * (random.random(shape) < 0.2)).astype("u1") for shape in shapes]
+    images.append(np.zeros((40, 40), np.uint8))
+    for image, features in zip(images, pixels.all_filter_responses(images, kernels, biases), strict=True):
+        windows = np.lib.stride_tricks.sliding_window_view(np.pad(image / 255, 1), (3, 3)).reshape(-1, 9)
+        assert np.allclose(features, np.maximum(windows @ kernels.T + biases, 0).sum(axis=0) / len(image))
+        assert np.array_equal(features, pixels.filter_responses(image, kernels, biases))
+
+
 def test_any_cut_or_flipped_byte_makes_a_file_unreadable():
     content = write_png([[0, 12], [128, 255]])
     for place in range(len(content)):
