@@ -20,7 +20,7 @@ LOCAL_TOLERANCES = (0.5, 1.0, 2.0, 4.0)
 _DOUBT = 1e-6
 _PRODUCT_ERROR = 1e-14
 
-_POINTS_AT_ONCE = 256
+POINTS_AT_ONCE = 256
 _SEEDS_AT_ONCE = 64
 
 
@@ -60,8 +60,8 @@ def close_pairs(points: np.ndarray, cutoff: float, *, inclusive: bool) -> tuple[
     left = np.column_stack([points, norms - cutoff**2, np.ones(len(points))])
     right = np.column_stack([-2 * points, np.ones(len(points)), norms])
     firsts, seconds = [order[:0]], [order[:0]]
-    for start in range(0, len(points), _POINTS_AT_ONCE):
-        end = min(start + _POINTS_AT_ONCE, len(points))
+    for start in range(0, len(points), POINTS_AT_ONCE):
+        end = min(start + POINTS_AT_ONCE, len(points))
         reach = points[:, 0].searchsorted(points[end - 1, 0] + cutoff + _DOUBT, "right")
         excess = (left[start:end] @ right[start:reach].T).ravel()
         near = np.flatnonzero(~(excess > doubt))

@@ -10,10 +10,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, PandasCogroupedOps
 from pyspark.sql import functions as F
 
+from foldgrade.functions.text import doubles
 from foldgrade.operators.keys import broadcast_if_small, measured
 from foldgrade.session import materialize, run_together
 
@@ -128,6 +130,28 @@ def tiles(
     return left.groupBy(*tile).cogroup(right.toDF(*right.columns).groupBy(*tile))
 
 
+def spread_by_work(rows: DataFrame, work: str, work_per_task: float) -> DataFrame:
+    """Cut each partition into as many tasks as the SQL estimate ``work`` of its rows calls for.
+
+    Spark sizes tasks by stored bytes, which says little where work grows faster than a row, or where rows
+    compress unevenly. Here a task gets about ``work_per_task``, or less if cores would otherwise idle. A
+    partition deals its rows out in turn, heaviest first, so its tasks differ by at most one row's work.
+    Each task reads from one partition only, which keeps the shuffle's blocks few and large.
+
+    ``rows`` is read twice, the first time for one number per partition, so it should be a scan.
+    """
+    totals = dict(rows.groupBy(F.spark_partition_id()).agg(F.expr(f"coalesce(sum({work}), 0)")).collect())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    share = min(work_per_task, sum(totals.values()) / cores) or 1
+    counts = [max(round(totals.get(number, 0) / share), 1) for number in range(max(totals, default=0) + 1)]
+    own = f"spark_partition_id() % {len(counts)}"
+    first, count = (f"int({doubles(values)}[{own}])" for values in (accumulate(counts, initial=0), counts))
+    # The order is total, so a partition that is computed again deals its rows alike.
+    ordered = rows.sortWithinPartitions(F.expr(work).desc(), *rows.columns)
+    dealt = ordered.selectExpr("*", f"int({first} + monotonically_increasing_id() % {count}) AS _task")
+    return dealt.repartitionById(sum(counts), "_task").drop("_task")
+
+
 def with_running_total(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], weight: str = "1"
 ) -> DataFrame:

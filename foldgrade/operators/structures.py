@@ -10,12 +10,35 @@ from foldgrade.functions.arrow import apply_kernel
 from foldgrade.functions.text import once
 from foldgrade.operators import atoms
 from foldgrade.operators.atoms import CHAIN_SHIFT
+from foldgrade.operators.skew import spread_by_work
 
 # Distances in Ångström: atoms in contact, and alpha carbons too far apart or too close.
 CONTACT_CUTOFF = 4.5
 BREAK_DISTANCE = 4.5
 CLASH_DISTANCE = 3.6
 
+# About a minute of one core.
+PAIRS_PER_TASK = 2e10
+
+# An atom takes a line of 80 characters, and reading it costs as much as comparing this many pairs.
+_BYTES_PER_ATOM = 81
+_PAIRS_PER_LINE = 2_000
+
+
+def estimated_pairs(body: str = "body") -> str:
+    """The work of a file's contact map in atom pairs, as SQL that needs only the file's length.
+
+    The sweep compares each atom with a block of others and with a slab, a cross-section of the structure.
+    """
+    n_atoms = f"octet_length({body}) / {_BYTES_PER_ATOM}"
+    partners = f"least({n_atoms}, {geometry.POINTS_AT_ONCE} + 2 * pow({n_atoms}, 2 / 3))"
+    return f"coalesce({n_atoms} * ({_PAIRS_PER_LINE} + {partners}), 0)"
+
+
+def spread_by_pairs(files: DataFrame, pairs_per_task: float = PAIRS_PER_TASK) -> DataFrame:
+    """Share out structure files among tasks by their :func:`estimated_pairs`, before any is parsed."""
+    return spread_by_work(files, estimated_pairs(), pairs_per_task)
+
 
 def contact_weights(files: DataFrame, cutoff: float = CONTACT_CUTOFF) -> DataFrame:
     """Replace ``body`` by its map's ``side`` and row-major ``weights``; null without atoms.
