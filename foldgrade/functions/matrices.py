@@ -22,6 +22,11 @@ def pack(weights: np.ndarray) -> bytes:
     return weights.astype(STORED_TYPE, copy=False).tobytes()
 
 
+def pack_text(printed: str) -> bytes:
+    """The stored form of a matrix that is printed as numbers between white space."""
+    return pack(np.array(printed.split(), np.float64))
+
+
 def unpack(stored: bytes | None) -> tuple[np.ndarray | None, str | None]:
     """Return the square matrix and ``None``, or ``None`` and the reason why the map is unsound."""
     if stored is None:

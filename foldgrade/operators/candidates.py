@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from foldgrade.operators import runs as extractor_runs
 from foldgrade.operators.common import stack
-from foldgrade.operators.keys import set_apart_repeats
+from foldgrade.operators.keys import can_broadcast, measured, set_apart_repeats
 from foldgrade.operators.manifests import candidate_keys, native_keys
 from foldgrade.operators.reports import usable
-from foldgrade.operators.skew import ROWS_PER_SLICE, Slicing, balanced_join
+from foldgrade.operators.skew import ROWS_PER_SLICE, Slicing, first_per_key
 from foldgrade.operators.structures import CONTACT_CUTOFF, packed_contact_maps
 from foldgrade.schemas import CANDIDATE_COLUMNS
 from foldgrade.session import materialize
@@ -41,11 +41,24 @@ def scored_structures(
 
 
 def with_extractor_output(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    """Add the ``stdout`` of the latest good run for each row's key, or else a ``reject_reason``."""
-    outcomes = extractor_runs.extraction_outcomes(runs)
-    joined = balanced_join(materialize(rows), outcomes, ["object_key"], "left")
-    reason = "IF(stdout IS NULL, coalesce(reject_reason, 'never_run'), NULL)"
-    return joined.withColumn("reject_reason", F.expr(reason))
+    """Add ``run_id`` and ``stdout`` of the latest good run for each row's key, or else a ``reject_reason``.
+
+    The text is fetched late. A first pass over the log checks the runs of the wanted keys in place, and the
+    winners are chosen and matched with the rows by their ids. A second pass picks out the winners' text,
+    which is shuffled once, however often a key is listed or a run was delivered.
+    """
+    rows, size = measured(rows)
+    slicing, groups = _by_key(rows)
+    keys = F.broadcast(rows.select("object_key"))
+    best = extractor_runs.best_runs(runs.join(keys, "object_key", "semi") if can_broadcast(size) else runs)
+    reason = F.expr("IF(run_id IS NULL, 'never_run', reject_reason)")
+    matched = materialize(slicing.join(groups, best, "left").withColumn("reject_reason", reason))
+
+    found, place = matched.where("reject_reason IS NULL"), ["run_id", "slice"] if slicing else ["run_id"]
+    winners = slicing.replicate(extractor_runs.without_other_runs(runs, found, size))
+    texts = first_per_key(winners.select(*place, "stdout"), place, "run_id")
+    both = stack(found.join(texts.hint("merge"), place), matched.where("reject_reason IS NOT NULL"))
+    return both.selectExpr("object_key", "inline(listings)", "run_id", "stdout", "reject_reason")
 
 
 def with_computed_maps(
@@ -57,15 +70,20 @@ def with_computed_maps(
     group, or a hot key's as a few, and its map is computed once per group after the last shuffle.
     """
     rows = materialize(rows)
-    slicing = Slicing.measure(rows, ["object_key"], ROWS_PER_SLICE)
-    listing = F.struct(*(name for name in rows.columns if name != "object_key"))
-    groups = slicing.deal(rows).groupBy("object_key", "slice").agg(F.collect_list(listing).alias("listings"))
+    slicing, groups = _by_key(rows)
     files = structure_files(rows).selectExpr("object_key", "body", "true AS has_file")
     maps = packed_contact_maps(slicing.join(groups, files, "left"), cutoff)
     reason = "IF(has_file, reject_reason, 'missing_file') AS reject_reason"
     return maps.selectExpr("object_key", "inline(listings)", "contact_map", reason)
 
 
+def _by_key(rows: DataFrame) -> tuple[Slicing, DataFrame]:
+    """Gather each key's rows into ``listings``: one group, or for a hot key one per ``slice``."""
+    slicing = Slicing.measure(rows, ["object_key"], ROWS_PER_SLICE)
+    listings = F.collect_list(F.struct(*(name for name in rows.columns if name != "object_key")))
+    return slicing, slicing.deal(rows).groupBy("object_key", "slice").agg(listings.alias("listings"))
+
+
 def fresh_candidates(
     candidate_manifest: DataFrame, parsed_reports: DataFrame, runs: DataFrame
 ) -> DataFrame:
@@ -154,6 +172,11 @@ def merge_candidates(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return merged.selectExpr(*CANDIDATE_COLUMNS, f"{action} AS action")
 
 
+def one_row_per_id(rows: DataFrame) -> DataFrame:
+    """Restore the primary key, keeping the row that wins in :func:`merge_candidates`."""
+    return merge_candidates(rows.where("false"), rows).drop("action")
+
+
 def table_summary(candidates: DataFrame) -> DataFrame:
     """Rows, natives, distinct ids and bytes of maps per source, to check a table after a reload."""
     return candidates.groupBy("candidate_source").agg(

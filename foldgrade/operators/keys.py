@@ -27,7 +27,12 @@ def measured(keys: DataFrame) -> tuple[DataFrame, int]:
 
 def broadcast_if_small(keys: DataFrame, size: int) -> DataFrame:
     """``keys`` marked for a broadcast if their :func:`measured` size allows it, else for a merge join."""
-    return keys.hint("broadcast" if size <= MAX_BROADCAST_BYTES else "merge")
+    return keys.hint("broadcast" if can_broadcast(size) else "merge")
+
+
+def can_broadcast(size: int) -> bool:
+    """Whether keys of this :func:`measured` size may be sent to every executor."""
+    return size <= MAX_BROADCAST_BYTES
 
 
 def set_apart_repeats(rows: DataFrame, key: str = "candidate_id") -> tuple[DataFrame, DataFrame | None]:

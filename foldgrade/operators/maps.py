@@ -30,12 +30,13 @@ def inspect_maps(
 ) -> DataFrame:
     """Replace ``contact_map`` by its ``side`` and the ``outputs`` of ``measure`` on its matrix.
 
-    For an unsound map these are null, and ``reject_reason`` says what is wrong.
+    For an unsound map these are null, and ``reject_reason`` says what is wrong. The text of a good
+    extractor run may stand in for the stored form.
     """
     n_outputs = len(arrow_schema(outputs))
 
-    def kernel(stored: bytes | None) -> tuple:
-        matrix, reason = matrices.unpack(stored)
+    def kernel(stored: bytes | str | None) -> tuple:
+        matrix, reason = matrices.unpack(matrices.pack_text(stored) if isinstance(stored, str) else stored)
         if matrix is None:
             return None, *[None] * n_outputs, reason
         return len(matrix), *measure(matrix), None

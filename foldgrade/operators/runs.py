@@ -1,12 +1,12 @@
 """Runs of the external extractor, which prints a structure's contact map as lines of numbers."""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.functions import matrices
 from foldgrade.functions.arrow import apply_kernel
 from foldgrade.functions.text import WHITE_SPACE, number, once, tokens, trimmed
+from foldgrade.operators.keys import can_broadcast, measured
 from foldgrade.operators.skew import first_per_key
 
 # Numbers too short to overflow. Nearly all output has only these, and is checked without parsing.
@@ -69,18 +69,34 @@ def pack_output(rows: DataFrame) -> DataFrame:
     """
 
     def kernel(stdout: str | None) -> tuple | None:
-        return None if stdout is None else (matrices.pack(np.array(stdout.split(), np.float64)),)
+        return None if stdout is None else (matrices.pack_text(stdout),)
 
     return apply_kernel(rows, kernel, ["stdout"], "contact_map BINARY")
 
 
-def extraction_outcomes(runs: DataFrame) -> DataFrame:
-    """Like :func:`latest_good_output`, with the last ``reject_reason`` of keys that have none."""
-    checked = check_runs(runs).selectExpr(
-        "object_key", "run_id", "IF(reject_reason IS NULL, stdout, NULL) AS stdout", "reject_reason"
-    )
-    best = first_per_key(checked, ["object_key"], "reject_reason IS NULL DESC, run_id DESC")
-    return best.select("object_key", "stdout", "reject_reason")
+def best_runs(runs: DataFrame) -> DataFrame:
+    """Each key's latest good ``run_id``, or else its latest one with the ``reject_reason``.
+
+    The output is checked where it is read, so only keys, ids and reasons are shuffled.
+    """
+    verdicts = check_runs(runs).select("object_key", "run_id", "reject_reason")
+    return first_per_key(verdicts, ["object_key"], "reject_reason IS NULL DESC, run_id DESC").drop("position")
+
+
+def without_other_runs(runs: DataFrame, chosen: DataFrame, size_bound: int) -> DataFrame:
+    """Drop, without a shuffle, the runs whose ``run_id`` isn't among ``chosen``.
+
+    The ids are broadcast as a bitmap with a row per 64, which covers a log of some hundred million runs.
+    It is measured unless ``size_bound`` bytes show that it fits; if it doesn't, all runs stay.
+    """
+    word, bit = "shiftright(run_id, 6) AS word", "shiftleft(1L, int(run_id & 63))"
+    bitmap = chosen.groupBy(F.expr(word)).agg(F.expr(f"bit_or({bit}) AS bits"))
+    if not can_broadcast(size_bound):
+        bitmap, size = measured(bitmap)
+        if not can_broadcast(size):
+            return runs
+    marked = runs.selectExpr("*", word).join(F.broadcast(bitmap), "word")
+    return marked.where(f"(bits & {bit}) != 0").drop("word", "bits")
 
 
 def backlog(keys: DataFrame, runs: DataFrame, structure_files: DataFrame) -> DataFrame:
