@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import re
 import string
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import pairwise
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +17,11 @@ from pyspark.sql import functions as F
 
 from foldgrade.session import new_folder
 from foldgrade.sources import storage
+from foldgrade.sources.jdbc import Connection
 
 _SETTING = "spark.foldgrade.jdbc"
 _WRITE_ATTEMPTS = 3
 _ROWS_PER_REQUEST = 100
-_SAMPLE_PER_RANGE = 100
 
 # How characters are written in a quoted LIKE pattern whose escape character is "!". Databases disagree
 # about the last three, so those match any character.
@@ -56,8 +59,7 @@ def starts_with_any(column: str, prefixes: Iterable[str]) -> str:
 class Database:
     """A JDBC ``url`` and its connection ``properties``, such as user and password.
 
-    Written tables get a ``shard`` column that divides them evenly among ``connections`` readers,
-    whatever their ids. Other tables are divided into ranges of ids.
+    A table is written and read by at most ``connections`` tasks at a time.
     """
 
     url: str
@@ -86,30 +88,56 @@ class Database:
         spark.sparkContext.setSystemProperty("derby.stream.error.file", f"{folder}.log")
         return cls(f"jdbc:derby:{folder};create=true")
 
-    def replace_table(self, name: str, rows: DataFrame, column_types: str) -> None:
-        """Create the table ``name`` with ``column_types`` and ``rows``, replacing any earlier one.
+    def connect(self, spark: SparkSession) -> AbstractContextManager[Connection]:
+        """A connection for single statements, closed after the block."""
+        return closing(Connection(spark, self.url, self.properties))
+
+    def replace_table(
+        self, name: str, rows: DataFrame, column_types: str, key: str | None = None, *, unique: bool = False
+    ) -> None:
+        """Make ``rows`` the table ``name``, with ``column_types``. Readers see all old or all new rows.
+
+        The executors fill a staging table. It gets an index on the text column ``key``, or if ``unique``
+        its primary key, and then takes the live table's place in one short transaction. Grants on the old
+        table go with it. Where renames can't be rolled back, as in MySQL, the name is free for a moment.
 
         A task whose executor is lost just after its commit inserts its rows again. The row count
         shows that, and the write is then repeated.
         """
         spark, expected = rows.sparkSession, rows.count()
-        shard = f"int(pmod(xxhash64(monotonically_increasing_id()), {self.connections:d})) AS shard"
-        writer = rows.selectExpr("*", shard).write.options(
-            createTableColumnTypes=f"{column_types}, shard INTEGER",
-            numPartitions=self.connections,
-            batchsize=_ROWS_PER_REQUEST,
+        if unique:
+            # The last value is never used, but has Spark declare the column NOT NULL.
+            rows = rows.withColumn(key, F.coalesce(key, F.raise_error("a primary key is null"), F.lit("")))
+        writer = rows.write.options(
+            createTableColumnTypes=column_types, numPartitions=self.connections, batchsize=_ROWS_PER_REQUEST
         )
         for _ in range(_WRITE_ATTEMPTS):
-            writer.jdbc(self.url, name, "overwrite", dict(self.properties))
-            found = self.query(spark, f"SELECT COUNT(*) AS n FROM {name}").first()[0]
-            if found == expected:
-                return
-        raise RuntimeError(f"table {name} has {found} rows instead of {expected}")
+            with self._staging_table(spark, name) as staging:
+                writer.jdbc(self.url, staging, "error", dict(self.properties))
+                with self.connect(spark) as connection:
+                    found = int(connection.first_value(f"SELECT COUNT(*) FROM {staging}"))
+                    if found == expected:
+                        if key:
+                            _add_key(connection, staging, key, unique)
+                        _swap(connection, staging, name)
+                        return
+        raise RuntimeError(f"table {name} would have {found} rows instead of {expected}")
+
+    @contextmanager
+    def _staging_table(self, spark: SparkSession, name: str) -> Iterator[str]:
+        """Yield an unused name beside ``name``. A table that has it after the block is dropped."""
+        staging = _beside(name, "staging")
+        try:
+            yield staging
+        finally:
+            with self.connect(spark) as connection:
+                if connection.has_table(staging):
+                    connection.execute(f"DROP TABLE {staging}")
 
     def read_table(
         self, spark: SparkSession, name: str, where: str | None = None, key: str = "candidate_id"
     ) -> DataFrame:
-        """The rows of table ``name`` for which ``where`` holds, in parallel by shard or by ranges of ``key``.
+        """The rows of table ``name`` for which ``where`` holds, in parallel by ranges of the text ``key``.
 
         The database gets as much of ``where`` as Spark can translate. Some ignore case or trailing
         spaces, so it should not negate a comparison of texts, and Spark checks the rows again.
@@ -117,33 +145,68 @@ class Database:
         reader = spark.read.options(fetchsize=_ROWS_PER_REQUEST, pushDownPredicate=where is not None)
         read = partial(reader.jdbc, self.url, name, properties=dict(self.properties))
         rows, wanted = read(), where or "true"
-        if "shard" in rows.columns:
-            rows = read("shard", 0, self.connections, self.connections)
-        elif column := next((own for own in rows.columns if own.lower() == key), None):
-            rows = read(predicates=self._key_ranges(rows.where(wanted), column))
+        column = next((own for own in rows.columns if own.lower() == key), None)
+        if column and self.connections > 1:
+            rows = read(predicates=self.key_ranges(rows.where(wanted), name, column))
         # Spark trusts the filters that it pushes down, but can't push one inside an array.
-        return rows.where(wanted).where(f"array_contains(array({wanted}), true)").drop("shard")
-
-    def _key_ranges(self, rows: DataFrame, column: str) -> list[str]:
-        """Conditions that each row meets exactly one of, whichever way the database sorts texts."""
-        starts = rows.select(F.regexp_extract(column, "^[A-Za-z0-9_]*", 0).alias("start")).dropna()
-        sample = sorted(starts.orderBy(F.rand(0)).take(_SAMPLE_PER_RANGE * self.connections))
-        step = len(sample) // self.connections + 1
-        quoted = self._quoted(rows.sparkSession, column)
-        bounds = sorted({row.start for row in sample[step::step]})
-        cases = [f"WHEN {comparable(quoted)} < '{bound}' THEN {n}" for n, bound in enumerate(bounds)]
-        number = f"CASE WHEN {quoted} IS NULL THEN 0 {' '.join(cases)} ELSE {len(bounds)} END"
-        return [f"{number} = {n}" for n in range(len(bounds) + 1)]
+        return rows.where(wanted).where(f"array_contains(array({wanted}), true)")
+
+    def key_ranges(self, scan: DataFrame, name: str, column: str) -> list[str]:
+        """Half-open ranges of ``column`` that share out the rows of ``scan``, a filtered table ``name``.
+
+        The database finds the bounds in its own order of texts, each by skipping on from the one before,
+        which is one pass over an index. Only the bounds leave it. Every row is in exactly one range.
+        """
+        with self.connect(scan.sparkSession) as connection:
+            quoted = connection.quoted(column)
+            is_large, may_be_null = connection.describe(name, quoted)
+            key = comparable(quoted) if is_large else quoted
+            chosen = " AND ".join([f"FROM {name} WHERE {quoted} IS NOT NULL", *connection.conditions(scan)])
+            step = int(connection.first_value(f"SELECT COUNT(*) {chosen}")) // self.connections
+            found = []
+            while step and len(found) + 1 < self.connections:
+                rest = f"SELECT {key} {chosen}{f' AND {key} > ?' if found else ''} ORDER BY 1"
+                if (bound := connection.nth_value(rest, step - bool(found), *found[-1:])) is None:
+                    break
+                found.append(bound)
+            # Databases read backslashes and NUL in literals differently, which could disorder the bounds.
+            bounds = [connection.literal(bound) for bound in found if not re.search(r"[\\\0]", bound)]
+        if not bounds:
+            return ["1 = 1"]
+        lowest = f"{key} < {bounds[0]}" + (f" OR {quoted} IS NULL" if may_be_null else "")
+        middle = [f"{key} >= {start} AND {key} < {end}" for start, end in pairwise(bounds)]
+        return [lowest, *middle, f"{key} >= {bounds[-1]}"]
 
     def columns(self, spark: SparkSession, name: str) -> dict[str, str]:
         """How a statement must write each column of the table ``name``, by its name in lower case."""
         found = spark.read.jdbc(self.url, name, properties=dict(self.properties)).columns
-        return {column.lower(): self._quoted(spark, column) for column in found}
-
-    def _quoted(self, spark: SparkSession, column: str) -> str:
-        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(column)
+        with self.connect(spark) as connection:
+            return {column.lower(): connection.quoted(column) for column in found}
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of any query, over one connection."""
         reader = spark.read.format("jdbc").options(url=self.url, query=sql, **self.properties)
         return reader.load()
+
+
+def _beside(table: str, purpose: str) -> str:
+    """An unused name in the schema of ``table``."""
+    schema, dot, _ = table.rpartition(".")
+    return f"{schema}{dot}{purpose}_{uuid.uuid4().hex[:16]}"
+
+
+def _add_key(connection: Connection, table: str, column: str, unique: bool) -> None:
+    if unique:
+        connection.execute(f"ALTER TABLE {table} ADD PRIMARY KEY ({connection.quoted(column)})")
+    else:
+        connection.execute(f"CREATE INDEX {_beside('', 'index')} ON {table} ({connection.quoted(column)})")
+
+
+def _swap(connection: Connection, staging: str, name: str) -> None:
+    retired = _beside(name, "retired") if connection.has_table(name) else None
+    with connection.transaction():
+        if retired:
+            connection.rename(name, retired)
+        connection.rename(staging, name)
+        if retired:
+            connection.execute(f"DROP TABLE {retired}")
