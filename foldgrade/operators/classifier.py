@@ -144,7 +144,16 @@ class QualityClassifier(
 
 def for_iterating(vectors: DataFrame, n_values: int) -> DataFrame:
     """Merge partitions that are too small to be worth a task in each of many passes."""
-    return vectors.coalesce(max(ceil(n_values / _VALUES_PER_TASK), 1))
+    return vectors.coalesce(_tasks(n_values))
+
+
+def in_hash_order(rows: DataFrame, n_values: int) -> DataFrame:
+    """Lay rows out by a hash of their ``features``, so that seeded draws don't depend on where they were."""
+    return rows.repartition(_tasks(n_values), "features").sortWithinPartitions(F.xxhash64("features"))
+
+
+def _tasks(n_values: int) -> int:
+    return max(ceil(n_values / _VALUES_PER_TASK), 1)
 
 
 def expected_score(bands: Bands = Bands()) -> str:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldgrade.functions.text import linear
-from foldgrade.operators.classifier import for_iterating
+from foldgrade.operators.classifier import in_hash_order
 from foldgrade.session import small_frame
 
 
@@ -64,7 +64,7 @@ def cluster(rows: DataFrame, count: int = 16, seed: int = 0) -> tuple[DataFrame,
     """Divide rows into at most ``count`` clusters by their unscaled ``features``.
 
     Returns the rows with their ``cluster`` and ``squared_distance`` from its mean, and the
-    clusters with their size and that mean as ``centre``.
+    clusters with their size and that mean as ``centre``. Neither depends on how the rows are partitioned.
     """
     vectors = rows.withColumn("vector", array_to_vector("features"))
     n_values = rows.selectExpr("sum(size(features))").first()[0]
@@ -73,7 +73,7 @@ def cluster(rows: DataFrame, count: int = 16, seed: int = 0) -> tuple[DataFrame,
         search = KMeans(
             k=count, featuresCol="vector", predictionCol="cluster", solver="row", maxIter=30, seed=seed
         )
-        assigned = search.fit(for_iterating(vectors, n_values)).transform(vectors)
+        assigned = search.fit(in_hash_order(vectors, n_values)).transform(vectors)
     else:
         assigned = vectors.selectExpr("*", "0 AS cluster")
     means = assigned.groupBy("cluster").agg(

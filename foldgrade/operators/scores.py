@@ -18,9 +18,14 @@ SCORE_PERCENTS = (5, 25, 50, 75, 95)
 _SCORED_CANDIDATE = f"protein_id IS NOT NULL AND {HAS_VALID_SCORE}"
 
 
-def histogram(candidates: DataFrame, source: str) -> DataFrame:
-    """The ``count`` of one source's structures at each whole ``score``. Empty bins are absent."""
-    rows = candidates.where(f"candidate_source = {literal(source)} AND {is_finite('score')}")
+def histogram(candidates: DataFrame, source: str | None = None) -> DataFrame:
+    """The ``count`` of one source's structures at each whole ``score``. Empty bins are absent.
+
+    Without a source it counts all rows, and the table needs no other column than ``score``.
+    """
+    rows = candidates.where(is_finite("score"))
+    if source is not None:
+        rows = rows.where(f"candidate_source = {literal(source)}")
     return rows.groupBy(F.expr(f"{whole_score()} AS score")).count()
 
 
