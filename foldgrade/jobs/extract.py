@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from foldgrade import sample_extractor
+from foldgrade.jobs.run_log import Waves, extraction
 from foldgrade.operators import atoms, runs
-from foldgrade.operators.extractor import TIME_LIMIT_SECONDS, run_extractor
+from foldgrade.operators.candidates import with_extractor_output
+from foldgrade.operators.extractor import TIME_LIMIT_SECONDS
 from foldgrade.operators.manifests import listed_keys
 from foldgrade.session import materialize
 from foldgrade.sources.inputs import LoadSources
@@ -47,26 +51,56 @@ def extract_maps(
     time_limit: float = TIME_LIMIT_SECONDS,
     backlog: str | None = None,
     key_only: bool = False,
+    waves: Waves = Waves(),
 ) -> DataFrame:
     """Run ``command`` on every well-formed key, or on those of a ``backlog``, and log the runs.
 
-    They are added to the table at ``output``, which a load can take as its ``extractor_runs``,
-    with higher ids than all earlier ones. Returns the new runs as read back. ``key_only`` is for a
-    program that fetches its own file: it gets nothing but the key, and no structure is read.
+    They are added in ``waves`` to the table at ``output``, which a load can take as its ``extractor_runs``,
+    with higher ids than all earlier ones. After a stop, the same call runs only the keys that aren't logged
+    yet. Returns the job's runs as read back. ``key_only`` is for a program that fetches its own file: it
+    gets nothing but the key, and no structure is read.
     """
     keys = read_backlog(spark, backlog) if backlog else listed_keys(*sources.manifests(spark))
-    table = Table(spark, output)
-    first_id = table.read().selectExpr("coalesce(max(run_id), 0) + 1").first()[0] if table.exists() else 1
-    files = None if key_only else sources.structures(spark, keys)
-    attempts = run_extractor(keys, files, command, time_limit).selectExpr(
-        f"{first_id} + monotonically_increasing_id() AS run_id",
+    with extraction(spark, output, f"keys of {backlog or 'the manifests'}", command) as job:
+        job.run(keys, None if key_only else partial(sources.structures, spark), time_limit, waves)
+    return job.own_runs()
+
+
+def extract_missing(
+    spark: SparkSession,
+    sources: LoadSources,
+    output: str,
+    command: Sequence[str],
+    time_limit: float = TIME_LIMIT_SECONDS,
+    key_only: bool = False,
+    waves: Waves = Waves(),
+) -> DataFrame:
+    """Catch up: like :func:`extract_maps`, for the listed keys that have no good run in the log ``output``.
+
+    A new log starts as a copy of the sources' runs, if they name any. Each key is tried once per job, also
+    across stops; a call after the job has ended tries the failed ones again. Returns every listed key with
+    its ``attempts``, its ``status`` (``kept``, ``extracted`` or ``failed``) and the ``map_sha256`` of its
+    latest good matrix.
+    """
+    listed = materialize(listed_keys(*sources.manifests(spark)))
+    earlier = partial(sources.runs, spark) if sources.extractor_runs else None
+    with extraction(spark, output, "keys without a map", command, earlier) as job:
+        mapped = runs.check_runs(job.all_runs()).where("reject_reason IS NULL").select("object_key")
+        missing = listed.join(mapped.distinct(), "object_key", "anti")
+        job.run(missing, None if key_only else partial(sources.structures, spark), time_limit, waves)
+        return materialize(_outcomes(listed, job.all_runs(), job.first_id))
+
+
+def _outcomes(keys: DataFrame, logged: DataFrame, first_new_id: int) -> DataFrame:
+    attempts = logged.groupBy("object_key").agg(F.expr("count(DISTINCT run_id) AS attempts"))
+    return runs.pack_output(with_extractor_output(keys.join(attempts, "object_key"), logged)).selectExpr(
         "object_key",
-        "stdout",
-        "exit_code",
-        "finished_at",
+        "attempts",
+        f"""CASE WHEN reject_reason IS NOT NULL THEN 'failed'
+                 WHEN run_id < {first_new_id:d} THEN 'kept'
+                 ELSE 'extracted' END AS status""",
+        "sha2(contact_map, 256) AS map_sha256",
     )
-    table.replace_part(f"from-{first_id}", attempts)
-    return table.read(f"from-{first_id}")
 
 
 def write_backlog(spark: SparkSession, sources: LoadSources, output: str) -> DataFrame:

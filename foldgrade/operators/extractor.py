@@ -34,21 +34,30 @@ def run_extractor(
     shows as a negative signal number and a timeout as a null code; neither affects other rows.
     A retried task runs its programs again, so they must have no side effects.
     """
-    spark = keys.sparkSession
+    partitions = partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return run_programs(program_inputs(keys, structure_files, partitions), command, time_limit)
+
+
+def program_inputs(keys: DataFrame, structure_files: DataFrame | None, partitions: int) -> DataFrame:
+    """What each program of :func:`run_extractor` is given, partitioned by the hash of its key."""
+    # Spark sizes partitions by bytes and can't see that every row starts a process.
+    work = keys.select("object_key").repartition(partitions, "object_key")
+    if structure_files is None:
+        return work
+    files = structure_files.selectExpr("object_key", "binary(body) AS body", "'present' AS presence")
+    work = work.join(files.repartition(partitions, "object_key").hint("merge"), "object_key", "left")
+    return work.fillna({"presence": "missing"})
+
+
+def run_programs(inputs: DataFrame, command: Sequence[str], time_limit: float) -> DataFrame:
+    """Run ``command`` on each row of :func:`program_inputs`, in the partition where it is."""
     command = list(command)
 
     def kernel(key: str, body: bytes | None = None, *presence: str) -> tuple:
         return key, *_run([*command, key, *presence], body or b"", time_limit), datetime.now(UTC)
 
-    # Spark sizes partitions by bytes and can't see that every row starts a process.
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    work = keys.select("object_key").repartition(partitions, "object_key")
-    if structure_files is not None:
-        files = structure_files.selectExpr("object_key", "binary(body) AS body", "'present' AS presence")
-        work = work.join(files.repartition(partitions, "object_key").hint("merge"), "object_key", "left")
-        work = work.fillna({"presence": "missing"})
     outputs = "object_key STRING, exit_code INT, stdout STRING, finished_at TIMESTAMP"
-    return apply_kernel(work, kernel, work.columns, outputs)
+    return apply_kernel(inputs, kernel, inputs.columns, outputs)
 
 
 def _run(arguments: list[str], stdin: bytes, time_limit: float) -> tuple[int | None, str]:
