@@ -64,3 +64,23 @@ errors AS (
 SELECT object_key, count(*) AS n_pairs,
     avg((error < 0.5)::INT + (error < 1)::INT + (error < 2)::INT + (error < 4)::INT) / 4 AS local_score
 FROM errors GROUP BY object_key"""
+
+PAIR_POTENTIAL_ENERGY = f"""
+WITH {_TRACES},
+pairs AS (
+    SELECT object_key, list_sort([a.residue_name, b.residue_name]) AS names, {SQUARED_DISTANCE} AS squared,
+        len([edge FOR edge IN range(1, 16) IF edge * edge <= squared]) AS bin,
+        regexp_full_match(object_key, 'raw/native/[^/]*/[^/]*') AS is_native,
+        regexp_full_match(object_key, 'raw/structures/[^/]*/[^/]*/[^/]*') AS is_candidate,
+        split(object_key, '/')[3] != 'casp13' AS is_counted
+    FROM traces a JOIN traces b USING (object_key) WHERE b.n - a.n >= 3),
+shares AS (
+    SELECT object_key, is_candidate,
+        (count_if(is_counted AND is_candidate) OVER cell + 1)
+            / (count_if(is_counted AND is_candidate) OVER kind + 16) AS candidates,
+        (count_if(is_counted AND is_native) OVER cell + 1)
+            / (count_if(is_counted AND is_native) OVER kind + 16) AS natives
+    FROM pairs WINDOW cell AS (PARTITION BY names, bin), kind AS (PARTITION BY names))
+SELECT object_key, count(*) AS n_pairs,
+    IF(abs(avg(ln(candidates / natives))) <= 1e-8, 0, avg(ln(candidates / natives))) AS energy
+FROM shares WHERE is_candidate GROUP BY object_key"""
