@@ -11,7 +11,8 @@ from dataclasses import fields, replace
 from pyspark.sql import SparkSession
 
 from foldgrade.functions.grades import BAND_EDGES, TEST_PATTERNS, TRAINING_PATTERNS, Bands, Splits
-from foldgrade.jobs import end_to_end, export, extract, grade, load, retrieve, train
+from foldgrade.jobs import audit, end_to_end, export, extract, grade, load, retrieve, train
+from foldgrade.jobs.run_log import Waves
 from foldgrade.operators.extractor import TIME_LIMIT_SECONDS
 from foldgrade.operators.featurizers import (
     INCEPTION_WIDTH,
@@ -21,11 +22,12 @@ from foldgrade.operators.featurizers import (
     OnnxFeaturizer,
 )
 from foldgrade.operators.predictions import lookup_condition
+from foldgrade.operators.score_audit import ALLOWED_DIFFERENCE
 from foldgrade.plans import grading, images, loading, maps, models, scores, streams, structures
 from foldgrade.session import build_session
 from foldgrade.sources.database import Database
-from foldgrade.sources.files import update_index
 from foldgrade.sources.inputs import LoadSources, read_location
+from foldgrade.sources.listing import update_index
 from foldgrade.sources.tables import Table
 from foldgrade.streaming import candidates, extraction, reports
 from foldgrade.streaming.feeds import Feed
@@ -48,7 +50,8 @@ _STREAMS = {
 _LOCATIONS = {
     "table": "the table to read or update; db:NAME reads from the SQL database",
     "images": "the image folders, an archive of them, or a table of their features",
-    "model": "where the classifier is saved",
+    "structures": "the structure files, or an archive of them",
+    "model": "where the model is saved",
     "output": "where to write",
 }
 
@@ -88,30 +91,37 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
         return command
 
-    command = add("extract", _extract, "output", parents=[sources])
-    command.add_argument("--time-limit", type=float, default=TIME_LIMIT_SECONDS, help="seconds per key")
-    command.add_argument("--backlog", help="take the keys from this output of 'backlog'")
+    command = add("extract", _extract, "output", parents=[sources, _extraction_options()])
+    keys = command.add_mutually_exclusive_group()
+    keys.add_argument("--backlog", help="take the keys from this output of 'backlog'")
+    keys.add_argument("--missing", action="store_true", help="take the keys that have no good run yet")
     command.add_argument("--key-only", action="store_true", help="the program fetches each file itself")
     command.add_argument("program", nargs="*", help="the extractor's command; by default the sample one")
     add("backlog", _backlog, "output", parents=[sources])
     add("load", _load, "output", parents=[sources]).add_argument("--by", choices=_LOADS, default="extractor")
-    command = add("extract-and-load", _extract_and_load, "output")
+    add("load-database", _load_database, "output", parents=[sources])
+    command = add("audit", _audit, "output", parents=[sources])
+    command.add_argument("--allowed", type=float, default=ALLOWED_DIFFERENCE, help="points of GDT_TS")
+    command = add("extract-and-load", _extract_and_load, "output", parents=[_extraction_options()])
     _add_edition_option(command, required=True)
     command.add_argument("--native-manifest", required=True, help="the text file that lists the natives")
     command.add_argument("--store", required=True, help="where the program finds the structure files")
-    command.add_argument("--time-limit", type=float, default=TIME_LIMIT_SECONDS, help="seconds per key")
     command.add_argument("program", nargs="*", help="gets the store and a key; by default the sample one")
     add("import", _import, "table", "output")
     add("upsert", _upsert, "table", parents=[sources])
     add("reload", _reload, "table", parents=[sources]).add_argument("edition")
-    add("histogram", _histogram, "table", "output").add_argument("source")
+    add("histogram", _histogram, "table", "output").add_argument("source", nargs="?")
     add("export", _export, "table", "output", parents=[labelling])
     add("refresh", _refresh, "table", "output", parents=[labelling])
     add("index", _index).add_argument("folder")
     add("features", _features, "images", "output", parents=[featurizer])
     add("tune", _tune, "images", "model", parents=[featurizer])
     add("train", _train, "images", "model", parents=[featurizer])
+    add("retrain", _retrain, "images", "model", parents=[featurizer])
     add("score", _score, "images", "model", "output")
+    add("score-database", _score_database, "images", "model", "output")
+    add("fit-potential", _fit_potential, "structures", "model")
+    add("energy", _energy, "structures", "model", "output")
     add("grade", _grade, "table", "model", "output")
     add("explain", _explain, "images", "model", "output")
     add("run-all", _run_all, "output", parents=[sources, labelling, featurizer])
@@ -166,6 +176,13 @@ def _add_edition_option(options: argparse.ArgumentParser, required: bool = False
     )
 
 
+def _extraction_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--time-limit", type=float, default=TIME_LIMIT_SECONDS, help="seconds per key")
+    options.add_argument("--wave", type=int, metavar="KEYS", help="how many runs are logged at a time")
+    return options
+
+
 def _labelling_options() -> argparse.ArgumentParser:
     options = argparse.ArgumentParser(add_help=False)
     options.add_argument("--train-ids", nargs="*", default=TRAINING_PATTERNS, help="SQL LIKE patterns")
@@ -207,10 +224,14 @@ def _featurizer(spark: SparkSession, options: argparse.Namespace) -> ImageFeatur
 
 
 def _extract(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run an extractor program on every listed structure and log its output."""
+    """Run an extractor program on the listed structures and log its output, going on after a stop."""
     program = options.program or extract.sample_command(spark)
-    settings = options.time_limit, options.backlog, options.key_only
-    extract.extract_maps(spark, _sources(options), options.output, program, *settings)
+    settings = {"time_limit": options.time_limit, "key_only": options.key_only, "waves": Waves(options.wave)}
+    if options.missing:
+        extract.extract_missing(spark, _sources(options), options.output, program, **settings)
+    else:
+        settings["backlog"] = options.backlog
+        extract.extract_maps(spark, _sources(options), options.output, program, **settings)
 
 
 def _backlog(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -223,11 +244,22 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     _LOADS[options.by](spark, _sources(options), options.output)
 
 
+def _load_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Load, and replace the table 'candidates' of the SQL database at spark.foldgrade.jdbc.url."""
+    load.load_into_database(spark, _sources(options), Database.of_session(spark), options.output)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Check the reports' scores against the coordinates, and set the doubtful ones apart."""
+    checked = audit.audit_reports(spark, _sources(options), options.output, options.allowed)
+    checked.groupBy("verdict").count().show()
+
+
 def _extract_and_load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run an extractor that fetches its own files, and build the candidates table from its maps."""
     program = options.program or extract.sample_command(spark, key_only=True)
-    listings = options.editions, options.native_manifest
-    load.extract_and_load(spark, *listings, program, options.store, options.output, options.time_limit)
+    listings, pace = (options.editions, options.native_manifest), (options.time_limit, Waves(options.wave))
+    load.extract_and_load(spark, *listings, program, options.store, options.output, *pace)
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -246,7 +278,7 @@ def _reload(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _histogram(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Count one source's structures at each whole score."""
+    """Count the structures, of one source or of all, at each whole score."""
     export.write_histogram(spark, options.table, options.output, options.source)
 
 
@@ -261,7 +293,7 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _index(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List a folder of loose files into the index that jobs read in place of a listing."""
+    """Index a tree of loose files, so that jobs list only the folders that have changed since."""
     update_index(spark, options.folder)
 
 
@@ -282,11 +314,33 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> None:
         train.read_report(spark, options.model, report).show()
 
 
+def _retrain(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Fit the classifier to what the class folders hold now, and count what changed since the last time."""
+    train.retrain_classifier(spark, options.images, _featurizer(spark, options), options.model)
+    train.read_report(spark, options.model, "changes").groupBy("change").count().show()
+
+
 def _score(spark: SparkSession, options: argparse.Namespace) -> None:
     """Grade the test images and replace the prediction table."""
     grade.score_test_images(spark, options.images, options.model, options.output)
 
 
+def _score_database(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Grade the test images, and replace the table 'prediction' of the SQL database."""
+    database = Database.of_session(spark)
+    grade.score_into_database(spark, options.images, options.model, database, options.output)
+
+
+def _fit_potential(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Learn and save which distances each pair of residue types prefers in natives."""
+    train.train_pair_potential(spark, options.structures, options.model)
+
+
+def _energy(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write each candidate's energy under a saved pair potential."""
+    Table(spark, options.output).replace(grade.pair_energies(spark, options.structures, options.model))
+
+
 def _grade(spark: SparkSession, options: argparse.Namespace) -> None:
     """Grade every candidate straight from its contact map."""
     grade.grade_candidates(spark, options.table, options.model, options.output)

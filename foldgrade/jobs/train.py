@@ -10,7 +10,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from foldgrade.functions.grades import Bands
-from foldgrade.operators import comparisons, exploration, metrics, regression, residue_accuracy
+from foldgrade.operators import comparisons, exploration, metrics, pair_potential, regression, residue_accuracy
 from foldgrade.operators.classifier import (
     TUNING_ITERATIONS,
     TUNING_STRENGTHS,
@@ -24,7 +24,7 @@ from foldgrade.operators.featurizers import (
     ImageFeaturizer,
     readable_features,
 )
-from foldgrade.operators.images import labelled_files
+from foldgrade.operators.images import changed_images, labelled_files
 from foldgrade.operators.manifests import has_source
 from foldgrade.session import materialize, materialize_table, run_together
 from foldgrade.sources import storage
@@ -38,7 +38,7 @@ from foldgrade.sources.inputs import (
     table_path,
 )
 from foldgrade.sources.tables import Table
-from foldgrade.sources.versions import new_version, require_version
+from foldgrade.sources.versions import current_version, new_version, require_version
 
 
 def publish(
@@ -105,14 +105,14 @@ def write_features(
 
     Training, tuning and scoring take this table in place of the images, and don't run the network again.
     """
-    files = read_image_files(spark, images).select("path", "content")
+    files = read_image_files(spark, images, deferred=True).select("path", "content")
     table = Table(spark, output, **recorded_bands(spark, images).note())
     return table.replace(featurizer.transform(files)).where("features IS NOT NULL")
 
 
 def training_examples(spark: SparkSession, images: Locations, featurizer: ImageFeaturizer) -> DataFrame:
     """Checkpoint the labelled features of the four training folders; null for unreadable files."""
-    files = labelled_files(read_image_files(spark, images, "train"))
+    files = labelled_files(read_image_files(spark, images, "train", deferred=True))
     return materialize(featurizer.transform(files.drop("split", "modified_at")))
 
 
@@ -128,7 +128,45 @@ def train_classifier(
     The reports saved with it are ``coefficients``, ``objective``, ``metrics_by_label``,
     ``metrics_weighted`` and ``unreadable``, the files that were set aside.
     """
-    examples = training_examples(spark, images, featurizer)
+    examples, bands = training_examples(spark, images, featurizer), recorded_bands(spark, images)
+    graded = _fit_and_save(examples, featurizer, classifier, bands, location)
+    return graded.select("path", "label", "prediction", "probability")
+
+
+def retrain_classifier(
+    spark: SparkSession,
+    images: Locations,
+    featurizer: ImageFeaturizer,
+    location: str,
+    classifier: QualityClassifier | None = None,
+) -> DataFrame:
+    """Like :func:`train_classifier`, for folders that other programs change, keeping track of what was used.
+
+    Each image gets a ``pixel_sum``, and two more reports are saved. ``training_set`` has the images that this
+    model saw. ``changes`` has those ``added``, ``changed`` or ``gone`` since the last retraining.
+    """
+    files = labelled_files(read_image_files(spark, images, "train", deferred=True))
+    examples = materialize(featurizer.transform_with_sums(files.select("path", "label", "content")))
+    used = examples.where("features IS NOT NULL").select("path", "pixel_sum")
+    last = current_version(spark, location)
+    was_tracked = last and storage.exists(spark, f"{last.folder}/training_set")
+    before = read_report(spark, location, "training_set") if was_tracked else used.where("false")
+    reports = {"training_set": used.hint("rebalance"), "changes": changed_images(before, used)}
+    bands = recorded_bands(spark, images)
+    graded = _fit_and_save(examples, featurizer, classifier, bands, location, **reports)
+    return graded.select("path", "label", "pixel_sum", "prediction", "probability")
+
+
+def _fit_and_save(
+    examples: DataFrame,
+    featurizer: ImageFeaturizer,
+    classifier: QualityClassifier | None,
+    bands: Bands,
+    location: str,
+    **reports: DataFrame,
+) -> DataFrame:
+    """Fit, save the model with its usual and any more ``reports``, and grade the readable ``examples``."""
+    spark = examples.sparkSession
     model = (classifier or QualityClassifier()).fit(examples)
     graded = model.transform(examples.where("features IS NOT NULL"))
     confusion = materialize(metrics.confusion(graded))
@@ -136,14 +174,15 @@ def train_classifier(
         spark,
         PipelineModel([featurizer, model]),
         location,
-        recorded_bands(spark, images),
+        bands,
         coefficients=model.coefficient_table(spark).coalesce(1),
         objective=model.objective_table(spark).coalesce(1),
         metrics_by_label=metrics.by_label(confusion),
         metrics_weighted=metrics.weighted(confusion),
         unreadable=examples.where("features IS NULL").select("path").hint("rebalance"),
+        **reports,
     )
-    return graded.select("path", "label", "prediction", "probability")
+    return graded
 
 
 def tune_classifier(
@@ -202,12 +241,21 @@ def train_residue_model(
     return predictions
 
 
+def train_pair_potential(
+    spark: SparkSession, structures: Locations, location: str, held_out: str | None = None
+) -> None:
+    """Learn and save the ``energies`` of residue pairs, from the files of all sources but ``held_out``."""
+    files = read_structure_files(spark, structures)
+    training = files if held_out is None else files.where(f"NOT {has_source(held_out)}")
+    publish(spark, location, energies=pair_potential.fit_energies(training))
+
+
 def find_principal_components(
     spark: SparkSession, images: Locations, output: str, count: int = 5
 ) -> DataFrame:
     """Return the components of the training images' grid features; write all images' coordinates."""
-    files = labelled_files(read_image_files(spark, images)).select("path", "split", "label", "content")
-    features = materialize(readable_features(GridFeaturizer(), files))
+    files = labelled_files(read_image_files(spark, images, deferred=True).select("path", "content"))
+    features = materialize(readable_features(GridFeaturizer(), files.drop("candidate_id")))
     components = exploration.PrincipalComponents.fit(features.where("split = 'train'"), count)
     Table(spark, output).replace(components.project(features))
     return components.table(spark)
@@ -215,7 +263,7 @@ def find_principal_components(
 
 def cluster_images(spark: SparkSession, images: Locations, output: str, count: int = 16) -> DataFrame:
     """Cluster all readable images by their grid features; write the centres, return the members."""
-    files = read_image_files(spark, images).select("path", "content")
+    files = read_image_files(spark, images, deferred=True).select("path", "content")
     members, centres = exploration.cluster(materialize(readable_features(GridFeaturizer(), files)), count)
     Table(spark, output).replace(centres.coalesce(1))
     return members

@@ -10,9 +10,8 @@ import numpy as np
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 
-from foldgrade.functions import png
-from foldgrade.functions.arrow import apply_kernel
 from foldgrade.operators.featurizers import FilterBankFeaturizer
+from foldgrade.operators.images import inspect_images
 
 # Smaller contributions are rounding noise, and become 0.
 RESOLUTION = 1e-8
@@ -35,10 +34,7 @@ def explain(classifier: PipelineModel, files: DataFrame) -> DataFrame:
         raise ValueError("a classifier with one label has no choice to explain")
     by_row = featurizer.row_kernel()
 
-    def kernel(content: bytes | None) -> tuple | None:
-        image = png.decode(content)
-        if image is None:
-            return None
+    def kernel(image: np.ndarray) -> tuple:
         shares = by_row(image)
         margins = intercepts + (coefficients * shares.sum(axis=1)).sum(axis=1)
         first, second = np.argsort(-margins, kind="stable")[:2]
@@ -46,4 +42,4 @@ def explain(classifier: PipelineModel, files: DataFrame) -> DataFrame:
         contributions[np.abs(contributions) <= RESOLUTION] = 0
         return int(labels[first]), int(labels[second]), margins[first] - margins[second], contributions
 
-    return apply_kernel(files, kernel, ["content"], _EXPLANATION)
+    return inspect_images(files, kernel, _EXPLANATION)

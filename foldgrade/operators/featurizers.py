@@ -9,9 +9,8 @@ import hashlib
 import json
 import os
 from abc import abstractmethod
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
-from itertools import islice
 
 import numpy as np
 from pyspark.ml import Transformer
@@ -19,15 +18,20 @@ from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame, SparkSession
 
-from foldgrade.functions import matrices, pixels, png
-from foldgrade.functions.arrow import Rows, apply_kernel
+from foldgrade.functions import matrices, pixels
+from foldgrade.functions.arrow import Rows, cut_by_size, row_bytes
+from foldgrade.operators.images import inspect_images
 from foldgrade.operators.maps import inspect_maps
 from foldgrade.session import per_worker
 from foldgrade.sources.files import Folder
 
-Kernel = Callable[[np.ndarray], np.ndarray]
-BatchStep = Callable[[list[np.ndarray]], list[np.ndarray]]
+Kernel = Callable[[list[np.ndarray]], Iterable[np.ndarray]]
 
+# A kernel is given this many pixels at once. Each image counts as a thousand more, for its features.
+PIXELS_PER_BATCH = 4 << 20
+_EXTRA_PIXELS = 1_000
+
+# The batch size of a network that leaves it open.
 IMAGES_PER_BATCH = 16
 
 # The number of pooled features of InceptionV3.
@@ -56,11 +60,7 @@ class ImageFeaturizer(Transformer, DefaultParamsReadable, DefaultParamsWritable)
 
     @abstractmethod
     def kernel(self, spark: SparkSession) -> Kernel:
-        """The function from one image's pixels to its features, to run on executors."""
-
-    def batch_step(self, spark: SparkSession) -> BatchStep:
-        """What turns a few results of :meth:`kernel` into features, if they aren't features already."""
-        return list
+        """The function from a batch of images to each one's features, to run on executors."""
 
     def signature(self) -> str:
         """Equal for featurizers that give equal features."""
@@ -72,33 +72,29 @@ class ImageFeaturizer(Transformer, DefaultParamsReadable, DefaultParamsWritable)
 
         An unsound map gets a ``reject_reason`` instead.
         """
-        featurize = self.kernel(rows.sparkSession)
-        finish = partial(_in_batches, self.batch_step(rows.sparkSession), 1)
-        return inspect_maps(
-            rows, lambda matrix: (featurize(matrices.grey_levels(matrix)),), _FEATURES, finish
-        )
+        finish = partial(_in_batches, self.kernel(rows.sparkSession), 1)
+        return inspect_maps(rows, lambda matrix: (matrices.grey_levels(matrix),), _FEATURES, finish)
+
+    def transform_with_sums(self, files: DataFrame) -> DataFrame:
+        """Featurize images, adding the ``pixel_sum`` of the very bytes that the features came from."""
+        finish = partial(_in_batches, self.kernel(files.sparkSession), 0)
+        outputs = f"{_FEATURES}, pixel_sum BIGINT"
+        featurized = inspect_images(files, lambda image: (image, int(image.sum())), outputs, finish)
+        return featurized.withMetadata("features", {"featurizer": self.signature()})
 
     def _transform(self, files: DataFrame) -> DataFrame:
         if "content" not in files.columns:
             if files.schema["features"].metadata.get("featurizer") != self.signature():
                 raise ValueError("these features were made by another featurizer")
             return files
-        featurize = self.kernel(files.sparkSession)
+        return self.transform_with_sums(files).drop("pixel_sum")
 
-        def from_file(content: bytes | None) -> tuple | None:
-            image = png.decode(content)
-            return None if image is None else (featurize(image),)
 
-        finish = partial(_in_batches, self.batch_step(files.sparkSession), 0)
-        featurized = apply_kernel(files, from_file, ["content"], _FEATURES, finish)
-        return featurized.withMetadata("features", {"featurizer": self.signature()})
-
-
-def _in_batches(step: BatchStep, place: int, rows: Rows) -> Rows:
-    """Apply ``step`` to the non-null values at ``place`` of a few rows at a time."""
-    while batch := [list(row) for row in islice(rows, IMAGES_PER_BATCH)]:
+def _in_batches(kernel: Kernel, place: int, rows: Rows) -> Rows:
+    """Replace the images at ``place`` by their features, for many rows at a time."""
+    for batch in cut_by_size(map(list, rows), lambda row: row_bytes(row) + _EXTRA_PIXELS, PIXELS_PER_BATCH):
         present = [row for row in batch if row[place] is not None]
-        for row, features in zip(present, step([row[place] for row in present]), strict=True):
+        for row, features in zip(present, kernel([row[place] for row in present]), strict=True):
             row[place] = features
         yield from batch
 
@@ -118,7 +114,7 @@ class FilterBankFeaturizer(ImageFeaturizer):
         return cls(kernels=[row.kernel for row in rows], biases=[row.bias for row in rows])
 
     def kernel(self, spark: SparkSession) -> Kernel:
-        return partial(pixels.filter_responses, **self._filters())
+        return partial(pixels.all_filter_responses, **self._filters())
 
     def row_kernel(self) -> Kernel:
         """The function from one image's pixels to what each of its rows adds to each feature."""
@@ -139,7 +135,7 @@ class GridFeaturizer(ImageFeaturizer):
         super().__init__(cells=cells)
 
     def kernel(self, spark: SparkSession) -> Kernel:
-        return partial(pixels.grid_means, cells=self.getOrDefault(self.cells))
+        return partial(map, partial(pixels.grid_means, cells=self.getOrDefault(self.cells)))
 
 
 class OnnxFeaturizer(ImageFeaturizer):
@@ -159,14 +155,11 @@ class OnnxFeaturizer(ImageFeaturizer):
         super().__init__(network=network, output=output, width=width)
 
     def kernel(self, spark: SparkSession) -> Kernel:
-        return np.asarray
-
-    def batch_step(self, spark: SparkSession) -> BatchStep:
         place, _, name = self.getOrDefault(self.network).rpartition("/")
         folder = Folder.at(spark, place or ".")
         session = per_worker(spark, lambda: _open_network(folder.read(name)))
         output, width = self.getOrDefault(self.output), self.getOrDefault(self.width)
-        return lambda images: list(_infer(session(), images, output, width))
+        return lambda images: _infer(session(), images, output, width)
 
 
 def _infer(session, images: list[np.ndarray], output: str, width: int) -> Iterator[np.ndarray]:
@@ -175,13 +168,13 @@ def _infer(session, images: list[np.ndarray], output: str, width: int) -> Iterat
     size = [
         n if isinstance(n, int) else 299 for n in (entry.shape[2:] if channels_first else entry.shape[1:3])
     ]
-    count = entry.shape[0] if isinstance(entry.shape[0], int) else max(len(images), 1)
+    count = entry.shape[0] if isinstance(entry.shape[0], int) else IMAGES_PER_BATCH
     for start in range(0, len(images), count):
         planes = np.stack([pixels.resized(image, *size) for image in images[start : start + count]])
         # A network with a fixed batch size gets its last batch filled up with repeats.
-        filled = np.resize(planes / 127.5 - 1, (count, *size))
+        filled = np.resize(planes / 127.5 - 1, (count if count == entry.shape[0] else len(planes), *size))
         batch = np.stack([filled] * 3, axis=1 if channels_first else 3)
-        features = session.run([output], {entry.name: batch})[0].reshape(count, -1)
+        features = session.run([output], {entry.name: batch})[0].reshape(len(batch), -1)
         if features.shape[1] != width:
             raise ValueError(f"the output {output!r} has {features.shape[1]} values per image, not {width}")
         yield from features[: len(planes)].astype(np.float64)

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.functions import matrices, png
-from foldgrade.functions.arrow import apply_kernel
+from foldgrade.functions.arrow import Rows, apply_kernel
 from foldgrade.functions.grades import CLASS_FOLDERS, Bands, Splits, folder_of, label_of
 from foldgrade.operators.common import with_shares
 from foldgrade.operators.keys import set_apart_repeats
 from foldgrade.operators.maps import inspect_maps, measure_sound_maps
 from foldgrade.session import materialize
+from foldgrade.sources.files import Folder, fetched
 
 _SPLIT, _FOLDER, _ID = (f"get(split(path, '/'), {place})" for place in (1, 2, 3))
 _IN_PLACE = rf"path RLIKE r'\Aimages/(?:train|test)/(?:{'|'.join(CLASS_FOLDERS.values())})/[^/]*\z'"
@@ -43,6 +46,42 @@ def render_selected(
     Rows need a split and a label. Of several with one path, the bytewise greatest sound map wins.
     Such paths are found from ids and scores, and all other images are never shuffled.
     """
+    alone, decided = _select(candidates, splits, bands)
+    rendered = inspect_maps(alone, lambda matrix: (_draw(matrix),), "content BINARY").drop("side")
+    return rendered if decided is None else rendered.unionByName(decided)
+
+
+def export_selected(
+    candidates: DataFrame, folder: Folder, splits: Splits = Splits(), bands: Bands = Bands()
+) -> DataFrame:
+    """Like :func:`render_selected`, but each task writes its images into ``folder`` as it renders them.
+
+    What comes back is a receipt per row, ``path`` and ``reject_reason``; computing it writes the files.
+    Every file appears whole, so a retried task leaves the same folder.
+    """
+
+    def deliver(path: str | None, content: bytes | None, reason: str | None) -> tuple:
+        if path and not reason:
+            folder.write(path, content)
+        return (reason or (None if path else "bad_file_name"),)
+
+    def draw_and_deliver(path: str | None, stored: bytes | None) -> tuple:
+        matrix, reason = matrices.unpack(stored)
+        return deliver(path, None if reason else _draw(matrix), reason)
+
+    def receipts(rows: DataFrame, kernel: Callable, *inputs: str) -> DataFrame:
+        addressed = rows.selectExpr("*", f"IF({folder.can_hold('path')}, path, NULL) AS target")
+        return apply_kernel(addressed, kernel, ["target", *inputs], "reject_reason STRING")
+
+    alone, decided = _select(candidates, splits, bands)
+    written = receipts(alone, draw_and_deliver, "contact_map")
+    if decided is None:
+        return written
+    return written.unionByName(receipts(decided, deliver, "content", "reject_reason"))
+
+
+def _select(candidates: DataFrame, splits: Splits, bands: Bands) -> tuple[DataFrame, DataFrame | None]:
+    """The maps that are alone with their ``path``, and the rendered outcome of any contested paths."""
     selected = (
         candidates.where(splits.selects())
         .selectExpr("*", f"{splits.split()} AS split", f"{bands.label()} AS label")
@@ -52,24 +91,24 @@ def render_selected(
             "contact_map",
         )
     )
-
-    def draw(matrix: np.ndarray) -> tuple:
-        return (png.encode(matrices.grey_levels(matrix)),)
+    alone, contested = set_apart_repeats(selected, "path")
+    if contested is None:
+        return alone, None
 
     def draw_contender(matrix: np.ndarray) -> tuple:
-        return *draw(matrix), _byte_order(matrix)
+        return _draw(matrix), _byte_order(matrix)
 
-    alone, contested = set_apart_repeats(selected, "path")
-    rendered = inspect_maps(alone, draw, "content BINARY").drop("side")
-    if contested is None:
-        return rendered
     decided = (
         inspect_maps(contested, draw_contender, "content BINARY, byte_order BINARY")
         .groupBy("path", "reject_reason")
         .agg(F.expr("max_by(content, struct(byte_order, side)) AS content"), F.expr("count(*) AS n"))
         .selectExpr("*", "explode(sequence(1, IF(reject_reason IS NULL, 1, n)))")
     )
-    return rendered.unionByName(decided.select(*rendered.columns))
+    return alone, decided.select("path", "content", "reject_reason")
+
+
+def _draw(matrix: np.ndarray) -> bytes:
+    return png.encode(matrices.grey_levels(matrix))
 
 
 def one_file_per_path(rendered: DataFrame) -> DataFrame:
@@ -106,14 +145,30 @@ def labelled_files(files: DataFrame) -> DataFrame:
     return locate(files.where(_IN_PLACE))
 
 
-def decode(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``height``, ``width`` and row-major ``pixels``; null if unreadable."""
+def inspect_images(
+    files: DataFrame,
+    measure: Callable[[np.ndarray], tuple],
+    outputs: str,
+    finish: Callable[[Rows], Rows] = iter,
+) -> DataFrame:
+    """Replace ``content`` by the ``outputs`` of ``measure`` on its pixels; nulls if it is unreadable.
 
-    def kernel(content: bytes | None) -> tuple | None:
-        pixels = png.decode(content)
-        return None if pixels is None else (*pixels.shape, pixels.tobytes())
+    ``content`` is a PNG file or refers to one. Many files are decoded together.
+    """
+    return apply_kernel(
+        files,
+        lambda pixels: None if pixels is None else measure(pixels),
+        ["content"],
+        outputs,
+        finish,
+        prepare=lambda contents: png.decode_all(fetched(contents)),
+    )
 
-    return apply_kernel(files, kernel, ["content"], "height INT, width INT, pixels BINARY")
+
+def decode(files: DataFrame) -> DataFrame:
+    """Replace ``content`` by ``height``, ``width`` and row-major ``pixels``; null if unreadable."""
+    outputs = "height INT, width INT, pixels BINARY"
+    return inspect_images(files, lambda pixels: (*pixels.shape, pixels.tobytes()), outputs)
 
 
 def as_spark_images(files: DataFrame) -> DataFrame:
@@ -133,24 +188,21 @@ def decode_labelled(files: DataFrame) -> DataFrame:
 
 def pixel_sums(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``pixel_sum``, a checksum that doesn't depend on the encoding."""
+    return inspect_images(files, lambda pixels: (int(pixels.sum()),), "pixel_sum BIGINT")
 
-    def kernel(content: bytes | None) -> tuple | None:
-        pixels = png.decode(content)
-        return None if pixels is None else (int(pixels.sum()),)
 
-    return apply_kernel(files, kernel, ["content"], "pixel_sum BIGINT")
+def changed_images(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The ``change`` at each path that differs between two tables of :func:`pixel_sums`."""
+    both = before.selectExpr("path", "pixel_sum AS earlier").join(after, "path", "full")
+    change = "CASE WHEN earlier IS NULL THEN 'added' WHEN pixel_sum IS NULL THEN 'gone' ELSE 'changed' END"
+    return both.where("NOT earlier <=> pixel_sum").selectExpr("path", f"{change} AS change")
 
 
 def grey_histogram(files: DataFrame) -> DataFrame:
     """The number and share of pixels at each grey level, per split and label."""
-
-    def kernel(content: bytes | None) -> tuple | None:
-        pixels = png.decode(content)
-        return None if pixels is None else (np.bincount(pixels.ravel()),)
-
     labelled = labelled_files(files).select("split", "label", "content")
     counts = (
-        apply_kernel(labelled, kernel, ["content"], "counts ARRAY<BIGINT>")
+        inspect_images(labelled, lambda pixels: (np.bincount(pixels.ravel()),), "counts ARRAY<BIGINT>")
         .selectExpr("split", "label", "posexplode(counts) AS (grey, n)")
         .where("n > 0")
         .groupBy("split", "label", "grey")

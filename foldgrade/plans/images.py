@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from foldgrade.jobs import export
 from foldgrade.operators import images
 from foldgrade.session import new_folder
-from foldgrade.sources.files import fetch_files
+from foldgrade.sources.files import refer_to_files
 from foldgrade.sources.inputs import read_image_files, read_table, table_path
 
 
@@ -26,7 +26,7 @@ def export_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export training and test images as loose PNG files, and return them decoded from the files."""
     output = new_folder(spark, "export")
     written = export.export_images(spark, table_path(data_dir, "stored_candidates"), output)
-    return _as_exported(fetch_files(written, output))
+    return _as_exported(refer_to_files(written, output))
 
 
 def sink_images_by_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from foldgrade.jobs import extract, train
+from foldgrade.jobs import audit, extract, grade, train
 from foldgrade.operators import comparisons, runs, structures
 from foldgrade.operators.manifests import has_source
 from foldgrade.operators.regression import HELD_OUT_SOURCE
@@ -17,9 +17,20 @@ def structure_atoms(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract.load_atoms(spark, LoadSources.of_tables(data_dir), new_folder(spark, "atoms"))
 
 
-def contact_maps(spark: SparkSession, data_dir: str, cutoff: float = structures.CONTACT_CUTOFF) -> DataFrame:
-    """For every file with atoms, the number of close atom pairs between each two residues."""
-    return structures.contact_weights(_files(spark, data_dir), cutoff).where("side IS NOT NULL")
+def contact_maps(
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: float = structures.CONTACT_CUTOFF,
+    pairs_per_task: float | None = structures.PAIRS_PER_TASK,
+) -> DataFrame:
+    """For every file with atoms, the number of close atom pairs between each two residues.
+
+    Tasks are sized by estimated atom pairs. Without ``pairs_per_task`` they are the scan's own.
+    """
+    files = _files(spark, data_dir)
+    if pairs_per_task is not None:
+        files = structures.spread_by_pairs(files, pairs_per_task)
+    return structures.contact_weights(files, cutoff).where("side IS NOT NULL")
 
 
 def _logged(spark: SparkSession, data_dir: str, keys: str = "true") -> DataFrame:
@@ -89,6 +100,18 @@ def predict_residue_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return train.train_residue_model(spark, files, new_folder(spark, "residue-model"))
 
 
+def audit_report_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every score that a load would use, checked against the one that the coordinates lead one to expect."""
+    return audit.audit_reports(spark, LoadSources.of_tables(data_dir), new_folder(spark, "audit"))
+
+
+def pair_potential_energy(spark: SparkSession, data_dir: str, held_out: str = HELD_OUT_SOURCE) -> DataFrame:
+    """Each candidate's statistical energy, by the residue distances of all sources but ``held_out``."""
+    files, model = table_path(data_dir, "structure_files"), new_folder(spark, "potential")
+    train.train_pair_potential(spark, files, model, held_out)
+    return grade.pair_energies(spark, files, model)
+
+
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "structure_files").select("object_key", "body")
 

@@ -1,37 +1,33 @@
-"""Loose files, listed, read and written on the executors.
+"""Loose files, read and written on the executors; :mod:`foldgrade.sources.listing` finds them.
 
 Spark's own file sources hold the whole listing on one machine, and skip empty files and names
 that start with a dot or an underscore. A load has to account for those, and an export has to
 choose its file names.
-
-No file system can split the listing of one folder. A large one should have an *index*, a table of its
-paths at ``FOLDER.index``, which is then read in its place.
 """
 
 from __future__ import annotations
 
+import codecs
+import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
-from functools import cached_property, partial
+from functools import cache, cached_property
 from urllib.parse import unquote_to_bytes, urlparse
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from foldgrade.functions.arrow import apply_kernel, arrow_schema
+from foldgrade.functions.arrow import apply_kernel
 from foldgrade.functions.text import literal
 from foldgrade.session import materialize_and_sum
 from foldgrade.sources import storage
-from foldgrade.sources.tables import KeyedTable
-
-_ENTRIES = "path STRING, is_folder BOOLEAN, modified_micros BIGINT"
 
 # Files are written here first, then moved into place, unless the store's uploads are atomic.
-_UNFINISHED = "_unfinished"
+UNFINISHED = "_unfinished"
 
 # Uploads to these stores are atomic, and only the length of a whole key is limited.
 _OBJECT_STORES = ("s3:", "s3a:", "s3n:", "gs:")
@@ -41,6 +37,7 @@ _KEY_BYTES = 1_024
 _NAME_BYTES = 255
 
 FILES_PER_TASK = 2_000
+LINE_BYTES_PER_TASK = 8 << 20
 
 
 class Folder:
@@ -48,6 +45,7 @@ class Folder:
 
     def __init__(self, uri: str):
         self.uri = uri
+        self.is_object_store = uri.startswith(_OBJECT_STORES)
         self._made = set()
 
     @classmethod
@@ -63,7 +61,7 @@ class Folder:
 
     def can_hold(self, path: str) -> str:
         """A SQL test of whether ``path`` stays below this folder and is short enough for its store."""
-        is_store = self.uri.startswith(_OBJECT_STORES)
+        is_store = self.is_object_store
         name = rf"(?!\.\.?(?:/|\z))[^/\x00]{{1,{_KEY_BYTES if is_store else _NAME_BYTES}}}"
         test = rf"decode(binary({path}), 'ISO-8859-1') RLIKE r'\A{name}(?:/{name})*+\z'"
         room = _KEY_BYTES - len(unquote_to_bytes(urlparse(self.uri).path))
@@ -79,13 +77,23 @@ class Folder:
         with self.open(path) as file:
             return file.read()
 
+    def modified_micros(self, path: str) -> int:
+        """When a file was last written, in microseconds since 1970."""
+        system, base = self.connection
+        return system.get_file_info(f"{base}/{path}").mtime_ns // 1000
+
+    def write(self, path: str, content: bytes) -> None:
+        """:meth:`create` a file with ``content``."""
+        with self.create(path) as file:
+            file.write(content)
+
     @contextmanager
     def create(self, path: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears whole or not at all, over any file of that name."""
         system, base = self.connection
         target = draft = f"{base}/{path}"
-        if not self.uri.startswith(_OBJECT_STORES):
-            draft = f"{base}/{_UNFINISHED}/{uuid.uuid4().hex}"
+        if not self.is_object_store:
+            draft = f"{base}/{UNFINISHED}/{uuid.uuid4().hex}"
             for parent in {posixpath.dirname(draft), posixpath.dirname(target)} - self._made:
                 system.create_dir(parent)
                 self._made.add(parent)
@@ -95,71 +103,53 @@ class Folder:
             system.move(draft, target)
 
 
-def file_index(spark: SparkSession, root: str, **notes) -> KeyedTable:
-    """The index of the folder ``root``: each file's ``path`` below it, and ``modified_at``."""
-    return KeyedTable(spark, f"{root.rstrip('/')}.index", ["path"], **notes)
+def fetch_files(paths: DataFrame, root: str) -> DataFrame:
+    """Add the ``content`` and ``modified_at`` of the file at each row's ``path`` below ``root``."""
+    folder = Folder.at(paths.sparkSession, root)
 
+    def fetch(path: str) -> tuple:
+        return folder.read(path), folder.modified_micros(path)
 
-def update_index(spark: SparkSession, root: str, fan_out: int = 2) -> None:
-    """List ``root`` and make its index agree, after files were added or removed by other means."""
-    file_index(spark, root).replace(list_files(spark, root, fan_out=fan_out))
+    requests = _requests(paths).selectExpr("*", "path AS wanted")
+    return apply_kernel(requests, fetch, ["wanted"], "content BINARY, modified_at TIMESTAMP")
 
 
-def known_files(
-    spark: SparkSession, root: str, folders: Sequence[str] = ("",), fan_out: int = 0
-) -> DataFrame:
-    """Like :func:`list_files`, but from the folder's index if it has one."""
-    index = file_index(spark, root)
-    if not index.exists():
-        return list_files(spark, root, folders, fan_out)
-    inside = [f"startswith(path, {literal(folder and folder + '/')})" for folder in folders]
-    # The size of the index says nothing about its files, so the empty seed takes the estimate away.
-    return index.read().where(" OR ".join(inside) or "false").unionByName(_files_of(_seed(spark, [])))
+def refer_to_files(paths: DataFrame, root: str) -> DataFrame:
+    """Add a ``content`` that only says where each file is, for a kernel that has it :func:`fetched` itself.
 
+    The bytes then go straight to the Python worker that needs them, and a task starts only that one.
+    """
+    folder = literal(Folder.at(paths.sparkSession, root).uri)
+    return _requests(paths).selectExpr("*", f"struct({folder} AS folder, path) AS content")
 
-def list_files(
-    spark: SparkSession, root: str, folders: Sequence[str] = ("",), fan_out: int = 0
-) -> DataFrame:
-    """``path`` (relative to ``root``) and ``modified_at`` of every file below ``folders``.
 
-    The first ``fan_out`` levels are listed one by one, to share the rest among many tasks.
-    """
-    if not storage.exists(spark, root):
-        raise FileNotFoundError(f"there is no folder {root}")
-    top, schema = Folder.at(spark, root), arrow_schema(_ENTRIES)
+def fetched(contents: Iterable[bytes | dict | None]) -> Iterator[bytes | None]:
+    """The bytes of each ``content``, whether it has them or comes from :func:`refer_to_files`."""
+    folder_at = cache(Folder)
+    for content in contents:
+        yield folder_at(content["folder"]).read(content["path"]) if isinstance(content, dict) else content
 
-    def open_folders(batches: Iterator[pa.RecordBatch], recursive: bool) -> Iterator[pa.RecordBatch]:
-        system, base = top.connection
-        for batch in batches:
-            is_folder = batch["is_folder"].to_numpy(zero_copy_only=False)
-            yield batch.filter(~is_folder)
-            for folder in batch["path"].filter(is_folder).to_pylist():
-                place = posixpath.join(base, folder)
-                found = system.get_file_info(
-                    fs.FileSelector(place, allow_not_found=True, recursive=recursive)
-                )
-                columns = [
-                    [entry.path.removeprefix(base).lstrip("/") for entry in found],
-                    [not entry.is_file for entry in found],
-                    [entry.mtime_ns and entry.mtime_ns // 1000 for entry in found],
-                ]
-                yield from pa.table(columns, schema=schema).to_batches(10_000)
-
-    entries = _seed(spark, folders)
-    for _ in range(fan_out):
-        entries = _over_all_cores(entries.mapInArrow(partial(open_folders, recursive=False), _ENTRIES))
-    return _files_of(entries.mapInArrow(partial(open_folders, recursive=True), _ENTRIES))
 
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Each ``line`` of a UTF-8 file of any name. A task reads the lines that start in its range of bytes."""
+    parent, _, name = location.rpartition("/")
+    folder, size = Folder.at(spark, parent or "."), storage.size_in_bytes(spark, location)
 
-def fetch_files(paths: DataFrame, root: str) -> DataFrame:
-    """Add ``content``: the bytes of the file at each row's ``path`` below ``root``.
+    def read(start: int) -> tuple:
+        with io.BufferedReader(folder.open(name), 1 << 20) as file:
+            file.seek(max(start - 1, 0))
+            if start:
+                file.readline()
+            elif file.read(len(codecs.BOM_UTF8)) != codecs.BOM_UTF8:
+                file.seek(0)
+            lines, place = [], file.tell()
+            while place < start + LINE_BYTES_PER_TASK and (line := file.readline()):
+                lines.append(line.removesuffix(b"\n").decode(errors="replace"))
+                place += len(line)
+        return (lines,)
 
-    The paths are checkpointed and counted, so that no task makes over :data:`FILES_PER_TASK` requests or so.
-    """
-    paths, count = materialize_and_sum(paths)
-    folder = Folder.at(paths.sparkSession, root)
-    requests = _over_all_cores(paths, count // FILES_PER_TASK + 1).selectExpr("*", "path AS wanted")
-    return apply_kernel(requests, lambda path: (folder.read(path),), ["wanted"], "content BINARY")
+    starts = _of_unknown_size(spark.range(0, size, LINE_BYTES_PER_TASK, size // LINE_BYTES_PER_TASK + 1))
+    return apply_kernel(starts, read, ["id"], "lines ARRAY<STRING>").selectExpr("explode(lines) AS line")
 
 
 def write_files(files: DataFrame, root: str) -> None:
@@ -173,8 +163,7 @@ def write_files(files: DataFrame, root: str) -> None:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"].to_pylist()):
-                with folder.create(path) as file:
-                    file.write(content or b"")
+                folder.write(path, content or b"")
             yield batch.select(["path"])
 
     refusal = "raise_error(concat('not a usable file name: ', path))"
@@ -182,16 +171,19 @@ def write_files(files: DataFrame, root: str) -> None:
     checked.mapInArrow(write, "path STRING").write.format("noop").mode("append").save()
 
 
-def _seed(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """Entries without a size estimate. A tiny one would pass to their files and get those broadcast."""
-    return spark.createDataFrame([(folder, True, None) for folder in folders], _ENTRIES)
+def over_all_cores(requests: DataFrame, tasks: int = 1) -> DataFrame:
+    """Spark would put these few bytes into one task, but every row stands for a request to a store."""
+    cores = requests.sparkSession.sparkContext.defaultParallelism
+    return requests.repartition(max(tasks, cores), *requests.columns)
 
 
-def _files_of(entries: DataFrame) -> DataFrame:
-    files = entries.where(f"NOT is_folder AND NOT startswith(path, '{_UNFINISHED}/')")
-    return files.selectExpr("path", "timestamp_micros(modified_micros) AS modified_at")
+def _requests(paths: DataFrame) -> DataFrame:
+    """Checkpoint and count the paths, so that no task fetches much over :data:`FILES_PER_TASK` files."""
+    paths, count = materialize_and_sum(paths)
+    return over_all_cores(_of_unknown_size(paths), count // FILES_PER_TASK + 1)
 
 
-def _over_all_cores(paths: DataFrame, tasks: int = 1) -> DataFrame:
-    """Spark would put these few bytes into one task, but every path stands for a request."""
-    return paths.repartition(max(tasks, paths.sparkSession.sparkContext.defaultParallelism), "path")
+def _of_unknown_size(rows: DataFrame) -> DataFrame:
+    """Take away the size estimate. A tiny one would pass to the rows' files and get those broadcast."""
+    spark = rows.sparkSession
+    return rows.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), rows.schema))

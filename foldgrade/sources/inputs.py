@@ -22,7 +22,8 @@ from foldgrade.schemas import SCHEMAS
 from foldgrade.session import small_frame, use_small_batches
 from foldgrade.sources import storage
 from foldgrade.sources.database import Database
-from foldgrade.sources.files import fetch_files, file_index, known_files
+from foldgrade.sources.files import fetch_files, read_lines, refer_to_files
+from foldgrade.sources.listing import folder_notes, list_files
 from foldgrade.sources.tables import Table, read_current
 
 Locations = str | Sequence[str]
@@ -83,10 +84,10 @@ def read_score_reports(spark: SparkSession, locations: EditionLocations) -> Data
 
     def loose(folder: str, edition: str | None = None) -> DataFrame:
         if edition is None:
-            paths = known_files(spark, folder, storage.subfolders(spark, folder), fan_out=1)
+            paths = list_files(spark, folder, storage.subfolders(spark, folder), fan_out=1)
             depth, start, own = 3, "scores/", "substring_index(path, '/', 1)"
         else:
-            paths = known_files(spark, folder, fan_out=1)
+            paths = list_files(spark, folder, fan_out=1)
             depth, start, own = 2, f"scores/{edition}/", literal(edition)
         return fetch_files(paths.where(f"size(split(path, '/')) = {depth}"), folder).selectExpr(
             f"concat({literal(start)}, path) AS path", f"{own} AS edition", f"{_TEXT} AS body", "modified_at"
@@ -107,30 +108,41 @@ def read_structure_files(
         return rows if keys is None else restrict_to_keys(rows, keys, "object_key")
 
     def loose(folder: str) -> DataFrame:
-        paths = known_files(spark, folder, fan_out=4).selectExpr("*", "path AS object_key")
+        paths = list_files(spark, folder, fan_out=4).selectExpr("*", "path AS object_key")
         files = fetch_files(paths if keys is None else paths.join(keys, "object_key", "semi"), folder)
         return files.selectExpr("object_key", f"{_TEXT} AS body", "modified_at")
 
     return _read_all(spark, locations, "structure_files", loose, wanted)
 
 
-def read_image_files(spark: SparkSession, locations: Locations, split: str | None = None) -> DataFrame:
+def read_image_files(
+    spark: SparkSession, locations: Locations, split: str | None = None, *, deferred: bool = False
+) -> DataFrame:
     """One row per image file, of one split or of all; loose ones are at ``SPLIT/CLASS/ID``.
 
     A table of features may stand in for the images; it has ``features`` in place of ``content``.
+    ``deferred`` is for rows that go straight to an image operator, and need no ``modified_at``: the files
+    of a single folder are then fetched by the pass that decodes them.
     """
 
     def loose(folder: str) -> DataFrame:
         if split:
-            paths = known_files(spark, folder, [f"{split}/{name}" for name in CLASS_FOLDERS.values()])
+            paths = list_files(spark, folder, class_folders(split))
         else:
-            paths = known_files(spark, folder, fan_out=2)
+            paths = list_files(spark, folder, fan_out=2)
+        if deferred and len(_each(locations)) == 1:
+            return refer_to_files(paths, folder).selectExpr("concat('images/', path) AS path", "content")
         return fetch_images(paths, folder)
 
     files = _read_all(spark, locations, "image_files", loose)
     return files.where(f"startswith(path, {literal(f'images/{split}/')})") if split else files
 
 
+def class_folders(*splits: str) -> list[str]:
+    """Where an image folder has the classes of ``splits``."""
+    return [f"{split}/{name}" for split in splits for name in CLASS_FOLDERS.values()]
+
+
 def fetch_images(paths: DataFrame, folder: str) -> DataFrame:
     """The listed files of an image folder, as rows of ``image_files``."""
     return fetch_files(paths, folder).selectExpr("concat('images/', path) AS path", "content", "modified_at")
@@ -139,7 +151,7 @@ def fetch_images(paths: DataFrame, folder: str) -> DataFrame:
 def recorded_bands(spark: SparkSession, locations: Locations) -> Bands:
     """The bands that images were filed by or a model was trained on; the default where none is recorded."""
     found = [
-        Bands.of_record(Table(spark, place).record() or file_index(spark, place).log.record())
+        Bands.of_record(Table(spark, place).record() or folder_notes(spark, place))
         for place in _each(locations)
     ]
     if any(bands != found[0] for bands in found):
@@ -149,11 +161,14 @@ def recorded_bands(spark: SparkSession, locations: Locations) -> Bands:
 
 def _text_lines(spark: SparkSession, location: str) -> DataFrame:
     """The lines at ``location``, which is a glob only if nothing has that very name."""
-    if re.search(r"(?:^|/)(?!\.\.?/*$)[._][^/]*/*$", location):
-        raise ValueError(f"Spark skips names that start with a dot or an underscore; rename {location}")
+    is_hidden = re.search(r"(?:^|/)(?!\.\.?/*$)[._][^/]*/*$", location)
+    if is_hidden and not storage.is_folder(spark, location):
+        # Spark's own reader would skip this name.
+        return read_lines(spark, location).toDF("object_key")
     if re.search(_GLOB, location) and storage.exists(spark, location):
         location = re.sub(_GLOB, r"\\\g<0>", location)
-    return spark.read.schema("object_key STRING").text(location, lineSep="\n")
+    reader = spark.read.schema("object_key STRING")
+    return reader.text(f"{location}/*" if is_hidden else location, lineSep="\n")
 
 
 def _each(locations: Locations) -> Sequence[str]:

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """Whether there is a folder at ``location``."""
+    system, path = _resolve(spark, location)
+    return system.exists(path) and system.getFileStatus(path).isDirectory()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, path = _resolve(spark, location)

@@ -75,7 +75,21 @@ def test_no_key_leads_out_of_the_store(root):
         assert sample_extractor.fetch(f"{root}/store", key) is None
 
 
-def test_a_manifest_that_spark_would_skip_is_refused(spark, tmp_path):
-    (tmp_path / "_natives.txt").write_text("r/n/x/T1\n")
-    with pytest.raises(ValueError, match="underscore"):
-        read_native_manifests(spark, f"{tmp_path}/_natives.txt")
+@pytest.mark.parametrize("bytes_per_task", [4, 1_000])
+def test_a_manifest_that_spark_would_skip_reads_like_any_other(spark, tmp_path, monkeypatch, bytes_per_task):
+    monkeypatch.setattr("foldgrade.sources.files.LINE_BYTES_PER_TASK", bytes_per_task)
+    (tmp_path / "_lists").mkdir()
+    for name in ("plain", "_natives.txt", ".natives", "_lists/natives"):
+        (tmp_path / name).write_bytes("\ufeffr/n/x/T1\r\n\nab\nü\nlast".encode())
+    for name in ("plain", "_natives.txt", ".natives", "_lists"):
+        lines = read_native_manifests(spark, f"{tmp_path}/{name}")
+        assert_rows(lines, [("r/n/x/T1\r",), ("",), ("ab",), ("ü",), ("last",)])
+
+
+def test_a_stop_in_the_load_starts_no_program_again(spark, root, monkeypatch):
+    command = ["sh", "-c", f'echo "$1" >> {root}/started; echo 7']
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(load, "_publish", lambda *_: 1 / 0)
+        run(spark, root, command)
+    assert run(spark, root, command).count() == 5
+    assert len((root / "started").read_text().split()) == 5

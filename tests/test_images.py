@@ -13,7 +13,7 @@ from foldgrade.sources.inputs import read_image_files, read_table, table_path
 from foldgrade.sources.tables import Table
 from tests import brute_force
 from tests.png_files import read_png
-from tests.support import add_rows, assert_rows, frame, packed, rows_of
+from tests.support import add_rows, assert_rows, frame, packed, plans_run, rows_of
 
 
 def test_labelled_images(spark, data):
@@ -176,7 +176,22 @@ def test_exported_folders_are_read_through_their_index(spark, small_table, tmp_p
     (folder / "test/good/earlier").write_bytes(b"")
     export.export_images(spark, small_table, str(folder.parent))
     export.export_images(spark, small_table, str(folder.parent), Splits([], ["T045%"]))
-    monkeypatch.delattr("foldgrade.sources.files.list_files")
+    monkeypatch.delattr("foldgrade.sources.listing._open")
     names = ["good/earlier", "bad/T0950", "not_good/T0450TS1_1"]
     found = read_image_files(spark, str(folder), "test").select("path")
     assert_rows(found, [(f"images/test/{name}",) for name in names])
+
+
+def test_an_export_writes_each_image_where_it_is_rendered(spark, small_table, tmp_path):
+    run = plans_run(spark, lambda: export.export_images(spark, small_table, f"{tmp_path}/export"))
+    assert "content#" not in "".join(run) and sum("contact_map#" in text for text in run) == 1
+
+
+@pytest.mark.parametrize("first_job", [export.export_images, export.refresh_image_store])
+def test_a_refresh_refuses_images_filed_by_other_bands(spark, small_table, tmp_path, first_job):
+    folder = f"{tmp_path}/export/images"
+    first_job(spark, small_table, f"{tmp_path}/export" if first_job is export.export_images else folder)
+    before = rows_of(read_image_files(spark, folder))
+    with pytest.raises(ValueError, match="other score bands"):
+        export.refresh_image_store(spark, small_table, folder, bands=Bands(higher_is_better=True))
+    assert_rows(read_image_files(spark, folder), before)

@@ -6,13 +6,13 @@ import pytest
 
 from foldgrade.cli import ready_made_queries
 from foldgrade.jobs import export, extract, load
-from foldgrade.operators import keys
+from foldgrade.operators import images, keys
 from foldgrade.sources import inputs
-from foldgrade.sources.files import update_index
+from foldgrade.sources.listing import update_index
 from foldgrade.sources.tables import KeyedTable
 from foldgrade.streaming.candidates import earlier_facts, track_candidates
 from foldgrade.streaming.feeds import Feed
-from tests.support import add_rows, assert_rows, packed, plans_run, shuffled
+from tests.support import add_rows, assert_rows, packed, plans_run, rows_of, shuffled
 
 
 @pytest.fixture
@@ -20,8 +20,8 @@ def plan(spark, odd_data, settings, capsys):
     """A function that gives a query's plan as it is for large tables."""
     settings("spark.sql.autoBroadcastJoinThreshold", "-1")
 
-    def explain(name: str) -> str:
-        ready_made_queries()[name](spark, odd_data).explain("formatted")
+    def explain(name: str, **options) -> str:
+        ready_made_queries()[name](spark, odd_data, **options).explain("formatted")
         return capsys.readouterr().out
 
     return explain
@@ -45,10 +45,32 @@ def count(node: str, plan_text: str) -> int:
     ],
 )
 def test_work_on_single_rows_takes_one_python_pass_and_no_shuffle(plan, name):
-    text = plan(name)
+    text = plan(name, pairs_per_task=None) if name == "contact_maps" else plan(name)
     assert count("MapInArrow", text) == 1 and "Exchange" not in text and "EvalPython" not in text
 
 
+@pytest.mark.parametrize("pairs_per_task", [1e4, 1e15])
+def test_files_are_spread_once_by_work_and_before_they_are_parsed(plan, pairs_per_task):
+    text = plan("contact_maps", pairs_per_task=pairs_per_task)
+    assert count("MapInArrow", text) == count("Sort", text) == 1
+    assert shuffled([text]) == ["object_key", "body", "_task"]
+
+
+def test_loose_images_are_fetched_by_the_pass_that_decodes_them(spark, odd_data, tmp_path, capsys):
+    export.export_images(spark, inputs.table_path(odd_data, "stored_candidates"), str(tmp_path))
+    eager, deferred = (
+        images.pixel_sums(inputs.read_image_files(spark, f"{tmp_path}/images", deferred=choice))
+        for choice in (False, True)
+    )
+    deferred.explain("formatted")
+    assert count("MapInArrow", capsys.readouterr().out) == 1
+    assert_rows(deferred, rows_of(eager.drop("modified_at")))
+
+
+def test_a_shortlist_parses_and_grades_in_one_python_pass(plan):
+    assert count("MapInArrow", plan("shortlist_new_candidates")) == 1
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -107,7 +129,10 @@ def test_a_load_writes_each_map_once_and_shuffles_none(spark, odd_data, tmp_path
     plans = plans_run(spark, lambda: job(spark, inputs.LoadSources.of_tables(odd_data), str(tmp_path)))
     assert "object_key" in shuffled(plans) and "contact_map" not in shuffled(plans)
     assert shuffled(plans).count("body") <= 1
-    assert sum(bool(re.search("contact_map#|stdout#", text)) for text in plans) == 1
+    assert shuffled(plans).count("stdout") <= 1
+    assert sum("contact_map#" in text for text in plans) == 1
+    # One pass checks the extractor's text in place, and one fetches the winners'.
+    assert sum("stdout#" in text for text in plans) == (2 if job is load.load_from_extractor else 0)
 
 
 def test_unwanted_bodies_are_dropped_before_any_shuffle(spark, odd_data, tmp_path, settings):
@@ -116,8 +141,9 @@ def test_unwanted_bodies_are_dropped_before_any_shuffle(spark, odd_data, tmp_pat
     assert "body" not in shuffled(
         plans_run(spark, lambda: extract.load_atoms(spark, sources, f"{tmp_path}/a"))
     )
-    run = plans_run(spark, lambda: extract.extract_maps(spark, sources, f"{tmp_path}/runs", ["true"]))[-1]
-    assert re.search(r"Exchange .*\n.*Project .*\n.*BroadcastHashJoin LeftSemi", run)
+    run = plans_run(spark, lambda: extract.extract_maps(spark, sources, f"{tmp_path}/runs", ["true"]))
+    assert re.search(r"Exchange .*\n.*Project .*\n.*BroadcastHashJoin LeftSemi", "".join(run))
+    assert shuffled(run).count("body") == 1
 
 
 @pytest.mark.parametrize(

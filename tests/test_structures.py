@@ -174,6 +174,18 @@ def test_learned_weights_match_a_held_out_editions_maps(spark):
     assert len(close) == sum(row.reject_reason != "wrong_side" for row in errors) and np.mean(close) >= 0.9
 
 
+def test_with_a_thousand_training_maps_the_held_out_ones_are_nearly_exact(spark):
+    folder = data_dir("sf0.1")
+    logged = {key: np.frombuffer(own) for key, own in rows_of(pack_contact_maps(spark, folder))}
+    held_out = plans.original_contact_weights(spark, folder).where("split(object_key, '/')[2] = 'casp13'")
+    errors = [
+        np.linalg.norm(logged[key] - weights) / np.linalg.norm(logged[key])
+        for key, _, weights in rows_of(held_out)
+        if len(logged.get(key, [])) == len(weights) and logged[key].any()
+    ]
+    assert len(errors) >= 100 and np.median(errors) <= 0.001 and np.mean(np.array(errors) > 0.01) <= 0.15
+
+
 def test_held_out_runs_dont_change_the_learned_weights(spark, tmp_path):
     # Only the third segment names the source, so the first key is for training.
     keys = "raw/structures/casp9/casp13/a", "raw/structures/casp13/T1/a"
