@@ -15,6 +15,7 @@ SCHEMAS = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
     "benchmark": "item_id BIGINT, text STRING, answer STRING",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 
 
