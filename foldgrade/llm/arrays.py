@@ -92,6 +92,12 @@ def strings(data: np.ndarray, offsets: np.ndarray) -> pa.LargeStringArray:
     return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
+def packed_ids(offsets: np.ndarray, ids: np.ndarray) -> pa.BinaryArray:
+    """Each segment of ``ids`` as unsigned little-endian 32-bit integers."""
+    buffers = [None, pa.py_buffer(4 * offsets), pa.py_buffer(ids.astype("<u4"))]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def hash_strings(values: pa.Array) -> np.ndarray:
     """An unsigned 64-bit hash of each string, the same in every process."""
     encoded = values.cast(pa.large_binary()).to_numpy(zero_copy_only=False)

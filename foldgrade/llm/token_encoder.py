@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -46,6 +47,11 @@ class TokenEncoder:
                 raise ValueError(f"{path} can't be applied word by word")
         return cls(definition, end_id, by_word)
 
+    def on_worker(self) -> TokenEncoder:
+        """This encoder, with the library held to one thread: Spark already runs a worker on every core."""
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        return self
+
     @cached_property
     def id_bytes(self) -> int:
         """2 if every id fits in 16 bits, else 4."""
