@@ -1,4 +1,4 @@
-"""Ready-made queries: each applies one operator to all ``documents`` of a data folder."""
+"""Ready-made queries: each applies one operator to all ``documents`` or ``embeddings`` of a folder."""
 
 from __future__ import annotations
 
@@ -14,11 +14,14 @@ from foldgrade.llm import inputs, piece_codec, pii_patterns, secret_scan
 from foldgrade.llm.arrays import flat
 from foldgrade.llm.compression_classifier import CompressionClassifier, classify
 from foldgrade.llm.decontamination import find_leaks
+from foldgrade.llm.hard_negatives import mine_hard_negatives
 from foldgrade.llm.jaccard_join import near_duplicate_groups
 from foldgrade.llm.line_dedup import dedup_lines
+from foldgrade.llm.packing import CAPACITY, cut_documents, pack
 from foldgrade.llm.pii import Tagger, find_pii
 from foldgrade.llm.pii_examples import planted_examples
 from foldgrade.llm.quality_rules import apply_rules, fit_rules
+from foldgrade.llm.spelling_variants import group_variants, word_occurrences
 from foldgrade.llm.token_counts import count_tokens
 from foldgrade.llm.token_encoder import TokenEncoder
 from foldgrade.llm.token_store import TokenStore
@@ -110,6 +113,25 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(_texts(spark, data_dir)).drop("version")
 
 
+def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Training triples of an anchor, a positive and a hard negative, for ids divisible by ``anchor_every``."""
+    return mine_hard_negatives(inputs.read(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+
+
+def packed_sequences(
+    spark: SparkSession, data_dir: str, capacity: int = CAPACITY, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each piece of each document, with the checksum of its token ids and its place in a packed sequence."""
+    path = inputs.tokenizer_file("word_bpe_49k.json", tokenizer_dir)
+    pieces = cut_documents(_texts(spark, data_dir), TokenEncoder.load(path, end_id=0, by_word=True), capacity)
+    return pack(pieces.selectExpr("* EXCEPT (ids)", "crc32(ids) AS ids_crc32"), capacity)
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word with the commoner spelling that it is a variant of, if any, and the root of its group."""
+    return group_variants(word_occurrences(_texts(spark, data_dir)))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.read(spark, data_dir, "documents").select("doc_id", "text")
 
