@@ -10,7 +10,7 @@ from pyspark.ml.util import MLWritable
 from pyspark.sql import DataFrame, SparkSession
 
 from foldgrade.functions.grades import Bands
-from foldgrade.operators import comparisons, exploration, metrics, pair_potential, regression, residue_accuracy
+from foldgrade.operators import comparisons, exploration, metrics, regression, residue_accuracy
 from foldgrade.operators.classifier import (
     TUNING_ITERATIONS,
     TUNING_STRENGTHS,
@@ -26,6 +26,7 @@ from foldgrade.operators.featurizers import (
 )
 from foldgrade.operators.images import changed_images, labelled_files
 from foldgrade.operators.manifests import has_source
+from foldgrade.operators.pair_potential import fit_energies
 from foldgrade.session import materialize, materialize_table, run_together
 from foldgrade.sources import storage
 from foldgrade.sources.inputs import (
@@ -247,7 +248,7 @@ def train_pair_potential(
     """Learn and save the ``energies`` of residue pairs, from the files of all sources but ``held_out``."""
     files = read_structure_files(spark, structures)
     training = files if held_out is None else files.where(f"NOT {has_source(held_out)}")
-    publish(spark, location, energies=pair_potential.fit_energies(training))
+    publish(spark, location, energies=fit_energies(training))
 
 
 def find_principal_components(

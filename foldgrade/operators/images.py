@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -60,24 +61,26 @@ def export_selected(
     Every file appears whole, so a retried task leaves the same folder.
     """
 
-    def deliver(path: str | None, content: bytes | None, reason: str | None) -> tuple:
-        if path and not reason:
-            folder.write(path, content)
-        return (reason or (None if path else "bad_file_name"),)
-
-    def draw_and_deliver(path: str | None, stored: bytes | None) -> tuple:
+    def draw(target: str | None, stored: bytes | None) -> tuple:
         matrix, reason = matrices.unpack(stored)
-        return deliver(path, None if reason else _draw(matrix), reason)
+        return target, None if reason else _draw(matrix), reason
+
+    def deliver(drawn: tuple) -> tuple:
+        target, content, reason = drawn
+        if target and not reason:
+            folder.write(target, content)
+        return (reason or (None if target else "bad_file_name"),)
 
     def receipts(rows: DataFrame, kernel: Callable, *inputs: str) -> DataFrame:
         addressed = rows.selectExpr("*", f"IF({folder.can_hold('path')}, path, NULL) AS target")
-        return apply_kernel(addressed, kernel, ["target", *inputs], "reject_reason STRING")
+        finish = partial(folder.overlapped, deliver)
+        return apply_kernel(addressed, kernel, ["target", *inputs], "reject_reason STRING", finish)
 
     alone, decided = _select(candidates, splits, bands)
-    written = receipts(alone, draw_and_deliver, "contact_map")
+    written = receipts(alone, draw, "contact_map")
     if decided is None:
         return written
-    return written.unionByName(receipts(decided, deliver, "content", "reject_reason"))
+    return written.unionByName(receipts(decided, lambda *drawn: drawn, "content", "reject_reason"))
 
 
 def _select(candidates: DataFrame, splits: Splits, bands: Bands) -> tuple[DataFrame, DataFrame | None]:

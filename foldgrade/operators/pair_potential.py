@@ -29,7 +29,7 @@ _IS_CANDIDATE = f"startswith(object_key, '{CANDIDATE_FOLDER}') AND size(split(ob
 
 
 def pair_counts(files: DataFrame) -> DataFrame:
-    """Each file's number ``n`` of alpha carbon pairs by their residue names, the lesser first, and ``bin``."""
+    """Each file's number ``n`` of alpha carbon pairs by residue names, the lesser first, and ``bin``."""
     traces = files.selectExpr("object_key", f"{atoms.alpha_carbons(name=atoms.RESIDUE_NAME)} AS trace")
     outputs = "names ARRAY<STRING>, cell ARRAY<BIGINT>, n ARRAY<BIGINT>"
     counted = apply_kernel(traces, _count_pairs, ["trace"], outputs)

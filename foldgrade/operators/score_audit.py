@@ -23,18 +23,18 @@ _IS_CHECKED = f"estimate IS NOT NULL AND {HAS_VALID_SCORE}"
 
 
 def scores_with_estimates(manifest: DataFrame, parsed_reports: DataFrame, files: DataFrame) -> DataFrame:
-    """Each listed key and report that a load would pair: the ``score``, and any ``estimate`` from the file."""
+    """Each key and report that a load would pair, with the ``score`` and any ``estimate`` from the file."""
     keys = candidate_keys(manifest).select(*MATCH_KEY, "object_key").distinct()
-    pairs = keys.join(usable(parsed_reports), MATCH_KEY)
+    pairs = keys.join(usable(parsed_reports), MATCH_KEY).withColumnRenamed("path", "report_path")
     estimates = gdt_ts(files).selectExpr("object_key", "gdt_ts AS estimate")
-    return pairs.selectExpr("object_key", "path AS report_path", "score").join(estimates, "object_key", "left")
+    return pairs.select("object_key", "report_path", "score").join(estimates, "object_key", "left")
 
 
 def judge_scores(rows: DataFrame, allowed: float = ALLOWED_DIFFERENCE) -> DataFrame:
     """Add ``expected_score``, the least-squares rising fit of ``score`` to ``estimate``, and a ``verdict``.
 
     That is ``out_of_range`` for a score outside 0 to 100 and else ``unchecked`` without an estimate; such
-    rows have no part in the fit. The others are ``doubtful`` if more than ``allowed`` off, else ``plausible``.
+    rows have no part in the fit. The others are ``doubtful`` if over ``allowed`` off, else ``plausible``.
     The fit sees one row per distinct estimate. Those are fractions of a native's length, so their number
     doesn't grow with the reports. ``rows`` is read twice.
     """

@@ -12,9 +12,12 @@ import io
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable, Iterator
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache, cached_property
+from functools import cached_property, partial
+from itertools import groupby
 from urllib.parse import unquote_to_bytes, urlparse
 
 import pyarrow as pa
@@ -37,6 +40,7 @@ _KEY_BYTES = 1_024
 _NAME_BYTES = 255
 
 FILES_PER_TASK = 2_000
+REQUESTS_IN_FLIGHT = 16
 LINE_BYTES_PER_TASK = 8 << 20
 
 
@@ -67,6 +71,19 @@ class Folder:
         room = _KEY_BYTES - len(unquote_to_bytes(urlparse(self.uri).path))
         return f"{test} AND octet_length({path}) <= {room}" if is_store else test
 
+    def overlapped(self, request: Callable, items: Iterable) -> Iterator:
+        """``request`` for each item, in order. On an object store several wait for their answers at once."""
+        if not self.is_object_store:
+            yield from map(request, items)
+            return
+        with ThreadPoolExecutor(REQUESTS_IN_FLIGHT) as pool:
+            waiting = deque()
+            for item in items:
+                waiting.append(pool.submit(request, item))
+                if len(waiting) == REQUESTS_IN_FLIGHT:
+                    yield waiting.popleft().result()
+            yield from (answer.result() for answer in waiting)
+
     def open(self, path: str) -> pa.NativeFile:
         """Open a file for reads at any offset."""
         system, base = self.connection
@@ -111,7 +128,8 @@ def fetch_files(paths: DataFrame, root: str) -> DataFrame:
         return folder.read(path), folder.modified_micros(path)
 
     requests = _requests(paths).selectExpr("*", "path AS wanted")
-    return apply_kernel(requests, fetch, ["wanted"], "content BINARY, modified_at TIMESTAMP")
+    outputs = "content BINARY, modified_at TIMESTAMP"
+    return apply_kernel(requests, tuple, ["wanted"], outputs, prepare=partial(folder.overlapped, fetch))
 
 
 def refer_to_files(paths: DataFrame, root: str) -> DataFrame:
@@ -125,9 +143,13 @@ def refer_to_files(paths: DataFrame, root: str) -> DataFrame:
 
 def fetched(contents: Iterable[bytes | dict | None]) -> Iterator[bytes | None]:
     """The bytes of each ``content``, whether it has them or comes from :func:`refer_to_files`."""
-    folder_at = cache(Folder)
-    for content in contents:
-        yield folder_at(content["folder"]).read(content["path"]) if isinstance(content, dict) else content
+    folders = {}
+    for uri, alike in groupby(contents, lambda content: isinstance(content, dict) and content["folder"]):
+        if uri:
+            folder = folders.setdefault(uri, Folder(uri))
+            yield from folder.overlapped(folder.read, (content["path"] for content in alike))
+        else:
+            yield from alike
 
 
 def read_lines(spark: SparkSession, location: str) -> DataFrame:

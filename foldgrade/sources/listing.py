@@ -210,10 +210,10 @@ def _current_entries(
 
 
 def _changed(known: DataFrame, lister: Lister) -> DataFrame:
-    """An open range for each folder that has no ``stamp`` among ``known``, or now has another."""
+    """An open range for each of the ``known`` folders that has come, gone or got another ``stamp``."""
     stamps = known.groupBy("folder").agg(F.max("stamp").alias("stamp")).selectExpr("*", "folder AS place")
     both = apply_kernel(over_all_cores(stamps), lambda place: (lister.stamp(place),), ["place"], "now BIGINT")
-    return both.where("(stamp = nullif(now, 0)) IS NOT TRUE").selectExpr("folder", "'' AS after")
+    return both.where("NOT stamp <=> now OR now = 0").selectExpr("folder", "'' AS after")
 
 
 def _list_all(ranges: DataFrame, lister: Lister, fan_out: int, stamped: bool) -> DataFrame:

@@ -66,7 +66,7 @@ def test_an_images_features_dont_depend_on_its_batch():
     random = np.random.default_rng(0)
     kernels, biases = random.normal(size=(5, 9)), random.normal(size=5)
     shapes = [(1, 1), (7, 3), *[(40, 40)] * 200, (600, 600), (7, 3)]
-    images = [(random.integers(0, 256, shape) * (random.random(shape) < 0.2)).astype("u1") for shape in shapes]
+    images = [random.integers(0, 256, shape, np.uint8) * (random.random(shape) < 0.2) for shape in shapes]
     images.append(np.zeros((40, 40), np.uint8))
     for image, features in zip(images, pixels.all_filter_responses(images, kernels, biases), strict=True):
         windows = np.lib.stride_tricks.sliding_window_view(np.pad(image / 255, 1), (3, 3)).reshape(-1, 9)

@@ -4,12 +4,14 @@ import os
 import shutil
 import tracemalloc
 from collections import Counter
+from operator import length_hint
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
 
 from foldgrade.sources import listing
-from foldgrade.sources.files import Folder, fetch_files
+from foldgrade.sources.files import REQUESTS_IN_FLIGHT, Folder, fetch_files
 from foldgrade.sources.listing import BucketLister, DiskLister, Entry, Lister, list_files, update_index
 from tests.support import assert_rows, at, plans_run
 
@@ -112,3 +114,15 @@ def test_a_buckets_popular_folder_is_cut_into_ranges_of_names(spark, tmp_path, m
         sizes[start] = sum(entry.name is not None for entry in found)
         ranges += [entry for entry in found if entry.after is not None]
     assert sizes.total() == len(paths) - len(NAMES) and max(sizes.values()) <= 25
+
+
+def test_requests_to_a_bucket_overlap_and_keep_their_order():
+    together, numbers = Barrier(REQUESTS_IN_FLIGHT, timeout=20), iter(range(3 * REQUESTS_IN_FLIGHT))
+
+    def request(number: int) -> int:
+        together.wait()
+        return number
+
+    answers = Folder("s3a://bucket/files").overlapped(request, numbers)
+    assert next(answers) == 0 and length_hint(numbers) == 2 * REQUESTS_IN_FLIGHT
+    assert list(answers) == list(range(1, 3 * REQUESTS_IN_FLIGHT))

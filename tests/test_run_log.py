@@ -87,15 +87,16 @@ def test_the_latest_good_text_is_shuffled_once(spark, monkeypatch, broadcast_byt
     wanted = [*[KEYS[0]] * 20, KEYS[1], "b", "new"]
     rows, found = small_frame(spark, list(zip(wanted, range(23))), "object_key STRING, n INT"), []
     plans = plans_run(spark, lambda: found.extend(candidates.with_extractor_output(rows, log).collect()))
-    others = [(KEYS[1], 20, 7, None, "bad_number"), ("b", 21, -1, "3", None), ("new", 22, None, None, "never_run")]
-    assert_rows(list(map(tuple, found)), [*[(KEYS[0], n, 5, "1", None) for n in range(20)], *others])
+    good = [*[(KEYS[0], n, 5, "1", None) for n in range(20)], ("b", 21, -1, "3", None)]
+    lost = [(KEYS[1], 20, 7, None, "bad_number"), ("new", 22, None, None, "never_run")]
+    assert_rows(list(map(tuple, found)), good + lost)
     assert shuffled(plans).count("stdout") == 1
 
 
 def test_only_the_winners_text_reaches_the_shuffle(spark, monkeypatch):
     kept, thin = [], runs.without_other_runs
     monkeypatch.setattr(runs, "without_other_runs", lambda *given: kept.append(thin(*given)) or kept[0])
-    log = frame(spark, "extractor_runs", [*EARLIER, (4, KEYS[0], "8", 0, at(0)), (69, "other", "9", 0, at(0))])
+    log = frame(spark, "extractor_runs", [*EARLIER, (4, KEYS[0], "8", 0, at(0)), (69, "b", "9", 0, at(0))])
     candidates.with_extractor_output(small_frame(spark, zip(KEYS, KEYS), "object_key STRING, id STRING"), log)
     assert "stdout" not in shuffled(plans_run(spark, kept[0].collect))
     assert_rows(kept[0].select("run_id"), [(5,), (5,)])

@@ -26,8 +26,8 @@ def judged(rows: list[tuple], allowed: float) -> list[tuple]:
     levels = sorted(scores)
     sums, counts = (np.cumsum([0, *(measure(scores[level]) for level in levels)]) for measure in (sum, len))
     curve = {
-        level: max(((sums[n + 1 :] - sums[low]) / (counts[n + 1 :] - counts[low])).min() for low in range(n + 1))
-        for n, level in enumerate(levels)
+        level: max(((sums[n:] - sums[low]) / (counts[n:] - counts[low])).min() for low in range(n))
+        for n, level in enumerate(levels, 1)
     }
 
     def verdict(score: float, estimate: float | None) -> tuple:
