@@ -21,7 +21,8 @@ def brute_force(rows: list[tuple], every: int, mining: Mining = Mining()) -> lis
     usable = {
         (number, tuple(floor(mining.scale * x) for x in vector), label)
         for number, vector, label in rows
-        if None not in (number, vector, label, *(vector or ())) and all(isfinite(x) and x < 1e20 for x in vector)
+        if None not in (number, vector, label, *(vector or ()))
+        and all(isfinite(x) and x < 1e20 for x in vector)
     }
     triples = []
     for anchor, own, own_label in (row for row in usable if row[0] % every == 0):
@@ -33,7 +34,8 @@ def brute_force(rows: list[tuple], every: int, mining: Mining = Mining()) -> lis
             }
         )
         for top, positive, _ in [row for row in ranked if row[2]][: mining.positives]:
-            inside = [row for row in ranked if not row[2] and mining.highest * top <= row[0] <= mining.lowest * top]
+            low, high = mining.highest * top, mining.lowest * top
+            inside = [row for row in ranked if not row[2] and low <= row[0] <= high]
             for rank, (score, negative, _) in enumerate(inside[: mining.negatives], 1):
                 triples.append((anchor, positive, rank, negative, -top, -score))
     return triples
@@ -67,7 +69,7 @@ def test_both_ends_of_the_window_count_and_ties_go_to_the_smaller_id(spark):
 
 def test_odd_rows_and_clashing_columns(spark):
     random = np.random.default_rng(1)
-    rows = [(n, random.integers(-2, 3, random.integers(0, 5)).astype(float).tolist(), n % 3) for n in range(60)]
+    rows = [(n, random.integers(-2, 3, n % 5).astype(float).tolist(), n % 3) for n in range(60)]
     rows += [*rows[:9], (4, [9.0], 2), (None, [1.0], 0), (62, None, 0), (64, [1.0], None)]
     rows += [(66 + 2 * n, [1.0, odd], 0) for n, odd in enumerate([None, nan, inf, -inf, 1e30])]
     # Scores beyond what a float holds exactly.
@@ -77,7 +79,9 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_rows(mine_hard_negatives(table, F.col("id") == 0, mining), brute_force(rows, 2, mining))
 
 
-@pytest.mark.parametrize("rows", [[], [(1, [1.0], 0)], [(0, [], 0)], [(0, [1.0], 0), (1, [-1.0], 0), (3, [-0.5], 1)]])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, [1.0], 0)], [(0, [], 0)], [(0, [1.0], 0), (1, [-1.0], 0), (3, [-0.5], 1)]]
+)
 def test_no_rows_no_anchor_no_positive_or_a_negative_score_give_no_triples(spark, rows):
     assert_rows(mine(spark, rows, 2), [])
 

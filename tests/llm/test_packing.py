@@ -51,9 +51,10 @@ def assert_packed(placed: list[tuple], capacity: int) -> None:
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.integers(1, 30).flatmap(lambda size: st.tuples(st.just(size), st.lists(st.integers(1, size), max_size=80))))
-def test_the_plan_is_what_packing_one_by_one_gives(case):
-    capacity, lengths = case
+@given(st.integers(1, 30), st.data())
+def test_the_plan_is_what_packing_one_by_one_gives(capacity, data):
+    counts = data.draw(st.dictionaries(st.integers(1, capacity), st.integers(1, 9)))
+    lengths = list(Counter(counts).elements())
     ranks = [lengths[:place].count(length) for place, length in enumerate(lengths)]
     places = PackingPlan(Counter(lengths), capacity).locate(np.array(lengths, int), np.array(ranks, int))
     assert_packed(list(zip(lengths, *places)), capacity)
@@ -105,5 +106,5 @@ def test_hot_lengths_copies_misfits_and_clashing_columns(spark, items_per_slice)
 
 
 def test_places_dont_depend_on_the_partitioning(spark):
-    one, many = (pack(spark.range(0, 500, 1, n).selectExpr("id", "id % 7 + 1 AS length"), 16, 30) for n in (1, 5))
-    assert_rows(many, rows_of(one))
+    one, many = (spark.range(0, 500, 1, n).selectExpr("id", "id % 7 + 1 AS length") for n in (1, 5))
+    assert_rows(pack(many, 16, 30), rows_of(pack(one, 16, 30)))
