@@ -14,9 +14,11 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from foldgrade.llm.boosted_trees import sigmoid
 from foldgrade.llm.frames import labelled_sample, text_function
+from foldgrade.session import materialize_table, small_frame
 
 MAX_EXAMPLES = 20_000
 MAX_SAMPLE_BYTES = 48 << 20
@@ -53,8 +55,9 @@ class CompressionClassifier:
     ) -> CompressionClassifier:
         """Fit to whole documents with a ``label`` (1 is good): at most that many, with that much text.
 
-        With fewer than two non-empty examples of either label, every non-empty text scores 0.5.
-        The fit runs in the task that holds the sample, and only the model comes back.
+        Documents are taken in order of a hash, each if it still fits in ``max_sample_bytes``. With fewer
+        than two non-empty examples of either label, every non-empty text scores 0.5. The fit runs in one
+        task, which reads only the chosen texts, and only the model comes back.
         """
 
         def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,13 +67,7 @@ class CompressionClassifier:
                     classes[label].append(text)
             yield pa.RecordBatch.from_pylist([asdict(cls._of_examples(classes, dictionary_bytes))])
 
-        sample = (
-            labelled_sample(docs, labels, max_examples)
-            .where(f"octet_length(text) BETWEEN 1 AND {max_sample_bytes // 8:d}")
-            .selectExpr("*", "sum(octet_length(text)) OVER (ORDER BY draw) AS so_far")
-            .where(f"so_far <= {max_sample_bytes:d}")
-            .selectExpr("int(label) AS label", "binary(text) AS text")
-        )
+        sample = _within_budget(labelled_sample(docs, labels, max_examples), max_sample_bytes)
         fitted = sample.mapInArrow(train, "bad BINARY, good BINARY, weights ARRAY<DOUBLE>").first()
         return cls(bytes(fitted.bad), bytes(fitted.good), tuple(fitted.weights)) if fitted else cls(b"", b"")
 
@@ -110,7 +107,10 @@ class CompressionClassifier:
 
 
 def classify(docs: DataFrame, classifier: CompressionClassifier, min_score: float = MIN_SCORE) -> DataFrame:
-    """Add ``score``, and ``predicted``: 1 from exactly ``min_score`` up, else 0. Nothing is shuffled."""
+    """Add ``score``, and ``predicted``: 1 from exactly ``min_score`` up, else 0.
+
+    Texts of any length are compressed whole. Nothing is shuffled, and an empty table stays empty.
+    """
     scored = docs.withColumn("score", classifier.score())
     return scored.withColumn("predicted", (scored["score"] >= min_score).cast("int"))
 
@@ -122,6 +122,19 @@ def drop_rejected(
     return docs.where(classifier.score() >= min_score)
 
 
+def _within_budget(examples: DataFrame, budget: int) -> DataFrame:
+    """``label`` and ``text`` of the ``examples`` that fit in ``budget`` bytes, in one partition."""
+    sized = materialize_table(examples.selectExpr("*", "octet_length(text) AS size"))
+    draws = []
+    for draw, size in sorted(sized.select("draw", "size").collect()):
+        if 0 < size <= budget:
+            draws.append((draw,))
+            budget -= size
+    chosen = sized.join(F.broadcast(small_frame(examples.sparkSession, draws, "draw BIGINT")), "draw")
+    in_order = chosen.repartition(1).sortWithinPartitions("draw")
+    return in_order.selectExpr("int(label) AS label", "binary(text) AS text")
+
+
 def _dictionary(texts: list[bytes], size: int) -> bytes:
     try:
         return zstandard.train_dictionary(size, texts, k=200, d=8, level=_LEVEL, dict_id=1).as_bytes()

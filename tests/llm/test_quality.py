@@ -7,6 +7,7 @@ from random import Random
 
 import numpy as np
 import pytest
+import zstandard
 
 from foldgrade.llm import queries
 from foldgrade.llm.boosted_trees import Boosting, Forest
@@ -91,6 +92,26 @@ def test_constraints_hold_against_the_data():
     assert steps(2).min() < -0.01 and steps(2).max() > 0.01
 
 
+def test_flat_scoring_equals_walking_each_tree():
+    features = np.random.default_rng(1).integers(0, 9, (200, 3)).astype(float)
+    labels = (features[:, 0] > features[:, 1]).astype(int)
+    forest = Forest.fit(features, labels, [1, -1, 0], Boosting(trees=5))
+
+    def leaf(row: np.ndarray, node: int) -> float:
+        if forest.left[node] == node:
+            return forest.value[node]
+        return leaf(row, forest.left[node] + (row[forest.feature[node]] > forest.threshold[node]))
+
+    margins = np.array([forest.bias + sum(leaf(row, root) for root in forest.roots) for row in features])
+    assert np.allclose(forest.probability(features), 1 / (1 + np.exp(-margins)))
+
+
+def test_exactly_the_least_score_is_kept(spark):
+    undecided = Forest.fit(np.zeros((2, 1)), np.array([0, 1]), [0], Boosting(trees=1))
+    judged = apply_rules(documents(spark, [(1, prose(Random(0), 80))]), undecided)
+    assert_rows(judged.select("score", "kept"), [(0.5, True)])
+
+
 def test_classifier_query(spark, corpus):
     rows = rows_of(queries.quality_scores(spark, corpus))
     expected = [(doc_id, None if doc_id is None else is_held_out(doc_id)) for doc_id, _ in texts_of(corpus)]
@@ -125,6 +146,26 @@ def test_held_out_labels_are_never_learned(spark, tmp_path_factory):
     assert all(predicted == min(doc_id % 3, 1) for doc_id, _, _, predicted in scores[0])
 
 
+def test_the_sample_takes_any_text_that_fits_and_scores_are_as_defined(spark):
+    random = Random(2)
+    rows = [(number, (prose if number % 2 else junk)(random, 400)) for number in range(6)]
+    docs = documents(spark, [*rows, (7, prose(random, 9_000))])
+    labels = small_frame(spark, [(number, number % 2) for number in range(8)], "doc_id BIGINT, label INT")
+    budget = sum(len(text.encode()) for _, text in rows)
+    model = CompressionClassifier.fit(docs, labels, max_sample_bytes=budget)
+    assert model.good and model == CompressionClassifier.fit(documents(spark, rows), labels)
+
+    def size(text: bytes, dictionary: bytes) -> int:
+        words = zstandard.ZstdCompressionDict(dictionary)
+        compressor = zstandard.ZstdCompressor(3, words, write_content_size=False, write_dict_id=False)
+        return len(compressor.compress(text))
+
+    for text, score in rows_of(classify(docs, model).selectExpr("binary(text)", "score")):
+        bad, good = size(text, model.bad) / len(text), size(text, model.good) / len(text)
+        margin = np.dot(model.weights, [1, np.arcsinh((bad - good) / 0.02), min(max(bad, good), 1)])
+        assert score == pytest.approx(1 / (1 + np.exp(-margin)))
+
+
 def test_without_labels_only_empty_texts_are_rejected(spark):
     docs = documents(spark, [(1, None), (2, ""), (3, "text"), (3, "text")], "score", "label")
     classifier = CompressionClassifier.fit(docs, small_frame(spark, [], "doc_id BIGINT, label INT"))
