@@ -91,6 +91,7 @@ _CONTEXT = (-2, -1, 0, 1)
 _KNOWN_WORDS = 2_000
 _MIN_TEXTS = 8
 _TEMPLATE_SIZE = _KNOWN_WORDS + 2
+_SKIP_FAN_OUT = 4
 
 
 @dataclass(frozen=True)
@@ -140,6 +141,7 @@ def find_pii(docs: DataFrame, tagger: Tagger, min_belief: float = MIN_BELIEF) ->
     Spans are in order of start, then of kind as in ``KINDS``. Those of the patterns are always there,
     and the field's never overlap them. Null and empty texts have none. Work is linear in a text's
     length, and nothing is shuffled.
+    An empty table stays empty. A very long text takes a worker some tens of times its size.
     """
     shared = per_worker(docs.sparkSession, lambda: tagger)
     return docs.withColumn(
@@ -265,12 +267,17 @@ class Tokens:
         return mentions, self.split.rows[mentions] << 32 | own_keys
 
     def _skip_edges(self) -> np.ndarray:
-        """Join the mentions of each key in a text as a binary tree: few edges, and short paths."""
-        order = np.argsort(self.keys, kind="stable")
+        """Join the mentions of each key in a text as a shallow tree: few edges, and short paths.
+
+        Its root is a mention with a cue or a pattern match, if any, since evidence fades with every edge.
+        """
+        is_telling = (self.cues[self.nodes] > 0) | (self.matched > 0)
+        order = np.lexsort((~is_telling[self.mentions], self.keys))
         runs = run_offsets(self.keys[order])
         roots = runs[owners(runs)]
         children = np.flatnonzero(np.arange(len(order)) > roots)
-        return self.mentions[order[np.array([(roots[children] + children - 1) // 2, children])]]
+        parents = roots[children] + (children - roots[children] - 1) // _SKIP_FAN_OUT
+        return self.mentions[order[np.array([parents, children])]]
 
 
 def _cues(split: Words, opened: pa.Array) -> np.ndarray:

@@ -18,20 +18,20 @@ from foldgrade.llm.pii import ARROW_SPANS, CUES, MAX_EXAMPLES, PERSONAL_CUES, SP
 # Cues that also occur without announcing anything, as in "login failed" or "Hi there".
 _IDLE_CUES = [cue for cue in PERSONAL_CUES if cue[-1].isalpha()]
 
-_LINE_CHARS = (20, 600)
+WINDOW_WORDS = 80
 
 # Words to insert, each with its label or None.
 Mention = list[tuple[str, str | None]]
 
 
-def planted_examples(docs: DataFrame, size: int = MAX_EXAMPLES) -> DataFrame:
+def planted_examples(docs: DataFrame, size: int = MAX_EXAMPLES, window: int = WINDOW_WORDS) -> DataFrame:
     """``size`` rows of ``text`` and ``spans``, the same for the same corpus however it is laid out.
 
-    Each is made from one line of a sampled document. A corpus with fewer documents is
-    used repeatedly, and an empty one gives no rows.
+    Each is made from one line of a sampled document, with long lines cut into runs of ``window`` words, so
+    every word has its chance. A corpus with fewer documents is used repeatedly; an empty one gives no rows.
     """
     chosen = document_sample(docs, size)
-    lines = f"filter(split(text, '\\n'), line -> length(line) BETWEEN {_LINE_CHARS[0]} AND {_LINE_CHARS[1]})"
+    lines = rf"regexp_extract_all(text, r'\S++(?:[^\S\n]++\S++){{0,{window - 1:d}}}+', 0)"
     seeded = (
         chosen.selectExpr("draw", f"{lines} AS lines")
         .selectExpr("lines", "row_number() OVER (ORDER BY draw) AS nth", "int(count(*) OVER ()) AS n")
