@@ -49,6 +49,7 @@ def near_duplicate_groups(
     as one if it has fewer. Two documents link if their Jaccard similarity is ``similarity`` or more, and
     ``component_id`` is the least id that links reach. Null and wordless texts have empty sets and link
     with nothing. Rows that share an id are judged each by its own text; other columns are ignored.
+    An empty table gives no rows, and a very long text takes a worker some tens of times its size.
     The last two parameters bound the memory of a task and never change the result.
     """
     grouped = _grouped(docs, width, similarity, sets_per_slice, postings_per_bucket)
@@ -143,18 +144,28 @@ def _members(sets: DataFrame, similarity: Fraction, sets_per_slice: int) -> Data
     """Each ``node`` under each of its leaders, with its ``room`` and its ``slice`` of their ``slices``.
 
     Similar sets are at most one size class apart. An element counts once for a set's class and once
-    for the next, so a long text isn't sent to all the short ones that it quotes.
+    for the next, so a long text isn't sent to all the short ones that it quotes. A set also stays away
+    if all that it shares with any other is too little for even the element's smallest set. That keeps
+    out pages that are mostly one template and yet link with nothing.
     """
-    room = f"greatest(size(elements) / {_ELEMENTS_PER_SET}, 1) AS room"
+    top, bottom = similarity.as_integer_ratio()
     prefixes = (
-        sets.selectExpr("node", room, "prefix", f"floor(log({1.01 / similarity}D, size)) AS class")
-        .selectExpr("node", "room", "prefix", "explode(array(class, class + 1)) AS near")
-        .selectExpr("node", "room", "near", "explode(prefix) AS own")
-        .selectExpr("node", "room", "xxhash64(own, near) AS element")
+        sets.selectExpr(
+            "* EXCEPT (elements)",
+            f"greatest(size(elements) / {_ELEMENTS_PER_SET}, 1) AS room",
+            "aggregate(elements.weight, 0L, (total, weight) -> total + weight) AS shared",
+            f"floor(log({1.01 / similarity}D, size)) AS class",
+        )
+        .selectExpr("*", "explode(array(class, class + 1)) AS near")
+        .selectExpr("*", "explode(prefix) AS own")
+        .selectExpr("node", "size", "shared", "room", "xxhash64(own, near) AS element")
+    )
+    leaders = prefixes.groupBy("element").agg(
+        F.min("node").alias("leader"), F.min("size").alias("smallest"), F.count("*").alias("n")
     )
-    leaders = prefixes.groupBy("element").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    leaders = materialize_keys(leaders.where("n > 1"))
-    members = materialize_keys(prefixes.join(leaders, "element").select("leader", "node", "room").distinct())
+    led = prefixes.join(materialize_keys(leaders.where("n > 1")), "element")
+    hopeful = led.where(f"shared * {top + bottom} >= {top} * (size + smallest)")
+    members = materialize_keys(hopeful.select("leader", "node", "room").distinct())
     slices = members.groupBy("leader").agg(F.expr(f"int(ceil(sum(room) / {sets_per_slice:d})) AS slices"))
     counted = members.join(materialize_keys(slices), "leader")
     return counted.selectExpr("*", "int(pmod(xxhash64(node), slices)) AS slice")
