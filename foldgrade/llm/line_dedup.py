@@ -29,6 +29,7 @@ def dedup_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 1, report:
     Rows that agree in both are one document, and each gets its result. A null text stays null and has no
     lines; a text that loses all its lines becomes empty. ``runs`` has the first ``line`` (from 0) and the
     ``length`` of each maximal run; runs may overlap.
+    An empty table stays empty. A text of any length is one row, which must fit in an executor's heap.
     """
     runs = F.sort_array(F.collect_list(F.struct("line", "length"))).alias("repeats")
     repeats = repeated_runs(docs).where(F.col("length") >= min_lines).groupBy("doc_id", "version").agg(runs)

@@ -41,6 +41,7 @@ def scan_secrets(docs: DataFrame, min_length: int = 20, false_discovery_rate: fl
     ``min_length`` or more that pass for random, unless such a match ends with them. Spans are in order
     of start, then kind. Null and empty texts have none; repeated rows are each returned, but a string
     counts once for the thresholds. Texts of any length are read once and never shuffled.
+    An empty table gives no rows.
     """
     text = F.coalesce("text", F.lit(""))
     known = [_pattern_spans(text, kind) for kind in PATTERNS]
