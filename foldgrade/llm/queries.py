@@ -2,16 +2,12 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldgrade.llm import inputs, piece_codec, pii_patterns, secret_scan
-from foldgrade.llm.arrays import flat
 from foldgrade.llm.compression_classifier import CompressionClassifier, classify
 from foldgrade.llm.decontamination import find_leaks
 from foldgrade.llm.hard_negatives import mine_hard_negatives
@@ -60,14 +56,8 @@ def token_shards(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
         inputs.tokenizer_file("word_bpe_49k.json", tokenizer_dir), end_id=2, by_word=True
     )
     store = TokenStore.write(_texts(spark, data_dir), new_folder(spark, "tokens"), encoder)
-
-    def checksums(rows: pa.Array) -> pa.Array:
-        ids, offsets = flat(rows)
-        return pa.array(map(zlib.crc32, np.split(ids.astype("<u4"), offsets[1:-1])), pa.int64())
-
-    n_tokens, crc = F.size("ids").cast("long"), F.arrow_udf(checksums, "BIGINT")("ids")
-    return store.lookup(store.keys(spark)).select(
-        "doc_id", "start", n_tokens.alias("n_tokens"), crc.alias("ids_crc32")
+    return store.lookup(store.keys(spark), packed=True).selectExpr(
+        "doc_id", "start", "octet_length(ids) DIV 4 AS n_tokens", "crc32(ids) AS ids_crc32"
     )
 
 
@@ -114,8 +104,9 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hard_negatives(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
-    """Training triples of an anchor, a positive and a hard negative, for ids divisible by ``anchor_every``."""
-    return mine_hard_negatives(inputs.read(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
+    """Triples of an anchor, a positive and a hard negative, for the ids divisible by ``anchor_every``."""
+    rows = inputs.read(spark, data_dir, "embeddings")
+    return mine_hard_negatives(rows, F.col("vec_id") % anchor_every == 0)
 
 
 def packed_sequences(

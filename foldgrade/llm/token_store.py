@@ -13,9 +13,9 @@ Every file's content follows from its name and appears whole, so tasks can be ru
 from __future__ import annotations
 
 import json
-import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import chain, count
 from urllib.parse import unquote
 
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from foldgrade.llm import perfect_hash
-from foldgrade.llm.arrays import bounded_slices, lists, offsets_of, run_offsets
+from foldgrade.llm.arrays import bounded_slices, lists, offsets_of, packed_ids, run_offsets
 from foldgrade.llm.frames import text_blocks
 from foldgrade.llm.token_encoder import TokenEncoder
 from foldgrade.operators.skew import with_running_total
@@ -72,6 +72,7 @@ class TokenStore:
         A null or empty text is stored as the end id alone. Null ids come first. Rows that share an id
         are all stored, as copies 0, 1 and so on in the order of a hash of their texts. Other columns are
         ignored. Texts are shuffled once, and a task holds one batch of them or one part of the index.
+        A very long text takes a worker some tens of times its size. An empty table gives an empty store.
         """
         spark = docs.sparkSession
         if storage.exists(spark, location):
@@ -124,11 +125,12 @@ class TokenStore:
         """``doc_id`` and ``copy`` of all documents."""
         return self._table(spark, "catalog").select("doc_id", "copy")
 
-    def lookup(self, keys: DataFrame) -> DataFrame:
+    def lookup(self, keys: DataFrame, *, packed: bool = False) -> DataFrame:
         """``doc_id``, ``copy``, ``start`` and ``ids`` for each row of ``keys`` that the index knows.
 
         ``start`` counts the ids of all earlier documents. Without a column ``copy``, copy 0 is meant.
         Only keys and locations are shuffled; each task reads its documents in the order of the files.
+        ``packed`` gives the ids as bytes, unsigned little-endian 32-bit integers, in place of an array.
         """
         wanted = keys.select(
             "doc_id", "copy" if "copy" in keys.columns else F.lit(0).cast("long").alias("copy")
@@ -141,7 +143,8 @@ class TokenStore:
         started = started.selectExpr("doc_id", "copy", "shard_start + offset AS start", *_LOCATION)
         # A row stands for a whole document, so these few bytes must not be merged into few tasks.
         ordered = started.repartitionByRange(tasks, "start").sortWithinPartitions("start")
-        return ordered.mapInArrow(self._fetch, f"{known}, start BIGINT, ids ARRAY<INT>")
+        as_column, kind = (packed_ids, "BINARY") if packed else (lists, "ARRAY<INT>")
+        return ordered.mapInArrow(partial(self._fetch, as_column), f"{known}, start BIGINT, ids {kind}")
 
     def _table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.parquet(f"{unquote(self.uri)}/{name}")
@@ -180,7 +183,7 @@ class TokenStore:
                 }
                 yield pa.record_batch(columns).filter(found["fingerprint"] == rows["fingerprint"].to_numpy())
 
-    def _fetch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _fetch(self, as_column: Callable, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         folder = Folder(self.uri)
         for shard, rows in _runs(batches, "shard"):
             offsets, lengths = rows["offset"].to_numpy(), rows["n_tokens"].to_numpy()
@@ -188,7 +191,7 @@ class TokenStore:
                 for some in bounded_slices(offsets_of(lengths), _IDS_PER_READ):
                     ids = self._read_ids(file, offsets[some], lengths[some]).astype(np.int32)
                     yield rows[some].drop_columns(_LOCATION).append_column(
-                        "ids", lists(offsets_of(lengths[some]), ids)
+                        "ids", as_column(offsets_of(lengths[some]), ids)
                     )
 
     def _read_ids(self, file: pa.NativeFile, offsets: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -203,13 +206,7 @@ class TokenStore:
 
 def _write_shards(docs: DataFrame, folder: Folder, encoder: TokenEncoder, ids_per_shard: int) -> DataFrame:
     """Each document's location, whose computation writes the shards: a run of them per range of ids."""
-
-    def single_threaded() -> TokenEncoder:
-        # Spark already runs a worker on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        return encoder
-
-    shared = per_worker(docs.sparkSession, single_threaded)
+    shared = per_worker(docs.sparkSession, encoder.on_worker)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = text_blocks(batches, _BLOCK_BYTES)
