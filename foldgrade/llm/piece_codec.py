@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.llm.arrays import concatenate_rows, flat, lists, offsets_of, owners, strings, text_bytes
-from foldgrade.llm.frames import text_function
+from foldgrade.llm.frames import text_function, with_fields
 from foldgrade.llm.piece_model import NO_MERGE, PieceModel
 from foldgrade.session import per_worker
 
@@ -25,7 +25,8 @@ def encode(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Add ``ids``: what the sentencepiece library gives for the whole text, without begin or end ids.
 
     A null or empty text has no ids. Of equally good merges the leftmost wins. Time grows in proportion
-    to a text's length, also if it has no spaces.
+    to a text's length, also if it has no spaces, and a worker needs some tens of times its size. An empty
+    table stays empty.
     """
     encoder = per_worker(docs.sparkSession, lambda: Encoder(model))
     encoded = text_function(lambda texts: encoder().encode(texts), "ARRAY<INT>")
@@ -47,6 +48,18 @@ def decode(rows: DataFrame, model: PieceModel) -> DataFrame:
     return rows.withColumn("decoded", F.arrow_udf(decoded, "STRING")("ids"))
 
 
+def round_trip(docs: DataFrame, model: PieceModel) -> DataFrame:
+    """Add the ``ids`` of :func:`encode` and their :func:`decode`, in one pass of one Python worker."""
+    codec = per_worker(docs.sparkSession, lambda: (Encoder(model), Decoder(model)))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        encoder, decoder = codec()
+        ids = encoder.encode(texts)
+        return pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+    return with_fields(docs, text_function(there_and_back, "ids ARRAY<INT>, decoded STRING")("text"))
+
+
 class Encoder:
     """Merges all distinct words of a batch at once.
 

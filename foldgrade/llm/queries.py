@@ -88,9 +88,7 @@ def sentencepiece_roundtrip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode and decode each document: the number of ids, and digests of the ids and the decoded text."""
-    model = inputs.piece_model(tokenizer_dir)
-    encoded = piece_codec.encode(_texts(spark, data_dir), model).drop("text")
-    return piece_codec.decode(encoded, model).selectExpr(
+    return piece_codec.round_trip(_texts(spark, data_dir), inputs.piece_model(tokenizer_dir)).selectExpr(
         "doc_id",
         "bigint(size(ids)) AS n_tokens",
         "sha2(array_join(CAST(ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",

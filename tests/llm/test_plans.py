@@ -35,3 +35,15 @@ def test_texts_move_at_most_once_and_nothing_is_crossed(
 def test_the_command_line_writes_a_query(spark, folder):
     main(["secrets", "--data", folder, "--output", f"{folder}/found"])
     assert_rows(read_current(spark, f"{folder}/found").select("doc_id", "spans"), [(1, ""), (2, "")])
+
+
+def test_a_round_trip_runs_in_one_python_worker(spark, folder, capsys):
+    queries.sentencepiece_roundtrip(spark, folder).explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall("EvalPython|InArrow", plan)) == plan.count("apply(") == 1
+
+
+def test_exactly_the_limit_is_not_over_it(spark, tmp_path):
+    folder = write_tables(tmp_path, [(count, " ".join(["the"] * count)) for count in (4_096, 4_097)])
+    counted = queries.token_counts(spark, folder).select("n_tokens", "over_limit")
+    assert_rows(counted, [(4_096, False), (4_097, True)])
