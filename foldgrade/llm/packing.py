@@ -57,7 +57,7 @@ def pack(items: DataFrame, capacity: int = CAPACITY, items_per_slice: int = ITEM
 
     Sequences are numbered from 0 and filled from offset 0, both without gaps. A length that is null or not
     from 1 to ``capacity`` gets nulls. Every row is packed, repeated ones too, and an empty table stays empty.
-    Rows of one length take their places in order of a hash, so the result doesn't depend on partitioning.
+    Rows of one length take their places by a hash, alike on any partitioning unless copies fill a slice.
     Other columns pass through, and are shuffled once; any with a result's name is replaced.
     """
     fits = F.col("length").between(1, capacity)
