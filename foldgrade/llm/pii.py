@@ -5,6 +5,7 @@ mentions of the same thing anywhere in a document by skip edges: a word in any c
 address, or a number's last digits. So one clear mention, such as "Dr. Ives" or an address, carries its
 label to the unclear ones. A plain word, in lower case or in a script without case, is labelled if it follows
 a cue or is another mention of a word that may be personal. The remaining ones only act as context.
+A capitalised word is also known by its first and last letters, so a name needs no cue if it looks like one.
 """
 
 from __future__ import annotations
@@ -49,7 +50,8 @@ MIN_BELIEF = 0.5
 CUES = {
     "name": (
         "Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Dear", "Hi", "Name:", "Author:", "my name is", "signed by",
-        "Sincerely,", "Regards,", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora",
+        "Sincerely,", "Regards,", "Herr", "Frau", "Monsieur", "Madame", "Señor", "Señora", "Miss", "Hello",
+        "Contact:",
     ),
     "handle": ("username", "username:", "user:", "login", "login:", "handle"),
     "number": (
@@ -93,12 +95,17 @@ _MIN_TEXTS = 8
 _TEMPLATE_SIZE = _KNOWN_WORDS + 2
 _SKIP_FAN_OUT = 4
 
+# The affixes of a capitalised word, as slices of its code points. The commonest of each are features.
+_AFFIXES = ((0, 4), (-3, None), (-2, None))
+_MIN_AFFIX_TEXTS = 4
+
 
 @dataclass(frozen=True)
 class Tagger:
-    """A fitted field, and the words that its features know."""
+    """A fitted field, and the words and affixes that its features know."""
 
     words: pa.Array
+    affixes: list[pa.Array]
     crf: Crf
 
     @classmethod
@@ -112,13 +119,14 @@ class Tagger:
         tokens = Tokens(table["text"].combine_chunks())
         given = [[tuple(span.values()) for span in spans or ()] for spans in table["spans"].to_pylist()]
         words, labels = tokens.commonest_words(), np.maximum(tokens.labels(given), tokens.matched)
-        graph = tokens.graph(words)
-        return cls(words, Crf.fit(graph, labels, (len(LABELS), len(graph.features) * _TEMPLATE_SIZE)))
+        affixes = tokens.commonest_affixes()
+        graph = tokens.graph(words, affixes)
+        return cls(words, affixes, Crf.fit(graph, labels, (len(LABELS), len(graph.features) * _TEMPLATE_SIZE)))
 
     def spans(self, texts: pa.Array, min_belief: float = MIN_BELIEF) -> pa.Array:
         """The pattern spans of each text, and a span for each run of other words with one label."""
         tokens = Tokens(texts)
-        beliefs, _ = self.crf.infer(tokens.graph(self.words))
+        beliefs, _ = self.crf.infer(tokens.graph(self.words, self.affixes))
         labels = np.where(
             (beliefs.max(axis=0) >= min_belief) & (tokens.matched == 0), beliefs.argmax(axis=0), 0
         )
@@ -158,6 +166,8 @@ class Tokens:
         opened = pc.utf8_ltrim(split.vocabulary, _MARKS)
         cores = pc.utf8_rtrim(opened, _MARKS)
         self.lowered, self.shapes = pc.utf8_lower(cores).dictionary_encode(), _shapes(cores)
+        titled = pc.if_else(self.shapes == len(_SHAPES), cores, pa.scalar(None, cores.type))
+        self.affixes = [pc.utf8_slice_codeunits(titled, *part).dictionary_encode() for part in _AFFIXES]
         self.endings = _numbers(pc.utf8_slice_codeunits(split.vocabulary, -1), _ENDINGS)
 
         self.is_plain = self.shapes[split.ids] == 0
@@ -197,10 +207,17 @@ class Tokens:
 
     def commonest_words(self) -> pa.Array:
         """The lower-cased words that the most texts have."""
-        pairs = np.unique(self.split.rows << 32 | self.lowered.indices.to_numpy()[self.split.ids])
-        counts = np.bincount(pairs & 0xFFFFFFFF)
+        return self._commonest(self.lowered, _MIN_TEXTS)
+
+    def commonest_affixes(self) -> list[pa.Array]:
+        """For each kind of affix, those that the capitalised words of the most texts have."""
+        return [self._commonest(affixes, _MIN_AFFIX_TEXTS) for affixes in self.affixes]
+
+    def _commonest(self, forms: pa.DictionaryArray, min_texts: int) -> pa.Array:
+        own = forms.indices.fill_null(-1).to_numpy()[self.split.ids]
+        counts = np.bincount(np.unique((self.split.rows << 32 | own)[own >= 0]) & 0xFFFFFFFF)
         chosen = np.argsort(-counts, kind="stable")[:_KNOWN_WORDS]
-        return self.lowered.dictionary.take(chosen[counts[chosen] >= _MIN_TEXTS])
+        return forms.dictionary.take(chosen[counts[chosen] >= min_texts])
 
     def around(self, values: np.ndarray, offset: int) -> np.ndarray:
         """1 + the value of the word ``offset`` places from each node; 0 beyond the ends of its text."""
@@ -208,11 +225,16 @@ class Tokens:
         inside = (places >= bounds[self.rows]) & (places < bounds[self.rows + 1])
         return (values[self.split.ids.take(places, mode="clip")] + 1) * inside
 
-    def graph(self, known_words: pa.Array) -> Graph:
+    def graph(self, known_words: pa.Array, known_affixes: Sequence[pa.Array]) -> Graph:
         """The nodes' features, their chain edges and their skip edges."""
         lowered = self.lowered.indices.to_numpy()
         known = _numbers(self.lowered.dictionary, known_words)[lowered]
+        prefixes, *suffixes = (
+            _numbers(own.dictionary_decode(), listed) for own, listed in zip(self.affixes, known_affixes)
+        )
         templates = [
+            *(self.around(prefixes, offset) for offset in (-1, 0)),
+            *(self.around(own, 0) for own in suffixes),
             *(self.around(known, offset) for offset in _CONTEXT),
             *(self.around(self.shapes, offset) for offset in (-1, 0, 1)),
             *(self.around(self.endings, offset) for offset in (-1, 0)),

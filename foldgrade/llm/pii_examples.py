@@ -2,16 +2,20 @@
 
 Made-up people are written into real lines of the corpus, once with a cue and again without. Made-up
 places, products and figures go in the same way, unlabelled. The tagger so learns the corpus's ordinary
-words, the cues, and that a mention without a cue is only personal if another mention says so.
+words, the cues, and that an odd word without a cue is only personal if another mention says so. Names of
+the usual forms also go in without any cue, as do capitalised things, so that it learns their affixes and
+the words around them.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from random import Random
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from foldgrade.llm import name_forms
 from foldgrade.llm.frames import document_sample, text_function
 from foldgrade.llm.pii import ARROW_SPANS, CUES, MAX_EXAMPLES, PERSONAL_CUES, SPANS
 
@@ -53,7 +57,11 @@ def _plant(seeded_line: str) -> tuple[str, list[tuple[str, int, int]]]:
     if plain and random.random() < 0.25:
         parts[random.choice(plain)].insert(0, (random.choice(_IDLE_CUES), None))
     for story in (
-        random.choice([_person, _person, _account, _number]), _decoy, random.choice([_decoy, _refrain])
+        random.choice([_person, _person, _account, _number]),
+        _decoy,
+        random.choice([_decoy, _refrain]),
+        _person_in_prose,
+        random.choice([_thing_in_prose, _thing_in_prose, _thing_in_prose, _addressee]),
     ):
         for mention in story(random):
             parts.insert(random.randint(0, len(parts)), mention)
@@ -78,6 +86,39 @@ def _person(random: Random) -> list[Mention]:
     return mentions
 
 
+def _person_in_prose(random: Random) -> list[Mention]:
+    """A full name that only its form and its setting give away, and perhaps the surname again."""
+    surname = _ending_in(random, name_forms.SURNAME_ENDINGS)
+    full = f"{random.choice(name_forms.GIVEN_NAMES)} {surname}"
+    cued = [(cue, "") for cue in CUES["name"]]
+    settings = random.choice([name_forms.PERSON_SETTINGS, name_forms.ANY_SETTINGS] * 2 + [cued])
+    return [_set_in(random, settings, full, "name"), *[[(surname, "name")]] * random.randrange(2)]
+
+
+def _thing_in_prose(random: Random) -> list[Mention]:
+    words = [
+        random.choice([random.choice(name_forms.THINGS), _ending_in(random, name_forms.THING_ENDINGS)])
+        for _ in range(random.choice([1, 2, 2, 3]))
+    ]
+    settings = random.choice([name_forms.THING_SETTINGS, name_forms.ANY_SETTINGS])
+    return [_set_in(random, settings, " ".join(words), None), *[[(words[-1], None)]] * random.randrange(2)]
+
+
+def _addressee(random: Random) -> list[Mention]:
+    greetings = [(greeting, "") for greeting in name_forms.GREETINGS]
+    return [_set_in(random, greetings, random.choice(name_forms.ADDRESSEES), None)]
+
+
+def _set_in(random: Random, settings: Sequence[tuple[str, str]], words: str, label: str | None) -> Mention:
+    before, after = random.choice(settings)
+    mark = "" if after else random.choice(["", "", ",", "."])
+    return [pair for pair in ((before, None), (words + mark, label), (after, None)) if pair[0]]
+
+
+def _ending_in(random: Random, endings: Sequence[str]) -> str:
+    return (_word(random)[: random.randint(3, 5)] + random.choice(endings)).title()
+
+
 def _account(random: Random) -> list[Mention]:
     handle = _handle(random)
     mentions = _mentions(random, "handle", handle, [handle])

@@ -2,6 +2,8 @@ import pytest
 import sentencepiece
 
 from foldgrade.llm import inputs
+from foldgrade.llm.pii import Tagger
+from foldgrade.llm.pii_examples import planted_examples
 from tests.llm.corpus import odd_documents, write_tables
 from tests.support import data_dir
 
@@ -20,6 +22,11 @@ def corpus(request, tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="session")
+def tagger(spark):
+    return Tagger.fit(planted_examples(inputs.read(spark, data_dir("sf0.01"), "documents")))
+
+
 @pytest.fixture(scope="session")
 def piece_model():
     return inputs.piece_model()

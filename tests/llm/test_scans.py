@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 
 from foldgrade.llm import inputs, queries, randomness
 from foldgrade.llm.crf import Crf, Graph
-from foldgrade.llm.pii import Tagger, find_pii
+from foldgrade.llm.pii import find_pii
 from foldgrade.llm.pii_examples import planted_examples
 from foldgrade.llm.pii_patterns import pattern_spans
-from foldgrade.llm.secret_scan import scan_secrets
+from foldgrade.llm.secret_scan import THRESHOLDS, class_thresholds, scan_secrets
+from foldgrade.session import small_frame
 from tests.llm.corpus import documents, texts_of
 from tests.support import assert_rows, data_dir, rows_of
 
@@ -71,11 +72,6 @@ def quoted(text, spans):
     return [(span["kind"], text[span["start"] : span["end"]]) for span in spans]
 
 
-@pytest.fixture(scope="module")
-def tagger(spark):
-    return Tagger.fit(planted_examples(inputs.read(spark, data_dir("sf0.01"), "documents")))
-
-
 @pytest.mark.parametrize(("query", "kinds"), [(queries.personal_data, PERSONAL), (queries.secrets, SECRET)])
 def test_queries_keep_the_base_spans_and_leave_clean_texts_alone(spark, corpus, query, kinds):
     rows = rows_of(query(spark, corpus))
@@ -202,6 +198,29 @@ def test_the_battery_against_plain_formulas(spark):
         assert np.allclose(found, expected, atol=1e-6)
 
 
+def plain_threshold(p_values, rate):
+    surely = sum(p >= 0.5 for p in p_values)
+    random_strings = 2 * (surely + math.sqrt(surely) + 1)
+    for level in THRESHOLDS:
+        passed = sum(p >= level for p in p_values)
+        if passed and passed - random_strings * (1 - level) <= rate * passed:
+            return level
+    return None
+
+
+def test_thresholds_against_counting_each_class(spark):
+    random = Random(3)
+    classes = {
+        f"{keys}:{names}:{top}": [random.random() * (1 if nth < keys else top) for nth in range(keys + names)]
+        for keys, names, top in product([0, 5, 300], [0, 40, 900], [0.00001, 0.02, 0.12, 0.45])
+    } | {"ties": [*THRESHOLDS, 0.5] * 9}
+    rows = [(name, digest, p) for name, own in classes.items() for digest, p in enumerate(own)]
+    tested = small_frame(spark, rows + rows[::3], "class STRING, digest BIGINT, p DOUBLE")
+    expected = {name: plain_threshold(own, 0.05) for name, own in classes.items()}
+    assert len(set(expected.values())) > 3
+    assert_rows(class_thresholds(tested, 0.05), [pair for pair in expected.items() if pair[1]])
+
+
 def test_random_keys_are_found_among_many_more_identifiers(spark):
     random = Random(2)
     terms = TERMS.split()
