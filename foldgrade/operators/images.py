@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -13,7 +14,7 @@ from foldgrade.functions import matrices, png
 from foldgrade.functions.arrow import Rows, apply_kernel
 from foldgrade.functions.grades import CLASS_FOLDERS, Bands, Splits, folder_of, label_of
 from foldgrade.operators.common import with_shares
-from foldgrade.operators.keys import set_apart_repeats
+from foldgrade.operators.keys import mark_repeats, set_apart_repeats
 from foldgrade.operators.maps import inspect_maps, measure_sound_maps
 from foldgrade.session import materialize
 from foldgrade.sources.files import Folder, fetched
@@ -58,34 +59,48 @@ def export_selected(
     """Like :func:`render_selected`, but each task writes its images into ``folder`` as it renders them.
 
     What comes back is a receipt per row, ``path`` and ``reject_reason``; computing it writes the files.
-    Every file appears whole, so a retried task leaves the same folder.
+    Every file appears whole, so a retried task leaves the same folder. The maps are read once: an image
+    whose path is contested travels with its receipt, and the winner is written after that shuffle.
     """
 
-    def draw(target: str | None, stored: bytes | None) -> tuple:
+    def draw(target: str | None, stored: bytes | None, is_contested: bool) -> _Drawn:
         matrix, reason = matrices.unpack(stored)
-        return target, None if reason else _draw(matrix), reason
+        if reason:
+            return _Drawn(target, None, reason)
+        rank = (_byte_order(matrix), len(matrix)) if is_contested else None
+        return _Drawn(target, _draw(matrix), None, rank)
 
-    def deliver(drawn: tuple) -> tuple:
-        target, content, reason = drawn
-        if target and not reason:
-            folder.write(target, content)
-        return (reason or (None if target else "bad_file_name"),)
+    def deliver(drawn: _Drawn) -> tuple:
+        if drawn.target and drawn.content:
+            folder.write(drawn.target, drawn.content)
+        return (drawn.reason or (None if drawn.target else "bad_file_name"),)
 
-    def receipts(rows: DataFrame, kernel: Callable, *inputs: str) -> DataFrame:
+    def deliver_or_hold(drawn: _Drawn) -> tuple:
+        return (None, drawn.content, *drawn.rank) if drawn.rank else (*deliver(drawn), None, None, None)
+
+    def receipts(rows: DataFrame, kernel: Callable, inputs: list[str], hold: bool = False) -> DataFrame:
         addressed = rows.selectExpr("*", f"IF({folder.can_hold('path')}, path, NULL) AS target")
-        finish = partial(folder.overlapped, deliver)
-        return apply_kernel(addressed, kernel, ["target", *inputs], "reject_reason STRING", finish)
+        finish = partial(folder.overlapped, deliver_or_hold if hold else deliver)
+        held = ", content BINARY, byte_order BINARY, side INT" if hold else ""
+        return apply_kernel(addressed, kernel, ["target", *inputs], f"reject_reason STRING{held}", finish)
 
-    alone, decided = _select(candidates, splits, bands)
-    written = receipts(alone, draw, "contact_map")
-    if decided is None:
-        return written
-    return written.unionByName(receipts(decided, lambda *drawn: drawn, "content", "reject_reason"))
+    marked, has_repeats = mark_repeats(_with_paths(candidates, splits, bands), "path", "is_contested")
+    first = receipts(marked, draw, ["contact_map", "is_contested"], hold=has_repeats)
+    return receipts(_winners(first), _Drawn, ["content", "reject_reason"]) if has_repeats else first
 
 
-def _select(candidates: DataFrame, splits: Splits, bands: Bands) -> tuple[DataFrame, DataFrame | None]:
-    """The maps that are alone with their ``path``, and the rendered outcome of any contested paths."""
-    selected = (
+class _Drawn(NamedTuple):
+    """An image for the file ``target``, or the ``reason`` why there is none. A contender has a ``rank``."""
+
+    target: str | None
+    content: bytes | None
+    reason: str | None
+    rank: tuple[bytes, int] | None = None
+
+
+def _with_paths(candidates: DataFrame, splits: Splits, bands: Bands) -> DataFrame:
+    """The image ``path`` and the ``contact_map`` of each candidate that has a split and a label."""
+    return (
         candidates.where(splits.selects())
         .selectExpr("*", f"{splits.split()} AS split", f"{bands.label()} AS label")
         .where("label IS NOT NULL")
@@ -94,20 +109,28 @@ def _select(candidates: DataFrame, splits: Splits, bands: Bands) -> tuple[DataFr
             "contact_map",
         )
     )
-    alone, contested = set_apart_repeats(selected, "path")
+
+
+def _select(candidates: DataFrame, splits: Splits, bands: Bands) -> tuple[DataFrame, DataFrame | None]:
+    """The maps that are alone with their ``path``, and the rendered outcome of any contested paths."""
+    alone, contested = set_apart_repeats(_with_paths(candidates, splits, bands), "path")
     if contested is None:
         return alone, None
 
     def draw_contender(matrix: np.ndarray) -> tuple:
         return _draw(matrix), _byte_order(matrix)
 
-    decided = (
-        inspect_maps(contested, draw_contender, "content BINARY, byte_order BINARY")
-        .groupBy("path", "reject_reason")
+    return alone, _winners(inspect_maps(contested, draw_contender, "content BINARY, byte_order BINARY"))
+
+
+def _winners(contenders: DataFrame) -> DataFrame:
+    """Each path's greatest image by ``byte_order`` and ``side``, and every row with a ``reject_reason``."""
+    return (
+        contenders.groupBy("path", "reject_reason")
         .agg(F.expr("max_by(content, struct(byte_order, side)) AS content"), F.expr("count(*) AS n"))
         .selectExpr("*", "explode(sequence(1, IF(reject_reason IS NULL, 1, n)))")
+        .select("path", "content", "reject_reason")
     )
-    return alone, decided.select("path", "content", "reject_reason")
 
 
 def _draw(matrix: np.ndarray) -> bytes:

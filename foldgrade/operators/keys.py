@@ -49,6 +49,18 @@ def set_apart_repeats(rows: DataFrame, key: str = "candidate_id") -> tuple[DataF
     return rows.join(repeated, key, "anti"), rows.join(repeated, key, "semi")
 
 
+def mark_repeats(rows: DataFrame, key: str, flag: str) -> tuple[DataFrame, bool]:
+    """Add ``flag`` to the rest of :func:`set_apart_repeats`, and say whether there is any.
+
+    Both kinds of row stay in one table, so a job that treats them differently reads their wide columns once.
+    """
+    repeated, size = measured(repeated_ids(rows, key).select(key))
+    if not size or not can_broadcast(size):
+        return rows.withColumn(flag, F.lit(size > 0)), size > 0
+    marked = rows.join(F.broadcast(repeated.withColumn(flag, F.lit(True))), key, "left")
+    return marked.withColumn(flag, F.col(flag).isNotNull()), True
+
+
 def restrict_to_keys(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
     """The wide ``rows`` whose ``key`` is in ``keys``.
 
