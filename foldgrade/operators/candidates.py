@@ -40,17 +40,28 @@ def scored_structures(
     return stack(scored_candidates(candidate_manifest, parsed_reports), native_keys(native_manifest))
 
 
-def with_extractor_output(rows: DataFrame, runs: DataFrame) -> DataFrame:
+def best_runs_of(keys: DataFrame, size: int, runs: DataFrame) -> DataFrame:
+    """The best run of each ``object_key`` in ``keys``, whose :func:`measured` size is given.
+
+    If the keys are too many to broadcast, other keys' runs are judged too, which spares a shuffle of text.
+    """
+    wanted = F.broadcast(keys.select("object_key"))
+    return extractor_runs.best_runs(runs.join(wanted, "object_key", "semi") if can_broadcast(size) else runs)
+
+
+def with_extractor_output(
+    rows: DataFrame, runs: DataFrame, judged: Callable[[], DataFrame] | None = None
+) -> DataFrame:
     """Add ``run_id`` and ``stdout`` of the latest good run for each row's key, or else a ``reject_reason``.
 
     The text is fetched late. A first pass over the log checks the runs of the wanted keys in place, and the
     winners are chosen and matched with the rows by their ids. A second pass picks out the winners' text,
-    which is shuffled once, however often a key is listed or a run was delivered.
+    which is shuffled once, however often a key is listed or a run was delivered. If the first pass is
+    already under way, ``judged`` waits for its :func:`best_runs_of`, which must cover the rows' keys.
     """
     rows, size = measured(rows)
     slicing, groups = _by_key(rows)
-    keys = F.broadcast(rows.select("object_key"))
-    best = extractor_runs.best_runs(runs.join(keys, "object_key", "semi") if can_broadcast(size) else runs)
+    best = judged() if judged else best_runs_of(rows, size, runs)
     reason = F.expr("IF(run_id IS NULL, 'never_run', reject_reason)")
     matched = materialize(slicing.join(groups, best, "left").withColumn("reject_reason", reason))
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -119,6 +120,13 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     return [future.result() for future in futures]
 
 
+@contextmanager
+def meanwhile(spark: SparkSession, action: Callable[[], T]) -> Iterator[Callable[[], T]]:
+    """Run a Spark action beside the block, which gets a function that waits for its result."""
+    with ThreadPoolExecutor(1) as pool:
+        yield pool.submit(inheritable_thread_target(spark)(action)).result
+
+
 def per_worker(spark: SparkSession, build: Callable[[], T]) -> Callable[[], T]:
     """Broadcast ``build``, and return a function that gives its result, made once per Python worker.
 
