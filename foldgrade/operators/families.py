@@ -135,7 +135,12 @@ def _families_of_shapes(shapes: DataFrame, similarity: Fraction, block: int) ->
 
 
 def _bucket_entries(shapes: DataFrame, similarity: Fraction) -> DataFrame:
-    """Copy each shape to the buckets of its rarest contacts: one more than a linked shape can lack."""
+    """Copy each shape to the buckets of its rarest contacts: one more than a linked shape can lack.
+
+    Two shapes need to meet only at their rarest common contact, and share at most the contacts from there
+    on. So a shape stays out of a bucket where those are too few for a link with even its smallest shape
+    (positional filtering; Xiao et al. 2008). That keeps out models that have only a common core.
+    """
     rarest_first = (
         shapes.selectExpr(*GROUP, "explode(contacts) AS contact")
         .groupBy(*_CONTACT)
@@ -146,11 +151,22 @@ def _bucket_entries(shapes: DataFrame, similarity: Fraction) -> DataFrame:
     spare = 1 - similarity
     prefix = f"int(bigint(size(contacts)) * {spare.numerator} DIV {spare.denominator}) + 1"
     ranked = balanced_join(shapes, rarest_first, GROUP).selectExpr(
-        *GROUP, "family", f"slice(array_intersect(by_rarity, contacts), 1, {prefix}) AS rarest"
+        *GROUP,
+        "family",
+        "bigint(size(contacts)) AS size",
+        f"slice(array_intersect(by_rarity, contacts), 1, {prefix}) AS rarest",
+    )
+    prefixes = materialize(ranked).selectExpr("* EXCEPT (rarest)", "posexplode(rarest) AS (place, contact)")
+    leaders = prefixes.groupBy(*_CONTACT).agg(
+        F.expr("min(family) AS leader"), F.expr("min(size) AS smallest"), F.expr("count(*) AS n")
+    )
+    top, bottom = similarity.as_integer_ratio()
+    places = (
+        balanced_join(prefixes, leaders.where("n > 1"), _CONTACT)
+        .where(f"(size - place) * {top + bottom} >= {top} * (size + smallest)")
+        .select("leader", "family")
+        .distinct()
     )
-    prefixes = materialize(ranked).selectExpr(*GROUP, "family", "explode(rarest) AS contact")
-    leaders = prefixes.groupBy(*_CONTACT).agg(F.expr("min(family) AS leader"), F.expr("count(*) AS n"))
-    places = balanced_join(prefixes, leaders.where("n > 1"), _CONTACT).select("leader", "family").distinct()
     return materialize(places.join(shapes.select("family", "contacts").hint("merge"), "family"))
 
 
