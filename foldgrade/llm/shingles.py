@@ -22,6 +22,9 @@ from foldgrade.llm.frames import BLOCK_ROWS, text_blocks
 # A posting, one shingle of one set, takes 8 bytes in the shuffle and about ten times that in a task.
 POSTINGS_PER_BUCKET = 2_000_000
 
+# A task works through up to this many buckets, one at a time: about a gigabyte of the shuffle.
+_BUCKETS_PER_TASK = 64
+
 # A posting has the low 48 bits of its shingle, whose high bits choose the bucket, and its set's number.
 _SET_BITS = (BLOCK_ROWS - 1).bit_length()
 _SET_MASK = np.uint64(2**_SET_BITS - 1)
@@ -121,12 +124,14 @@ def shared_elements(
         own = hot.value.take(shingles)
         return _elements(nodes[members], own["n"], own["shingle"], np.ones(len(own), np.int64))
 
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(buckets, partitions), buckets // _BUCKETS_PER_TASK + 1)
     parcel = "bucket BIGINT, postings ARRAY<BIGINT>, nodes ARRAY<BIGINT>"
     return (
         docs.select("text")
         .mapInArrow(scatter, parcel)
         .withColumn("bucket", F.col("bucket").cast("int"))
-        .repartitionById(buckets, "bucket")
+        .repartitionById(tasks, "bucket")
         .groupBy("bucket")
         .applyInArrow(fuse, "node BIGINT, frequency BIGINT, element BIGINT, weight BIGINT")
     )
