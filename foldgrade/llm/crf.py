@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -11,6 +12,11 @@ ITERATIONS = 12
 # The share of its old value that a message keeps, so that loops don't oscillate.
 _DAMPING = 0.2
 
+# Messages are single-precision numbers. Odds are kept above e to this power, far from where those underflow.
+_LEAST_LOG_ODDS = -40
+
+_EDGES_AT_ONCE = 8_000
+
 
 @dataclass(frozen=True)
 class Graph:
@@ -45,8 +51,10 @@ class Crf:
         moments = [np.zeros((2, *weights.shape)) for weights in (model.unary, model.pairwise)]
         for step in range(1, steps + 1):
             beliefs, expected_pairs = model.infer(graph)
-            errors = np.tile(truth - beliefs, len(graph.features))
-            slopes = _sums(graph.features.ravel(), errors, n_features), seen_pairs - expected_pairs
+            errors, by_feature = truth - beliefs, np.zeros(shape)
+            for template in graph.features:
+                _add_at(by_feature, template, errors)
+            slopes = by_feature, seen_pairs - expected_pairs
             for weights, slope, (mean, square) in zip((model.unary, model.pairwise), slopes, moments):
                 slope -= ridge * weights
                 mean += 0.2 * (slope - mean)
@@ -61,33 +69,55 @@ class Crf:
         All messages are updated together a fixed number of times, so a node's beliefs don't depend on
         what else is in the batch.
         """
-        own = self.unary[:, graph.features].sum(axis=1)
-        potentials, scores = np.exp(self.pairwise), own
+        potentials, scores = np.exp(self.pairwise).astype(np.float32), self._own_scores(graph)
         # For each kind of edge: log-messages by receiving end, label and edge.
-        messages = [np.zeros((2, len(own), ends.shape[1])) for ends in graph.edges]
+        messages = [np.zeros((2, len(scores), ends.shape[1]), np.float32) for ends in graph.edges]
         for _ in range(iterations):
-            updated = own.copy()
-            for ends, potential, received in zip(graph.edges, potentials, messages):
+            updated = scores.copy()
+            for kind, ends, received in _stretches(graph, messages):
                 first, second = _cavities(scores, ends, received)
-                received += (1 - _DAMPING) * (np.log([potential @ second, potential.T @ first]) - received)
-                updated += _sums(ends.ravel(), np.hstack(received), own.shape[1])
+                sent = potentials[kind] @ second, potentials[kind].T @ first
+                for nodes, old, new in zip(ends, received, sent):
+                    change = (1 - _DAMPING) * (np.log(new) - old)
+                    old += change
+                    _add_at(updated, nodes, change)
             scores = updated
-        pairs = []
-        for ends, potential, received in zip(graph.edges, potentials, messages):
+        pairs = np.zeros(self.pairwise.shape)
+        for kind, ends, received in _stretches(graph, messages):
             first, second = _cavities(scores, ends, received)
-            pairs.append(potential * ((first / (first * (potential @ second)).sum(axis=0)) @ second.T))
-        return _normalised(scores), np.array(pairs)
+            totals = (first * (potentials[kind] @ second)).sum(axis=0)
+            pairs[kind] += potentials[kind] * ((first / totals) @ second.T)
+        odds = _odds(scores).astype(np.float64)
+        return odds / odds.sum(axis=0), pairs
+
+    def _own_scores(self, graph: Graph) -> np.ndarray:
+        """The sum of each node's feature weights, by label."""
+        by_feature = np.ascontiguousarray(self.unary.T, np.float32)
+        scores = np.zeros((graph.features.shape[1], len(self.unary)), np.float32)
+        for template in graph.features:
+            scores += by_feature.take(template, axis=0)
+        return np.ascontiguousarray(scores.T)
+
+
+def _stretches(graph: Graph, messages: list[np.ndarray]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """The kind, ends and messages of runs of edges that are short enough for a processor's cache."""
+    for kind, (ends, received) in enumerate(zip(graph.edges, messages)):
+        for start in range(0, ends.shape[1], _EDGES_AT_ONCE):
+            part = slice(start, start + _EDGES_AT_ONCE)
+            yield kind, ends[:, part], received[:, :, part]
 
 
 def _cavities(scores: np.ndarray, ends: np.ndarray, received: np.ndarray) -> list[np.ndarray]:
-    """What each end of each edge believes without the message along that edge."""
-    return [_normalised(scores.take(nodes, axis=1) - message) for nodes, message in zip(ends, received)]
+    """The odds at each end of each edge without the message along that edge."""
+    return [_odds(scores.take(nodes, axis=1) - message) for nodes, message in zip(ends, received)]
 
 
-def _normalised(scores: np.ndarray) -> np.ndarray:
-    weights = np.exp(scores - scores.max(axis=0))
-    return weights / weights.sum(axis=0)
+def _odds(scores: np.ndarray) -> np.ndarray:
+    """How likely each label is against the likeliest."""
+    logs = scores - scores.max(axis=0)
+    return np.exp(np.maximum(logs, _LEAST_LOG_ODDS, out=logs), out=logs)
 
 
-def _sums(targets: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
-    return np.array([np.bincount(targets, row, size) for row in values], float)
+def _add_at(totals: np.ndarray, targets: np.ndarray, values: np.ndarray) -> None:
+    for total, row in zip(totals, values):
+        np.add.at(total, targets, row)

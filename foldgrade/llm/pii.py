@@ -281,8 +281,7 @@ class Tokens:
 
     def _mentions(self) -> tuple[np.ndarray, np.ndarray]:
         """Each word's position once for each of its :func:`_keys`, and a number for that key in that text."""
-        keys = pa.array(map(_keys, self.lowered.dictionary.to_pylist()), pa.list_(pa.string()))
-        keys = lists(keys.offsets, keys.values.dictionary_encode().indices)
+        keys = _key_numbers(self.lowered.dictionary)
         words = self.lowered.indices.to_numpy()[self.split.ids]
         own_keys, offsets = flat(concatenate_rows(keys, words, np.arange(len(words) + 1)))
         mentions = owners(offsets)
@@ -316,6 +315,16 @@ def _cues(split: Words, opened: pa.Array) -> np.ndarray:
     return cues
 
 
+def _key_numbers(words: pa.Array) -> pa.Array:
+    """The numbered :func:`_keys` of each distinct word. Most have only letters, and are their own key."""
+    is_own_key = pc.and_(pc.utf8_is_alpha(words), pc.greater(pc.utf8_length(words), 1))
+    plain, others = np.flatnonzero(is_own_key), np.flatnonzero(pc.invert(is_own_key))
+    derived = pa.array([_keys(word) for word in words.take(others).to_pylist()], pa.list_(words.type))
+    numbers = pa.concat_arrays([words.take(plain), derived.values]).dictionary_encode().indices
+    offsets = np.append(np.arange(len(plain)), len(plain) + derived.offsets.to_numpy())
+    return lists(offsets, numbers).take(np.argsort(np.append(plain, others), kind="stable"))
+
+
 def _keys(word: str) -> list[str]:
     """What a word has in common with similar ones."""
     if word.isalpha():
