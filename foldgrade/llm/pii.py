@@ -6,6 +6,7 @@ address, or a number's last digits. So one clear mention, such as "Dr. Ives" or
 label to the unclear ones. A plain word, in lower case or in a script without case, is labelled if it follows
 a cue or is another mention of a word that may be personal. The remaining ones only act as context.
 A capitalised word is also known by its first and last letters, so a name needs no cue if it looks like one.
+Those letters don't count for a lone word that opens a sentence, where any word has a capital.
 """
 
 from __future__ import annotations
@@ -174,7 +175,8 @@ class Tokens:
         self.cues = _cues(split, opened) * (pc.utf8_length(cores).to_numpy() > 0)[split.ids]
         is_node = ~self.is_plain | (self.cues > 0)
         mentions, keys = self._mentions()
-        telling = keys[(is_node & ~self._only_opens_sentence())[mentions]]
+        self.only_opens = self._only_opens_sentence()
+        telling = keys[(is_node & ~self.only_opens)[mentions]]
         is_node[mentions[np.flatnonzero(pc.is_in(keys, pa.array(telling)))]] = True
         self.nodes, kept = np.flatnonzero(is_node), is_node[mentions]
         self.mentions, self.keys = (np.cumsum(is_node) - 1)[mentions[kept]], keys[kept]
@@ -232,9 +234,10 @@ class Tokens:
         prefixes, *suffixes = (
             _numbers(own.dictionary_decode(), listed) for own, listed in zip(self.affixes, known_affixes)
         )
+        has_own_capital = ~self.only_opens[self.nodes]
         templates = [
-            *(self.around(prefixes, offset) for offset in (-1, 0)),
-            *(self.around(own, 0) for own in suffixes),
+            self.around(prefixes, -1),
+            *(self.around(own, 0) * has_own_capital for own in (prefixes, *suffixes)),
             *(self.around(known, offset) for offset in _CONTEXT),
             *(self.around(self.shapes, offset) for offset in (-1, 0, 1)),
             *(self.around(self.endings, offset) for offset in (-1, 0)),

@@ -140,6 +140,22 @@ def test_the_tagger_is_right_on_held_out_examples(spark, tagger):
     assert len(wanted) > 500 and len(wanted & found) >= 0.9 * max(len(wanted), len(found))
 
 
+def test_a_word_that_only_opens_a_sentence_is_no_name_by_its_ending(tagger):
+    openers = ["Chosen", "Reason", "Cotton", "Barley", "Human", "Smaller"]
+    texts = pa.array([f"It rained. {word} goods were sold there." for word in openers])
+    assert tagger.spans(texts).to_pylist() == [[]] * len(openers)
+
+
+def test_beliefs_are_the_same_in_stretches_of_any_length(monkeypatch):
+    random = np.random.default_rng(1)
+    crf = Crf(random.normal(size=(3, 9)) * 30, random.normal(size=(2, 3, 3)))
+    graph = Graph(random.integers(0, 9, (2, 50)), list(random.integers(0, 50, (2, 2, 60))))
+    whole = crf.infer(graph)
+    monkeypatch.setattr("foldgrade.llm.crf._EDGES_AT_ONCE", 7)
+    for expected, found in zip(whole, crf.infer(graph)):
+        assert np.abs(found - expected).max() < 1e-3
+
+
 def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop():
     random = np.random.default_rng(0)
     crf = Crf(random.normal(size=(3, 4)), random.normal(size=(2, 3, 3)) / 2)
