@@ -2,7 +2,8 @@
 
 An extraction may take days, so it runs in *waves* of keys and commits each wave to the log. A job's own
 runs are those from its first id on. That id is recorded before any program starts, and stays open until the
-job has ended. So a restart finds what is left to do in the log itself, wherever the stop fell.
+job has ended. So a restart finds what is left to do in the log itself, wherever the stop fell. What had
+finished in the open wave is in the job's :class:`Journal`, and is logged from there without running again.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from foldgrade.operators.extractor import TIME_LIMIT_SECONDS, program_inputs, ru
 from foldgrade.schemas import SCHEMAS
 from foldgrade.session import materialize_and_sum, new_folder, small_frame
 from foldgrade.sources import storage
+from foldgrade.sources.files import Folder
+from foldgrade.sources.journal import Journal
 from foldgrade.sources.tables import Table
 from foldgrade.sources.versions import current_version, new_version
 
@@ -38,8 +41,8 @@ def log_progress(finished: int, planned: int) -> None:
 class Waves:
     """About how many ``keys`` run between two commits, by default :data:`KEYS_PER_CORE` for each core.
 
-    A stop loses at most one wave's work. Each wave waits for its slowest task, so larger ones use the cluster
-    better. ``on_commit`` is told how many waves are logged, and how many were planned.
+    Readers of the log see a wave's runs once it ends. Each wave waits for its slowest task, so larger ones
+    use the cluster better. ``on_commit`` is told how many waves are logged, and how many were planned.
     """
 
     keys: int | None = None
@@ -48,11 +51,12 @@ class Waves:
 
 @dataclass(frozen=True)
 class Extraction:
-    """A running job: its log, the id of its first run, and its program."""
+    """A running job: its log, the id of its first run, its program, and the journal of its runs."""
 
     table: Table
     first_id: int
     command: Sequence[str]
+    journal: Journal
 
     def all_runs(self) -> DataFrame:
         """The whole log as it is now."""
@@ -96,7 +100,7 @@ class Extraction:
         tasks, seen = wave.rdd.getNumPartitions(), Observation()
         row_in_task = F.monotonically_increasing_id() % (1 << 33)
         run_id = (start + row_in_task * tasks + F.spark_partition_id()).alias("run_id")
-        runs = run_programs(wave, self.command, time_limit)
+        runs = run_programs(wave, self.command, time_limit, self.journal)
         runs = runs.select(run_id, "object_key", "stdout", "exit_code", "finished_at")
         self.table.replace_part(f"from-{start}", runs.observe(seen, F.max("run_id").alias("last")))
         return seen.get["last"] + 1
@@ -120,13 +124,14 @@ def extraction(
         first = earlier_runs() if earlier_runs else small_frame(spark, [], SCHEMAS["extractor_runs"])
         table.replace_part("earlier", first)
     identity = hashlib.sha256(json.dumps([purpose, *command]).encode()).hexdigest()
-    last = current_version(spark, jobs)
+    last, unused = current_version(spark, jobs), new_folder(spark, "journal")
     if last and last.record.get("open") == identity:
         log.info("taking up the stopped extraction in %s", location)
     else:
         with new_version(spark, jobs) as last:
-            last.record.update(open=identity, first_id=_next_id(table))
-    yield Extraction(table, last.record["first_id"], command)
+            last.record.update(open=identity, first_id=_next_id(table), journal=unused)
+    journal = Journal(Folder.at(spark, last.record.get("journal", unused)))
+    yield Extraction(table, last.record["first_id"], command, journal)
     with new_version(spark, jobs) as ended:
         ended.record.update(open=None)
 

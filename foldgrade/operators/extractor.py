@@ -12,6 +12,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from foldgrade.functions.arrow import apply_kernel
+from foldgrade.sources.journal import Journal, Outcome
 
 TIME_LIMIT_SECONDS = 300.0
 
@@ -49,12 +50,20 @@ def program_inputs(keys: DataFrame, structure_files: DataFrame | None, partition
     return work.fillna({"presence": "missing"})
 
 
-def run_programs(inputs: DataFrame, command: Sequence[str], time_limit: float) -> DataFrame:
-    """Run ``command`` on each row of :func:`program_inputs`, in the partition where it is."""
+def run_programs(
+    inputs: DataFrame, command: Sequence[str], time_limit: float, journal: Journal | None = None
+) -> DataFrame:
+    """Run ``command`` on each row of :func:`program_inputs`, in the partition where it is.
+
+    With a ``journal``, a key whose program has ended never starts again, however often its task does.
+    """
     command = list(command)
 
     def kernel(key: str, body: bytes | None = None, *presence: str) -> tuple:
-        return key, *_run([*command, key, *presence], body or b"", time_limit), datetime.now(UTC)
+        def run() -> Outcome:
+            return Outcome(*_run([*command, key, *presence], body or b"", time_limit), datetime.now(UTC))
+
+        return key, *(journal.once(key, run) if journal else run())
 
     outputs = "object_key STRING, exit_code INT, stdout STRING, finished_at TIMESTAMP"
     return apply_kernel(inputs, kernel, inputs.columns, outputs)

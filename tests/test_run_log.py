@@ -11,7 +11,9 @@ from foldgrade.jobs import extract
 from foldgrade.jobs.run_log import Waves
 from foldgrade.operators import candidates, keys, runs
 from foldgrade.session import small_frame
+from foldgrade.sources.files import Folder
 from foldgrade.sources.inputs import LoadSources
+from foldgrade.sources.journal import Journal, Outcome
 from foldgrade.sources.tables import read_current
 from tests.support import add_rows, assert_rows, at, frame, packed, plans_run, shuffled
 
@@ -61,6 +63,35 @@ def test_after_a_stop_no_logged_key_starts_again(spark, folder, program, tmp_pat
     assert len({*first_ids, *again}) == 2 * len(KEYS) and max(first_ids) < min(again) and max(again) < 100
 
 
+def test_a_worker_that_dies_within_a_wave_loses_only_the_running_program(spark, folder, settings, tmp_path):
+    # With all files of the wave in one task, the sixth start kills its worker after five finished runs.
+    settings("spark.sql.files.minPartitionNum", "1")
+    notes = f"{tmp_path}/started"
+    program = ["sh", "-c", f'echo "$0" >> {notes}; [ $(wc -l < {notes}) = 6 ] && kill -9 $PPID; echo 7']
+    job = partial(extract.extract_maps, spark, LoadSources.of_tables(folder), f"{tmp_path}/runs", program)
+    with pytest.raises(Exception, match="Python worker exited|TASK_WRITE_FAILED"):
+        job()
+    assert read_current(spark, f"{tmp_path}/runs").isEmpty()
+    interrupted = list(starts(tmp_path))[5]
+
+    assert_rows(job().select("object_key"), [(key,) for key in KEYS])
+    assert starts(tmp_path) == Counter([*KEYS, interrupted])
+    logged = read_current(spark, f"{tmp_path}/runs").select("object_key", "stdout", "exit_code")
+    assert_rows(logged, [(key, "7\n", 0) for key in KEYS])
+
+
+@pytest.mark.parametrize("key", ["", "../up", "ü" * 500])
+def test_the_journal_keeps_any_outcome_and_ignores_a_torn_entry(tmp_path, key):
+    journal = Journal(Folder(tmp_path.as_uri()))
+    timed_out, crashed = Outcome(None, "1 \0 \ufffd", at(0)), Outcome(-9, "", at(1))
+    assert journal.once(key, lambda: timed_out) == journal.once(key, stop) == timed_out
+    assert journal.find(f"{key} ") is None
+
+    [entry] = (path for path in tmp_path.rglob("*") if path.is_file())
+    entry.write_bytes(entry.read_bytes()[:-1])
+    assert journal.once(key, lambda: crashed) == journal.find(key) == crashed
+
+
 def test_catching_up_tries_each_key_without_a_map_once(spark, folder, program, tmp_path):
     job = partial(extract.extract_missing, spark, LoadSources.of_tables(folder), f"{tmp_path}/runs", program)
     for waves in (Waves(4, stop), Waves(100, stop)):
