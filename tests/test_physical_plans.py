@@ -159,11 +159,14 @@ def test_whichever_side_of_the_keys_is_small_is_broadcast(spark, monkeypatch, ca
 
 
 @pytest.mark.parametrize("copies", [1, 2])
-def test_images_are_ranked_only_where_paths_repeat(spark, tmp_path, copies):
+@pytest.mark.parametrize(
+    ("job", "join"), [(export.export_images, "LeftOuter"), (export.export_image_archive, "LeftSemi")]
+)
+def test_images_are_ranked_only_where_paths_repeat(spark, tmp_path, copies, job, join):
     rows = [(name, "T0950", packed([1]), "casp13", 10.0) for name in ["T0950a", *["T0950b"] * copies]]
     table = inputs.table_path(add_rows(tmp_path, stored_candidates=rows), "stored_candidates")
-    text = "".join(plans_run(spark, lambda: export.export_images(spark, table, f"{tmp_path}/export")))
-    assert ("byte_order" in text) == ("BroadcastHashJoin LeftSemi" in text) == (copies > 1)
+    text = "".join(plans_run(spark, lambda: job(spark, table, f"{tmp_path}/export")))
+    assert ("byte_order" in text) == (f"BroadcastHashJoin {join}" in text) == (copies > 1)
 
 
 def test_a_batch_reads_only_the_facts_of_its_targets_buckets(spark, odd_data, tmp_path, capsys):
