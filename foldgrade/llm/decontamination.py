@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from foldgrade.llm.arrays import ranges
 from foldgrade.llm.frames import attach, document_key, text_function, unused_name
-from foldgrade.llm.latent_index import PASSAGE_WORDS, LatentIndex, Passages, inverse_frequencies, sample_texts
+from foldgrade.llm.latent_index import PASSAGE_WORDS, LatentIndex, Passages, inverse_frequencies
 from foldgrade.operators.skew import with_running_total
 from foldgrade.session import materialize_table, per_worker
 
@@ -34,15 +34,14 @@ _MATCH = "STRUCT<item_id: BIGINT, overlap: DOUBLE, has_answer: BOOLEAN>"
 class Search:
     """How candidates are found.
 
-    The SVD is fitted on ``sample_size`` documents; term weights and the search cover all of them. The
-    benchmark is cut into blocks of about ``block_bytes``, each with its own SVD; blocks of many more items
-    than twice the ``rank`` give many false candidates. A pass over the corpus splits each text into words
-    once, and searches ``blocks_per_pass`` blocks, which bounds the broadcast at about 8 MB for each.
+    Term weights, the SVD and the search all cover every document. The benchmark is cut into blocks of about
+    ``block_bytes``, each with its own SVD; blocks of many more items than twice the ``rank`` give many false
+    candidates. A pass over the corpus splits each text into words once, and fits or searches
+    ``blocks_per_pass`` blocks, which bounds the broadcast at about 8 MB for each.
     """
 
     rank: int = 192
     min_cosine: float = 0.3
-    sample_size: int = 1_000
     block_bytes: int = 96 << 10
     blocks_per_pass: int = 16
 
@@ -92,16 +91,14 @@ def drop_leaks(
 def _leaks(docs: DataFrame, benchmark: DataFrame, search: Search, evidence: Evidence) -> DataFrame:
     """The ``key`` and the ``matches`` from all blocks of each document that has any."""
     spark, key = docs.sparkSession, F.struct(*document_key()).alias("key")
-    idf, sample = inverse_frequencies(docs), sample_texts(docs, search.sample_size)
+    idf = inverse_frequencies(docs)
     found = docs.select(key, F.lit(None).cast(_MATCH).alias("match")).where("false")
     blocks = (_read_items(block, evidence) for block in _blocks(benchmark, search.block_bytes))
-    matchers = (
-        Matcher(LatentIndex.fit(queries, sample, idf, search.rank), queries, items, search, evidence)
-        for queries, items in blocks
-        if len(queries.rows)
-    )
-    while together := list(islice(matchers, search.blocks_per_pass)):
-        matches = F.explode(_matches(spark, together)).alias("match")
+    with_words = (block for block in blocks if len(block[0].rows))
+    while together := list(islice(with_words, search.blocks_per_pass)):
+        indexes = LatentIndex.fit([queries for queries, _ in together], docs, idf, search.rank)
+        matchers = [Matcher(index, *block, search, evidence) for index, block in zip(indexes, together)]
+        matches = F.explode(_matches(spark, matchers)).alias("match")
         found = found.unionByName(materialize_table(docs.select(key, matches)))
     return materialize_table(found.groupBy("key").agg(F.expr("sort_array(collect_set(match)) AS matches")))
 

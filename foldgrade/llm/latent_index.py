@@ -6,7 +6,7 @@ matrix. All other terms still count in a passage's length.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,18 +15,20 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from foldgrade.functions.arrow import stacked
+from foldgrade.functions.arrow import kernel_inputs
 from foldgrade.llm.arrays import Words, hash_strings, is_digit, is_letter, lists, offsets_of, owners
-from foldgrade.llm.frames import document_sample, text_blocks
-from foldgrade.session import materialize_table, per_worker
+from foldgrade.llm.frames import text_blocks
+from foldgrade.session import per_worker
 
 PASSAGE_WORDS = 32
 STRIDE = PASSAGE_WORDS // 2
 
 # Terms are counted in this many hash slots, which bounds the table of weights.
 _SLOTS = 1 << 17
-_SAMPLE_PARTITIONS = 6
 _OVERSAMPLING = 16
+_ITERATIONS = 3
+_TASKS_PER_CORE = 3
+_TERMS_PER_PART = 16
 _ROWS_AT_ONCE = 512
 
 # Unicode ranges, without their ends: general, CJK and full-width punctuation.
@@ -114,13 +116,21 @@ class SparseRows:
         return product
 
     def transposed(self, width: int) -> SparseRows:
-        order = np.argsort(self.columns, kind="stable")
+        order = np.argsort(self.columns.astype(np.min_scalar_type(width)), kind="stable")
         return SparseRows(
             offsets_of(np.bincount(self.columns, minlength=width)),
             owners(self.offsets)[order],
             self.values[order],
         )
 
+    def gram_product(self, thin: np.ndarray) -> np.ndarray:
+        """AᵀA times ``thin``, where A is this matrix."""
+        return self.transposed(len(thin)) @ (self @ thin)
+
+    def mass(self) -> float:
+        """The sum of the squared entries."""
+        return float(np.square(self.values).sum())
+
 
 @dataclass(frozen=True)
 class TermSpace:
@@ -152,26 +162,31 @@ class LatentIndex:
     queries: np.ndarray
 
     @classmethod
-    def fit(
-        cls, queries: Passages, sample: DataFrame, idf: np.ndarray, rank: int, passes: int = 3
-    ) -> LatentIndex:
-        """Randomised subspace iteration (Halko, Martinsson and Tropp 2011) on the passages of ``sample``.
+    def fit(cls, blocks: list[Passages], docs: DataFrame, idf: np.ndarray, rank: int) -> list[LatentIndex]:
+        """An index for each block of queries, fitted on all passages of ``docs`` in one shared pass.
 
-        The matrix A stays on the executors; each pass brings back only AᵀA times a thin matrix. The
-        queries are rows of it too, weighted to have as much mass as all the others.
+        The matrix A stays on the executors; the pass brings back only AᵀA times a thin matrix, which spans
+        the queries' own leading directions. The queries are rows of A too, with as much mass as all others.
         """
-        space = TermSpace(queries.terms, idf)
-        wanted, width = space.vectors(queries), len(space.terms)
-        product = np.random.default_rng(0).standard_normal(
-            (width, min(rank + _OVERSAMPLING, width)), np.float32
-        )
-        for _ in range(passes):
-            basis = np.linalg.qr(product).Q
-            own = wanted.transposed(width) @ (wanted @ basis) / np.square(wanted.values).sum()
-            product = own + _gram_product(sample, space, basis)
-        basis = np.ascontiguousarray(
-            basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1][:, :rank]
-        )
+        spaces, probes = [TermSpace(queries.terms, idf) for queries in blocks], []
+        wanted = [space.vectors(queries) for space, queries in zip(spaces, blocks)]
+        for space, own in zip(spaces, wanted):
+            shape = len(space.terms), min(rank + _OVERSAMPLING, len(space.terms))
+            start = np.random.default_rng(0).standard_normal(shape, np.float32)
+            probes.append(_leading_vectors(own.gram_product, start))
+        sketches = _gram_products(docs, spaces, probes)
+        return [cls._of_sketch(*parts, rank) for parts in zip(spaces, wanted, probes, sketches)]
+
+    @classmethod
+    def _of_sketch(
+        cls, space: TermSpace, wanted: SparseRows, probe: np.ndarray, sketch: np.ndarray, rank: int
+    ) -> LatentIndex:
+        """The corpus's AᵀA is taken as root times rootᵀ, its Nyström approximation (Tropp et al. 2017)."""
+        values, vectors = np.linalg.eigh(probe.T @ sketch)
+        kept = values > 1e-5 * values[-1]
+        root = sketch @ (vectors[:, kept] * np.sqrt(wanted.mass() / values[kept]))
+        basis = _leading_vectors(lambda thin: wanted.gram_product(thin) + root @ (root.T @ thin), probe)
+        basis = np.ascontiguousarray(basis[:, :rank])
         latent = wanted @ basis
         return cls(space, basis, latent / np.maximum(np.square(latent).sum(axis=1, keepdims=True), 1e-12))
 
@@ -206,32 +221,52 @@ def inverse_frequencies(docs: DataFrame) -> np.ndarray:
     return np.log1p(counts[_SLOTS] / counts[:_SLOTS]).astype(np.float32)
 
 
-def sample_texts(docs: DataFrame, size: int) -> DataFrame:
-    """At most ``size`` whole texts to fit indexes on."""
-    return materialize_table(document_sample(docs, size).repartition(_SAMPLE_PARTITIONS).select("text"))
-
-
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Passages]:
     return (Passages.of(texts) for _, texts in text_blocks(batches))
 
 
-def _gram_product(sample: DataFrame, space: TermSpace, basis: np.ndarray) -> np.ndarray:
-    """AᵀA times ``basis`` over the squared norm of A, summed from a fixed number of tasks."""
-    shared = per_worker(sample.sparkSession, lambda: (space, basis))
+def _leading_vectors(multiply: Callable[[np.ndarray], np.ndarray], start: np.ndarray) -> np.ndarray:
+    """A symmetric matrix's leading eigenvectors by subspace iteration (Halko, Martinsson and Tropp 2011)."""
+    product = start
+    for _ in range(_ITERATIONS):
+        basis = np.linalg.qr(product).Q
+        product = multiply(basis)
+    return basis @ np.linalg.eigh(basis.T @ product).eigenvectors[:, ::-1].copy()
+
+
+def _gram_products(docs: DataFrame, spaces: list[TermSpace], probes: list[np.ndarray]) -> list[np.ndarray]:
+    """In each space, AᵀA times its probe over the squared norm of A, whose rows are all passages."""
+    shared = per_worker(docs.sparkSession, lambda: list(zip(spaces, probes)))
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own_space, thin = shared()
-        product, mass = np.zeros_like(thin), 0.0
+        products = [np.zeros_like(probe) for _, probe in shared()]
+        masses = np.zeros(len(products))
         for passages in _passages(batches):
-            rows = own_space.vectors(passages)
-            product += rows.transposed(len(thin)) @ (rows @ thin)
-            mass += float(np.square(rows.values).sum())
-        yield pa.record_batch({"product": lists([0, product.size], product.ravel()), "mass": [mass]})
-
-    parts = (
-        sample.coalesce(_SAMPLE_PARTITIONS)
-        .mapInArrow(multiply, "product ARRAY<FLOAT>, mass DOUBLE")
-        .toArrow()
-    )
-    mass = pc.sum(parts["mass"]).as_py()
-    return stacked(parts["product"]).sum(axis=0).reshape(basis.shape) / mass if mass else np.zeros_like(basis)
+            for block, (space, probe) in enumerate(shared()):
+                rows = space.vectors(passages)
+                products[block] += rows.gram_product(probe)
+                masses[block] += rows.mass()
+        for block in np.flatnonzero(masses):
+            flat = products[block].ravel()
+            starts = np.arange(0, len(flat), _TERMS_PER_PART * products[block].shape[1])
+            blocks, mass = (np.full(len(starts), value) for value in (block, masses[block]))
+            yield pa.record_batch([blocks, starts, lists(np.append(starts, len(flat)), flat), mass], names)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {}
+        for block, start, product, mass in kernel_inputs(batches):
+            totals[block, start] = totals.get((block, start), 0) + np.append(product, mass)
+        for (block, start), total in totals.items():
+            product = lists([0, len(total) - 1], total[:-1].astype(np.float32))
+            yield pa.record_batch([[block], [start], product, total[-1:]], names)
+
+    # A task's products are equally large however much it reads, so there are only a few tasks per core.
+    tasks = _TASKS_PER_CORE * docs.sparkSession.sparkContext.defaultParallelism
+    fields = {"block": "BIGINT", "start": "BIGINT", "product": "ARRAY<FLOAT>", "mass": "DOUBLE"}
+    names, schema = list(fields), ", ".join(map(" ".join, fields.items()))
+    parts = docs.select("text").coalesce(tasks).mapInArrow(multiply, schema)
+    summed = parts.repartition("block", "start").mapInArrow(add_up, schema).toArrow()
+    sketches = [np.zeros_like(probe) for probe in probes]
+    for block, start, product, mass in kernel_inputs(summed.to_batches()):
+        sketches[block].flat[start : start + len(product)] = product / mass
+    return sketches
