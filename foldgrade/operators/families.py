@@ -20,7 +20,7 @@ as any exact method can be, but it is spread over the cluster and emits only for
 from __future__ import annotations
 
 from fractions import Fraction
-from itertools import product
+from itertools import combinations_with_replacement, product
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,9 @@ MODELS_PER_BLOCK = 4_000
 _CONTACT = [*GROUP, "contact"]
 _BUCKET = ["leader"]
 _EDGES = "a BIGINT, b BIGINT"
-_SETS_AT_ONCE = 4_096
+
+# Where all sets are alike, comparing two runs of them takes about 60 bytes for every pair.
+_SETS_AT_ONCE = 768
 
 # The work of step 3 grows with this, and small blocks already connect nearly everything.
 _FIRST_PASS_BLOCK = 400
@@ -173,18 +175,26 @@ def _bucket_entries(shapes: DataFrame, similarity: Fraction) -> DataFrame:
 def _spanning_forest(left: pa.Table, right: pa.Table, similarity: Fraction) -> pa.Table:
     """At most one edge per family, connecting the same families as all links between the sides."""
     families = np.union1d(left["family"], right["family"])
-    left, right = (
-        side.append_column("node", [families.searchsorted(side["family"])]) for side in (left, right)
-    )
-    roots = families[_linked_roots(len(families), left, right, similarity)]
+    sides = [left] if left is right else [left, right]
+    sides = [side.append_column("node", [families.searchsorted(side["family"])]) for side in sides]
+    roots = families[_linked_roots(len(families), sides[0], sides[-1], similarity)]
     return pa.table({"a": families[roots != families], "b": roots[roots != families]})
 
 
 def _linked_roots(n_nodes: int, left: pa.Table, right: pa.Table, similarity: Fraction) -> np.ndarray:
-    """For each ``node``, the least one that links between the sides' ``contacts`` connect it with."""
-    roots = np.arange(n_nodes)
-    for one, other in product(left.to_batches(_SETS_AT_ONCE), right.to_batches(_SETS_AT_ONCE)):
-        first, second = similar_sets(ragged(one["contacts"]), ragged(other["contacts"]), similarity)
-        first, second = one["node"].to_numpy()[first], other["node"].to_numpy()[second]
-        roots = component_roots(n_nodes, roots[first], roots[second])[roots]
+    """For each ``node``, the least one that links between the sides' ``contacts`` connect it with.
+
+    Every pair of sets lies in one small tile, and only the roots outlast a tile. So memory grows with the
+    sets, not with their links. A tile whose sets are all connected already can add nothing.
+    """
+    roots, runs = np.arange(n_nodes), left.to_batches(_SETS_AT_ONCE)
+    if left is right:
+        pairs = combinations_with_replacement(runs, 2)
+    else:
+        pairs = product(runs, right.to_batches(_SETS_AT_ONCE))
+    for one, other in pairs:
+        own, others = (roots[run["node"].to_numpy()] for run in (one, other))
+        if len(np.union1d(own, others)) > 1:
+            first, second = similar_sets(ragged(one["contacts"]), ragged(other["contacts"]), similarity)
+            roots = component_roots(n_nodes, own[first], others[second])[roots]
     return roots

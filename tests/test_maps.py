@@ -1,9 +1,11 @@
 """Queries on stored maps that SQL can't state, against brute force."""
 
+import tracemalloc
 from collections import defaultdict
 from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from foldgrade.functions import graphs
@@ -175,3 +177,18 @@ def test_a_shape_is_copied_far_less_often_than_it_has_rare_contacts(spark):
     rows = [("T1", 99, sorted(random.choice(700, 600, replace=False).tolist()), n) for n in range(60)]
     shapes = small_frame(spark, rows, "protein_id STRING, side INT, contacts ARRAY<INT>, family BIGINT")
     assert families._bucket_entries(shapes, families.SIMILARITY).count() < 10 * len(rows)
+
+
+@pytest.mark.parametrize("is_one_table", [True, False])
+def test_a_full_block_of_alike_models_is_linked_in_little_memory(is_one_table):
+    size = families.MODELS_PER_BLOCK
+    contacts = [[*range(n % 2 * 20, n % 2 * 20 + 20), 100 + n] for n in range(size)]
+    models = pa.table({"family": np.arange(size), "contacts": contacts})
+    tracemalloc.start()
+    try:
+        forest = families._spanning_forest(models, models if is_one_table else models[:], families.SIMILARITY)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert forest.to_pylist() == [{"a": n, "b": n % 2} for n in range(2, size)]
+    assert peak < 64 << 20
