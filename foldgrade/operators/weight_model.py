@@ -7,17 +7,20 @@ Check :meth:`WeightModel.errors` on your own runs before mixing such maps with s
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.errors import NoTrainingDataError
 from foldgrade.functions import geometry
-from foldgrade.functions.arrow import apply_kernel
+from foldgrade.functions.arrow import apply_kernel, cut_by_size, kernel_inputs, row_bytes
 from foldgrade.operators import atoms
 from foldgrade.operators.runs import WEIGHTS, latest_good_output
+from foldgrade.session import materialize_table, use_small_batches
 
 # The standard amino acids. All other residue names count as one further type, number 0.
 RESIDUE_TYPES = (
@@ -30,6 +33,10 @@ BIN_WIDTH = 0.005
 
 _N_TYPES = len(RESIDUE_TYPES) + 1
 _FITTING_STEPS = 20
+_PAIR_BYTES_AT_ONCE = 8 << 20
+
+# What is kept of the residue pairs in one distance bin with one pair of types.
+_TOTALS = {"n": "sum", "least": "min", "distance": "sum", "weight": "sum"}
 
 # A map with this relative error counts half.
 _USUAL_ERROR = 0.005
@@ -38,9 +45,14 @@ _TYPE = f"array_position(split('{' '.join(RESIDUE_TYPES)}', ' '), {atoms.RESIDUE
 _TRACE = f"coalesce({atoms.alpha_carbons(type=_TYPE)}, array()) AS trace"
 
 
+def with_traces(files: DataFrame) -> DataFrame:
+    """Replace ``body`` by ``trace``, its alpha carbons. The result can stand for the files in this module."""
+    return files.selectExpr("* EXCEPT (body)", _TRACE) if "body" in files.columns else files
+
+
 def logged_maps(structure_files: DataFrame, runs: DataFrame) -> DataFrame:
     """Each file's alpha carbons with its latest good matrix."""
-    traces = structure_files.selectExpr("object_key", _TRACE)
+    traces = with_traces(structure_files).select("object_key", "trace")
     logged = traces.join(latest_good_output(runs).hint("merge"), "object_key")
     return logged.selectExpr("object_key", "trace", f"{WEIGHTS} AS weights")
 
@@ -65,31 +77,38 @@ class WeightModel:
         100,000 for each factor of ten in distance, and the fit needs only those. A matrix without a
         row for each alpha carbon can't be lined up with its file; :meth:`errors` reports it.
 
-        A few runs belong to another version of their file. So ``logged`` is read twice, and in the second
-        fit a map counts the less, the further it is from the first.
+        A few runs belong to another version of their file. So there are two fits, and in the second a map
+        counts the less, the further it is from the first. ``logged`` is computed once for both.
         """
-        aligned = logged.select("trace", "weights").where("size(weights) = pow(size(trace), 2)")
-        return cls._weighted_fit(aligned, cls._weighted_fit(aligned, None))
+        use_small_batches(logged.sparkSession)
+        maps = materialize_table(logged.select("trace", "weights"))
+        return cls._weighted_fit(maps, cls._weighted_fit(maps, None))
 
     @classmethod
-    def _weighted_fit(cls, aligned: DataFrame, rough: WeightModel | None) -> WeightModel:
+    def _weighted_fit(cls, maps: DataFrame, rough: WeightModel | None) -> WeightModel:
         def observe(trace: np.ndarray, weights: np.ndarray) -> tuple:
             first, second, distance, types = _residue_pairs(trace)
             error = (rough and rough._error(trace, weights)[0]) or 0
             trust = 1 / (1 + (error / _USUAL_ERROR) ** 2)
-            return trust, distance, types, weights[first * len(trace) + second]
+            return np.full(len(types), trust), distance, types, weights[first * len(trace) + second]
 
-        outputs = "trust DOUBLE, distance ARRAY<DOUBLE>, types ARRAY<BIGINT>, weight ARRAY<DOUBLE>"
-        cells = (
-            apply_kernel(aligned, observe, ["trace", "weights"], outputs)
-            .selectExpr("trust", "inline(arrays_zip(distance, types, weight))")
-            .groupBy(F.expr(f"floor(log1p(distance) / {BIN_WIDTH}) AS bin"), "types")
-            .agg(
-                F.expr("sum(trust) AS n"),
-                F.expr("min(IF(weight = 0, double('inf'), abs(weight))) AS least"),
-                F.expr("sum(trust * distance) AS distance"),
-                F.expr("sum(trust * weight) AS weight"),
+        def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            observed = (
+                observe(trace, weights)
+                for trace, weights in kernel_inputs(batches)
+                if trace is not None and weights is not None and len(weights) == len(trace) ** 2
             )
+            so_far = []
+            for pairs in cut_by_size(observed, row_bytes, _PAIR_BYTES_AT_ONCE):
+                so_far = [_merged([*so_far, _cells(*map(np.concatenate, zip(*pairs)))])]
+            for totals in so_far:
+                yield from totals.to_batches()
+
+        schema = f"bin BIGINT, types BIGINT, {', '.join(f'{name} DOUBLE' for name in _TOTALS)}"
+        cells = (
+            maps.mapInArrow(tally, schema)
+            .groupBy("bin", "types")
+            .agg(*(F.expr(f"{total}({name}) AS {name}") for name, total in _TOTALS.items()))
             .toArrow()
         )
         if not len(cells):
@@ -112,8 +131,7 @@ class WeightModel:
         def kernel(trace: np.ndarray) -> tuple | None:
             return (len(trace), self._matrix(trace).ravel()) if len(trace) else None
 
-        traces = files.selectExpr("* EXCEPT (body)", _TRACE)
-        return apply_kernel(traces, kernel, ["trace"], "side INT, weights ARRAY<DOUBLE>")
+        return apply_kernel(with_traces(files), kernel, ["trace"], "side INT, weights ARRAY<DOUBLE>")
 
     def errors(self, logged: DataFrame) -> DataFrame:
         """For each of :func:`logged_maps`, the summed absolute error over the summed weights.
@@ -139,6 +157,20 @@ class WeightModel:
         return matrix + matrix.T
 
 
+def _cells(trust: np.ndarray, distance: np.ndarray, types: np.ndarray, weight: np.ndarray) -> pa.Table:
+    """Each residue pair's bin, types and share of the :data:`_TOTALS`. Infinite distances get a last bin."""
+    bins = np.fmin(np.log1p(distance) / BIN_WIDTH, 1 << 30).astype(np.int64)
+    least = np.where(weight == 0, np.inf, np.abs(weight))
+    return pa.table([bins, types, trust, least, trust * distance, trust * weight], ["bin", "types", *_TOTALS])
+
+
+def _merged(cells: list[pa.Table]) -> pa.Table:
+    """The :data:`_TOTALS` of ``cells``, with one row per bin and pair of types."""
+    groups = pa.concat_tables(cells).group_by(["bin", "types"], use_threads=False)
+    names = {f"{name}_{total}": name for name, total in _TOTALS.items()}
+    return groups.aggregate(list(_TOTALS.items())).rename_columns(names).select(cells[0].column_names)
+
+
 def _residue_pairs(trace: np.ndarray) -> tuple[np.ndarray, ...]:
     first, second = np.triu_indices(len(trace), 1)
     one, other = trace["type"][first], trace["type"][second]

@@ -6,9 +6,9 @@ from foldgrade.jobs import audit, extract, grade, train
 from foldgrade.operators import comparisons, runs, structures
 from foldgrade.operators.manifests import has_source
 from foldgrade.operators.regression import HELD_OUT_SOURCE
-from foldgrade.operators.weight_model import WeightModel, logged_maps
+from foldgrade.operators.weight_model import WeightModel, logged_maps, with_traces
 from foldgrade.plans.fitting import empty_without_training_data
-from foldgrade.session import materialize, new_folder
+from foldgrade.session import materialize, materialize_table, new_folder
 from foldgrade.sources.inputs import LoadSources, read_table, table_path
 
 
@@ -33,9 +33,8 @@ def contact_maps(
     return structures.contact_weights(files, cutoff).where("side IS NOT NULL")
 
 
-def _logged(spark: SparkSession, data_dir: str, keys: str = "true") -> DataFrame:
-    attempts = read_table(spark, data_dir, "extractor_runs")
-    return logged_maps(_files(spark, data_dir).where(keys), attempts.where(keys))
+def _logged(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logged_maps(_files(spark, data_dir), read_table(spark, data_dir, "extractor_runs"))
 
 
 @empty_without_training_data("object_key STRING, side INT, weights ARRAY<DOUBLE>", due=contact_maps)
@@ -46,8 +45,10 @@ def original_contact_weights(
 
     The runs of the source ``held_out`` aren't used, so its maps show how well new files are matched.
     """
-    model = WeightModel.fit(_logged(spark, data_dir, f"NOT {has_source(held_out)}"))
-    return model.contact_weights(_files(spark, data_dir)).where("side IS NOT NULL")
+    traces, training = materialize_table(with_traces(_files(spark, data_dir))), f"NOT {has_source(held_out)}"
+    attempts = read_table(spark, data_dir, "extractor_runs")
+    model = WeightModel.fit(logged_maps(traces.where(training), attempts.where(training)))
+    return model.contact_weights(traces).where("side IS NOT NULL")
 
 
 @empty_without_training_data(
