@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import inspect
+import shutil
 from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from foldgrade import sample_extractor
+from foldgrade import quick_extractor, sample_extractor
 from foldgrade.jobs.run_log import Waves, extraction
 from foldgrade.operators import atoms, runs
 from foldgrade.operators.candidates import with_extractor_output
@@ -37,9 +38,12 @@ def load_atoms(spark: SparkSession, sources: LoadSources, output: str) -> DataFr
 def sample_command(spark: SparkSession, key_only: bool = False) -> list[str]:
     """The command that runs :mod:`foldgrade.sample_extractor` with the executors' own Python.
 
-    With ``key_only`` it expects a store and a key, instead of a key and its file.
+    With ``key_only`` it expects a store and a key, instead of a key and its file. If the executors have
+    Perl, the command starts with :mod:`foldgrade.quick_extractor`, which gives the same results sooner.
     """
     command = [spark.sparkContext.pythonExec, "-I", "-S", "-B", "-c", inspect.getsource(sample_extractor)]
+    if spark.range(0, 1, 1, 1).select(F.udf(lambda _: shutil.which("perl"))("id")).first()[0]:
+        command = ["perl", "-e", quick_extractor.PROGRAM, "--", *command, "--"]
     return [*command, "--store"] if key_only else command
 
 
