@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -39,7 +40,7 @@ def log_progress(finished: int, planned: int) -> None:
 
 @dataclass(frozen=True)
 class Waves:
-    """About how many ``keys`` run between two commits, by default :data:`KEYS_PER_CORE` for each core.
+    """About how many ``keys`` run between two commits; see :meth:`count` for the default.
 
     Readers of the log see a wave's runs once it ends. Each wave waits for its slowest task, so larger ones
     use the cluster better. ``on_commit`` is told how many waves are logged, and how many were planned.
@@ -48,6 +49,16 @@ class Waves:
     keys: int | None = None
     on_commit: Callable[[int, int], None] = log_progress
 
+    def count(self, n_keys: int, cores: int) -> int:
+        """How many waves ``n_keys`` keys run in.
+
+        By default a job of n waves runs n times :data:`KEYS_PER_CORE` keys per core in each. A commit idles
+        the cluster and records all earlier waves, so waves of a fixed size would cost quadratic time.
+        """
+        if self.keys:
+            return -(-n_keys // self.keys)
+        return math.ceil(math.sqrt(n_keys / (KEYS_PER_CORE * cores)))
+
 
 @dataclass(frozen=True)
 class Extraction:
@@ -83,7 +94,7 @@ class Extraction:
         if not count:
             return
         cores = spark.sparkContext.defaultParallelism
-        n_waves = -(-count // (waves.keys or KEYS_PER_CORE * cores))
+        n_waves = waves.count(count, cores)
         inputs = program_inputs(pending, structure_files and structure_files(pending), n_waves * cores)
         staged = new_folder(spark, "waves")
         # The partitioning uses this hash too, so each partition lies within one wave.

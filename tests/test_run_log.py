@@ -7,7 +7,7 @@ from functools import partial
 import pytest
 
 from foldgrade import cli
-from foldgrade.jobs import extract
+from foldgrade.jobs import extract, run_log
 from foldgrade.jobs.run_log import Waves
 from foldgrade.operators import candidates, keys, runs
 from foldgrade.session import small_frame
@@ -63,6 +63,16 @@ def test_after_a_stop_no_logged_key_starts_again(spark, folder, program, tmp_pat
     assert len({*first_ids, *again}) == 2 * len(KEYS) and max(first_ids) < min(again) and max(again) < 100
 
 
+def test_a_larger_job_runs_in_larger_waves(spark, folder, program, tmp_path, monkeypatch):
+    monkeypatch.setattr(run_log, "KEYS_PER_CORE", 1)
+    commits = []
+    waves = Waves(on_commit=lambda *progress: commits.append(progress))
+    extract.extract_maps(spark, LoadSources.of_tables(folder), f"{tmp_path}/runs", program, waves=waves)
+    assert commits == [(1, 2), (2, 2)] and starts(tmp_path) == Counter(KEYS)
+    assert [Waves().count(n_keys, 3) for n_keys in (1, 3, 4, 30_000)] == [1, 1, 2, 100]
+    assert Waves(7).count(30_000, 3) == 4_286
+
+
 def test_a_worker_that_dies_within_a_wave_loses_only_the_running_program(spark, folder, settings, tmp_path):
     # With all files of the wave in one task, the sixth start kills its worker after five finished runs.
     settings("spark.sql.files.minPartitionNum", "1")
