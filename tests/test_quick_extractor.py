@@ -9,8 +9,10 @@ import numpy as np
 import pytest
 
 from foldgrade import sample_extractor
+from foldgrade.jobs import extract
 from foldgrade.jobs.extract import sample_command
-from tests.support import atom_line, random_walk, trace_text
+from foldgrade.plans.structures import external_features
+from tests.support import add_rows, assert_rows, at, atom_line, random_walk, trace_text
 
 USUAL = [
     "",
@@ -58,3 +60,13 @@ def test_usual_files_start_no_python_where_there_is_perl(spark):
     for body in USUAL:
         started = b"import sys" in outcome([*command, "key", "present"], body)[1]
         assert started == (shutil.which("perl") is None)
+
+
+def test_a_usual_files_features_need_no_python_program_where_there_is_perl(spark, tmp_path, monkeypatch):
+    command = ["false" if part == spark.sparkContext.pythonExec else part for part in sample_command(spark)]
+    monkeypatch.setattr(extract, "sample_command", lambda _: command)
+    key = "raw/native/casp8/T1"
+    files = [(key, trace_text([(0, 0, 0), (8, 0, 0)]), at(0))]
+    folder = add_rows(tmp_path, candidate_manifest=[], native_manifest=[(key,)], structure_files=files)
+    expected = (2, [0, 1, 1, 0], None) if shutil.which("perl") else (None, None, "failed")
+    assert_rows(external_features(spark, folder), [(key, *expected)])
