@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import select
 import signal
 import subprocess
 from collections.abc import Sequence
@@ -69,11 +70,25 @@ def run_programs(
     return apply_kernel(inputs, kernel, inputs.columns, outputs)
 
 
+class _Program(subprocess.Popen):
+    """A process whose end is noticed at once, also under a time limit.
+
+    ``Popen`` polls for the end, and its pauses of a millisecond or more are a good part of a short run.
+    It still does so on systems without Linux's process descriptors.
+    """
+
+    def wait(self, timeout: float | None = None) -> int:
+        if timeout is not None and self.poll() is None and hasattr(os, "pidfd_open"):
+            with suppress(OSError), open(os.pidfd_open(self.pid), "rb", buffering=0) as descriptor:
+                ended = select.poll()
+                ended.register(descriptor, select.POLLIN)
+                timeout = None if ended.poll(max(timeout, 0) * 1000) else 0
+        return super().wait(timeout)
+
+
 def _run(arguments: list[str], stdin: bytes, time_limit: float) -> tuple[int | None, str]:
     try:
-        process = subprocess.Popen(
-            arguments, stdin=subprocess.PIPE, stdout=subprocess.PIPE, start_new_session=True
-        )
+        process = _Program(arguments, stdin=subprocess.PIPE, stdout=subprocess.PIPE, start_new_session=True)
     except (OSError, ValueError):
         return NOT_STARTED, ""
     with process:
