@@ -20,8 +20,11 @@ from foldgrade.session import materialize_table, use_small_batches
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that score under 0.3, as null and empty texts do; exactly 0.3 stays."""
-    return drop_rejected(docs, CompressionClassifier.fit(docs, inputs.training_labels(spark, sf_dir)))
+    """Drop the documents that score under 0.3, as null and empty texts do; exactly 0.3 stays.
+
+    The classifier learns from every labelled document that isn't held out.
+    """
+    return drop_rejected(docs, CompressionClassifier.fit_all(docs, inputs.training_labels(spark, sf_dir)))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from foldgrade.llm.boosted_trees import sigmoid
-from foldgrade.llm.frames import labelled_sample, text_function
-from foldgrade.session import materialize_table, small_frame
+from foldgrade.llm.frames import clear_labels, document_key, labelled_sample, materialize_keys, text_function
+from foldgrade.operators.skew import with_running_total
+from foldgrade.session import materialize_table, per_worker, small_frame
 
 MAX_EXAMPLES = 20_000
 MAX_SAMPLE_BYTES = 48 << 20
+SHARD_BYTES = 16 << 20
 DICTIONARY_BYTES = 1 << 20
 MIN_SCORE = 0.3
 
@@ -35,6 +37,9 @@ _ENOUGH_TO_CALIBRATE = 100
 # Savings beyond this count logarithmically, or copies of the examples would dominate the calibration.
 _CLEAR_SAVING = 0.02
 
+# Zstandard's trainer needs many short texts, so long ones reach it in pieces.
+_PIECE_BYTES = 4 << 10
+
 
 @dataclass(frozen=True)
 class CompressionClassifier:
@@ -71,6 +76,44 @@ class CompressionClassifier:
         fitted = sample.mapInArrow(train, "bad BINARY, good BINARY, weights ARRAY<DOUBLE>").first()
         return cls(bytes(fitted.bad), bytes(fitted.good), tuple(fitted.weights)) if fitted else cls(b"", b"")
 
+    @classmethod
+    def fit_all(
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        shard_bytes: int = SHARD_BYTES,
+        dictionary_bytes: int = DICTIONARY_BYTES,
+    ) -> CompressionClassifier:
+        """Like :meth:`fit`, but every labelled document trains the dictionaries and calibrates the scores.
+
+        A worker holds about ``shard_bytes`` of text at a time. For the calibration, each text is measured
+        with dictionaries that were trained without its fold. Repeated rows count once.
+        """
+        if shard_bytes < _FOLDS * dictionary_bytes:
+            raise ValueError(f"a shard must have room for {_FOLDS} dictionaries")
+        texts = docs.select("doc_id", "text").where("text != ''")
+        folds = _deal_into_folds(texts, labels)
+        totals = folds.groupBy("label", "fold").sum("size").collect()
+        sizes = {(label, fold): size for label, fold, size in totals}
+        # Only a label with two examples has a second fold.
+        if (0, 1) not in sizes or (1, 1) not in sizes:
+            return cls(b"", b"")
+        # The folds grow with the corpus, so they aren't broadcast. Both passes below share this join.
+        joined = texts.join(folds.hint("merge"), "doc_id")
+        examples = materialize_table(
+            joined.selectExpr("label", "fold", "xxhash64(doc_id, text) AS draw", "binary(text) AS text")
+        )
+        rarer = min(sum(sizes.get((label, fold), 0) for fold in range(_FOLDS)) for label in (0, 1))
+        size = min(dictionary_bytes, max(rarer * 2 // 5, 1))
+        # The fold after the last is empty, so the model without it has learned from all texts.
+        copies = _condensed(examples, sizes, shard_bytes, dictionary_bytes).selectExpr(
+            "label", f"explode(array_remove(sequence(0, {_FOLDS}), fold)) AS without", "draw", "text"
+        )
+        trained = _dictionaries(copies, ["label", "without"], 2 * (_FOLDS + 1), size).collect()
+        found = {(label, without): bytes(text) for label, without, text in trained}
+        *models, whole = (cls(found[0, fold], found[1, fold]) for fold in range(_FOLDS + 1))
+        return replace(whole, weights=_platt_scaling_of_table(_cross_measures(examples, models)))
+
     @classmethod
     def _of_examples(cls, classes: list[list[bytes]], dictionary_bytes: int) -> CompressionClassifier:
         if min(map(len, classes)) < 2:
@@ -135,9 +178,68 @@ def _within_budget(examples: DataFrame, budget: int) -> DataFrame:
     return in_order.selectExpr("int(label) AS label", "binary(text) AS text")
 
 
-def _dictionary(texts: list[bytes], size: int) -> bytes:
+def _deal_into_folds(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``label``, ``fold`` and ``size`` in bytes; each label's ids go to the folds in turn."""
+    sized = texts.select(*document_key(), F.octet_length("text").alias("size")).distinct()
+    ids = sized.groupBy("doc_id").agg(F.sum("size").alias("size")).join(clear_labels(labels), "doc_id")
+    placed = with_running_total(ids, ["label"], ["draw", "doc_id"])
+    fold = f"int(below % {_FOLDS}) AS fold"
+    return materialize_keys(placed.selectExpr("doc_id", "int(label) AS label", fold, "size"))
+
+
+def _condensed(
+    examples: DataFrame, sizes: dict[tuple[int, int], int], shard_bytes: int, dictionary_bytes: int
+) -> DataFrame:
+    """Replace shards of texts by their dictionaries, and those in turn, until each label fits in a shard.
+
+    ``sizes`` has the bytes of each label and fold. No shard mixes labels or folds.
+    """
+    while _FOLDS * max(sizes.values()) > shard_bytes:
+        shards = {key: -(-size // shard_bytes) for key, size in sizes.items()}
+        counts = F.lit([[shards.get((label, fold), 1) for fold in range(_FOLDS)] for label in (0, 1)])
+        sharded = examples.withColumn("shard", F.pmod("draw", counts[F.col("label")][F.col("fold")]))
+        trained = _dictionaries(sharded, ["label", "fold", "shard"], sum(shards.values()), dictionary_bytes)
+        examples = trained.selectExpr("label", "fold", "shiftleft(bigint(fold), 32) + shard AS draw", "text")
+        sizes = {key: count * dictionary_bytes for key, count in shards.items()}
+    return examples
+
+
+def _dictionaries(examples: DataFrame, keys: list[str], groups: int, size: int) -> DataFrame:
+    """``keys`` and as ``text`` a dictionary for each of the ``groups``, trained on all its distinct draws."""
+
+    def train(group: pa.Table) -> pa.Table:
+        texts = group.sort_by("draw")["text"].to_pylist()
+        # The texts take turns, because the trainer stops for good within a long repetitive stretch.
+        turns = sorted((at, n) for n, text in enumerate(texts) for at in range(0, len(text), _PIECE_BYTES))
+        pieces = [texts[n][at : at + _PIECE_BYTES] for at, n in turns]
+        # By default the trainer would set the last quarter of the pieces aside.
+        dictionary = _dictionary(pieces, size, split_point=1.0)
+        return group.select(keys).slice(0, 1).append_column("text", pa.array([dictionary]))
+
+    distinct = examples.repartition(groups, *keys).dropDuplicates([*keys, "draw"])
+    return distinct.groupBy(*keys).applyInArrow(train, examples.select(*keys, "text").schema)
+
+
+def _cross_measures(examples: DataFrame, models: list[CompressionClassifier]) -> DataFrame:
+    """``label`` and ``inputs`` of each distinct example, as measured by the model for its fold."""
+    shared = per_worker(examples.sparkSession, lambda: models)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            folds = batch["fold"].to_numpy()
+            for fold in np.unique(folds):
+                own = batch.filter(folds == fold)
+                inputs = shared()[fold].measure(own["text"].to_pylist())
+                yield own.select(["label", "draw"]).append_column("inputs", pa.array(inputs.tolist()))
+
+    measured = examples.mapInArrow(measure, "label INT, draw BIGINT, inputs ARRAY<DOUBLE>")
+    return materialize_keys(measured.distinct().drop("draw"))
+
+
+def _dictionary(texts: list[bytes], size: int, **options: float) -> bytes:
     try:
-        return zstandard.train_dictionary(size, texts, k=200, d=8, level=_LEVEL, dict_id=1).as_bytes()
+        trained = zstandard.train_dictionary(size, texts, k=200, d=8, level=_LEVEL, dict_id=1, **options)
+        return trained.as_bytes()
     except zstandard.ZstdError:
         # Too few texts to choose segments from. Zstandard takes plain text as a dictionary too.
         return b"\n".join(texts)[-size:]
@@ -160,3 +262,21 @@ def _platt_scaling(bad: np.ndarray, good: np.ndarray) -> tuple[float, float, flo
         curvature = (inputs.T * chances * (1 - chances)) @ inputs + ridge * np.eye(3)
         weights += np.linalg.solve(curvature, inputs.T @ (targets - chances) - ridge * weights)
     return tuple(weights.tolist())
+
+
+def _platt_scaling_of_table(measures: DataFrame) -> tuple[float, float, float]:
+    """:func:`_platt_scaling` of a table of ``label`` and ``inputs``. Only each step's sums come back."""
+    counts = dict(measures.groupBy("label").count().collect())
+    target = F.when(F.col("label") == 0, 1 / (counts[0] + 2)).otherwise(1 - 1 / (counts[1] + 2))
+    inputs, chance = [F.col("inputs")[n] for n in range(3)], F.col("chance")
+    slopes = F.array(*(F.sum(x * (target - chance)) for x in inputs))
+    bends = F.array(*(F.sum(x * y * chance * (1 - chance)) for x in inputs for y in inputs))
+    weights, ridge = np.zeros(3), 1e-6
+    for _ in range(50):
+        margin = sum(x * weight for x, weight in zip(inputs, weights.tolist()))
+        slope, bend = measures.withColumn("chance", (1 + F.tanh(margin / 2)) / 2).agg(slopes, bends).first()
+        step = np.linalg.solve(np.reshape(bend, (3, 3)) + ridge * np.eye(3), slope - ridge * weights)
+        weights += step
+        if np.abs(step).max() < 1e-6:
+            break
+    return tuple(weights.tolist())

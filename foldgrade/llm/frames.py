@@ -106,6 +106,17 @@ def document_sample(docs: DataFrame, size: int) -> DataFrame:
     return lowest_draws(docs.select(F.xxhash64("doc_id", "text").alias("draw"), "text"), size)
 
 
+def clear_labels(labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``label`` and the id's hash, ``draw``, for each id labelled 0 or 1, but not both."""
+    return (
+        labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
+        .groupBy("doc_id")
+        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
+        .where("label = highest")
+        .select("doc_id", "label", F.xxhash64("doc_id").alias("draw"))
+    )
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     """``draw``, ``text`` and ``label`` of at most ``max_examples`` labelled documents.
 
@@ -113,13 +124,6 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     and a repeated id gives its smallest text. The ids with the lowest hashes (``draw``) are taken, so
     the sample doesn't depend on how the tables are laid out.
     """
-    labelled = (
-        labels.where("doc_id IS NOT NULL AND label IN (0, 1)")
-        .groupBy("doc_id")
-        .agg(F.min("label").alias("label"), F.max("label").alias("highest"))
-        .where("label = highest")
-        .select("doc_id", "label", F.xxhash64("doc_id").alias("draw"))
-    )
-    chosen = lowest_draws(labelled, max_examples)
+    chosen = lowest_draws(clear_labels(labels), max_examples)
     examples = docs.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("draw", "label").agg(F.min("text").alias("text"))
