@@ -6,7 +6,7 @@ from foldgrade import cli, sample_extractor
 from foldgrade.jobs import extract, load
 from foldgrade.sources.inputs import read_native_manifests
 from foldgrade.sources.tables import read_current
-from tests.support import assert_rows, packed, report_text, trace_text
+from tests.support import assert_rows, packed, plans_run, report_text, trace_text
 
 NEAR, FAR = trace_text([(0, 0, 0), (8, 0, 0)]), trace_text([(0, 0, 0), (9, 0, 0)])
 FILES = {
@@ -93,3 +93,28 @@ def test_a_stop_in_the_load_starts_no_program_again(spark, root, monkeypatch):
         run(spark, root, command)
     assert run(spark, root, command).count() == 5
     assert len((root / "started").read_text().split()) == 5
+
+
+def test_the_programs_output_is_checked_once(spark, root):
+    plans = plans_run(spark, lambda: run(spark, root, ["sh", "-c", "echo 7"]))
+    assert sum("not_square" in text for text in plans) == 1
+
+
+def test_every_bad_run_is_quarantined_whether_scored_repeated_or_no_longer_listed(spark, root, monkeypatch):
+    outputs = "*/T2/a) echo 1 2;; */gone) echo nan;; */unscored) ;; r/n/*) exit 3;; *) echo 7;;"
+    command = ["sh", "-c", f'case "$1" in {outputs} esac']
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(load, "_publish", lambda *_: 1 / 0)
+        run(spark, root, command)
+    (root / "solved.lst").write_text("")
+
+    assert_rows(run(spark, root, command), [("8", "a", "T1", packed([7]), "x", 10.0)])
+    assert_rows(
+        read_current(spark, f"{root}/out/quarantine").where("kind = 'contact_map'").drop("kind"),
+        [
+            *[("9", "r/s/y/T2/a", "not_square")] * 2,
+            ("8", "r/s/x/T1/gone", "bad_number"),
+            (None, "r/s/x/T1/unscored", "empty"),
+            (None, "r/n/x/T1", "failed"),
+        ],
+    )
