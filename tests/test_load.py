@@ -17,6 +17,7 @@ from tests.support import (
     at,
     frame,
     packed,
+    plans_run,
     report_text,
     rows_of,
     trace_text,
@@ -173,6 +174,33 @@ def test_a_merge_rewrites_only_the_parts_that_it_touches(spark, sources, tmp_pat
     assert len(untouched) == 2 and untouched < set(table.read().inputFiles())
 
 
+def test_a_merge_reads_the_stored_ids_once_before_it_writes(spark, sources, tmp_path, settings):
+    settings("spark.sql.maxMetadataStringLength", "2000")
+    table = load.candidates_table(spark, f"{tmp_path}/table")
+    table.replace(frame(spark, "stored_candidates", [("a", "T1", b"", "casp11", 99.0)]))
+    plans = plans_run(spark, lambda: load.upsert_candidates(spark, sources, table.path))
+    assert ["contact_map#" in text for text in plans if "/table/v00000001-" in text] == [False, True]
+
+
+@pytest.mark.parametrize("stored", [[], [("x", "T2", None, "casp9", None), ("", None, None, None, None)]])
+@pytest.mark.parametrize("incoming", [[], LOADED[2:3]])
+def test_a_merge_in_which_no_id_repeats(spark, sources, tmp_path, monkeypatch, stored, incoming):
+    fresh = frame(spark, "stored_candidates", incoming)
+    monkeypatch.setattr(candidates, "fresh_candidates", lambda *_: fresh)
+    table = load.candidates_table(spark, f"{tmp_path}/table")
+    table.replace(frame(spark, "stored_candidates", stored))
+    expected = [(*row, "kept") for row in stored] + [(*row, "inserted") for row in incoming]
+    assert_rows(load.upsert_candidates(spark, sources, table.path), expected)
+    assert all(len(folders) == 1 for folders in table.parts().values())
+
+
+def test_a_merge_refuses_a_null_id_in_a_part_that_gets_no_row(spark, sources, tmp_path):
+    table = load.candidates_table(spark, f"{tmp_path}/table")
+    table.replace(frame(spark, "stored_candidates", [(None, "T5", b"", "casp10", 1.0)]))
+    with pytest.raises(DuplicateKeyError, match="1 rows have the id None"):
+        load.upsert_candidates(spark, sources, table.path)
+
+
 def test_each_edition_may_have_its_own_manifest_file_and_report_folder(spark, sources, tmp_path):
     files = {"8.txt": A, "lists/9": LATER, "old/T1/a.lga": report_text(10), "x/y/T2/a.lga": report_text(30)}
     for name, text in files.items():
