Bin pair distances in one pass (pair_potential_energy)

Symptom: pair_potential_energy spent most of its CPU in Python, 419 of 677 seconds per GB on 0.04 GB. The cost was high per file, but already in proportion to the data.
Evidence: In a profile the largest part of the counting kernel was binning, which scanned all close pairs once per bin and measured every pair a second time.
Fix: Floor all distances at once, and use the exact comparison only for the pairs that lie at a bin's edge. The counts are identical.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 540 -> 337 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 2878 -> 1428 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 4.70 GB, longest task 57 -> 25 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 618 -> 486 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.78 -> 0.78 GB, longest task 27 -> 21 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -22,6 +22,9 @@ LAST_BIN = 15
 # Residues nearer than this along the chain are held in place by it.
 MIN_SEPARATION = 3
 
+# Rounding can't move a distance across a bin's edge from further away than this.
+_NEAR_EDGE = 1e-5
+
 _BINS = LAST_BIN + 1
 _TYPE = ["first_name", "second_name"]
 _IS_NATIVE = f"startswith(object_key, '{NATIVE_FOLDER}') AND size(split(object_key, '/')) = 4"
@@ -88,7 +91,7 @@ def _count_pairs(trace: np.ndarray | None) -> tuple | None:
         return np.minimum(a, b), np.maximum(a, b)
 
     counts = np.zeros((len(names), len(names), _BINS), np.int64)
-    np.add.at(counts, (*types(kinds[first], kinds[second]), _bins(points[first], points[second])), 1)
+    np.add.at(counts, (*types(kinds[first], kinds[second]), _bins(points, first, second)), 1)
     totals = np.triu(np.outer(sizes, sizes), 1) + np.diag(sizes * (sizes - 1) // 2)
     for gap in range(1, MIN_SEPARATION):
         np.subtract.at(totals, types(kinds[gap:], kinds[:-gap]), 1)
@@ -96,11 +99,12 @@ def _count_pairs(trace: np.ndarray | None) -> tuple | None:
     return names.tolist(), np.flatnonzero(counts), counts[counts > 0]
 
 
-def _bins(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """The floored distances, exact for the written decimals."""
-    nearest = np.rint(np.linalg.norm(first - second, axis=1)).astype(np.int64)
-    bins = nearest.copy()
-    for whole in np.unique(nearest).tolist():
-        own = nearest == whole
-        bins[own] -= geometry.compare_distances(first[own], second[own], whole) < 0
+def _bins(points: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """The floored distance of each pair of indices, exact for the written decimals."""
+    distances = np.sqrt(sum((axis[first] - axis[second]) ** 2 for axis in points.T))
+    bins, nearest = distances.astype(np.int64), np.rint(distances).astype(np.int64)
+    unsure = np.flatnonzero(np.abs(distances - nearest) <= _NEAR_EDGE)
+    for edge in set(nearest[unsure].tolist()):
+        own = unsure[nearest[unsure] == edge]
+        bins[own] = edge - (geometry.compare_distances(points[first[own]], points[second[own]], edge) < 0)
     return bins
