@@ -5,6 +5,8 @@ from __future__ import annotations
 from math import isqrt
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Stored maps are row-major little-endian 64-bit floats without a header.
 STORED_TYPE = np.dtype("<f8")
@@ -23,8 +25,15 @@ def pack(weights: np.ndarray) -> bytes:
 
 
 def pack_text(printed: str) -> bytes:
-    """The stored form of a matrix that is printed as numbers between white space."""
-    return pack(np.array(printed.split(), np.float64))
+    """The stored form of a matrix that is printed as numbers between white space.
+
+    Arrow parses ASCII decimals without making a Python object of each. Any other text is left to Python.
+    """
+    numbers = pc.ascii_split_whitespace(pa.scalar(printed.strip(), pa.string())).values
+    try:
+        return pack(numbers.cast(pa.float64()).to_numpy())
+    except pa.ArrowInvalid:
+        return pack(np.array(printed.split(), np.float64))
 
 
 def unpack(stored: bytes | None) -> tuple[np.ndarray | None, str | None]:
